@@ -72,18 +72,14 @@ def daily_open_loans(spark: SparkSession, source: Source, *, year: int = REPORT_
     new_year, year_end = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))
     start, end = F.col("start_date"), F.col("end_date")
     out_during_year = (start <= year_end) & (end.isNull() | (end >= F.greatest(start, new_year)))
-    spans = open_library(spark, source).loans.where(out_during_year).groupBy(start, end).count()
-    starts = spans.select(
-        F.greatest(start, new_year).alias("day"),
-        F.when(start >= new_year, F.col("count")).alias("started"),
-        F.col("count").alias("change"),
-    )
-    returns = spans.select(
-        end.alias("day"), F.col("count").alias("returned"), (-F.col("count")).alias("change")
-    )
-    events = starts.unionByName(returns, allowMissingColumns=True)
+    # A loan from an earlier year is out from January 1, but didn't start then.
+    goes_out = [F.greatest(start, new_year), (start >= new_year).cast("int"), F.lit(0), F.lit(1)]
+    comes_back = [end, F.lit(0), F.lit(1), F.lit(-1)]
+    measures = ["started", "returned", "change"]
+    loans = open_library(spark, source).loans.where(out_during_year)
+    events = loans.select(F.stack(F.lit(2), *goes_out, *comes_back).alias("day", *measures))
     return (
-        sum_per_day(events, year, ["started", "returned", "change"])
+        sum_per_day(events, year, measures)
         .select("day", "started", "returned", year_to_date("change").alias("open_loans"))
         .orderBy("day")
     )

@@ -1,5 +1,6 @@
 """Starting streams, and telling a key's first arrival from its repeats."""
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 def for_each_update(rows: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -35,9 +38,10 @@ def run_stream(sink: DataStreamWriter, folder: Folder, name: str, interval: str
     spark = folder.spark
     sink = sink.option("checkpointLocation", (folder / "checkpoints" / name).path)
     sink = sink.trigger(processingTime=interval) if interval else sink.trigger(availableNow=True)
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    with temporary_settings(spark, settings):
-        query = sink.start()
+    with _STARTING:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        with temporary_settings(spark, settings):
+            query = sink.start()
     try:
         query.awaitTermination()
     finally:

@@ -2,15 +2,21 @@
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources.schemas import SCHEMAS
+from carrel.storage.folders import Folder
+from carrel.storage.tables import NewVersion, StoredTable
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -41,13 +47,47 @@ def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of the given rows, for a schema such as ``"id bigint, name string"``."""
+    types = dict(column.split() for column in schema.split(","))
+    return spark.createDataFrame(_arrow_table(types, rows))
+
+
+def stored(spark: SparkSession, path: Path) -> DataFrame:
+    """The rows of a table that a job stored."""
+    return StoredTable(Folder(spark, str(path))).read()
+
+
+def files_in(folder: Path | str) -> dict[Path, int]:
+    """Every file under a folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def stopping_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to stop just before, or ``after``, its n-th commit of a table."""
+    commit, calls = NewVersion.commit, count(1)
+
+    def stopping(version: NewVersion) -> DataFrame:
+        if next(calls) < number:
+            return commit(version)
+        if after:
+            commit(version)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(NewVersion, "commit", stopping):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def add_file(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one more file of rows to ``<folder>/<table>.parquet``."""
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(_arrow_table(SCHEMAS[table], rows), target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_library(folder: Path, files: int = 1, **tables: Sequence[Sequence]) -> str:
@@ -74,14 +114,14 @@ def run_sql(folder: str, sql: str) -> list[tuple]:
         return connection.sql(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool = True) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Compare names, types and values exactly, and row order too if the SQL asks for one."""
     with _connect(folder) as connection:
         relation = connection.sql(sql)
         types = [_SPARK_TYPES[str(kind)] for kind in relation.types]
         assert result.dtypes == list(zip(relation.columns, types))
         expected = relation.fetchall()
-    if ordered and "\nORDER BY" in sql:
+    if "\nORDER BY" in sql:
         assert rows_of(result) == expected
     else:
         assert_same_rows(result, expected)
@@ -96,7 +136,8 @@ def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
 def final_plan(result: DataFrame) -> str:
     """The physical plan with which a result was in fact computed."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
 
 
 def _connect(folder: str):
@@ -108,5 +149,10 @@ def _connect(folder: str):
     return connection
 
 
+def _arrow_table(types: dict[str, str], rows: Iterable[Sequence]) -> pa.Table:
+    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in types.items()})
+    return pa.Table.from_pylist([dict(zip(types, row)) for row in rows], schema)
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
