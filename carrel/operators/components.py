@@ -7,41 +7,57 @@ from carrel.operators.joins import lookup
 from carrel.operators.pairs import both_ways
 from carrel.storage.scratch import materialize
 
+# Real graphs collapse fastest around their hubs, so the first steps favour nodes of high degree.
+_STEPS_BY_DEGREE = 3
+# A node follows its choice, that node's choice and so on, this many times more.
+_FURTHER_HOPS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for each node of the undirected edges ``(a, b)``.
+    """``(node, component)`` for each node of the distinct undirected edges ``(a, b)``.
 
-    A component is named after one of its nodes. In each step every node joins its neighbour of
-    lowest hash, and the groups become the nodes of the next step. The graph shrinks by a constant
-    factor each time, so even one long chain takes a logarithmic number of steps. ``edges`` is
-    read more than once and should be a stored table.
+    A component is named after one of its nodes. In each step every node joins the neighbour with
+    the highest priority, and the groups become the nodes of the next step. With random priorities
+    the graph shrinks by a constant factor, so even one long chain takes a logarithmic number of
+    steps. ``edges`` is read more than once and should be a stored table.
     """
     steps = []
     while not steps or not edges.isEmpty():
-        groups = materialize(_join_lowest_neighbour(edges, seed=len(steps)))
+        groups = materialize(_follow(materialize(_choices(edges, step=len(steps)))))
         edges = materialize(_edges_between(groups, edges))
         steps.append(groups)
 
     components = steps.pop()
     for groups in reversed(steps):
-        merged = lookup(groups, components.toDF("component", "merged_into"), "component")
-        components = materialize(
-            merged.select("node", F.coalesce("merged_into", "component").alias("component"))
-        )
+        components = materialize(_relabel(groups, components))
     return components
 
 
-def _join_lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
-
-    lowest = (
-        edges.select(both_ways("a", "b").alias("node", "neighbour"))
+def _choices(edges: DataFrame, step: int) -> DataFrame:
+    """Each node with the node of highest priority among itself and its neighbours."""
+    arcs = edges.select(both_ways("a", "b").alias("node", "choice"))
+    chance = F.xxhash64(F.lit(step), "choice") / 2.0**64
+    priority = chance + F.count("*") if step < _STEPS_BY_DEGREE else chance
+    priorities = arcs.groupBy("choice").agg(priority.alias("priority"))
+    return (
+        lookup(arcs, priorities, "choice", "inner")
+        .unionByName(priorities.withColumn("node", F.col("choice")))
         .groupBy("node")
-        .agg(F.min_by("neighbour", priority("neighbour")).alias("neighbour"))
+        .agg(F.max_by("choice", "priority").alias("component"))
     )
-    joins = F.when(priority("neighbour") < priority("node"), F.col("neighbour"))
-    return lowest.select("node", joins.otherwise(F.col("node")).alias("component"))
+
+
+def _follow(choices: DataFrame) -> DataFrame:
+    groups = choices
+    for _ in range(_FURTHER_HOPS):
+        groups = _relabel(groups, choices)
+    return groups
+
+
+def _relabel(groups: DataFrame, merges: DataFrame) -> DataFrame:
+    """Move each group to the component that ``merges`` gives the node it is named after, if any."""
+    moved = lookup(groups, merges.toDF("component", "merged_into"), "component")
+    return moved.select("node", F.coalesce("merged_into", "component").alias("component"))
 
 
 def _edges_between(groups: DataFrame, edges: DataFrame) -> DataFrame:

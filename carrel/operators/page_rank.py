@@ -1,4 +1,13 @@
-"""Weighted PageRank, iterated until every score is within a stated relative error."""
+"""Weighted PageRank, computed until every score is within a stated relative error.
+
+The scores solve ``score = base + damping * received``. A node without outgoing links passes its
+score evenly to all, which only adds to ``base``, and the solution is proportional to ``base``. So
+any positive base will do, as long as the scores are scaled to 1 at the end.
+
+Each node keeps a ``residual``: what its score still lacks for the equation to hold. In a step, a
+node with a large residual takes it into its score and passes it on along its links (Andersen,
+Chung and Lang, 2006). Settled nodes send nothing, so later steps shuffle ever fewer rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,53 +21,58 @@ _STEPS_PER_CHECKPOINT = 7
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """``(node, score)`` for the distinct ``nodes`` and the links ``(source, target, weight)``.
+    """``(node, score)`` for each of the distinct ``nodes``.
 
-    Links join different nodes. A node without outgoing links passes its score evenly to all. That
-    only adds to the ``base`` score that every node gets anyway, and the solution is proportional
-    to ``base``. So the iteration may use any positive base and scale the scores to 1 at the end.
+    ``links`` has one row ``(source, target, weight)`` per link, and no link of a node to itself.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
     nodes, links = materialize(nodes), materialize(links)
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    moves = lookup(links, outgoing, "source", "inner").select(
-        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    # A move to itself with no share keeps a node that nothing links to, and its previous score.
-    stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0))
+    # Residuals within e * base leave each score within the factor e; scaling to 1 doubles that.
+    precision = tolerance / (2 + tolerance)
 
-    scores, base = nodes.withColumn("score", F.lit(1.0)), 1 - damping
-    with SpreadRows(moves.union(stays), ["source"], skewed_like=links).cached() as spread:
+    with SpreadRows(_moves(nodes, links), ["source"], skewed_like=links).cached() as moves:
+        state = nodes.withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)})
+        state = _step(moves, state, damping, settled_below=0)
+        base, shift = 1.0, damping
         while True:
+            # A residual that all nodes have in common fades slowest. Take it out of the base.
+            state, base = state.withColumn("residual", F.col("residual") - shift), base - shift
+            settled_below = precision * base
             for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _step(spread, scores, base, damping)
-            scores = materialize(scores)
-            total, drift, error = _progress(scores, base, damping)
-            if total is None or error <= tolerance:
-                return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-            # A base that keeps the total steady removes the part of the error that fades slowest.
-            base -= drift
+                state = _step(moves, state, damping, settled_below)
+            state = materialize(state)
+            summary = state.agg(F.sum("score"), F.avg("residual"), F.max(F.abs("residual")))
+            total, mean, largest = summary.fillna(0).first()
+            if largest <= settled_below:
+                return state.select("node", (F.col("score") / total).alias("score"))
+            shift = mean if abs(mean) > settled_below else 0.0
 
 
-def _step(moves: SpreadRows, scores: DataFrame, base: float, damping: float) -> DataFrame:
+def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each link with its share of its source's weight, and a move of each node to itself.
+
+    The move to itself carries a node's state to the next step, which saves a second join.
+    """
+    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     return (
-        moves.join(scores.select(F.col("node").alias("source"), "score"))
+        lookup(links, outgoing, "source", "inner")
+        .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
+        .union(nodes.select("node", "node", F.lit(0.0)))
+    )
+
+
+def _step(moves: SpreadRows, state: DataFrame, damping: float, settled_below: float) -> DataFrame:
+    residual, stays = F.col("residual"), F.col("source") == F.col("target")
+    sends = F.abs(residual) > settled_below
+    sent = F.when(sends, residual).otherwise(0.0)
+    arrives = F.when(stays, residual - sent).otherwise(sent * F.col("share") * damping)
+    return (
+        moves.join(state.withColumnRenamed("node", "source"))
+        .where(stays | sends)
         .groupBy(F.col("target").alias("node"))
         .agg(
-            (F.sum(F.col("score") * F.col("share")) * damping + base).alias("score"),
-            F.max(F.when(F.col("source") == F.col("target"), F.col("score"))).alias("previous"),
+            F.sum(F.when(stays, F.col("score") + sent)).alias("score"),
+            F.sum(arrives).alias("residual"),
         )
     )
-
-
-def _progress(scores: DataFrame, base: float, damping: float) -> tuple:
-    """The sum of the scores, their mean change in the last step, and a bound on their error.
-
-    Changes of at most ``e * base`` leave every score within the factor ``e`` of the solution.
-    A large score may also change by a sliver of itself, which keeps the test above floating-point
-    noise and adds at most a fifth to the error. Scaling to 1 can double it: hence 2.4.
-    """
-    change = F.col("score") - F.col("previous")
-    allowance = F.col("score") * ((1 - damping) / 150) + base
-    return scores.agg(F.sum("score"), F.avg(change), F.max(F.abs(change) / allowance) * 2.4).first()

@@ -33,7 +33,8 @@ def pairs_in_baskets(
     """The pairs of items that at least ``min_owners`` owners each have in one basket.
 
     Takes non-null ``(owner, basket, item)`` rows, repeats allowed, and returns
-    ``(item_a, item_b, owners)`` with the lower item first.
+    ``(item_a, item_b, owners)`` with the lower item first. A basket may be of any size, but an
+    owner's baskets must be bounded in number, as days are.
     """
     basket = ["owner", "basket"]
     entries = entries.withColumn("bit", _bulk_bit(entries, basket, bulk_basket))
@@ -44,24 +45,14 @@ def pairs_in_baskets(
         .agg(F.count_distinct("ordinary_owner").alias("ordinary"))
         .where(F.col("ordinary") + F.bit_count("mask") >= min_owners)
     )
-
-    # The mask says that a bulk owner holds both items, but not whether in one basket. Look for
-    # the commoner item in each of the owner's baskets that hold the rarer.
-    bulk = entries.where(F.col("bit") != 0).select("bit", "basket", "item").distinct()
-    confirmed = (
-        candidates.where(F.col("mask") != 0)
-        .join(bulk.withColumnRenamed("item", "rarer"), "rarer")
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
-        .join(bulk.withColumnRenamed("item", "commoner"), ["bit", "basket", "commoner"], "semi")
-    )
-    bulk_owners = F.bit_count(F.coalesce(F.bit_or("bit"), F.lit(0)))
+    in_one_basket = F.arrays_overlap("rarer_baskets", "commoner_baskets")
     return (
-        candidates.unionByName(confirmed, allowMissingColumns=True)
+        _with_bulk_baskets(candidates, entries)
         .groupBy(
             F.least("rarer", "commoner").alias("item_a"),
             F.greatest("rarer", "commoner").alias("item_b"),
         )
-        .agg((F.max("ordinary") + bulk_owners).alias("owners"))
+        .agg((F.max("ordinary") + F.count_if(in_one_basket)).alias("owners"))
         .where(F.col("owners") >= min_owners)
     )
 
@@ -160,6 +151,26 @@ def _listed_pairs(
     )
 
 
+def _with_bulk_baskets(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each pair once per bulk owner in its mask, with the owner's baskets that hold either item.
+
+    The mask alone doesn't say whether the two are in one basket. The rarer item's baskets are
+    joined first, so that the longer list is never shuffled along with the pairs.
+    """
+    holdings = materialize(
+        entries.where(F.col("bit") != 0).groupBy("bit", "item").agg(F.collect_set("basket"))
+    )
+    bits = F.lit([1 << position for position in range(_MASK_BITS)])
+    rows = pairs.withColumn(
+        "bit", F.explode_outer(F.filter(bits, lambda bit: F.col("mask").bitwiseAND(bit) != 0))
+    )
+    found = rows
+    for item in ("rarer", "commoner"):
+        baskets = holdings.toDF("bit", item, f"{item}_baskets")
+        found = lookup(found, baskets, ["bit", item], skewed_like=rows)
+    return found
+
+
 def _join_in_tiles(entries: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
     """Each leading entry ``a`` beside each entry ``b`` of its basket, one tile per join key."""
     large = materialize(
