@@ -20,13 +20,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
-    name, shown = options.pop("job"), options.pop("show")
+    name, shown, explain = options.pop("job"), options.pop("show"), options.pop("explain")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("carrel").setLevel(logging.INFO)
     try:
-        run_job(build_session(f"carrel {name}"), JOBS[name], **options).show(shown, truncate=60)
+        result = run_job(build_session(f"carrel {name}"), JOBS[name], **options)
     except SchemaError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    if explain:
+        result.explain("formatted")
+    else:
+        result.show(shown, truncate=60)
 
 
 def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **options) -> DataFrame:
@@ -52,6 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
         command.add_argument("--output", help="folder for the stored tables")
         command.add_argument("--show", type=int, default=25, help="rows to print (default: 25)")
+        command.add_argument("--explain", action="store_true", help="print the plan, not rows")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output":
                 _add_option(command, parameter)

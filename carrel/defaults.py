@@ -11,3 +11,6 @@ REPORT_YEAR = REPORT_DATE.year
 
 # A member or book with no loan for more than this many days counts as inactive.
 IDLE_DAYS = 180
+
+# The Spark collation under which titles are compared and sorted exactly as they were typed.
+CODE_POINT_ORDER = "UTF8_BINARY"

@@ -32,15 +32,13 @@ def folded(text: Column | str) -> Column:
     return fold(text)
 
 
-def short_list(
-    text: Column | str, order: Sequence[Column | str], separator: str, distinct: bool = False
-) -> Column:
+def short_list(text: Column | str, order: Sequence[Column | str], separator: str) -> Column:
     """Aggregate a group's non-null texts into one, in ascending ``order``; null if it has none.
 
-    Equal keys are ordered by the text. The group is held in memory, so it must be of bounded
-    size, such as a top three; :func:`carrel.operators.lists.long_lists` takes any other.
+    The group is held in memory, so it must be of bounded size, such as a top three;
+    :func:`carrel.operators.lists.long_lists` takes any other.
     """
     text = as_column(text)
     entry = F.when(text.isNotNull(), F.struct(F.struct(*order).alias("key"), text.alias("text")))
-    entries = F.collect_set(entry) if distinct else F.collect_list(entry)
+    entries = F.collect_list(entry)
     return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["text"], separator))

@@ -39,7 +39,8 @@ def member_segments(
 
     def evaluate(stored: DataFrame) -> Evaluation:
         overall = _squared_distance(point, [0.0] * len(point))
-        cases, share = stored.agg(F.count("*"), F.try_divide(F.sum(nearest), F.sum(overall))).first()
+        left_within = F.try_divide(F.sum(nearest), F.sum(overall))
+        cases, share = stored.agg(F.count("*"), left_within).first()
         return Evaluation("share of variance within segments", cases, share, 1.0)
 
     return publish("member_segments", segmented, evaluate, output)

@@ -1,4 +1,4 @@
-"""Finding the rows that reports would drop or miscount."""
+"""Finding the rows that reports would drop or miscount, and taking out double scans."""
 
 from datetime import date
 from functools import reduce
@@ -11,10 +11,14 @@ from carrel.defaults import REPORT_DATE
 from carrel.functions.text import is_blank
 from carrel.operators.joins import lookup
 from carrel.sources.library import Library, Source, open_library
+from carrel.sources.schemas import LOAN_COLUMNS
 from carrel.storage.folders import output_folder
 from carrel.storage.scratch import materialize
 from carrel.storage.tables import StoredTable
 
+# Loans that have all of these, and agree in them, are one loan that was scanned more than once.
+_SCAN = ["member_id", "book_id", "start_date"]
+
 
 class TableChecks(NamedTuple):
     """The checks of one table.
@@ -57,6 +61,23 @@ def integrity_audit(
     return checked.join(failed, "check_name", "left").fillna(0)
 
 
+def double_scan_cleanup(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Store ``single_scan_loans``: the loans without those that the audit finds repeated.
+
+    Reports count every row, so double scans inflate them. The first scan is kept unchanged.
+    """
+    incomplete = F.greatest(*(F.col(column).isNull() for column in _SCAN))
+    first_scans = (
+        open_library(spark, source)
+        .loans.groupBy(*_SCAN, F.when(incomplete, F.col("loan_id")).alias("own_group"))
+        .agg(F.min("loan_id").alias("loan_id"), F.min_by("end_date", "loan_id").alias("end_date"))
+    )
+    table = StoredTable(output_folder(spark, output) / "single_scan_loans")
+    return table.replace(first_scans.select(*LOAN_COLUMNS))
+
+
 def _checks(library: Library, today: date) -> list[TableChecks]:
     loans, books = library.loans, library.books
     loan_conditions = {
@@ -95,11 +116,10 @@ def _unknown(rows: DataFrame, key: str, link: str, target: DataFrame) -> DataFra
 
 def _repeated(loans: DataFrame) -> DataFrame:
     """The loans with the member, book and start date of an earlier one: scanned twice."""
-    scan = ["member_id", "book_id", "start_date"]
-    complete = loans.select("loan_id", *scan).dropna()
+    complete = loans.select("loan_id", *_SCAN).dropna()
     repeats = materialize(
-        complete.groupBy(*scan)
+        complete.groupBy(*_SCAN)
         .agg(F.min("loan_id").alias("first_id"), F.count("*").alias("scans"))
         .where(F.col("scans") > 1)
     )
-    return lookup(complete, repeats, scan, "inner").where(F.col("loan_id") > F.col("first_id"))
+    return lookup(complete, repeats, _SCAN, "inner").where(F.col("loan_id") > F.col("first_id"))

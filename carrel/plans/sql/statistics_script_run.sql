@@ -34,7 +34,8 @@ row_counts AS (
         (SELECT count(*) FROM writers WHERE known) AS loans_by_author,
         (SELECT count(*) FROM writers WHERE known AND loans > 2 * books) AS high_demand_authors,
         (
-            SELECT count(*) FROM books JOIN authors USING (author_id) ANTI JOIN loans USING (book_id)
+            SELECT count(*)
+            FROM books JOIN authors USING (author_id) ANTI JOIN loans USING (book_id)
         ) AS never_borrowed_books,
         (SELECT count(DISTINCT [dayofweek(start_date)]) FROM loans) AS loans_by_weekday,
         (

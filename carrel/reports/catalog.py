@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carrel.defaults import IDLE_DAYS, REPORT_DATE, REPORT_YEAR
+from carrel.defaults import CODE_POINT_ORDER, IDLE_DAYS, REPORT_DATE, REPORT_YEAR
 from carrel.functions.arithmetic import percent
 from carrel.functions.dates import is_idle, month_start, started_in_year
 from carrel.operators.joins import lookup
-from carrel.operators.ordering import rank_all
+from carrel.operators.ordering import rank_all, top_per_group
+from carrel.operators.spans import comings_and_goings
 from carrel.sources.library import Library, Source, open_library
 
 
@@ -24,9 +25,10 @@ def books_with_loans(library: Library) -> DataFrame:
 
 
 def with_titles(leaders: DataFrame, books: DataFrame) -> DataFrame:
-    """Add ``title`` to the top few books of each month, and drop those not in the catalog.
+    """Add ``title`` to the top few books of a few groups, and drop those not in the catalog.
 
-    The calendar bounds the leaders, so they are broadcast and no title is shuffled.
+    The number of groups, such as months, must not grow with the data: the leaders are broadcast,
+    so that no title is shuffled.
     """
     return books.select("book_id", "title").join(F.broadcast(leaders), "book_id")
 
@@ -63,17 +65,20 @@ def never_borrowed_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def never_borrowed_books(spark: SparkSession, source: Source) -> DataFrame:
+def never_borrowed_books(
+    spark: SparkSession, source: Source, *, collation: str = CODE_POINT_ORDER
+) -> DataFrame:
     """The books that nobody ever borrowed, with author and availability, by title.
 
-    Only books of known authors are listed, so there may be fewer than the summary counts.
+    Only books of known authors are listed, so there may be fewer than the summary counts. With
+    the ``collation`` ``UNICODE_CI_AI``, titles are sorted without regard to case and accents.
     """
     library = open_library(spark, source)
     unread = library.books.join(library.totals.by_book, "book_id", "left_anti")
     return (
         lookup(unread, author_names(library), "author_id", "inner", skewed_like=library.books)
         .select("book_id", "title", "author", "available")
-        .orderBy("title", "book_id")
+        .orderBy(F.collate("title", collation), "book_id")
     )
 
 
@@ -134,6 +139,27 @@ def book_profiles(
     )
 
 
+def book_peak_demand(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
+    """The most loans of each book that were out on one evening of a year: the copies it needed.
+
+    ``peak_day`` is the first such evening. A book that was never out overnight has no row.
+    """
+    library = open_library(spark, source)
+    out = F.sum("change").over(Window.partitionBy("book_id").orderBy("day"))
+    evenings = (
+        comings_and_goings(library.loans, year, keep=["book_id"])
+        .groupBy("book_id", "day")
+        .agg(F.sum("change").alias("change"))
+        .withColumn("peak_loans", out)
+        .where(F.col("peak_loans") > 0)
+    )
+    return (
+        top_per_group(evenings, ["book_id"], [F.desc("peak_loans"), "day"], 1)
+        .join(library.books, "book_id")
+        .select("book_id", "title", "peak_loans", F.col("day").alias("peak_day"))
+    )
+
+
 def demand_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """The whole catalog ranked by loans, with a running share of all the lending it carries."""
     books = books_with_loans(open_library(spark, source)).select("book_id", "loans")

@@ -1,7 +1,5 @@
 """Lending day by day: who came, and how many books were out."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from carrel.functions.dates import started_in_year
 from carrel.functions.text import folded
 from carrel.operators.calendars import sum_per_day, year_to_date
 from carrel.operators.lists import long_lists
+from carrel.operators.spans import comings_and_goings
 from carrel.sources.library import Source, open_library
 
 
@@ -66,20 +65,11 @@ def daily_activity_folded(
 def daily_open_loans(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
     """For every day of a year, the loans started, returned and still out that evening.
 
-    Undated loans and those that end before they start are left out. No loan is matched against
-    days: the number out is the running sum of starts minus returns.
+    Undated loans and those that end before they start are left out.
     """
-    new_year, year_end = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))
-    start, end = F.col("start_date"), F.col("end_date")
-    out_during_year = (start <= year_end) & (end.isNull() | (end >= F.greatest(start, new_year)))
-    # A loan from an earlier year is out from January 1, but didn't start then.
-    goes_out = [F.greatest(start, new_year), (start >= new_year).cast("int"), F.lit(0), F.lit(1)]
-    comes_back = [end, F.lit(0), F.lit(1), F.lit(-1)]
-    measures = ["started", "returned", "change"]
-    loans = open_library(spark, source).loans.where(out_during_year)
-    events = loans.select(F.stack(F.lit(2), *goes_out, *comes_back).alias("day", *measures))
+    events = comings_and_goings(open_library(spark, source).loans, year)
     return (
-        sum_per_day(events, year, measures)
+        sum_per_day(events, year, ["started", "returned", "change"])
         .select("day", "started", "returned", year_to_date("change").alias("open_loans"))
         .orderBy("day")
     )

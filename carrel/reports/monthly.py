@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.defaults import REPORT_YEAR
+from carrel.defaults import CODE_POINT_ORDER, REPORT_YEAR
 from carrel.functions import labels
 from carrel.functions.arithmetic import percent, ratio
 from carrel.functions.dates import ALL_MONTHS, started_in_months, year_and_month
@@ -71,18 +71,22 @@ def monthly_activity_report(
     k: int = 3,
     moderate_from: int = 10,
     high_from: int = 50,
+    collation: str = CODE_POINT_ORDER,
 ) -> DataFrame:
     """The chosen months in detail and in French: loans, members, activity level and top titles.
 
-    Unlike in the main report, top books with the same title and count are shown once.
+    Unlike in the main report, top books with the same title and count are shown once. With the
+    ``collation`` ``UNICODE_CI_AI``, titles are compared without regard to case and accents.
     """
     library = open_library(spark, source)
     loans = _loans_of(library, [year], months)
-    titles = short_list(labels.title_with_loans(), [-F.col("loans")], " | ", distinct=True)
+    label = labels.title_with_loans()
     top_titles = (
         _top_books(_book_loans(loans), library.books, k)
+        .groupBy(*MONTH, "loans", F.collate(label, collation).alias("compared"))
+        .agg(F.min(label).alias("label"))
         .groupBy(*MONTH)
-        .agg(titles.alias("top_books"))
+        .agg(short_list("label", [-F.col("loans"), "compared"], " | ").alias("top_books"))
     )
     return (
         month_calendar(spark, [year], months)

@@ -1,5 +1,7 @@
-SELECT *, sign(available_books) * ((20000 * abs(available_books) + books) // nullif(2 * books, 0)) / 100
-    AS pct_available
+SELECT
+    *,
+    sign(available_books) * ((20000 * abs(available_books) + books) // nullif(2 * books, 0)) / 100
+        AS pct_available
 FROM (
     SELECT
         count(*) AS books,

@@ -1,8 +1,9 @@
 """How lending moves over the week and from month to month."""
 
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.defaults import REPORT_DATE, REPORT_YEAR
@@ -17,6 +18,7 @@ from carrel.functions.dates import (
     year_and_month,
 )
 from carrel.functions.labels import ENGLISH_MONTHS, FRENCH_WEEKDAYS, name_of
+from carrel.operators.calendars import month_calendar
 from carrel.operators.ordering import top_per_group
 from carrel.reports.catalog import with_titles
 from carrel.sources.library import Source, open_library
@@ -79,6 +81,28 @@ def monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def year_over_year(spark: SparkSession, source: Source, *, year: int = REPORT_YEAR) -> DataFrame:
+    """Each month's loans against the same month a year before, which leaves the season out."""
+
+    def loans_of(chosen: int) -> Column:
+        return F.sum(F.when(F.year("start_date") == chosen, F.col("loans")))
+
+    both_years = (
+        open_library(spark, source)
+        .totals.by_day.where(started_in_months(product((year - 1, year), ALL_MONTHS)))
+        .groupBy(F.month("start_date").alias("month"))
+        .agg(loans_of(year).alias("loans"), loans_of(year - 1).alias("prev_year_loans"))
+    )
+    return (
+        month_calendar(spark, [year])
+        .select("month", name_of("month", ENGLISH_MONTHS).alias("month_name"))
+        .join(both_years, "month", "left")
+        .fillna(0)
+        .withColumn("pct_change", percent_change("loans", "prev_year_loans"))
+        .orderBy("month")
+    )
+
+
 def rising_books(
     spark: SparkSession, source: Source, *, year: int = REPORT_YEAR, k: int = 10
 ) -> DataFrame:

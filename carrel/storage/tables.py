@@ -10,7 +10,8 @@ nothing. Here each write goes to a new folder, and counts only once an empty mar
 """
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -70,7 +71,7 @@ class StoredTable:
     def versions(self) -> list[Version]:
         """The committed versions, oldest first. A number written twice counts once."""
         names = (self.folder / _MARKERS).entries()
-        versions = (Version(self.folder / name) for name in names)
+        versions = (Version(self.folder / name) for name in names if name.startswith("v"))
         return list({version.number: version for version in versions}.values())
 
     def exists(self) -> bool:
@@ -88,6 +89,11 @@ class StoredTable:
         """The current rows."""
         return self.latest().read()
 
+    def outdated_folders(self) -> list[str]:
+        """The versions that new readers no longer open. It is for the owner to remove them."""
+        in_use = self._versions_in_use()
+        return [version.folder.path for version in self.versions() if version not in in_use]
+
     def stage(
         self, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
     ) -> NewVersion:
@@ -103,6 +109,9 @@ class StoredTable:
         """Replace the whole table, all at once, and return the stored rows."""
         return self.stage(rows, partition_by).commit()
 
+    def _versions_in_use(self) -> Collection[Version]:
+        return self.versions()[-1:]
+
 
 class PartitionedTable(StoredTable):
     """A summary table divided by a calendar period, whose periods are replaced independently."""
@@ -118,11 +127,20 @@ class PartitionedTable(StoredTable):
 
     def read(self) -> DataFrame:
         """Each period's rows, from the latest version that has the period."""
-        seen: set[str] = set()
-        parts = []
-        for version in reversed(self.versions()):
-            names = {n for n in version.folder.entries() if n.startswith(f"{self.column}=")}
-            if names - seen:
-                parts.append(version.read(sorted(names - seen)))
-            seen |= names
+        parts = [version.read(names) for version, names in self._current_partitions().items()]
         return reduce(DataFrame.unionByName, parts) if parts else super().read()
+
+    def _versions_in_use(self) -> Collection[Version]:
+        return self._current_partitions() or super()._versions_in_use()
+
+    def _current_partitions(self) -> dict[Version, list[str]]:
+        latest = {
+            name: version
+            for version in self.versions()
+            for name in version.folder.entries()
+            if name.startswith(f"{self.column}=")
+        }
+        partitions = defaultdict(list)
+        for name, version in latest.items():
+            partitions[version].append(name)
+        return partitions

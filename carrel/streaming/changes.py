@@ -8,7 +8,13 @@ from carrel.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_hour
 from carrel.operators.changes import is_cancellation, is_checkout, is_return, latest_changes
 from carrel.sources.parquet import read_table, stream_table
 from carrel.storage.folders import output_folder
-from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
+from carrel.streaming.runner import (
+    BATCH_BYTES,
+    count_arrivals,
+    for_each_update,
+    run_stream,
+    without_copies,
+)
 from carrel.streaming.sinks import KeyedTable, SummaryTable
 
 _OPEN_LOAN = ("loan_id", "book_id", "member_id", "start_date")
@@ -109,8 +115,8 @@ def stream_loan_returns(
     )
     time_out = F.col("back_at") - F.col("out_at")
     matches = (
-        checkouts.distinct()
-        .join(returns.distinct(), "loan_id")
+        without_copies(checkouts)
+        .join(without_copies(returns), "loan_id")
         .where(time_out.between(0, within_days * MICROS_PER_DAY))
         .withColumn("seconds_out", whole_quotient(time_out, MICROS_PER_SECOND))
         .select("checkout_id", "return_id", "loan_id", "member_id", "book_id", "seconds_out")

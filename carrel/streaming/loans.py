@@ -15,7 +15,7 @@ from carrel.sources.parquet import read_table, stream_table
 from carrel.sources.totals import loan_totals
 from carrel.storage.folders import output_folder
 from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
-from carrel.streaming.sinks import KeyedTable, SummaryTable
+from carrel.streaming.sinks import KeyedTable, SummaryTable, no_rows
 
 
 def stream_monthly_stats(
@@ -117,7 +117,7 @@ def stream_inactive_members(
     totals = loan_totals(stream_table(spark, source, "loans", batch_bytes)).by_member
     folder = output_folder(spark, output)
     table = KeyedTable(folder / "live_member_loans", key="member_id", version="loans")
-    table.start_from(loan_totals(read_table(spark, source, "loans").limit(0)).by_member)
+    table.start_from(no_rows(spark, totals.schema))
     run_stream(for_each_update(totals, table.upsert), folder, "member_loans", interval)
     return (
         members.join(table.read(), "member_id", "left")

@@ -1,8 +1,9 @@
 """Starting streams, and telling a key's first arrival from its repeats."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -60,3 +61,19 @@ def count_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count("*").alias("arrivals"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
     )
+
+
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, for a stream that goes on into a join, which no aggregate may do.
+
+    Each task first drops the copies within its own Arrow batches, so that only a few copies of a
+    row travel to the task that remembers it.
+    """
+
+    # Defined here so that it travels with the task and executors need not install the package.
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema.toNullable()).dropDuplicates()

@@ -7,7 +7,9 @@ writes the same number again, with the same rows, and readers count the number o
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carrel.operators.ordering import latest_per_key
 from carrel.storage.folders import Folder
@@ -17,6 +19,12 @@ from carrel.storage.tables import NewVersion, StoredTable, Version
 _GRACE_BATCHES = 16
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, for what a stream has stored before its first batch."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls)
+
+
 def _version_number(batch_id: int) -> int:
     """Batches count from 0, and version 0 is what a table held before the first of them."""
     return batch_id + 1
@@ -30,6 +38,10 @@ class _RollingTable(StoredTable):
         self._written: list[NewVersion] = []
 
     def publish(self, rows: DataFrame, number: int) -> DataFrame:
+        if any(version.number > number for version in self.versions()):
+            raise RuntimeError(
+                f"{self.folder.path} is ahead of the stream's checkpoint; start in a new output"
+            )
         self._written.append(self.stage(rows, number=number))
         return self._written[-1].commit()
 
@@ -62,7 +74,7 @@ class SummaryTable:
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
         if not self._table.exists():
-            return self._table.folder.spark.createDataFrame([], self._schema)
+            return no_rows(self._table.folder.spark, StructType.fromDDL(self._schema))
         return self._table.read()
 
 
@@ -73,9 +85,7 @@ class KeyedTable:
     batches, the updates are folded into a new base.
     """
 
-    def __init__(
-        self, folder: Folder, key: str, version: str, compact_every: int = _GRACE_BATCHES
-    ):
+    def __init__(self, folder: Folder, key: str, version: str, compact_every: int = _GRACE_BATCHES):
         self._base = _RollingTable(folder / "base")
         self._updates = _RollingTable(folder / "updates")
         self._key, self._version, self._compact_every = key, version, compact_every

@@ -4,6 +4,9 @@ from carrel.session import build_session, temporary_settings
 from tests import libraries
 from tests.support import AS_IF_LARGE, sample_folder, write_library
 
+# Short queries finish before Java's optimizing compiler would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -12,8 +15,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Short queries finish before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so use one that isn't a whole hour from UTC.
             "spark.sql.session.timeZone": "America/St_Johns",

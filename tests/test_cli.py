@@ -37,3 +37,9 @@ def test_bad_input_ends_with_one_clear_line(tmp_path, capsys):
         main(["member_count", "--source", str(tmp_path)])
     assert stop.value.code == 1
     assert "carrel: Table members: nothing is stored at" in capsys.readouterr().err
+
+
+@pytest.mark.usefixtures("spark")
+def test_explain_prints_the_plan(small, capsys):
+    main(["loans_by_member_id", "--source", small, "--explain"])
+    assert "HashAggregate" in capsys.readouterr().out

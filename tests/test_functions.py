@@ -1,8 +1,8 @@
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from carrel.functions import dates, labels
 from carrel.functions.arithmetic import percent, ratio
@@ -33,7 +33,7 @@ def test_activity_levels_change_at_their_thresholds(spark):
 
 @pytest.mark.parametrize(
     "months",
-    [[], [(2023, 12), (2024, 1), (2024, 3)], [(y, m) for y in range(2015, 2026) for m in (2, 6, 12)]],
+    [[], [(2023, 12), (2024, 1), (2024, 3)], list(product(range(2015, 2026), (2, 6, 12)))],
 )
 def test_month_filter_keeps_exactly_the_chosen_months(spark, months):
     days = [date.fromordinal(date(2023, 11, 25).toordinal() + n) for n in range(420)]

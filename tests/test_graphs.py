@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ def test_components_of_a_long_chain_a_star_and_separate_pairs(spark):
     nodes = random.Random(3).sample(range(-(10**12), 10**12), 1600)
     chain, star, rest = nodes[:1000], nodes[1000:1500], nodes[1500:]
     pairs = list(zip(rest[::2], rest[1::2]))
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), *pairs]
+    edges = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *pairs]
 
     found = {}
     labelled = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)))
@@ -52,7 +53,7 @@ def test_page_rank_meets_its_tolerance(spark, weights):
 def test_book_influence_matches_the_solved_equations(spark, messy):
     complete = [(m, start, loan, b) for loan, b, m, start, _ in MESSY["loans"]]
     paths = sorted(loan for loan in complete if None not in loan)
-    weights = Counter((a[3], b[3]) for a, b in zip(paths, paths[1:]) if a[0] == b[0] and a[3] != b[3])
+    weights = Counter((a[3], b[3]) for a, b in pairwise(paths) if a[0] == b[0] and a[3] != b[3])
     expected = solved_page_rank(sorted({loan[3] for loan in paths}), weights)
 
     scores = dict(rows_of(book_influence(spark, messy)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carrel import Library
-from carrel.models.communities import reading_communities
+from carrel.models.communities import community_profiles, reading_communities
 from carrel.models.demand import book_demand_forecast, daily_loan_forecast
 from carrel.models.lapse import member_lapse_risk
 from carrel.models.loan_length import loan_duration_forecast
@@ -116,7 +116,8 @@ def test_members_who_lapse_have_higher_risks(runs, sample, dated):
 
 def test_predicted_lengths_beat_the_median(runs, dated):
     cutoff = date(2025, 6, 1)
-    usual = median_low((end - start).days for *_, start, end in dated if end and start <= end < cutoff)
+    training = [(end - start).days for *_, start, end in dated if end and start <= end < cutoff]
+    usual = median_low(training)
     rows, reported = runs[loan_duration_forecast]
     assert sorted(row[:2] for row in rows) == sorted(
         (loan, end and (end - start).days) for loan, _, _, start, end in dated if start >= cutoff
@@ -194,14 +195,21 @@ def test_communities_have_the_modularity_they_report(runs, sample):
     assert reported[0] == pytest.approx(modularity)
 
 
-def test_an_account_that_borrows_everything_does_not_merge_tastes(spark, tmp_path):
+def test_an_account_that_borrows_everything_does_not_merge_tastes(spark, tmp_path, output):
     rng = random.Random(5)
     rows = [(book, -1, None, None) for book in range(90)]
     for member in range(150):
         rows += [(book, member, None, None) for book in rng.sample(range(member % 3, 90, 3), 15)]
-    result = reading_communities(spark, write_library(tmp_path, loans=loans(*rows)))
-    tastes = {(node % 3, label) for _, node, label, _, _ in rows_of(result) if node >= 0}
+    books = [(book, "ABC"[book % 3], 1, 1) for book in range(90)]
+    source = write_library(tmp_path / "source", books=books, loans=loans(*rows))
+
+    profiles = rows_of(community_profiles(spark, source, output=output, k=2))
+
+    everyone = rows_of(stored(spark, output / "reading_communities"))
+    tastes = {(node % 3, label) for _, node, label, _, _ in everyone if node >= 0}
     assert len(tastes) == len({label for _, label in tastes}) == 3
+    assert [row[1:4] for row in profiles] == [(51, 30, 96.3), (50, 30, 98.04), (50, 30, 98.04)]
+    assert sorted(row[4] for row in profiles) == ["A | A", "B | B", "C | C"]
 
 
 def test_nothing_from_the_cutoff_on_changes_a_prediction(spark, sample, runs):

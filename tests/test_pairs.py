@@ -14,7 +14,7 @@ SCHEMA = "owner bigint, basket int, item bigint"
 def random_entries(seed: int) -> list[tuple]:
     """Five owners hold much of everything, and a hundred hold a few items each."""
     rng = random.Random(seed)
-    heavy = [(-owner, rng.randrange(3), rng.randrange(60)) for owner in range(1, 6) for _ in range(70)]
+    heavy = [(-n, rng.randrange(3), rng.randrange(60)) for n in range(1, 6) for _ in range(70)]
     light = [(rng.randrange(100), rng.randrange(2), rng.randrange(70)) for _ in range(700)]
     return heavy + light
 
@@ -23,7 +23,11 @@ def shared_owners(entries: list[tuple], min_owners: int) -> dict[tuple, int]:
     baskets = defaultdict(set)
     for owner, basket, item in entries:
         baskets[owner, basket].add(item)
-    held = {(key[0], pair) for key, items in baskets.items() for pair in combinations(sorted(items), 2)}
+    held = {
+        (owner, pair)
+        for (owner, _), items in baskets.items()
+        for pair in combinations(sorted(items), 2)
+    }
     counts = Counter(pair for _, pair in held)
     return {pair: count for pair, count in counts.items() if count >= min_owners}
 

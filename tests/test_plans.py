@@ -68,8 +68,7 @@ def test_control_totals_compare_the_quarter_month_by_month(spark, small):
 
 
 @pytest.mark.parametrize(
-    "job",
-    [scripts.statistics_script_run, scripts.annual_script_run, integrity_audit, layouts.loan_details],
+    "job", ["statistics_script_run", "annual_script_run", "integrity_audit", "loan_details"]
 )
 def test_a_bad_column_stops_a_job_before_it_writes(spark, small, output, job):
     good = Library.from_folder(spark, small)
@@ -77,7 +76,7 @@ def test_a_bad_column_stops_a_job_before_it_writes(spark, small, output, job):
         authors=good.authors.drop("name"), members=good.members, books=good.books, loans=good.loans
     )
     with pytest.raises(SchemaError, match=r"Table authors: column name \(string\) is missing"):
-        job(spark, library, output=output)
+        JOBS[job](spark, library, output=output)
     assert not output.exists()
 
 
@@ -97,7 +96,7 @@ def test_a_key_is_read_from_one_folder(spark, messy, output, job, table, find, p
 
     [(busiest, _)] = Counter(loan[position] for loan in MESSY["loans"]).most_common(1)
     files = [file.removeprefix("file://") for file in layout.inputFiles()]
-    holding = [file for file in files if busiest in pq.ParquetFile(file).read()[position].to_pylist()]
+    holding = [f for f in files if busiest in pq.ParquetFile(f).read()[position].to_pylist()]
     [bucket] = {file.rpartition("/")[0] for file in holding}
     assert len(holding) > 1
 

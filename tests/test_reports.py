@@ -180,6 +180,20 @@ def test_daily_reports_cover_a_leap_year(spark, small):
     assert out[-2:] == [(day("2024-12-30"), 0, 0, 0), (day("2024-12-31"), 1, 0, 1)]
 
 
+def test_a_collation_ignores_case_and_accents_in_titles(spark, tmp_path):
+    books = list(enumerate(["Été", "ete", "Zoo", "Zèbre", "école", "Fable"], start=1))
+    source = write_library(
+        tmp_path,
+        authors=[(1, "Hugo")],
+        books=[(*book, 1, 1) for book in books],
+        loans=loans(*((book, 1, "2025-01-10", None) for book in (1, 2, 3))),
+    )
+    unread = catalog.never_borrowed_books(spark, source, collation="UNICODE_CI_AI")
+    assert [row[1] for row in rows_of(unread)] == ["école", "Fable", "Zèbre"]
+    detailed = monthly.monthly_activity_report(spark, source, collation="UNICODE_CI_AI")
+    assert rows_of(detailed)[0][-1] == "ete (1) | Zoo (1)"
+
+
 def fold(name: str) -> str:
     letters = unicodedata.normalize("NFD", name)
     return "".join(c for c in letters if unicodedata.category(c) != "Mn").lower()

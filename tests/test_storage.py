@@ -22,6 +22,7 @@ def test_a_table_is_replaced_whole_and_foreign_files_stay(spark, folder, output)
     table.replace(spark.range(3))
     table.replace(spark.range(7, 9))
     assert_same_rows(table.read(), [(7,), (8,)])
+    assert table.outdated_folders() == [table.versions()[0].folder.path]
     assert (output / "notes.txt").read_text() == "not ours"
 
 
@@ -29,8 +30,9 @@ def test_failed_and_uncommitted_writes_leave_the_earlier_table(spark, folder):
     table = StoredTable(folder)
     table.replace(spark.range(1))
     table.stage(spark.range(5))
+    fails_near_the_end = F.assert_true(F.col("id") < 90, "stopped midway").isNull()
     with pytest.raises(Exception, match="stopped midway"):
-        table.replace(spark.range(99).where(F.assert_true(F.col("id") < 90, "stopped midway").isNull()))
+        table.replace(spark.range(99).where(fails_near_the_end))
     assert rows_of(table.read()) == [(0,)]
     assert rows_of(table.replace(spark.range(4, 5))) == rows_of(table.read()) == [(4,)]
 
@@ -47,6 +49,9 @@ def test_replacing_a_period_leaves_all_other_files_alone(spark, folder, output):
     table.replace_partitions(frame(spark, "year int, n int", [(2025, 3), (2026, 4)]))
     assert_same_rows(table.read(), [(2024, 1), (2025, 3), (2026, 4)])
     assert before.items() <= files_in(output).items()
+    assert table.outdated_folders() == []
+    table.replace_partitions(frame(spark, "year int, n int", [(2024, 5)]))
+    assert table.outdated_folders() == [table.versions()[0].folder.path]
 
 
 def test_scratch_and_default_output_go_to_the_folder_that_the_cluster_names(spark):
@@ -85,6 +90,8 @@ def test_a_replayed_batch_is_added_once_and_only_own_versions_are_cleared(spark,
 
     assert rows_of(second_run.read()) == [(11111,)]
     assert [version.number for version in StoredTable(folder).versions()] == [1, 2, 4, 5]
+    with pytest.raises(RuntimeError, match="ahead of the stream's checkpoint"):
+        add(second_run, 0, 1)
 
 
 def test_compaction_keeps_the_highest_version_of_each_key(spark, folder):

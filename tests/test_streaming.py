@@ -41,7 +41,7 @@ def few_state_stores(spark):
         (stream_hourly_changes, "loan_changes"),
     ],
 )
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, tmp_path, output, job, feed):
+def test_a_batch_stored_just_before_a_stop_counts_once(spark, tmp_path, output, job, feed):
     folder = tmp_path / "source"
     source = write_library(folder, files=2, **(MESSY | {feed: MESSY[feed][::2]}))
     with stopping_at_commit(2, after=True):
