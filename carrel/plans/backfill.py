@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carrel.reports.monthly import report_of_years
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
-from carrel.storage.tables import PartitionedTable
+from carrel.storage.tables import StoredTable
 
 
 def monthly_report_backfill(
@@ -27,20 +27,20 @@ def monthly_report_backfill(
     is saved by itself, while small and mistyped years share one pass over the data.
     """
     library = open_library(spark, source)
-    table = PartitionedTable(output_folder(spark, output) / "monthly_report_history", "year")
+    table = StoredTable(output_folder(spark, output) / "monthly_report_history")
     dated = library.loans.where(F.col("start_date").isNotNull())
     year_loans = dict(dated.groupBy(F.year("start_date")).count().collect())
     stored = _stored_years(table)
     due = (year_loans.keys() - stored) | (stored & set(rebuild))
 
     for years in _instalments(sorted(due), year_loans, loans_per_commit):
-        table.replace_partitions(report_of_years(library, years, k))
+        table.replace_periods(report_of_years(library, years, k), "year")
     if not table.exists():
-        table.replace_partitions(report_of_years(library, [], k))
+        table.replace_periods(report_of_years(library, [], k), "year")
     return table.read()
 
 
-def _stored_years(table: PartitionedTable) -> set[int]:
+def _stored_years(table: StoredTable) -> set[int]:
     if not table.exists():
         return set()
     return {row.year for row in table.read().select("year").distinct().collect()}

@@ -1,7 +1,5 @@
 """Bringing stored tables up to date with the change log."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from carrel.reports.monthly import MONTH
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
 from carrel.storage.scratch import materialize
-from carrel.storage.tables import PartitionedTable, StoredTable
+from carrel.storage.tables import StoredTable
 
 _FIGURES = ["loans_before", "loans", "active_members", "books_borrowed"]
 
@@ -40,7 +38,7 @@ def monthly_stats_refresh(
     """
     library = open_library(spark, source)
     loans, changes = library.loans, library.loan_changes
-    table = PartitionedTable(output_folder(spark, output) / "monthly_stats", "period")
+    table = StoredTable(output_folder(spark, output) / "monthly_stats")
     if not table.exists():
         stats = _count_months(loans).withColumn("loans_before", F.col("loans"))
         _store(table, stats.withColumn("refreshed", F.lit(False)))
@@ -49,7 +47,8 @@ def monthly_stats_refresh(
     due = materialize(_months_due(loans, latest, table.read()))
     months = [(row.year, row.month) for row in due.collect()]
     if months:
-        _store(table, due.join(_recount(loans, latest, months), MONTH, "left").fillna(0))
+        recount = _count_months(apply_changes(loans, latest).where(started_in_months(months)))
+        _store(table, due.join(recount, MONTH, "left").fillna(0))
     ever_had_loans = (F.col("loans_before") > 0) | (F.col("loans") > 0)
     return table.read().where(ever_had_loans).drop("period")
 
@@ -74,10 +73,6 @@ def _months_due(loans: DataFrame, latest: DataFrame, stored: DataFrame) -> DataF
     )
 
 
-def _recount(loans: DataFrame, latest: DataFrame, months: Sequence[tuple[int, int]]) -> DataFrame:
-    return _count_months(apply_changes(loans, latest).where(started_in_months(months)))
-
-
 def _count_months(loans: DataFrame) -> DataFrame:
     return (
         loans.where(F.col("start_date").isNotNull())
@@ -90,6 +85,6 @@ def _count_months(loans: DataFrame) -> DataFrame:
     )
 
 
-def _store(table: PartitionedTable, stats: DataFrame) -> None:
+def _store(table: StoredTable, stats: DataFrame) -> None:
     period = F.format_string("%04d-%02d", *MONTH).alias("period")
-    table.replace_partitions(stats.select(*MONTH, *_FIGURES, "refreshed", period))
+    table.replace_periods(stats.select(*MONTH, *_FIGURES, "refreshed", period), "period")

@@ -1,15 +1,15 @@
 """A lending library's tables, wherever they are kept."""
 
-import copy
 from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.session import run_concurrently
-from carrel.sources.naming import DECLARED_NAMES, Naming
+from carrel.sources.jdbc import read_in_key_ranges
+from carrel.sources.naming import DECLARED_NAMES, Naming, names_of
 from carrel.sources.parquet import read_table
-from carrel.sources.schemas import SchemaError, conform
+from carrel.sources.schemas import SCHEMAS, SchemaError, conform
 from carrel.sources.totals import LoanTotals, loan_totals
 from carrel.storage.scratch import materialize
 
@@ -31,14 +31,12 @@ class Library:
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> "Library":
-        """Tables that the caller has already read, such as ``loans=spark.read.jdbc(...)``."""
+        """Tables that the caller has already read, such as ``loans=spark.read.orc(...)``."""
 
-        def open_table(table: str) -> DataFrame:
-            if table not in frames:
-                raise SchemaError(f"Table {table}: no DataFrame was given for it")
-            return conform(table, frames[table])
+        def refuse(table: str) -> DataFrame:
+            raise SchemaError(f"Table {table}: no DataFrame was given for it")
 
-        return cls(open_table)
+        return cls(refuse).with_tables(**frames)
 
     @classmethod
     def from_catalog(
@@ -47,10 +45,32 @@ class Library:
         """Tables or views that Spark's catalog knows, under the names that ``naming`` gives."""
 
         def open_table(table: str) -> DataFrame:
-            name, columns = naming.get(table, (table, {}))
-            rows = spark.table(f"{database}.{name}" if database else name)
-            renames = {theirs: ours for ours, theirs in columns.items()}
-            return conform(table, rows.withColumnsRenamed(renames))
+            names = names_of(table, naming)
+            rows = spark.table(f"{database}.{names.table}" if database else names.table)
+            return conform(table, names.as_declared(rows))
+
+        return cls(open_table)
+
+    @classmethod
+    def from_jdbc(
+        cls,
+        spark: SparkSession,
+        url: str,
+        naming: Naming = DECLARED_NAMES,
+        connections: int = 16,
+        **properties: str,
+    ) -> "Library":
+        """Tables of a database, each read over several ``connections``.
+
+        ``properties``, such as ``user``, go to the connection. Every scan goes back to the
+        database, so export the tables to Parquet before running more than a report or two.
+        """
+
+        def open_table(table: str) -> DataFrame:
+            names = names_of(table, naming)
+            key, *_ = (names.columns.get(column, column) for column in SCHEMAS[table])
+            rows = read_in_key_ranges(spark, url, names.table, key, connections, properties)
+            return conform(table, names.as_declared(rows))
 
         return cls(open_table)
 
@@ -95,9 +115,17 @@ class Library:
             getattr(self, table)
         return self
 
+    def with_tables(self, **frames: DataFrame) -> "Library":
+        """The same library with some tables exchanged, such as for merged or cleaned loans."""
+
+        def open_table(table: str) -> DataFrame:
+            return conform(table, frames[table]) if table in frames else getattr(self, table)
+
+        return Library(open_table)
+
     def with_stored_totals(self) -> "Library":
         """The same library with its totals computed once, for running many reports in a row."""
-        stored = copy.copy(self)
+        stored = self.with_tables()
         spark = self.loans.sparkSession
         stored.totals = LoanTotals(*run_concurrently(spark, materialize, self.totals))
         return stored

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 
 class TableNames(NamedTuple):
     """What a database calls one table, and each declared column that it names differently."""
@@ -10,6 +12,10 @@ class TableNames(NamedTuple):
     table: str
     columns: Mapping[str, str]
 
+    def as_declared(self, rows: DataFrame) -> DataFrame:
+        """The database's rows under the declared column names."""
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+
 
 Naming = Mapping[str, TableNames]
 
@@ -41,3 +47,8 @@ FRENCH_NAMES: Naming = {
         },
     ),
 }
+
+
+def names_of(table: str, naming: Naming) -> TableNames:
+    """A table's names; one that ``naming`` leaves out has the declared ones."""
+    return naming.get(table, TableNames(table, {}))

@@ -5,29 +5,28 @@ nothing. Here each write goes to a new folder, and counts only once an empty mar
 
     monthly_report/
         _committed/v0000000001-9f2c...      marker, created last
-        v0000000001-9f2c.../                plain Parquet, and the schema
+        v0000000001-9f2c.../                plain Parquet, and a note of its schema
         v0000000002-41d7.../                a stopped write: no marker, never read
 """
 
 import json
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carrel.session import shuffle_partitions
 from carrel.storage.folders import Folder, OwnFolder
 
 _MARKERS = "_committed"
-_SCHEMA = "_schema.json"
+_NOTE = "_version.json"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write of a table."""
+    """One complete write of a table, or of some of its periods."""
 
     folder: Folder
 
@@ -36,13 +35,26 @@ class Version:
         """The version's place in the table's history."""
         return int(self.folder.name[1:].partition("-")[0])
 
-    def read(self, partitions: Sequence[str] = ()) -> DataFrame:
-        """The rows of the whole version, or of the named partition folders."""
-        schema = StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA)))
-        paths = [(self.folder / name).path for name in partitions] or [self.folder.path]
+    @property
+    def is_partial(self) -> bool:
+        """Whether the periods that the version lacks are to be taken from earlier ones."""
+        return self._note["partial"]
+
+    def periods(self) -> set[str]:
+        """The names of its partition folders, such as ``year=2025``."""
+        return {name for name in self.folder.entries() if "=" in name}
+
+    def read(self, periods: Sequence[str] = ()) -> DataFrame:
+        """The rows of the whole version, or of the named periods."""
+        schema = StructType.fromJson(self._note["schema"])
+        paths = [(self.folder / name).path for name in periods] or [self.folder.path]
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    @cached_property
+    def _note(self) -> dict:
+        return json.loads(self.folder.read_text(_NOTE))
+
 
 @dataclass(frozen=True)
 class NewVersion(Version):
@@ -63,7 +75,7 @@ class NewVersion(Version):
 
 
 class StoredTable:
-    """A table whose readers see its latest committed version. It expects one writer at a time."""
+    """A table whose readers see only committed versions. It expects one writer at a time."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -79,7 +91,7 @@ class StoredTable:
         return bool(self.versions())
 
     def latest(self) -> Version:
-        """The version that readers see."""
+        """The last committed version."""
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"No table has been stored at {self.folder.path}")
@@ -87,60 +99,57 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.latest().read()
+        parts = (version.read(periods) for version, periods in self._in_use().items())
+        return reduce(DataFrame.unionByName, parts)
 
-    def outdated_folders(self) -> list[str]:
-        """The versions that new readers no longer open. It is for the owner to remove them."""
-        in_use = self._versions_in_use()
-        return [version.folder.path for version in self.versions() if version not in in_use]
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace the whole table, all at once, and return the stored rows."""
+        return self.stage(rows, partition_by).commit()
+
+    def replace_periods(self, rows: DataFrame, period: str) -> None:
+        """Replace, all at once, the periods that occur in ``rows``, and touch no other file.
+
+        This is for summaries that are always divided by the same ``period`` column.
+        """
+        one_file_each = rows.repartition(shuffle_partitions(rows.sparkSession), period)
+        self.stage(one_file_each, [period], partial=True).commit()
 
     def stage(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), number: int | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        number: int | None = None,
+        partial: bool = False,
     ) -> NewVersion:
         """Write the next version, or version ``number``, without showing it to readers yet."""
         if number is None:
             number = 1 + max((version.number for version in self.versions()), default=0)
         folder = self.folder.new_child(f"v{number:010d}")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
-        folder.write_text(_SCHEMA, rows.schema.json())
+        note = {"schema": rows.schema.jsonValue(), "partial": partial}
+        folder.write_text(_NOTE, json.dumps(note))
         return NewVersion(folder, self.folder / _MARKERS)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the whole table, all at once, and return the stored rows."""
-        return self.stage(rows, partition_by).commit()
-
-    def _versions_in_use(self) -> Collection[Version]:
-        return self.versions()[-1:]
-
-
-class PartitionedTable(StoredTable):
-    """A summary table divided by a calendar period, whose periods are replaced independently."""
-
-    def __init__(self, folder: Folder, column: str):
-        super().__init__(folder)
-        self.column = column
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace, all at once, the periods that occur in ``rows``, and touch no other file."""
-        one_file_each = rows.repartition(shuffle_partitions(rows.sparkSession), self.column)
-        self.stage(one_file_each, [self.column]).commit()
-
-    def read(self) -> DataFrame:
-        """Each period's rows, from the latest version that has the period."""
-        parts = [version.read(names) for version, names in self._current_partitions().items()]
-        return reduce(DataFrame.unionByName, parts) if parts else super().read()
-
-    def _versions_in_use(self) -> Collection[Version]:
-        return self._current_partitions() or super()._versions_in_use()
-
-    def _current_partitions(self) -> dict[Version, list[str]]:
-        latest = {
-            name: version
-            for version in self.versions()
-            for name in version.folder.entries()
-            if name.startswith(f"{self.column}=")
-        }
-        partitions = defaultdict(list)
-        for name, version in latest.items():
-            partitions[version].append(name)
-        return partitions
+    def outdated_folders(self) -> list[str]:
+        """The versions that new readers no longer open. It is for the owner to remove them."""
+        oldest_in_use = min(version.number for version in self._in_use())
+        return [v.folder.path for v in self.versions() if v.number < oldest_in_use]
+
+    def _in_use(self) -> dict[Version, list[str]]:
+        """The versions that make up the table, each with its current periods, or none for all."""
+        latest = self.latest()
+        if not latest.is_partial:
+            return {latest: []}
+        in_use, seen = {}, set()
+        for version in reversed(self.versions()):
+            if periods := version.periods() - seen:
+                in_use[version] = sorted(periods)
+                seen |= periods
+            if not version.is_partial:
+                break
+        return in_use or {latest: []}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a job stored."""
+    return StoredTable(Folder(spark, str(path))).read()

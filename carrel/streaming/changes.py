@@ -7,7 +7,7 @@ from carrel.functions.arithmetic import whole_quotient
 from carrel.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_hour
 from carrel.operators.changes import is_cancellation, is_checkout, is_return, latest_changes
 from carrel.sources.parquet import read_table, stream_table
-from carrel.storage.folders import output_folder
+from carrel.storage.folders import Folder, output_folder
 from carrel.streaming.runner import (
     BATCH_BYTES,
     count_arrivals,
@@ -37,7 +37,7 @@ def stream_open_loans(
     changes = stream_table(spark, source, "loan_changes", batch_bytes)
     not_returned = F.col("end_date").isNull()
     folder = output_folder(spark, output)
-    table = KeyedTable(folder / "live_open_loans", key="loan_id", version="change_id")
+    table = _open_loans_table(folder)
     table.start_from(
         read_table(spark, source, "loans")
         .where(not_returned)
@@ -50,7 +50,12 @@ def stream_open_loans(
         table.upsert(latest_changes(batch).select(*_OPEN_LOAN, "change_id", is_open), batch_id)
 
     run_stream(for_each_update(changes, store), folder, "open_loans", interval)
-    return table.read().where("is_open").select(*_OPEN_LOAN)
+    return current_open_loans(spark, folder.path)
+
+
+def current_open_loans(spark: SparkSession, output: str) -> DataFrame:
+    """The loans out now, as kept in ``output`` by :func:`stream_open_loans`, running or not."""
+    return _open_loans_table(Folder(spark, output)).read().where("is_open").select(*_OPEN_LOAN)
 
 
 def stream_hourly_changes(
@@ -126,3 +131,7 @@ def stream_loan_returns(
     sink = matches.writeStream.format("parquet").option("path", path)
     run_stream(sink, folder, "loan_returns", interval)
     return spark.read.schema(matches.schema).parquet(path)
+
+
+def _open_loans_table(output: Folder) -> KeyedTable:
+    return KeyedTable(output / "live_open_loans", key="loan_id", version="change_id")

@@ -13,7 +13,7 @@ from carrel.reports.catalog import with_titles
 from carrel.reports.monthly import MONTH, most_borrowed_first
 from carrel.sources.parquet import read_table, stream_table
 from carrel.sources.totals import loan_totals
-from carrel.storage.folders import output_folder
+from carrel.storage.folders import Folder, output_folder
 from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
 from carrel.streaming.sinks import KeyedTable, SummaryTable, no_rows
 
@@ -116,17 +116,27 @@ def stream_inactive_members(
     members = read_table(spark, source, "members").select("member_id")
     totals = loan_totals(stream_table(spark, source, "loans", batch_bytes)).by_member
     folder = output_folder(spark, output)
-    table = KeyedTable(folder / "live_member_loans", key="member_id", version="loans")
+    table = _member_loans_table(folder)
     table.start_from(no_rows(spark, totals.schema))
     run_stream(for_each_update(totals, table.upsert), folder, "member_loans", interval)
     return (
-        members.join(table.read(), "member_id", "left")
+        members.join(current_member_loans(spark, folder.path), "member_id", "left")
         .where(is_idle("last_loan", today, idle_days))
         .fillna(0, ["loans"])
         .withColumn("days_inactive", days_before(today, "last_loan"))
     )
 
 
+def current_member_loans(spark: SparkSession, output: str) -> DataFrame:
+    """Each borrower's loans and last loan, as kept by :func:`stream_inactive_members`."""
+    return _member_loans_table(Folder(spark, output)).read()
+
+
+def _member_loans_table(output: Folder) -> KeyedTable:
+    """A member's count of loans only grows, so it also tells which row is the latest."""
+    return KeyedTable(output / "live_member_loans", key="member_id", version="loans")
+
+
 def _add_up_months(parts: DataFrame) -> DataFrame:
     """``loans`` is a running total already; members and books come as newly seen ones."""
     return (

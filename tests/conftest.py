@@ -16,6 +16,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so use one that isn't a whole hour from UTC.
             "spark.sql.session.timeZone": "America/St_Johns",

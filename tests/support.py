@@ -15,8 +15,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources.schemas import SCHEMAS
-from carrel.storage.folders import Folder
-from carrel.storage.tables import NewVersion, StoredTable
+from carrel.storage.tables import NewVersion
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -53,11 +52,6 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(_arrow_table(types, rows))
 
 
-def stored(spark: SparkSession, path: Path) -> DataFrame:
-    """The rows of a table that a job stored."""
-    return StoredTable(Folder(spark, str(path))).read()
-
-
 def files_in(folder: Path | str) -> dict[Path, int]:
     """Every file under a folder, with the time it was last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

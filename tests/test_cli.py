@@ -2,9 +2,10 @@ from datetime import date
 
 import pytest
 
+from carrel import read_stored
 from carrel.cli import build_parser, main
 from carrel.jobs import JOBS
-from tests.support import rows_of, stored
+from tests.support import rows_of
 
 
 def test_help_lists_every_job():
@@ -23,12 +24,12 @@ def test_options_follow_the_signature_and_dates_follow_the_clock():
 def test_a_report_is_stored_and_printed(spark, small, output, capsys):
     main(["top_members", "--source", small, "--output", str(output), "--k", "1"])
     assert "Ana" in capsys.readouterr().out
-    assert rows_of(stored(spark, output / "top_members")) == [("Ana", 4)]
+    assert rows_of(read_stored(spark, output / "top_members")) == [("Ana", 4)]
 
 
 def test_a_job_gets_the_output_folder(spark, small, output):
     main(["loan_details", "--source", small, "--output", str(output)])
-    assert stored(spark, output / "loan_details").count() == 10
+    assert read_stored(spark, output / "loan_details").count() == 10
 
 
 @pytest.mark.usefixtures("spark")

@@ -4,9 +4,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from carrel import read_stored
 from carrel.reports import estimates
 from tests.libraries import loans
-from tests.support import assert_same_rows, input_rows, rows_of, stored, write_library
+from tests.support import assert_same_rows, input_rows, rows_of, write_library
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -30,7 +31,7 @@ def test_active_members_per_period(spark, source, output):
         period: (len(rows), *map(about, zip(*rows))) for period, rows in periods.items()
     }
     assert all("monthly_sketches" in file for file in result.inputFiles())
-    sketches = rows_of(stored(spark, output / "monthly_sketches"))
+    sketches = rows_of(read_stored(spark, output / "monthly_sketches"))
     assert len(sketches) == sum("-" in period for period in periods)
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carrel import Library
+from carrel import Library, read_stored
 from carrel.models.communities import community_profiles, reading_communities
 from carrel.models.demand import book_demand_forecast, daily_loan_forecast
 from carrel.models.lapse import member_lapse_risk
@@ -19,7 +19,7 @@ from carrel.models.recommendations import book_recommendations
 from carrel.models.segments import member_segments
 from carrel.session import run_concurrently
 from tests.libraries import SMALL, loans
-from tests.support import input_rows, rows_of, stored, write_library
+from tests.support import input_rows, rows_of, write_library
 
 MODELS = [
     book_recommendations,
@@ -39,7 +39,7 @@ def runs(spark, sample, tmp_path_factory):
 
     def run(model):
         rows = rows_of(model(spark, sample, output=output))
-        [evaluation] = rows_of(stored(spark, output / f"{model.__name__}_evaluation"))
+        [evaluation] = rows_of(read_stored(spark, output / f"{model.__name__}_evaluation"))
         return rows, evaluation[2:]
 
     return dict(zip(MODELS, run_concurrently(spark, run, MODELS)))
@@ -205,7 +205,7 @@ def test_an_account_that_borrows_everything_does_not_merge_tastes(spark, tmp_pat
 
     profiles = rows_of(community_profiles(spark, source, output=output, k=2))
 
-    everyone = rows_of(stored(spark, output / "reading_communities"))
+    everyone = rows_of(read_stored(spark, output / "reading_communities"))
     tastes = {(node % 3, label) for _, node, label, _, _ in everyone if node >= 0}
     assert len(tastes) == len({label for _, label in tastes}) == 3
     assert [row[1:4] for row in profiles] == [(51, 30, 96.3), (50, 30, 98.04), (50, 30, 98.04)]

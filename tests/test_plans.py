@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from carrel import Library, SchemaError
+from carrel import Library, SchemaError, read_stored
 from carrel.jobs import JOBS, equivalent_sql
 from carrel.plans import layouts, scripts
 from carrel.plans.audit import integrity_audit
@@ -23,7 +23,6 @@ from tests.support import (
     files_in,
     rows_of,
     stopping_at_commit,
-    stored,
     write_library,
 )
 
@@ -31,7 +30,7 @@ from tests.support import (
 def assert_stored_reports_match_sql(spark, source, output, inventory):
     for name, *_ in rows_of(inventory):
         in_any_order = f"FROM ({equivalent_sql(JOBS[name])})".replace("\n", " ")
-        assert_matches_sql(stored(spark, output / name), source, in_any_order)
+        assert_matches_sql(read_stored(spark, output / name), source, in_any_order)
 
 
 def new_partitions(output, before) -> set[str]:
@@ -91,7 +90,7 @@ def test_a_bad_column_stops_a_job_before_it_writes(spark, small, output, job):
 def test_a_key_is_read_from_one_folder(spark, messy, output, job, table, find, position):
     job(spark, messy, output=output)
     job(spark, messy, output=output)
-    layout = stored(spark, output / table)
+    layout = read_stored(spark, output / table)
     assert_same_rows(layout.select(*LOAN_COLUMNS), MESSY["loans"])
 
     [(busiest, _)] = Counter(loan[position] for loan in MESSY["loans"]).most_common(1)
@@ -112,7 +111,7 @@ def test_a_key_is_read_from_one_folder(spark, messy, output, job, table, find, p
 @pytest.mark.usefixtures("as_if_large")
 def test_date_layout_has_sorted_files_in_a_folder_per_year(spark, messy, output):
     layouts.layout_by_date(spark, messy, output=output)
-    layout = stored(spark, output / "loans_by_date_layout")
+    layout = read_stored(spark, output / "loans_by_date_layout")
     assert_same_rows(layout.select(*LOAN_COLUMNS), MESSY["loans"])
     for file in output.rglob("*.parquet"):
         rows = pq.ParquetFile(file).read().to_pylist()
@@ -132,7 +131,7 @@ def test_csv_lines_are_loaded_or_quarantined_once(spark, tmp_path, output):
 
     assert [row[1] for row in sorted(rows_of(result))] == [status for _, status in CSV_LINES]
     assert_same_rows(
-        stored(spark, output / "loaded_loans"),
+        read_stored(spark, output / "loaded_loans"),
         [
             (7, 2, 3, day("2025-01-01"), day("2024-02-29")),
             (2**63 - 1, None, None, None, None),
@@ -140,7 +139,7 @@ def test_csv_lines_are_loaded_or_quarantined_once(spark, tmp_path, output):
         ],
     )
     assert_same_rows(
-        stored(spark, output / "quarantined_lines"),
+        read_stored(spark, output / "quarantined_lines"),
         [(n, status, line) for n, (line, status) in enumerate(CSV_LINES) if "bad" in status],
     )
 
@@ -178,7 +177,7 @@ def test_audit_records_each_failing_row(spark, tmp_path, output):
         "loan_start_null": [4],
     }
     expected = [(check, row) for check, rows in failing.items() for row in rows]
-    assert_same_rows(stored(spark, output / "audit_findings"), expected)
+    assert_same_rows(read_stored(spark, output / "audit_findings"), expected)
 
 
 def test_a_stopped_merge_leaves_the_earlier_table_and_the_input(spark, tmp_path, output):
@@ -190,7 +189,7 @@ def test_a_stopped_merge_leaves_the_earlier_table_and_the_input(spark, tmp_path,
 
     with stopping_at_commit(1):
         loan_changes_merge(spark, source, output=output)
-    assert_same_rows(stored(spark, output / "merged_loans"), SMALL["loans"])
+    assert_same_rows(read_stored(spark, output / "merged_loans"), SMALL["loans"])
 
     merged = [*SMALL["loans"][1:], (50, 6, 1, None, None)]
     assert_same_rows(loan_changes_merge(spark, source, output=output), merged)

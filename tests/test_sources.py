@@ -1,6 +1,7 @@
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from carrel import Library, SchemaError
@@ -69,3 +70,27 @@ def test_french_names_work_in_both_directions(spark, small):
     assert rows_of(spark.sql("SELECT count(*) FROM emprunt WHERE date_fin IS NULL")) == [(3,)]
     library = Library.from_catalog(spark, naming=FRENCH_NAMES)
     assert {table: rows_of(getattr(library, table)) for table in SMALL} == SMALL
+
+
+def test_a_table_can_be_exchanged(spark, small):
+    whole = Library.from_folder(spark, small)
+    assert rows_of(members.top_members(spark, whole, k=1)) == [("Ana", 4)]
+    without_ana = whole.with_tables(loans=whole.loans.where("member_id <> 1"))
+    assert rows_of(members.top_members(spark, without_ana, k=1)) == [("Ben", 3)]
+
+
+def test_a_database_is_read_in_ranges_of_its_key(spark, small, monkeypatch):
+    # Views stand in for the database; its address and user are made up for the test.
+    Library.from_folder(spark, small).create_views(FRENCH_NAMES)
+    reads = []
+
+    def read_view(reader, url, table, **options):
+        reads.append((table, options))
+        return spark.sql(f"SELECT * FROM {table}")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", read_view)
+    library = Library.from_jdbc(spark, "jdbc:example://lending", FRENCH_NAMES, 4, user="reader")
+
+    assert rows_of(library.loans) == SMALL["loans"]
+    ranges = {"column": "id_emprunt", "lowerBound": 1, "upperBound": 10, "numPartitions": 4}
+    assert reads[-1] == ("emprunt", ranges | {"properties": {"user": "reader"}})

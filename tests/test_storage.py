@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.session import temporary_settings
 from carrel.storage.folders import Folder, output_folder, shared_folder
 from carrel.storage.scratch import materialize
-from carrel.storage.tables import PartitionedTable, StoredTable
+from carrel.storage.tables import StoredTable
 from carrel.streaming.sinks import KeyedTable, SummaryTable
 from tests.support import assert_same_rows, files_in, frame, rows_of
 
@@ -39,19 +39,26 @@ def test_failed_and_uncommitted_writes_leave_the_earlier_table(spark, folder):
 
 def test_reading_a_table_that_was_never_stored_fails(folder):
     with pytest.raises(FileNotFoundError, match="No table"):
-        PartitionedTable(folder, "year").read()
+        StoredTable(folder).read()
 
 
 def test_replacing_a_period_leaves_all_other_files_alone(spark, folder, output):
-    table = PartitionedTable(folder, "year")
-    table.replace_partitions(frame(spark, "year int, n int", [(2024, 1), (2025, 1), (2025, 2)]))
+    table = StoredTable(folder)
+
+    def replace(*rows):
+        table.replace_periods(frame(spark, "year int, n int", rows), "year")
+
+    replace((2024, 1), (2025, 1), (2025, 2))
     before = files_in(output)
-    table.replace_partitions(frame(spark, "year int, n int", [(2025, 3), (2026, 4)]))
+    replace((2025, 3), (2026, 4))
     assert_same_rows(table.read(), [(2024, 1), (2025, 3), (2026, 4)])
     assert before.items() <= files_in(output).items()
     assert table.outdated_folders() == []
-    table.replace_partitions(frame(spark, "year int, n int", [(2024, 5)]))
-    assert table.outdated_folders() == [table.versions()[0].folder.path]
+
+    replace((2024, 5))
+    [outdated] = table.outdated_folders()
+    assert not any(outdated in file for file in table.read().inputFiles())
+    assert_same_rows(table.read(), [(2024, 5), (2025, 3), (2026, 4)])
 
 
 def test_scratch_and_default_output_go_to_the_folder_that_the_cluster_names(spark):

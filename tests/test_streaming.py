@@ -5,6 +5,7 @@ import time
 
 import pytest
 
+from carrel import read_stored
 from carrel.jobs import equivalent_sql
 from carrel.session import temporary_settings
 from carrel.streaming.changes import stream_hourly_changes, stream_loan_returns, stream_open_loans
@@ -20,7 +21,6 @@ from tests.support import (
     assert_same_rows,
     rows_of,
     stopping_at_commit,
-    stored,
     write_library,
 )
 
@@ -117,7 +117,7 @@ def test_with_an_interval_the_table_follows_new_files(spark, tmp_path, output):
         while len(list(output.glob("live_monthly_stats/_committed/v*"))) < number:
             assert stream.is_alive() and time.monotonic() < deadline
             time.sleep(0.1)
-        return rows_of(stored(spark, output / "live_monthly_stats"))
+        return rows_of(read_stored(spark, output / "live_monthly_stats"))
 
     stream.start()
     try:
