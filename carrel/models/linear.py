@@ -8,9 +8,8 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +47,9 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) ->
     positives, negatives = rows.agg(F.count_if(label), F.count_if(~label)).first()
     if not positives or not negatives:
         return LinearModel(math.log((positives + 1) / (negatives + 1)), [0.0] * len(features))
-    model = LogisticRegression(regParam=_RIDGE).fit(_examples(rows, features, label))
+    # With few features, reweighted least squares needs far fewer passes than gradient steps.
+    learner = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE)
+    model = learner.fit(_examples(rows, features, label))
     return LinearModel(model.intercept, model.coefficients.toArray().tolist())
 
 

@@ -15,6 +15,8 @@ from carrel.sources.library import Library, Source, open_library
 from carrel.storage.scratch import materialize
 
 _MEASURES = ("loans", "active_months", "days_inactive")
+# The start is drawn per partition, so a fixed arrangement gives the same segments on any cluster.
+_POINT_PARTITIONS = 8
 
 
 def member_segments(
@@ -75,10 +77,16 @@ def _centers(members: DataFrame, point: Sequence[Column], count: int) -> list[li
     """Members with equal measures are one weighted point, so few points remain to iterate over."""
     if members.isEmpty():
         return [[0.0] * len(point)]
-    points = members.groupBy(*_MEASURES).count()
-    points = points.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=count, weightCol="count", tol=0.005, maxIter=100, seed=0).fit(points)
-    return sorted(center.tolist() for center in model.clusterCenters())
+    points = (
+        members.groupBy(*_MEASURES)
+        .count()
+        .repartition(_POINT_PARTITIONS, *_MEASURES)
+        .sortWithinPartitions(*_MEASURES)
+        .withColumn("features", array_to_vector(F.array(*point)))
+    )
+    # The default start favours outliers, and may spend a whole segment on one shared account.
+    learner = KMeans(k=count, weightCol="count", initMode="random", seed=0, tol=0.01, maxIter=100)
+    return sorted(center.tolist() for center in learner.fit(points).clusterCenters())
 
 
 def _squared_distance(point: Sequence[Column], center: Sequence[float]) -> Column:

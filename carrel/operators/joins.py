@@ -14,6 +14,7 @@ _SAMPLE_FRACTION = 0.01
 _HOT_SHARE_OF_TASK = 0.5
 # Hot keys are cut finer than one piece per task, because pieces land on tasks by hash.
 _PIECES_PER_TASK = 8
+_MIN_CACHED_BYTES = 2**20
 
 
 def lookup(
@@ -57,7 +58,8 @@ class SpreadRows:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None):
-        hot, self._salts = _hot_keys(rows if skewed_like is None else skewed_like, keys)
+        self._like = rows if skewed_like is None else skewed_like
+        hot, self._salts = _hot_keys(self._like, keys)
         self._rows, self._keys, self._is_hot = rows, list(keys), None
         if hot:
             self._is_hot = F.xxhash64(*keys).isin(hot)
@@ -78,7 +80,7 @@ class SpreadRows:
     def cached(self) -> Iterator["SpreadRows"]:
         """Shuffle and sort the rows once, so each join in the block moves only the other side."""
         plain = self._rows
-        placed = plain.repartition(shuffle_partitions(plain.sparkSession), *self._keys)
+        placed = plain.repartition(_cache_partitions(self._like), *self._keys)
         self._rows = placed.sortWithinPartitions(*self._keys).persist()
         try:
             # Spark relies on the partitioning of a cache only once the cache is filled.
@@ -89,6 +91,13 @@ class SpreadRows:
             self._rows = plain
 
 
+def _cache_partitions(rows: DataFrame) -> int:
+    """Spark never merges the partitions of a cache, so small data must not get too many."""
+    spark = rows.sparkSession
+    wanted = max(estimated_bytes(rows) // _MIN_CACHED_BYTES, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, at most two per task, and the salts that the hottest needs."""
     tasks = shuffle_partitions(rows.sparkSession)

@@ -160,10 +160,7 @@ def _with_bulk_baskets(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     holdings = materialize(
         entries.where(F.col("bit") != 0).groupBy("bit", "item").agg(F.collect_set("basket"))
     )
-    bits = F.lit([1 << position for position in range(_MASK_BITS)])
-    rows = pairs.withColumn(
-        "bit", F.explode_outer(F.filter(bits, lambda bit: F.col("mask").bitwiseAND(bit) != 0))
-    )
+    rows = pairs.withColumn("bit", F.explode_outer(_set_bits(F.col("mask"))))
     found = rows
     for item in ("rarer", "commoner"):
         baskets = holdings.toDF("bit", item, f"{item}_baskets")
@@ -171,6 +168,12 @@ def _with_bulk_baskets(pairs: DataFrame, entries: DataFrame) -> DataFrame:
     return found
 
 
+def _set_bits(mask: Column) -> Column:
+    all_bits = F.lit([1 << position for position in range(_MASK_BITS)])
+    up_to_highest = F.slice(all_bits, 1, F.length(F.bin(mask)))
+    return F.filter(up_to_highest, lambda bit: mask.bitwiseAND(bit) != 0)
+
+
 def _join_in_tiles(entries: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
     """Each leading entry ``a`` beside each entry ``b`` of its basket, one tile per join key."""
     large = materialize(

@@ -5,7 +5,7 @@ WITH gaps AS (
     WINDOW history AS (PARTITION BY member_id ORDER BY start_date, loan_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap IS NULL OR gap > 180) OVER history AS spell
+    SELECT *, sum(if(gap <= 180, 0, 1)) OVER history AS spell
     FROM gaps
     WINDOW history AS (PARTITION BY member_id ORDER BY start_date, loan_id)
 ),
