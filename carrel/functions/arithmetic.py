@@ -3,10 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+from carrel.functions.columns import as_column
 
 
 def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:

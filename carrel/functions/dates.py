@@ -1,14 +1,13 @@
 """Calendar expressions. A loan belongs to the day, month and year of its ``start_date``."""
 
-import operator
 from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.functions.arithmetic import as_column, whole_quotient
+from carrel.functions.arithmetic import whole_quotient
+from carrel.functions.columns import any_of, as_column
 
 ALL_MONTHS = tuple(range(1, 13))
 
@@ -80,7 +79,7 @@ def started_in_months(months: Iterable[tuple[int, int]]) -> Column:
     lasts = sorted(number for number in numbers if number + 1 not in numbers)
     if len(firsts) > _MAX_PUSHED_RANGES:
         return _started_between(firsts[0], lasts[-1]) & month_number().isin(sorted(numbers))
-    return reduce(operator.or_, map(_started_between, firsts, lasts), F.lit(False))
+    return any_of(map(_started_between, firsts, lasts))
 
 
 def _started_between(first_month: int, last_month: int) -> Column:

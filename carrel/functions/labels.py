@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.functions.arithmetic import as_column
+from carrel.functions.columns import as_column
 
 # Month names from January, and day names from Sunday as ``dayofweek`` numbers them.
 ENGLISH_MONTHS = (

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carrel.functions.arithmetic import as_column
+from carrel.functions.columns import as_column
 
 
 def is_blank(text: Column | str) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.columns import both_ways
 from carrel.operators.joins import lookup
-from carrel.operators.pairs import both_ways
 from carrel.storage.scratch import materialize
 
 # Real graphs collapse fastest around their hubs, so the first steps favour nodes of high degree.

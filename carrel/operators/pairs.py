@@ -8,6 +8,8 @@ That leaves the pairs held by bulk owners alone. Those need ``min_owners`` of th
 can find the pair among just the items that enough heavier ones hold as well. This is the prefix
 filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). The ``min_owners - 1`` heaviest
 owners list no pair at all, and no count is capped or estimated.
+
+For loans, an owner is a member, an item a book, and a basket what a member took on one day.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.columns import both_ways
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import top_per_group
 from carrel.session import shuffle_partitions
@@ -90,11 +93,6 @@ def top_partners(
     return top_per_group(directed, ["item"], [F.desc("owners"), "partner"], k)
 
 
-def both_ways(first: str, second: str) -> Column:
-    """Two rows of two columns from each pair: as it is and reversed. Name them with ``alias``."""
-    return F.stack(F.lit(2), first, second, second, first)
-
-
 def _bulk_bit(entries: DataFrame, basket: Sequence[str], bulk_basket: int) -> Column:
     """The bit of a row's owner: the lowest for the owner with most pairs, 0 for ordinary ones."""
     heaviest = (
@@ -126,6 +124,7 @@ def _listed_pairs(
 ) -> DataFrame:
     """The pairs that pass the prefix filter, once per basket.
 
+    A bulk owner lists only pairs with an item that ``leads``; ordinary owners list all theirs.
     Each has its ``rarer`` and ``commoner`` item, the ``mask`` of the bulk owners that hold both,
     and its ``ordinary_owner``, which is null if a bulk owner listed it.
     """

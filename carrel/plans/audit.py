@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.defaults import REPORT_DATE
+from carrel.functions.columns import all_present, any_of
 from carrel.functions.text import is_blank
 from carrel.operators.joins import lookup
 from carrel.sources.library import Library, Source, open_library
@@ -35,7 +36,7 @@ class TableChecks(NamedTuple):
     def findings(self) -> DataFrame:
         """``(check_name, row_id)`` for every check that a row fails."""
         failed = F.array(*(F.when(fails, name) for name, fails in self.conditions.items()))
-        suspects = self.rows.where(F.greatest(F.lit(False), *self.conditions.values()))
+        suspects = self.rows.where(any_of(self.conditions.values()))
         parts = [suspects.select(F.explode(F.array_compact(failed)), self.key)]
         parts += [rows.select(F.lit(name), self.key) for name, rows in self.failures.items()]
         return reduce(DataFrame.union, parts).toDF("check_name", "row_id")
@@ -68,10 +69,10 @@ def double_scan_cleanup(
 
     Reports count every row, so double scans inflate them. The first scan is kept unchanged.
     """
-    incomplete = F.greatest(*(F.col(column).isNull() for column in _SCAN))
+    own_group = F.when(~all_present(*_SCAN), F.col("loan_id")).alias("own_group")
     first_scans = (
         open_library(spark, source)
-        .loans.groupBy(*_SCAN, F.when(incomplete, F.col("loan_id")).alias("own_group"))
+        .loans.groupBy(*_SCAN, own_group)
         .agg(F.min("loan_id").alias("loan_id"), F.min_by("end_date", "loan_id").alias("end_date"))
     )
     table = StoredTable(output_folder(spark, output) / "single_scan_loans")
@@ -116,7 +117,7 @@ def _unknown(rows: DataFrame, key: str, link: str, target: DataFrame) -> DataFra
 
 def _repeated(loans: DataFrame) -> DataFrame:
     """The loans with the member, book and start date of an earlier one: scanned twice."""
-    complete = loans.select("loan_id", *_SCAN).dropna()
+    complete = loans.select("loan_id", *_SCAN).where(all_present(*_SCAN))
     repeats = materialize(
         complete.groupBy(*_SCAN)
         .agg(F.min("loan_id").alias("first_id"), F.count("*").alias("scans"))

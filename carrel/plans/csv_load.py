@@ -3,22 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.columns import any_of
 from carrel.functions.text import is_blank
 from carrel.operators.joins import lookup
 from carrel.sources.library import Source, open_library
-from carrel.sources.schemas import LOAN_COLUMNS
+from carrel.sources.schemas import LOAN_COLUMNS, SCHEMAS
 from carrel.storage.folders import output_folder
 from carrel.storage.scratch import materialize
 from carrel.storage.tables import StoredTable
 
-_IDS = ("loan_id", "book_id", "member_id")
-_DATES = ("start_date", "end_date")
+_TYPES = SCHEMAS["loans"]
 _REJECTED = ("bad_shape", "bad_id", "bad_date")
 
 # The accepted forms of a field: null, an id, and a date with an optional time of day.
 _NULLS = ("", "\\N")
-_ID_PATTERN = r"\A([0-9]+)\z"
-_DATE_PATTERN = r"\A([1-9][0-9]{3}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?\z"
+_PATTERNS = {
+    "bigint": r"\A([0-9]+)\z",
+    "date": r"\A([1-9][0-9]{3}-[0-9]{2}-[0-9]{2})( ([01][0-9]|2[0-3])(:[0-5][0-9]){2})?\z",
+}
 
 
 def loan_csv_load(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -62,15 +64,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     fields = lines.withColumn("fields", F.split("line", ",", width + 1)).withColumns(
         {f"{name}_text": _field(position) for position, name in enumerate(LOAN_COLUMNS)}
     )
-    typed = fields.withColumns(
-        {name: _typed(name, _ID_PATTERN, "bigint") for name in _IDS}
-        | {name: _typed(name, _DATE_PATTERN, "date") for name in _DATES}
-    )
+    typed = fields.withColumns({name: _typed(name) for name in LOAN_COLUMNS})
     status = (
         F.when(is_blank("line") | (F.col("loan_id_text") == "loan_id"), "skipped")
         .when(F.size("fields") != width, "bad_shape")
-        .when(F.col("loan_id").isNull() | _any_unreadable(_IDS), "bad_id")
-        .when(_any_unreadable(_DATES), "bad_date")
+        .when(F.col("loan_id").isNull() | _any_unreadable("bigint"), "bad_id")
+        .when(_any_unreadable("date"), "bad_date")
     )
     return typed.withColumn("status", status).select(
         "line_id",
@@ -85,9 +84,12 @@ def _field(position: int) -> Column:
     return F.when(~text.isin(*_NULLS), text)
 
 
-def _typed(name: str, pattern: str, kind: str) -> Column:
-    return F.nullif(F.regexp_extract(f"{name}_text", pattern, 1), F.lit("")).try_cast(kind)
+def _typed(name: str) -> Column:
+    """A field under its declared type; null if it is null or can't be read as that type."""
+    accepted = F.regexp_extract(f"{name}_text", _PATTERNS[_TYPES[name]], 1)
+    return F.nullif(accepted, F.lit("")).try_cast(_TYPES[name])
 
 
-def _any_unreadable(names: tuple[str, ...]) -> Column:
-    return F.greatest(*(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in names))
+def _any_unreadable(kind: str) -> Column:
+    names = [name for name in LOAN_COLUMNS if _TYPES[name] == kind]
+    return any_of(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in names)

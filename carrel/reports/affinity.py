@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.defaults import REPORT_YEAR
+from carrel.functions.columns import all_present
 from carrel.functions.dates import started_in_year
 from carrel.operators.components import connected_components
 from carrel.operators.joins import lookup
@@ -94,5 +95,4 @@ def book_influence(
 
 def _complete_loans(library: Library) -> DataFrame:
     """The loans that have a member, a book and a start date."""
-    member, book, start = F.col("member_id"), F.col("book_id"), F.col("start_date")
-    return library.loans.where(member.isNotNull() & book.isNotNull() & start.isNotNull())
+    return library.loans.where(all_present("member_id", "book_id", "start_date"))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.functions.columns import all_present
 from carrel.functions.dates import loan_days, month_label, month_start
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
@@ -82,7 +83,7 @@ def approx_heavy_books(spark: SparkSession, source: Source, *, share: float = 0.
     )
     return (
         open_library(spark, source)
-        .loans.where(F.col("start_date").isNotNull() & F.col("book_id").isNotNull())
+        .loans.where(all_present("start_date", "book_id"))
         .groupBy(F.year("start_date").alias("year"))
         .agg(heaviest.alias("heaviest"), F.count("*").alias("year_loans"))
         .select("year", F.inline("heaviest").alias("book_id", "loans"), "year_loans")
@@ -96,7 +97,7 @@ def approx_book_durations(spark: SparkSession, source: Source) -> DataFrame:
     return (
         open_library(spark, source)
         .loans.withColumn("days", loan_days())
-        .where(F.col("book_id").isNotNull() & F.col("days").isNotNull())
+        .where(all_present("book_id", "days"))
         .groupBy("book_id")
         .agg(F.count("*").alias("loans"), days[0].alias("p50_days"), days[1].alias("p90_days"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carrel.defaults import IDLE_DAYS, REPORT_YEAR
 from carrel.functions.arithmetic import percent
+from carrel.functions.columns import all_present
 from carrel.functions.dates import month_label, month_number, month_start
 from carrel.operators.calendars import sum_per_day, year_to_date
 from carrel.sources.library import Library, Source, open_library
@@ -97,5 +98,5 @@ def rolling_active_members(
 
 def _dated_loans(library: Library) -> DataFrame:
     """The member and start date of the loans that have both."""
-    both = F.col("member_id").isNotNull() & F.col("start_date").isNotNull()
-    return library.loans.where(both).select("member_id", "start_date")
+    visit = ("member_id", "start_date")
+    return library.loans.where(all_present(*visit)).select(*visit)

@@ -55,7 +55,8 @@ def stream_open_loans(
 
 def current_open_loans(spark: SparkSession, output: str) -> DataFrame:
     """The loans out now, as kept in ``output`` by :func:`stream_open_loans`, running or not."""
-    return _open_loans_table(Folder(spark, output)).read().where("is_open").select(*_OPEN_LOAN)
+    loans = _open_loans_table(Folder(spark, str(output))).read()
+    return loans.where("is_open").select(*_OPEN_LOAN)
 
 
 def stream_hourly_changes(

@@ -86,8 +86,11 @@ def stream_monthly_top_books(
         return top_per_group(latest, ["month"], most_borrowed_first(), k)
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        top = with_titles(leaders.merge(counts, batch_id, rank), books)
-        titled.replace(top.select("month", "rank", "book_id", "title", "loans"), batch_id)
+        top = leaders.merge(counts, batch_id, rank)
+        # Naming the few ids lets the scan skip most of the catalog in every batch.
+        wanted = books.where(F.col("book_id").isin([row.book_id for row in top.collect()]))
+        rows = with_titles(top, wanted)
+        titled.replace(rows.select("month", "rank", "book_id", "title", "loans"), batch_id)
 
     counts = (
         stream_table(spark, source, "loans", batch_bytes)
@@ -129,7 +132,7 @@ def stream_inactive_members(
 
 def current_member_loans(spark: SparkSession, output: str) -> DataFrame:
     """Each borrower's loans and last loan, as kept by :func:`stream_inactive_members`."""
-    return _member_loans_table(Folder(spark, output)).read()
+    return _member_loans_table(Folder(spark, str(output))).read()
 
 
 def _member_loans_table(output: Folder) -> KeyedTable:

@@ -4,9 +4,6 @@ from carrel.session import build_session, temporary_settings
 from tests import libraries
 from tests.support import AS_IF_LARGE, sample_folder, write_library
 
-# Short queries finish before Java's optimizing compiler would pay off.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,11 +12,11 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so use one that isn't a whole hour from UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
