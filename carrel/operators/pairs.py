@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from carrel.functions.columns import both_ways
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import top_per_group
+from carrel.operators.tiles import TILE, in_tile_column, in_tile_row
 from carrel.session import shuffle_partitions
 from carrel.storage.scratch import materialize
 
@@ -185,16 +186,9 @@ def _join_in_tiles(entries: DataFrame, basket: Sequence[str], tile: int) -> Data
     )
     sized = lookup(entries, large, basket)
     rows, columns = F.greatest("rows", F.lit(1)), F.greatest("columns", F.lit(1))
-
-    def own(count: Column) -> Column:
-        return F.pmod(F.hash("item"), count)
-
-    def every(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    left = sized.where("leads").withColumn("row", own(rows)).withColumn("column", every(columns))
-    right = sized.withColumn("row", every(rows)).withColumn("column", own(columns))
-    keys = [*basket, "row", "column"]
+    left = in_tile_row(sized.where("leads"), "item", rows, columns)
+    right = in_tile_column(sized, "item", rows, columns)
+    keys = [*basket, *TILE]
     # The join returns far more than it reads, so its tasks must not be merged by input size.
     tasks = shuffle_partitions(entries.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)

@@ -10,7 +10,7 @@ from carrel.functions.labels import title_with_loans
 from carrel.functions.text import short_list
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import top_per_group
-from carrel.reports.catalog import author_names, books_with_loans
+from carrel.reports.catalog import author_names
 from carrel.sources.library import Library, Source, open_library
 
 
@@ -63,7 +63,7 @@ def high_demand_authors(spark: SparkSession, source: Source, *, more_than: float
 def author_scorecard(spark: SparkSession, source: Source, *, k: int = 3) -> DataFrame:
     """One scorecard per author: books, books ever lent, loans, distinct readers and top titles."""
     library = open_library(spark, source)
-    books = books_with_loans(library)
+    books = library.books_with_loans
     lent = F.col("loans") > 0
     volume = books.groupBy("author_id").agg(
         F.count("*").alias("books"),
@@ -133,8 +133,7 @@ def author_monthly_trend(spark: SparkSession, source: Source) -> DataFrame:
 def _demand(library: Library) -> DataFrame:
     """The books and loans of each known author who has a book."""
     return (
-        books_with_loans(library)
-        .groupBy("author_id")
+        library.books_with_loans.groupBy("author_id")
         .agg(F.sum("loans").alias("loans"), F.count("*").alias("books"))
         .join(author_names(library), "author_id")
     )

@@ -19,11 +19,6 @@ def author_names(library: Library) -> DataFrame:
     return library.authors.withColumnRenamed("name", "author")
 
 
-def books_with_loans(library: Library) -> DataFrame:
-    """Every book with its number of ``loans``, 0 if it was never borrowed."""
-    return library.books.join(library.totals.by_book, "book_id", "left").fillna(0, ["loans"])
-
-
 def with_titles(leaders: DataFrame, books: DataFrame) -> DataFrame:
     """Add ``title`` to the top few books of a few groups, and drop those not in the catalog.
 
@@ -54,13 +49,13 @@ def catalog_summary(spark: SparkSession, source: Source) -> DataFrame:
 def catalog_utilization(spark: SparkSession, source: Source) -> DataFrame:
     """The share of the catalog that was borrowed at least once."""
     share = percent(F.count_if(F.col("loans") > 0), F.count("*"))
-    return books_with_loans(open_library(spark, source)).agg(share.alias("pct_borrowed"))
+    return open_library(spark, source).books_with_loans.agg(share.alias("pct_borrowed"))
 
 
 def never_borrowed_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The number and share of books that nobody ever borrowed, whoever wrote them."""
     never = F.count_if(F.col("loans") == 0)
-    return books_with_loans(open_library(spark, source)).agg(
+    return open_library(spark, source).books_with_loans.agg(
         never.alias("books"), percent(never, F.count("*")).alias("pct_never_borrowed")
     )
 
@@ -74,7 +69,7 @@ def never_borrowed_books(
     the ``collation`` ``UNICODE_CI_AI``, titles are sorted without regard to case and accents.
     """
     library = open_library(spark, source)
-    unread = library.books.join(library.totals.by_book, "book_id", "left_anti")
+    unread = library.books_with_loans.where(F.col("loans") == 0)
     return (
         lookup(unread, author_names(library), "author_id", "inner", skewed_like=library.books)
         .select("book_id", "title", "author", "available")
@@ -162,7 +157,7 @@ def book_peak_demand(spark: SparkSession, source: Source, *, year: int = REPORT_
 
 def demand_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """The whole catalog ranked by loans, with a running share of all the lending it carries."""
-    books = books_with_loans(open_library(spark, source)).select("book_id", "loans")
+    books = open_library(spark, source).books_with_loans.select("book_id", "loans")
     ranked = rank_all(books, [F.desc("loans"), "book_id"])
 
     # Among books with equal loans the running sum grows evenly, so only these ties are summed in

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carrel.session import run_concurrently
 from carrel.sources.jdbc import read_in_key_ranges
@@ -106,9 +107,15 @@ class Library:
 
     @cached_property
     def totals(self) -> LoanTotals:
-        """The loans summed per member, book and day."""
+        """The loans summed per member and per day."""
         return loan_totals(self.loans)
 
+    @cached_property
+    def books_with_loans(self) -> DataFrame:
+        """Every book with its number of ``loans``, 0 if it was never borrowed."""
+        lent = self.loans.groupBy("book_id").agg(F.count("*").alias("loans"))
+        return self.books.join(lent, "book_id", "left").fillna(0, ["loans"])
+
     def checked(self) -> "Library":
         """Check the four main tables now, so that a job fails before it writes anything."""
         for table in DECLARED_NAMES:
@@ -124,10 +131,11 @@ class Library:
         return Library(open_table)
 
     def with_stored_totals(self) -> "Library":
-        """The same library with its totals computed once, for running many reports in a row."""
+        """The same library with its sums of loans computed once, for running many reports."""
+        sums = (self.books_with_loans, *self.totals)
+        books, *totals = run_concurrently(self.loans.sparkSession, materialize, sums)
         stored = self.with_tables()
-        spark = self.loans.sparkSession
-        stored.totals = LoanTotals(*run_concurrently(spark, materialize, self.totals))
+        stored.books_with_loans, stored.totals = books, LoanTotals(*totals)
         return stored
 
     def create_views(self, naming: Naming = DECLARED_NAMES) -> None:

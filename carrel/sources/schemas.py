@@ -33,7 +33,7 @@ LOAN_COLUMNS = tuple(SCHEMAS["loans"])
 # The other types under which databases commonly export each declared type.
 _CONVERTIBLE = {
     "bigint": {"tinyint", "smallint", "int"},
-    "int": {"boolean", "tinyint", "smallint"},
+    "int": {"boolean", "tinyint", "smallint", "bigint"},
     "date": {"timestamp", "timestamp_ntz"},
     "timestamp": {"timestamp_ntz"},
     "string": set(),

@@ -1,4 +1,4 @@
-"""The three summaries of the loans table that most reports start from."""
+"""The summaries of the loans table that many reports start from."""
 
 from typing import NamedTuple
 
@@ -9,14 +9,13 @@ from carrel.functions.dates import loan_days
 
 
 class LoanTotals(NamedTuple):
-    """Loans summed per member, per book and per day; a null key has a row of its own.
+    """Loans summed per member and per day; a null key has a row of its own.
 
-    Summing before any join is what makes a busy account or a bestseller harmless: each task
-    reduces it to one row before the shuffle. Spark drops the measures that a report doesn't use.
+    Summing before any join is what makes a busy account harmless: each task reduces it to one row
+    before the shuffle. Spark drops the measures that a report doesn't use.
     """
 
     by_member: DataFrame
-    by_book: DataFrame
     by_day: DataFrame
 
 
@@ -26,7 +25,6 @@ def loan_totals(loans: DataFrame) -> LoanTotals:
     days = loan_days()
     return LoanTotals(
         by_member=loans.groupBy("member_id").agg(count, F.max("start_date").alias("last_loan")),
-        by_book=loans.groupBy("book_id").agg(count),
         by_day=loans.groupBy("start_date").agg(
             count, F.count(days).alias("finished"), F.sum(days).alias("days")
         ),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.arithmetic import whole_quotient
 from carrel.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_hour
 from carrel.operators.changes import is_cancellation, is_checkout, is_return, latest_changes
+from carrel.operators.tiles import TILE, in_tile_column, in_tile_row
 from carrel.sources.parquet import read_table, stream_table
 from carrel.storage.folders import Folder, output_folder
 from carrel.streaming.runner import (
@@ -103,6 +104,7 @@ def stream_loan_returns(
     *,
     output: str | None = None,
     within_days: int = 180,
+    spread: int = 1,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -110,7 +112,13 @@ def stream_loan_returns(
 
     Both sides wait in the join's state, so it doesn't matter which arrives first. A match is
     never taken back, so it is appended once by Spark's file sink.
+
+    If one loan id may have a large share of the different changes, set ``spread`` above 1: a task
+    then sees only one in that many of a loan's checkouts and returns, for that many times the
+    state. It can't be changed for an existing ``output``.
     """
+    if spread < 1:
+        raise ValueError("spread must be at least 1")
     changes = stream_table(spark, source, "loan_changes", batch_bytes)
     change_id, micros = F.col("change_id"), F.unix_micros("changed_at")
     checkouts = changes.where(is_checkout()).select(
@@ -119,10 +127,12 @@ def stream_loan_returns(
     returns = changes.where(is_return()).select(
         change_id.alias("return_id"), "loan_id", micros.alias("back_at")
     )
+    tiles = F.lit(spread)
+    checkouts = in_tile_row(without_copies(checkouts), "checkout_id", tiles, tiles)
+    returns = in_tile_column(without_copies(returns), "return_id", tiles, tiles)
     time_out = F.col("back_at") - F.col("out_at")
     matches = (
-        without_copies(checkouts)
-        .join(without_copies(returns), "loan_id")
+        checkouts.join(returns, ["loan_id", *TILE])
         .where(time_out.between(0, within_days * MICROS_PER_DAY))
         .withColumn("seconds_out", whole_quotient(time_out, MICROS_PER_SECOND))
         .select("checkout_id", "return_id", "loan_id", "member_id", "book_id", "seconds_out")

@@ -65,6 +65,20 @@ def test_views_answer_sql(spark, small):
     assert sorted(rows_of(spark.sql(query))) == [("Delta",), ("Omega",)]
 
 
+def test_the_documented_replacements_for_mysql_functions_work(spark, small):
+    Library.from_folder(spark, small).create_views()
+    query = """
+        SELECT
+            date_format(start_date, 'MMMM'),
+            date_format(start_date, 'yyyy-MM'),
+            listagg(title, '; ') WITHIN GROUP (ORDER BY loan_id DESC),
+            try_divide(count(*), 0)
+        FROM loans JOIN books USING (book_id) JOIN members USING (member_id)
+        WHERE name COLLATE UNICODE_CI_AI = 'ÁNA' AND month(start_date) = 1
+        GROUP BY ALL"""
+    assert rows_of(spark.sql(query)) == [("January", "2025-01", "Gamma; Alpha", None)]
+
+
 def test_french_names_work_in_both_directions(spark, small):
     Library.from_folder(spark, small).create_views(FRENCH_NAMES)
     assert rows_of(spark.sql("SELECT count(*) FROM emprunt WHERE date_fin IS NULL")) == [(3,)]

@@ -100,6 +100,14 @@ def test_returns_wait_for_their_checkout_and_match_once(spark, tmp_path, output)
     )
 
 
+def test_spreading_a_busy_loan_finds_each_match_once(spark, tmp_path):
+    log = [(change_id, 7, *rest) for change_id, _, *rest in MESSY["loan_changes"]]
+    source = write_library(tmp_path, loan_changes=log)
+    matches = stream_loan_returns(spark, source, spread=3)
+    assert matches.count() > 100
+    assert_matches_sql(matches, source, equivalent_sql(stream_loan_returns))
+
+
 @pytest.mark.parametrize("job", [stream_hourly_changes, stream_loan_returns])
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output, job):
     (tmp_path / "loan_changes.parquet").mkdir()
