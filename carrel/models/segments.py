@@ -75,12 +75,12 @@ def _standardized(members: DataFrame) -> list[Column]:
 
 def _centers(members: DataFrame, point: Sequence[Column], count: int) -> list[list[float]]:
     """Members with equal measures are one weighted point, so few points remain to iterate over."""
-    if members.isEmpty():
-        return [[0.0] * len(point)]
+    weighted = members.groupBy(*_MEASURES).count()
+    first_few = weighted.select(*point).take(count + 1)
+    if len(first_few) <= count:
+        return sorted(map(list, first_few)) or [[0.0] * len(point)]
     points = (
-        members.groupBy(*_MEASURES)
-        .count()
-        .repartition(_POINT_PARTITIONS, *_MEASURES)
+        weighted.repartition(_POINT_PARTITIONS, *_MEASURES)
         .sortWithinPartitions(*_MEASURES)
         .withColumn("features", array_to_vector(F.array(*point)))
     )

@@ -181,6 +181,12 @@ def test_segments_are_compact_and_stable(runs, sample, dated):
     assert reported[0] == pytest.approx(left_within, abs=0.001)
 
 
+def test_members_who_are_all_alike_share_one_segment(spark, tmp_path):
+    rows = loans(*((1, member, "2025-09-30", None) for member in (1, 2, 3)))
+    source = write_library(tmp_path, members=SMALL["members"], loans=rows)
+    assert sorted(rows_of(member_segments(spark, source))) == [(n, 1, 1, 1, 0) for n in (1, 2, 3)]
+
+
 def test_communities_have_the_modularity_they_report(runs, sample):
     links = {(loan[2], loan[1]) for loan in input_rows(sample, "loans") if None not in loan[1:3]}
     rows, reported = runs[reading_communities]
