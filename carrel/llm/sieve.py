@@ -1,0 +1,35 @@
+"""Telling which rows may have a wanted key, without shuffling them."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most rows that are ever broadcast. With 16 million keys, 4% of the other rows pass.
+SLOTS = 2**21
+
+
+def sift(rows: DataFrame, wanted: DataFrame, flag: str, slots: int = SLOTS) -> DataFrame:
+    """Add ``flag``: true for every row that matches one of ``wanted``, and false for most others.
+
+    Rows are compared on the columns of ``wanted``. These are folded into a Bloom filter of at most
+    ``slots`` 64-bit words, so what is broadcast is bounded however many they are. A fuller filter
+    only lets more unwanted rows pass.
+    """
+    slot, bits = _place(F.xxhash64(*wanted.columns), slots)
+    words = wanted.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_word"))
+    passes = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    return (
+        rows.join(F.broadcast(words), slot == F.col("_slot"), "left")
+        .withColumn(flag, passes)
+        .drop("_slot", "_word")
+    )
+
+
+def _place(hashed: Column, slots: int) -> tuple[Column, Column]:
+    """The word that a hash falls in, and its three bits there."""
+    first, second, third = (
+        F.call_function(
+            "shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, by).bitwiseAND(63)
+        )
+        for by in (40, 46, 52)
+    )
+    return F.pmod(hashed, F.lit(slots)), first.bitwiseOR(second).bitwiseOR(third)
