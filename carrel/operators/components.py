@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.columns import both_ways
 from carrel.operators.joins import lookup
-from carrel.storage.scratch import materialize
+from carrel.storage.scratch import Scratch
 
 # Real graphs collapse fastest around their hubs, so the first steps favour nodes of high degree.
 _STEPS_BY_DEGREE = 3
@@ -21,16 +21,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph shrinks by a constant factor, so even one long chain takes a logarithmic number of
     steps. ``edges`` is read more than once and should be a stored table.
     """
-    steps = []
-    while not steps or not edges.isEmpty():
-        groups = materialize(_follow(materialize(_choices(edges, step=len(steps)))))
-        edges = materialize(_edges_between(groups, edges))
-        steps.append(groups)
+    steps, result = [], Scratch(keep=1)
+    with Scratch(keep=2) as passing, Scratch() as ever_smaller:
+        while not steps or not edges.isEmpty():
+            choices = passing.store(_choices(edges, step=len(steps)))
+            steps.append(ever_smaller.store(_follow(choices)))
+            edges = passing.store(_edges_between(steps[-1], edges))
 
-    components = steps.pop()
-    for groups in reversed(steps):
-        components = materialize(_relabel(groups, components))
-    return components
+        components = steps.pop()
+        if not steps:
+            return result.store(components)
+        for groups in reversed(steps):
+            components = result.store(_relabel(groups, components))
+        return components
 
 
 def _choices(edges: DataFrame, step: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import SpreadRows, lookup
-from carrel.storage.scratch import materialize
+from carrel.storage.scratch import Scratch, materialize
 
 _STEPS_PER_CHECKPOINT = 7
 
@@ -27,7 +27,7 @@ def page_rank(
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
-    nodes, links = materialize(nodes), materialize(links)
+    nodes, links, states = materialize(nodes), materialize(links), Scratch(keep=1)
     # Residuals within e * base leave each score within the factor e; scaling to 1 doubles that.
     precision = tolerance / (2 + tolerance)
 
@@ -41,7 +41,7 @@ def page_rank(
             settled_below = precision * base
             for _ in range(_STEPS_PER_CHECKPOINT):
                 state = _step(moves, state, damping, settled_below)
-            state = materialize(state)
+            state = states.store(state)
             summary = state.agg(F.sum("score"), F.avg("residual"), F.max(F.abs("residual")))
             total, mean, largest = summary.fillna(0).first()
             if largest <= settled_below:

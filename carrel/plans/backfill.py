@@ -24,7 +24,8 @@ def monthly_report_backfill(
 
     Years that are already stored are left alone unless ``rebuild`` names them, so a restart does
     only what is missing. Work is committed after about ``loans_per_commit`` loans: a large year
-    is saved by itself, while small and mistyped years share one pass over the data.
+    is saved by itself, while small and mistyped years share one pass over the data. A rebuilt year
+    that has lost all its loans loses its rows.
     """
     library = open_library(spark, source)
     table = StoredTable(output_folder(spark, output) / "monthly_report_history")
@@ -34,7 +35,8 @@ def monthly_report_backfill(
     due = (year_loans.keys() - stored) | (stored & set(rebuild))
 
     for years in _instalments(sorted(due), year_loans, loans_per_commit):
-        table.replace_periods(report_of_years(library, years, k), "year")
+        with_loans = [year for year in years if year in year_loans]
+        table.replace_periods(report_of_years(library, with_loans, k), "year", also=years)
     if not table.exists():
         table.replace_periods(report_of_years(library, [], k), "year")
     return table.read()

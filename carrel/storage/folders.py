@@ -72,10 +72,12 @@ class OwnFolder(Folder):
         """Remove the folder now."""
         files, path = self._locate()
         files.delete(path, True)
+        files.cancelDeleteOnExit(path)
 
-    def remove_at_exit(self) -> None:
-        """Remove the folder when the Spark application ends."""
+    def create_until_exit(self) -> None:
+        """Create the folder, and remove it when the Spark application ends."""
         files, path = self._locate()
+        files.mkdirs(path)
         files.deleteOnExit(path)
 
 
@@ -87,7 +89,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="carrel-"))
         path = context.getCheckpointDir()

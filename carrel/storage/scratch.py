@@ -1,18 +1,55 @@
 """Intermediate results that survive the loss of an executor."""
 
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from carrel.storage.folders import shared_folder
+from carrel.storage.folders import OwnFolder, shared_folder
+
+_innermost: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+
+class Scratch:
+    """Tables in the shared folder that go once they are not needed, at the latest at exit.
+
+    With ``keep``, storing a table removes all but that many of the newest, which suits the state of
+    an iteration. As a context manager, it also takes what :func:`materialize` stores in the block,
+    and removes all its tables at the end of the block.
+    """
+
+    def __init__(self, keep: int | None = None):
+        self._keep = keep
+        self._folders: list[OwnFolder] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return a scan of the written table."""
+        spark = rows.sparkSession
+        folder = shared_folder(spark).new_child("carrel-scratch")
+        folder.create_until_exit()
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder.path)
+        if self._keep is not None:
+            self._remove_all_but(self._keep)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def __enter__(self) -> "Scratch":
+        self._entered = _innermost.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _innermost.reset(self._entered)
+        self._remove_all_but(0)
+
+    def _remove_all_but(self, newest: int) -> None:
+        while len(self._folders) > newest:
+            self._folders.pop(0).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the written table.
 
     This cuts lineage as ``checkpoint()`` does, but later steps can also prune columns, and Spark
-    chooses their joins from the table's true size. The table goes when the application ends.
+    chooses their joins from the table's true size. The table goes with the enclosing
+    :class:`Scratch` block, or else when the application ends.
     """
-    spark = rows.sparkSession
-    folder = shared_folder(spark).new_child("carrel-scratch")
-    rows.write.parquet(folder.path)
-    folder.remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return (_innermost.get() or Scratch()).store(rows)

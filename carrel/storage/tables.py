@@ -4,13 +4,13 @@ Spark's overwrite mode deletes a table before it writes the new one, so a stop i
 nothing. Here each write goes to a new folder, and counts only once an empty marker names it::
 
     monthly_report/
-        _committed/v0000000001-9f2c...      marker, created last
-        v0000000001-9f2c.../                plain Parquet, and a note of its schema
-        v0000000002-41d7.../                a stopped write: no marker, never read
+        _committed/v0000000001-000-9f2c...      marker, created last
+        v0000000001-000-9f2c.../                plain Parquet, and a note of its schema
+        v0000000002-000-41d7.../                a stopped write: no marker, never read
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -23,6 +23,11 @@ from carrel.storage.folders import Folder, OwnFolder
 _MARKERS = "_committed"
 _NOTE = "_version.json"
 
+# If the session sets this, each table keeps that many of its latest states readable, two at least.
+KEEP_VERSIONS = "spark.carrel.keepVersions"
+# The versions that this application committed under that setting. No others are ever removed.
+_removable: dict[str, "NewVersion"] = {}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -37,9 +42,18 @@ class Version:
 
     @property
     def is_partial(self) -> bool:
-        """Whether the periods that the version lacks are to be taken from earlier ones."""
+        """Whether what the version doesn't replace is to be taken from earlier ones."""
         return self._note["partial"]
 
+    @property
+    def only_adds(self) -> bool:
+        """Whether the version is partial and has no periods, so that it replaces nothing."""
+        return self._note.get("only_adds", False)
+
+    def cleared_periods(self) -> set[str]:
+        """The periods whose earlier rows are gone, even if the version has none for them."""
+        return set(self._note.get("cleared", []))
+
     def periods(self) -> set[str]:
         """The names of its partition folders, such as ``year=2025``."""
         return {name for name in self.folder.entries() if "=" in name}
@@ -61,16 +75,18 @@ class NewVersion(Version):
     """A version that this run wrote."""
 
     folder: OwnFolder
-    markers: Folder
+    table: "StoredTable"
 
     def commit(self) -> DataFrame:
         """Show the version to readers and return its rows."""
-        self.markers.write_text(self.folder.name)
+        (self.table.folder / _MARKERS).write_text(self.folder.name)
+        self.table.after_commit(self)
         return self.read()
 
     def discard(self) -> None:
         """Hide the version from readers, then remove its files."""
-        OwnFolder(self.markers.spark, (self.markers / self.folder.name).path).remove()
+        marker = self.table.folder / _MARKERS / self.folder.name
+        OwnFolder(marker.spark, marker.path).remove()
         self.folder.remove()
 
 
@@ -81,7 +97,7 @@ class StoredTable:
         self.folder = folder
 
     def versions(self) -> list[Version]:
-        """The committed versions, oldest first. A number written twice counts once."""
+        """The committed versions, oldest first. Of those with one number, the last counts."""
         names = (self.folder / _MARKERS).entries()
         versions = (Version(self.folder / name) for name in names if name.startswith("v"))
         return list({version.number: version for version in versions}.values())
@@ -97,22 +113,24 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been stored at {self.folder.path}")
         return versions[-1]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        parts = (version.read(periods) for version, periods in self._in_use().items())
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The current rows, or those that the table had at version ``as_of``."""
+        parts = (version.read(periods) for version, periods in self._in_use(as_of).items())
         return reduce(DataFrame.unionByName, parts)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table, all at once, and return the stored rows."""
         return self.stage(rows, partition_by).commit()
 
-    def replace_periods(self, rows: DataFrame, period: str) -> None:
+    def replace_periods(self, rows: DataFrame, period: str, also: Iterable[int] = ()) -> None:
         """Replace, all at once, the periods that occur in ``rows``, and touch no other file.
 
-        This is for summaries that are always divided by the same ``period`` column.
+        The periods in ``also`` are replaced even if that leaves them empty. This is for summaries
+        that are always divided by the same ``period`` column.
         """
         one_file_each = rows.repartition(shuffle_partitions(rows.sparkSession), period)
-        self.stage(one_file_each, [period], partial=True).commit()
+        cleared = [f"{period}={value}" for value in also]
+        self.stage(one_file_each, [period], partial=True, cleared=cleared).commit()
 
     def stage(
         self,
@@ -120,36 +138,71 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         number: int | None = None,
         partial: bool = False,
+        cleared: Sequence[str] = (),
     ) -> NewVersion:
-        """Write the next version, or version ``number``, without showing it to readers yet."""
+        """Write the next version, or version ``number``, without showing it to readers yet.
+
+        A ``partial`` version replaces its own periods and the ``cleared`` ones. If it isn't divided
+        into periods, it only adds rows.
+        """
         if number is None:
             number = 1 + max((version.number for version in self.versions()), default=0)
-        folder = self.folder.new_child(f"v{number:010d}")
+        name = f"v{number:010d}"
+        attempt = sum(marker.startswith(name) for marker in (self.folder / _MARKERS).entries())
+        folder = self.folder.new_child(f"{name}-{attempt:03d}")
         rows.write.partitionBy(*partition_by).parquet(folder.path)
-        note = {"schema": rows.schema.jsonValue(), "partial": partial}
+        note = {
+            "schema": rows.schema.jsonValue(),
+            "partial": partial,
+            "only_adds": partial and not partition_by,
+            "cleared": list(cleared),
+        }
         folder.write_text(_NOTE, json.dumps(note))
-        return NewVersion(folder, self.folder / _MARKERS)
-
-    def outdated_folders(self) -> list[str]:
+        return NewVersion(folder, self)
+
+    def after_commit(self, version: NewVersion) -> None:
+        """Under :data:`KEEP_VERSIONS`, remove the older versions that this application wrote."""
+        if keep := self.folder.spark.conf.get(KEEP_VERSIONS, None):
+            _removable[version.folder.path] = version
+            oldest_kept, *_ = self.versions()[-max(int(keep), 2) :]
+            for path in self.outdated_folders(as_of=oldest_kept.number):
+                if own := _removable.pop(path, None):
+                    own.discard()
+
+    def current_folders(self) -> list[str]:
+        """The folders of plain Parquet that make up the table now."""
+        return [
+            folder.path
+            for version, periods in self._in_use().items()
+            for folder in [version.folder / period for period in periods] or [version.folder]
+        ]
+
+    def outdated_folders(self, as_of: int | None = None) -> list[str]:
         """The versions that new readers no longer open. It is for the owner to remove them."""
-        oldest_in_use = min(version.number for version in self._in_use())
+        oldest_in_use = min(version.number for version in self._in_use(as_of))
         return [v.folder.path for v in self.versions() if v.number < oldest_in_use]
 
-    def _in_use(self) -> dict[Version, list[str]]:
+    def _in_use(self, as_of: int | None = None) -> dict[Version, list[str]]:
         """The versions that make up the table, each with its current periods, or none for all."""
-        latest = self.latest()
-        if not latest.is_partial:
-            return {latest: []}
-        in_use, seen = {}, set()
-        for version in reversed(self.versions()):
-            if periods := version.periods() - seen:
+        last = self.latest().number if as_of is None else as_of
+        versions = [version for version in self.versions() if version.number <= last]
+        in_use, replaced = {}, set()
+        for version in reversed(versions):
+            if version.only_adds or not (version.is_partial or replaced):
+                in_use[version] = []
+            elif periods := version.periods() - replaced:
                 in_use[version] = sorted(periods)
-                seen |= periods
             if not version.is_partial:
                 break
-        return in_use or {latest: []}
+            replaced |= version.periods() | version.cleared_periods()
+        return in_use or {versions[-1]: []}
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table that a job stored."""
     return StoredTable(Folder(spark, str(path))).read()
+
+
+def stored_folders(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet folders that hold a stored table's current rows, for other tools to read."""
+    return StoredTable(Folder(spark, str(path))).current_folders()

@@ -42,8 +42,10 @@ class _RollingTable(StoredTable):
             raise RuntimeError(
                 f"{self.folder.path} is ahead of the stream's checkpoint; start in a new output"
             )
-        self._written.append(self.stage(rows, number=number))
-        return self._written[-1].commit()
+        return self.stage(rows, number=number).commit()
+
+    def after_commit(self, version: NewVersion) -> None:
+        self._written.append(version)
 
     def discard_before(self, number: int) -> None:
         while self._written and self._written[0].number < number:
@@ -78,38 +80,55 @@ class SummaryTable:
         return self._table.read()
 
 
-class KeyedTable:
-    """A large table with a row per key, of which a batch writes only the rows that it changed.
+class GrowingTable:
+    """A large table to which a batch writes only its own rows.
 
-    Reading takes each key's row with the highest ``version`` column. Every ``compact_every``
-    batches, the updates are folded into a new base.
+    Every ``compact_every`` batches, these updates are folded into a new base.
     """
 
-    def __init__(self, folder: Folder, key: str, version: str, compact_every: int = _GRACE_BATCHES):
+    def __init__(self, folder: Folder, compact_every: int = _GRACE_BATCHES):
         self._base = _RollingTable(folder / "base")
         self._updates = _RollingTable(folder / "updates")
-        self._key, self._version, self._compact_every = key, version, compact_every
+        self._compact_every = compact_every
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede the first batch, unless an earlier run did."""
         if not self._base.exists():
             self._base.publish(rows, 0)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, at most one per key."""
-        self._updates.publish(rows, _version_number(batch_id))
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        stored = self._updates.publish(rows, _version_number(batch_id))
         base, *updates = self._current_versions()
         if len(updates) >= self._compact_every:
             self._base.publish(self.read(), _version_number(batch_id))
             self._base.discard_before(base.number)
             self._updates.discard_before(base.number + 1)
+        return stored
 
     def read(self) -> DataFrame:
-        """The current row of each key."""
-        parts = [version.read() for version in self._current_versions()]
-        rows = reduce(DataFrame.unionByName, parts)
-        return latest_per_key(rows, self._key, self._version) if len(parts) > 1 else rows
+        """The current rows."""
+        return self._combined([version.read() for version in self._current_versions()])
+
+    def _combined(self, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, parts)
 
     def _current_versions(self) -> list[Version]:
         base = self._base.latest()
         return [base, *(v for v in self._updates.versions() if v.number > base.number)]
+
+
+class KeyedTable(GrowingTable):
+    """A large table with a row per key: of those stored, the one with the highest ``version``."""
+
+    def __init__(self, folder: Folder, key: str, version: str, compact_every: int = _GRACE_BATCHES):
+        super().__init__(folder, compact_every)
+        self._key, self._version = key, version
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, at most one per key."""
+        self.add(rows, batch_id)
+
+    def _combined(self, parts: list[DataFrame]) -> DataFrame:
+        rows = super()._combined(parts)
+        return latest_per_key(rows, self._key, self._version) if len(parts) > 1 else rows

@@ -12,9 +12,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources.schemas import SCHEMAS
+from carrel.storage.folders import shared_folder
+from carrel.storage.scratch import Scratch
 from carrel.storage.tables import NewVersion
 
 _ARROW_TYPES = {
@@ -43,6 +46,8 @@ AS_IF_LARGE = {
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -134,6 +139,37 @@ def final_plan(result: DataFrame) -> str:
     return plan.partition("\n+- == Initial Plan ==")[0]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them all jobs together have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counted, rows.schema), counter
+
+
+@contextmanager
+def watching_scratch(spark: SparkSession) -> Iterator[list[int]]:
+    """Collect how many more scratch tables than before there are after each one is stored."""
+    shared, store, counts = shared_folder(spark), Scratch.store, []
+
+    def tables() -> int:
+        return sum(name.startswith("carrel-scratch") for name in shared.entries())
+
+    def watched(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        stored = store(scratch, rows)
+        counts.append(tables() - before)
+        return stored
+
+    before = tables()
+    with patch.object(Scratch, "store", watched):
+        yield counts
+    counts.append(tables() - before)
+
+
 def _connect(folder: str):
     connection = duckdb.connect()
     for table in SCHEMAS:

@@ -9,7 +9,7 @@ from carrel.operators.components import connected_components
 from carrel.operators.page_rank import page_rank
 from carrel.reports.affinity import book_influence
 from tests.libraries import MESSY
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, watching_scratch
 
 
 def test_components_of_a_long_chain_a_star_and_separate_pairs(spark):
@@ -19,11 +19,12 @@ def test_components_of_a_long_chain_a_star_and_separate_pairs(spark):
     edges = [*pairwise(chain), *((star[0], leaf) for leaf in star[1:]), *pairs]
 
     found = {}
-    labelled = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)))
+    with watching_scratch(spark) as tables:
+        labelled = rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)))
     for node, component in labelled:
         found.setdefault(component, set()).add(node)
 
-    assert len(labelled) == len(nodes)
+    assert len(labelled) == len(nodes) and tables[-1] == 1
     assert set(map(frozenset, found.values())) == set(map(frozenset, [chain, star, *pairs]))
 
 
@@ -45,7 +46,9 @@ def solved_page_rank(nodes: list[int], weights: dict[tuple, int]) -> dict[int, f
 def test_page_rank_meets_its_tolerance(spark, weights):
     links = [(*link, weight) for link, weight in weights.items()]
     links = frame(spark, "source bigint, target bigint, weight bigint", links)
-    scores = dict(rows_of(page_rank(spark.range(10).toDF("node"), links)))
+    with watching_scratch(spark) as tables:
+        scores = dict(rows_of(page_rank(spark.range(10).toDF("node"), links)))
+    assert max(tables) == 3
     assert scores == pytest.approx(solved_page_rank(list(range(10)), weights), rel=0.001)
 
 

@@ -231,3 +231,15 @@ def test_backfill_resumes_and_rebuilds_single_years(spark, tmp_path, output):
 
     add_file(tmp_path / "source", "loans", [(99, 2, 2, day("2024-05-05"), None)])
     assert backfill(rebuild=[2024]) == {"year=2024"}
+
+
+def test_rebuilding_an_emptied_year_removes_it_and_touches_no_other(spark, small, tmp_path, output):
+    monthly_report_backfill(spark, small, output=output)
+    before = files_in(output)
+    source = write_library(tmp_path / "source", **SMALL | {"loans": SMALL["loans"][1:]})
+
+    result = monthly_report_backfill(spark, source, output=output, rebuild=[2024])
+
+    assert {row[0] for row in rows_of(result)} == {2025}
+    assert new_partitions(output, before) == set()
+    assert monthly_report_backfill(spark, small, output=output).count() == 24

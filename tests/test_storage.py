@@ -3,12 +3,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from carrel import stored_folders
 from carrel.session import temporary_settings
 from carrel.storage.folders import Folder, output_folder, shared_folder
-from carrel.storage.scratch import materialize
-from carrel.storage.tables import StoredTable
+from carrel.storage.scratch import Scratch, materialize
+from carrel.storage.tables import KEEP_VERSIONS, StoredTable
 from carrel.streaming.sinks import KeyedTable, SummaryTable
-from tests.support import assert_same_rows, files_in, frame, rows_of
+from tests.support import assert_same_rows, files_in, frame, rows_of, watching_scratch
 
 
 @pytest.fixture
@@ -68,6 +69,26 @@ def test_scratch_and_default_output_go_to_the_folder_that_the_cluster_names(spar
     assert output_folder(spark, None) != output_folder(spark, None)
 
 
+def test_scratch_tables_go_with_their_block_even_after_a_failed_write(spark):
+    with watching_scratch(spark) as tables, pytest.raises(Exception, match="stopped midway"):
+        latest = Scratch(keep=1)
+        with Scratch():
+            for _ in range(2):
+                kept = latest.store(materialize(spark.range(1)))
+            materialize(spark.range(9).where(F.raise_error("stopped midway").isNull()))
+    assert tables == [1, 2, 3, 3, 1]
+    assert rows_of(kept) == [(0,)]
+
+
+def test_retention_keeps_the_last_states_and_what_it_did_not_see_written(spark, folder):
+    StoredTable(folder).replace(spark.range(1))
+    with temporary_settings(spark, {KEEP_VERSIONS: "2"}):
+        *_, previous, current = (StoredTable(folder).replace(spark.range(n)) for n in (2, 3, 4, 5))
+    assert [version.number for version in StoredTable(folder).versions()] == [1, 4, 5]
+    assert (previous.count(), current.count()) == (4, 5)
+    assert spark.read.parquet(*stored_folders(spark, folder.path)).count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///scratch"})
