@@ -3,11 +3,13 @@
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carrel.session import shuffle_partitions
+from carrel.storage.scratch import Scratch
 
 _SAMPLE_FRACTION = 0.01
 # A key is hot when it alone would fill this share of an average task.
@@ -17,12 +19,24 @@ _PIECES_PER_TASK = 8
 _MIN_CACHED_BYTES = 2**20
 
 
+class KeySample:
+    """A sample of a table's keys for many joins to share. It is drawn when one first needs it."""
+
+    def __init__(self, keys: DataFrame):
+        self.keys = keys
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The sampled rows."""
+        return Scratch().store(_sampled(self.keys))
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
     on: str | Sequence[str],
     how: str = "left",
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has at most one row per key.
 
@@ -57,9 +71,15 @@ class SpreadRows:
     Rows should therefore be distinct: keep an id in them, or aggregate them first.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None):
-        self._like = rows if skewed_like is None else skewed_like
-        hot, self._salts = _hot_keys(self._like, keys)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], skewed_like: DataFrame | KeySample | None = None
+    ):
+        if isinstance(skewed_like, KeySample):
+            self._like, sample = skewed_like.keys, skewed_like.rows
+        else:
+            self._like = rows if skewed_like is None else skewed_like
+            sample = _sampled(self._like.select(*keys))
+        hot, self._salts = _hot_keys(sample, keys)
         self._rows, self._keys, self._is_hot = rows, list(keys), None
         if hot:
             self._is_hot = F.xxhash64(*keys).isin(hot)
@@ -98,11 +118,15 @@ def _cache_partitions(rows: DataFrame) -> int:
     return min(wanted, shuffle_partitions(spark))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+def _sampled(rows: DataFrame) -> DataFrame:
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def _hot_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
     """The hashes of the hot keys, at most two per task, and the salts that the hottest needs."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = sample.rollup("hash").count().orderBy(F.desc("count"), "hash")
+    tasks = shuffle_partitions(sample.sparkSession)
+    hashes = sample.select(F.xxhash64(*keys).alias("hash"))
+    counts = hashes.rollup("hash").count().orderBy(F.desc("count"), "hash")
     largest = dict(counts.take(int(tasks / _HOT_SHARE_OF_TASK) + 1))
     if not largest:
         return [], 1

@@ -1,11 +1,13 @@
 """Ranks and sequences over groups too large for one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.arithmetic import whole_quotient
+from carrel.operators.joins import lookup
 from carrel.session import shuffle_partitions
 from carrel.storage.scratch import materialize
 
@@ -97,6 +99,38 @@ def ranks_up_to(rows: DataFrame, last: str, block_rows: int = _BLOCK_ROWS) -> Da
     )
 
 
+class Lists(NamedTuple):
+    """One ordered list per ``key``, of any length, laid end to end."""
+
+    key: str
+    # The entries, numbered through all lists in ``rank``.
+    ranked: DataFrame
+    # For each key, the ``length`` of its list and how many entries come ``before`` it.
+    spans: DataFrame
+
+    def with_places(self) -> DataFrame:
+        """The entries with their ``place`` in their own list, from 1."""
+        located = lookup(self.ranked, self.spans.drop("length"), self.key, "inner")
+        return located.withColumn("place", F.col("rank") - F.col("before")).drop("before")
+
+
+def number_lists(rows: DataFrame, key: str, order: Order) -> Lists:
+    """Sort the rows of each non-null key across the cluster. ``order`` must be free of ties."""
+    ranked = rank_all(rows, [key, *order])
+    before, length = (F.min("rank") - 1).alias("before"), F.count("*").alias("length")
+    return Lists(key, ranked, materialize(ranked.groupBy(key).agg(before, length)))
+
+
+def join_spans(rows: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each stored row with the ``length`` rows of ``ranked`` that follow its first ``before``.
+
+    This joins many rows to many without a hot key: both a long span and one that many rows ask for
+    are shared among tasks.
+    """
+    wanted = ranks_up_to(rows, "length").withColumn("rank", F.col("rank") + F.col("before"))
+    return lookup(wanted.drop("before"), ranked, "rank", "inner").drop("rank")
+
+
 def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     """Each key's row with the highest ``version``, null being lowest.
 

@@ -1,9 +1,13 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import SpreadRows, fits_broadcast, lookup
+from carrel.operators.ranges import Events, join_within
+from carrel.operators.sieve import sift
 from carrel.session import temporary_settings
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 ROWS = 30_000
 
@@ -52,3 +56,29 @@ def test_cached_rows_are_not_shuffled_again(spark, facts, dimension):
 def test_joins_that_keep_dimension_rows_are_refused(facts, dimension):
     with pytest.raises(ValueError, match="full"):
         SpreadRows(facts, ["key"]).join(dimension, "full")
+
+
+@pytest.mark.parametrize(("slots", "most_passing"), [(2**21, 505), (4, 5000)])
+def test_sieve_never_holds_back_a_wanted_row(spark, slots, most_passing):
+    wanted = spark.range(0, 5000, 10)
+    flags = dict(rows_of(sift(spark.range(5000), wanted, "passes", slots)))
+    assert len(flags) == 5000 and all(flags[n] for n in range(0, 5000, 10))
+    assert sum(flags.values()) <= most_passing
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_range_join_of_busy_and_quiet_keys_matches_brute_force(spark):
+    rng = random.Random(2)
+    first, then = (
+        [(n, rng.choice([-1, -2, rng.randrange(30)]), rng.randrange(40)) for n in range(300)]
+        for _ in range(2)
+    )
+    joined = join_within(
+        Events(frame(spark, "a bigint, key bigint, start bigint", first), "a", "start"),
+        Events(frame(spark, "b bigint, key bigint, end bigint", then), "b", "end"),
+        ["key"],
+        width=5,
+        busy_rows=20,
+    )
+    expected = [(a, b) for a, k, s in first for b, key, e in then if k == key and 0 <= e - s <= 5]
+    assert_same_rows(joined.select("a", "b"), expected)
