@@ -1,34 +1,50 @@
-"""Exact counts of the owners that two items share, without listing the pairs of bulk owners.
+"""Exact counts of the owners that two items share, without listing all pairs of bulk owners.
 
-Pairing the items of each basket is quadratic, and one shared account may hold a third of all
-rows. Such bulk owners are therefore not paired. Each gets one bit, each item a mask of the bulk
-owners that hold it, and what they add to a pair is read from the two masks.
+Pairing the items of each basket is quadratic, and one shared account may hold a third of all rows.
+So only ordinary owners list all their pairs. What bulk owners add to a listed pair is looked up
+afterwards, for the bulk owners of its rarer item.
 
 That leaves the pairs held by bulk owners alone. Those need ``min_owners`` of them, so the lightest
 can find the pair among just the items that enough heavier ones hold as well. This is the prefix
-filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). The ``min_owners - 1`` heaviest
-owners list no pair at all, and no count is capped or estimated.
+filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006), and each of the two operators
+narrows it further. There may be any number of bulk owners, and no count is capped or estimated.
 
 For loans, an owner is a member, an item a book, and a basket what a member took on one day.
 """
 
-from collections.abc import Sequence
+import math
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import both_ways
 from carrel.operators.joins import lookup
-from carrel.operators.ordering import top_per_group
+from carrel.operators.ordering import join_spans, number_lists, top_per_group
 from carrel.operators.tiles import TILE, in_tile_column, in_tile_row
 from carrel.session import shuffle_partitions
 from carrel.storage.scratch import materialize
 
-# An owner with a basket larger than this may take a bit. Owners left without one are paired.
-BULK_BASKET = 64
-_MASK_BITS = 63
+# An owner with a basket larger than this is a bulk owner.
+BULK_BASKET = 128
 # A large basket is paired in tiles of about this many items a side, spread over tasks.
 TILE_ITEMS = 256
+# A task sees at most this many bulk owners of one item. Lighter ones pair it without keys.
+_KEYED_OWNERS = 64
+
+# Entries are paired within a lot: a basket under key 0, or a part of one under another key.
+_LOT = ["owner", "basket", "key"]
+
+
+class _Held(NamedTuple):
+    """The entries, parted by kind of owner."""
+
+    # Distinct (owner, basket, item).
+    ordinary: DataFrame
+    # One row per bulk owner and item, with its baskets, and its place among the item's bulk owners.
+    bulk: DataFrame
+    # The items that occur often enough to be in a pair, with the span of their rows in ``bulk``.
+    items: DataFrame
 
 
 def pairs_in_baskets(
@@ -40,25 +56,8 @@ def pairs_in_baskets(
     ``(item_a, item_b, owners)`` with the lower item first. A basket may be of any size, but an
     owner's baskets must be bounded in number, as days are.
     """
-    basket = ["owner", "basket"]
-    entries = entries.withColumn("bit", _bulk_bit(entries, basket, bulk_basket))
-    items = _items(entries, min_owners).withColumn("leads", F.lit(True))
-    candidates = materialize(
-        _listed_pairs(entries, basket, items, min_owners, tile)
-        .groupBy("rarer", "commoner", "mask")
-        .agg(F.count_distinct("ordinary_owner").alias("ordinary"))
-        .where(F.col("ordinary") + F.bit_count("mask") >= min_owners)
-    )
-    in_one_basket = F.arrays_overlap("rarer_baskets", "commoner_baskets")
-    return (
-        _with_bulk_baskets(candidates, entries)
-        .groupBy(
-            F.least("rarer", "commoner").alias("item_a"),
-            F.greatest("rarer", "commoner").alias("item_b"),
-        )
-        .agg((F.max("ordinary") + F.count_if(in_one_basket)).alias("owners"))
-        .where(F.col("owners") >= min_owners)
-    )
+    held = _part(entries, min_owners, bulk_basket)
+    return _count_pairs(held, _keyed_lots(held.bulk, min_owners), min_owners, tile)
 
 
 def top_partners(
@@ -73,123 +72,178 @@ def top_partners(
 
     Takes ``(owner, item)`` rows with a non-null owner, repeats allowed, and the distinct
     ``eligible`` items. Returns ``(item, partner, owners, rank)``; ties go to the lower partner.
+
+    Items with the same bulk owners are of one kind, and ties go to the lowest. So only the first
+    ``k + 1`` of a kind can reach a top through bulk owners alone, and only they lead such pairs.
+    The work stays quadratic where many bulk owners overlap so that most items are of their own kind.
     """
-    entries = entries.withColumn("bit", _bulk_bit(entries, ["owner"], bulk_basket))
-    items = materialize(_items(entries, min_owners).join(eligible, "item"))
-
-    # To bulk owners, items of one mask are alike and ties go to the lowest. So only the first
-    # k + 1 of a mask can reach a top k through bulk owners alone, and only they lead such pairs.
-    widely_held = items.where(F.bit_count("mask") >= min_owners)
-    leaders = top_per_group(widely_held, ["mask"], ["item"], k + 1)
-    leaders = leaders.select("item", F.lit(True).alias("leads"))
-    items = items.join(leaders, "item", "left").fillna(False, ["leads"])
-
-    pairs = (
-        _listed_pairs(entries, ["owner"], items, min_owners, tile)
-        .groupBy("rarer", "commoner", "mask")
-        .agg((F.count("ordinary_owner") + F.bit_count("mask")).alias("owners"))
-        .where(F.col("owners") >= min_owners)
+    held = _part(entries.withColumn("basket", F.lit(0)), min_owners, bulk_basket)
+    held = held._replace(items=materialize(held.items.join(eligible, "item")))
+    kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (1, 2)))
+    kinds = held.bulk.groupBy("item").agg(kind.alias("kind")).join(held.items, "item", "left_semi")
+    leaders = top_per_group(kinds, ["kind"], ["item"], k + 1).select("item", "rank")
+    listing = held.bulk.where(F.col("place") >= min_owners).select("owner", "item")
+    lots = lookup(listing, leaders, "item").withColumns(
+        {"basket": F.lit(0), "key": F.lit(0), "leads": F.col("rank").isNotNull()}
+    )
+    directed = _count_pairs(held, lots.drop("rank"), min_owners, tile).select(
+        both_ways("item_a", "item_b").alias("item", "partner"), "owners"
     )
-    directed = pairs.select(both_ways("rarer", "commoner").alias("item", "partner"), "owners")
     return top_per_group(directed, ["item"], [F.desc("owners"), "partner"], k)
 
 
-def _bulk_bit(entries: DataFrame, basket: Sequence[str], bulk_basket: int) -> Column:
-    """The bit of a row's owner: the lowest for the owner with most pairs, 0 for ordinary ones."""
-    heaviest = (
-        entries.groupBy(*basket)
-        .count()
-        .where(F.col("count") > bulk_basket)
-        .groupBy("owner")
-        .agg(F.sum(F.pow("count", 2)).alias("pairs"))
-        .orderBy(F.desc("pairs"), "owner")
-        .take(_MASK_BITS)
+def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
+    entries = materialize(entries.select("owner", "basket", "item").dropna().distinct())
+    sizes = entries.groupBy("owner", "basket").agg(F.count("*").alias("size"))
+    large = materialize(sizes.where(F.col("size") > bulk_basket))
+    weights = large.groupBy("owner").agg(F.sum(F.col("size") * F.col("size")).alias("weight"))
+    of_bulk_owners = lookup(entries, weights, "owner", "inner")
+    holdings = materialize(
+        lookup(of_bulk_owners, large, ["owner", "basket"], skewed_like=entries)
+        .groupBy("owner", "weight", "item")
+        .agg(F.collect_list(F.struct("basket", "size")).alias("baskets"))
     )
-    owners = [row["owner"] for row in heaviest]
-    position = F.array_position(F.lit(owners).cast("array<bigint>"), F.col("owner")).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position - 1)
-    return F.when(position > 0, bit).otherwise(0)
-
-
-def _items(entries: DataFrame, min_owners: int) -> DataFrame:
-    """The ``frequency`` and ``mask`` of each item that occurs often enough to be in a pair."""
-    return (
+    lists = number_lists(holdings, "item", [F.desc("weight"), "owner"])
+    items = (
         entries.groupBy("item")
-        .agg(F.count("*").alias("frequency"), F.bit_or("bit").alias("mask"))
+        .agg(F.count("*").alias("frequency"))
         .where(F.col("frequency") >= min_owners)
+        .join(lists.spans, "item", "left")
+        .fillna(0, ["before", "length"])
     )
+    ordinary = lookup(entries, weights, "owner", "left_anti")
+    return _Held(ordinary, materialize(lists.with_places()), materialize(items))
 
 
-def _listed_pairs(
-    entries: DataFrame, basket: Sequence[str], items: DataFrame, min_owners: int, tile: int
-) -> DataFrame:
-    """The pairs that pass the prefix filter, once per basket.
+def _keyed_lots(bulk: DataFrame, min_owners: int) -> DataFrame:
+    """The entries that bulk owners must pair, with large baskets cut up by heavier owners' baskets.
 
-    A bulk owner lists only pairs with an item that ``leads``; ordinary owners list all theirs.
-    Each has its ``rarer`` and ``commoner`` item, the ``mask`` of the bulk owners that hold both,
-    and its ``ordinary_owner``, which is null if a bulk owner listed it.
+    Two items need to meet only if they also share a basket of ``min_owners - 1`` heavier owners, so
+    each such choice of baskets is a key (Deng, Tao and Li, 2018). Keys are used only where they
+    save work: not for an item with too many choices, nor in a basket whose items share many.
     """
-    ordinary = F.col("bit") == 0
-    heavier_owners = F.bit_count(F.col("mask").bitwiseAND(F.col("bit") - 1))
-    kept = materialize(
-        lookup(entries.distinct(), materialize(items), "item", "inner", skewed_like=entries)
-        .where(ordinary | (heavier_owners >= min_owners - 1))
-        .withColumn("leads", ordinary | F.col("leads"))
+    own = F.transform(
+        "baskets", lambda own: F.struct("place", F.xxhash64("owner", own["basket"]).alias("key"))
+    )
+    so_far = Window.partitionBy("item").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    is_keyed = F.col("place") <= _KEYED_OWNERS
+    choices = F.pow(F.array_size("heavier"), min_owners - 1) / float(math.factorial(min_owners - 1))
+    keys = F.when(choices <= F.col("size") / 4, _combinations(F.col("heavier"), min_owners - 1))
+    listing = materialize(
+        bulk.where(is_keyed)
+        .withColumn("heavier", F.flatten(F.collect_list(own).over(so_far)))
+        .unionByName(bulk.where(~is_keyed), allowMissingColumns=True)
+        .where(F.col("place") >= min_owners)
+        .select("owner", "item", "heavier", F.inline("baskets"))
+        .select("owner", "basket", "size", "item", keys.alias("keys"))
+    )
+    dense = (
+        listing.select("owner", "basket", "size", F.explode("keys").alias("key"))
+        .groupBy(*_LOT, "size")
+        .count()
+        .groupBy("owner", "basket")
+        .agg((F.sum(F.pow("count", 2) - F.col("count")) > F.pow(F.max("size"), 2)).alias("dense"))
+        .where("dense")
     )
-    in_order = (F.col("a.frequency") < F.col("b.frequency")) | (
-        (F.col("a.frequency") == F.col("b.frequency")) & (F.col("a.item") < F.col("b.item"))
+    listing = lookup(listing, dense, ["owner", "basket"]).select(
+        "owner", "basket", "item", F.when(F.col("dense").isNull(), F.col("keys")).alias("keys")
     )
+    # In the whole basket, an item with keys waits for those without.
+    all_keys = F.concat(F.array(F.lit(0)), F.coalesce("keys", F.array()))
     return (
-        _join_in_tiles(kept, basket, tile)
-        .where(in_order | ~F.col("b.leads"))
-        .select(
-            F.when(in_order, F.col("a.item")).otherwise(F.col("b.item")).alias("rarer"),
-            F.when(in_order, F.col("b.item")).otherwise(F.col("a.item")).alias("commoner"),
-            F.col("a.mask").bitwiseAND(F.col("b.mask")).alias("mask"),
-            F.when(F.col("a.bit") == 0, F.col("owner")).alias("ordinary_owner"),
+        listing.withColumn("key", F.explode(all_keys))
+        .withColumn("leads", F.col("keys").isNull() | (F.col("key") != 0))
+        .drop("keys")
+    )
+
+
+def _combinations(baskets: Column, size: int) -> Column:
+    """A hash of each choice of ``size`` of the ``(place, key)`` baskets from different places."""
+
+    def extended(chosen: Column) -> Column:
+        return F.transform(
+            F.filter(baskets, lambda basket: basket["place"] > chosen["place"]),
+            lambda basket: basket.withField("key", F.xxhash64(chosen["key"], basket["key"])),
+        )
+
+    choices = F.expr("array(named_struct('place', 0L, 'key', 1L))")
+    for _ in range(size):
+        choices = F.flatten(F.transform(choices, extended))
+    return choices["key"]
+
+
+def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int) -> DataFrame:
+    """``(item_a, item_b, owners)`` for the listed pairs that turn out to have enough owners."""
+    ordinary = {"key": F.lit(0), "leads": F.lit(True), "ordinary": F.lit(True)}
+    lots = held.ordinary.withColumns(ordinary).unionByName(bulk_lots, allowMissingColumns=True)
+    lots = materialize(lookup(lots, held.items, "item", "inner"))
+    candidates = materialize(
+        _listed_pairs(lots, tile)
+        .groupBy("rarer", "commoner", "before", "length")
+        .agg(F.count_distinct("ordinary_owner").alias("owners"))
+        .where(F.col("owners") + F.col("length") >= min_owners)
+    )
+    # Only the rarer item's baskets travel with a pair; the longer list stays where it is.
+    bulk = held.bulk.select("rank", "owner", "item", "baskets.basket")
+    of_rarer = join_spans(candidates, bulk.drop("item").toDF("rank", "owner", "rarer_baskets"))
+    of_commoner = bulk.drop("rank").toDF("owner", "commoner", "commoner_baskets")
+    confirmed = (
+        lookup(of_rarer, of_commoner, ["owner", "commoner"], "inner")
+        .where(F.arrays_overlap("rarer_baskets", "commoner_baskets"))
+        .select("rarer", "commoner", F.lit(1))
+    )
+    return (
+        candidates.select("rarer", "commoner", "owners")
+        .union(confirmed)
+        .groupBy(
+            F.least("rarer", "commoner").alias("item_a"),
+            F.greatest("rarer", "commoner").alias("item_b"),
         )
+        .agg(F.sum("owners").alias("owners"))
+        .where(F.col("owners") >= min_owners)
     )
 
 
-def _with_bulk_baskets(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each pair once per bulk owner in its mask, with the owner's baskets that hold either item.
+def _listed_pairs(lots: DataFrame, tile: int) -> DataFrame:
+    """The pairs of each lot in which an item ``leads``, once per lot.
 
-    The mask alone doesn't say whether the two are in one basket. The rarer item's baskets are
-    joined first, so that the longer list is never shuffled along with the pairs.
+    Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, and its
+    ``ordinary_owner``, which is null if a bulk owner listed it.
     """
-    holdings = materialize(
-        entries.where(F.col("bit") != 0).groupBy("bit", "item").agg(F.collect_set("basket"))
-    )
-    rows = pairs.withColumn("bit", F.explode_outer(_set_bits(F.col("mask"))))
-    found = rows
-    for item in ("rarer", "commoner"):
-        baskets = holdings.toDF("bit", item, f"{item}_baskets")
-        found = lookup(found, baskets, ["bit", item], skewed_like=rows)
-    return found
+    a, b = (F.struct(f"{side}.length", f"{side}.frequency", f"{side}.item") for side in "ab")
 
+    def of_rarer(column: str) -> Column:
+        return F.when(a < b, F.col(f"a.{column}")).otherwise(F.col(f"b.{column}"))
 
-def _set_bits(mask: Column) -> Column:
-    all_bits = F.lit([1 << position for position in range(_MASK_BITS)])
-    up_to_highest = F.slice(all_bits, 1, F.length(F.bin(mask)))
-    return F.filter(up_to_highest, lambda bit: mask.bitwiseAND(bit) != 0)
+    return (
+        _join_in_tiles(lots, tile)
+        .where((a < b) | ~F.col("b.leads"))
+        .select(
+            of_rarer("item").alias("rarer"),
+            F.when(a < b, F.col("b.item")).otherwise(F.col("a.item")).alias("commoner"),
+            of_rarer("before").alias("before"),
+            of_rarer("length").alias("length"),
+            F.when(F.col("a.ordinary"), F.col("owner")).alias("ordinary_owner"),
+        )
+    )
 
 
-def _join_in_tiles(entries: DataFrame, basket: Sequence[str], tile: int) -> DataFrame:
-    """Each leading entry ``a`` beside each entry ``b`` of its basket, one tile per join key."""
+def _join_in_tiles(lots: DataFrame, tile: int) -> DataFrame:
+    """Each leading entry ``a`` beside each entry ``b`` of its lot, one tile per join key."""
     large = materialize(
-        entries.groupBy(*basket)
+        lots.groupBy(*_LOT)
         .agg(
             F.ceil(F.count_if("leads") / tile).cast("int").alias("rows"),
             F.ceil(F.count("*") / tile).cast("int").alias("columns"),
         )
         .where(F.col("columns") > 1)
     )
-    sized = lookup(entries, large, basket)
+    sized = lookup(lots, large, _LOT)
     rows, columns = F.greatest("rows", F.lit(1)), F.greatest("columns", F.lit(1))
     left = in_tile_row(sized.where("leads"), "item", rows, columns)
     right = in_tile_column(sized, "item", rows, columns)
-    keys = [*basket, *TILE]
+    keys = [*_LOT, *TILE]
     # The join returns far more than it reads, so its tasks must not be merged by input size.
-    tasks = shuffle_partitions(entries.sparkSession)
+    tasks = shuffle_partitions(lots.sparkSession)
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return left.alias("a").join(right.hint("merge").alias("b"), keys)

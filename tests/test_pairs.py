@@ -5,6 +5,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from carrel.operators import pairs
 from carrel.operators.pairs import pairs_in_baskets, top_partners
 from tests.support import assert_same_rows, frame
 
@@ -32,7 +33,7 @@ def shared_owners(entries: list[tuple], min_owners: int) -> dict[tuple, int]:
     return {pair: count for pair, count in counts.items() if count >= min_owners}
 
 
-# No bulk owner, five of them, and more of them than there are bits.
+# No bulk owner, five of them, and nearly all.
 SETTINGS = [(3, 1000, 8), (3, 15, 8), (2, 2, 256)]
 
 
@@ -80,3 +81,44 @@ def test_top_partners_stay_linear_when_every_pair_qualifies(spark):
     entries = whole_catalog(spark, 3, 50_000).drop("basket")
     result = top_partners(entries, spark.range(50_000).toDF("item"), 3, 1)
     assert_same_rows(result, [(item, 0 if item else 1, 3, 1) for item in range(50_000)])
+
+
+@pytest.fixture
+def listed(monkeypatch):
+    """How many pairs each run lists on its way."""
+    counts, list_pairs = [], pairs._listed_pairs
+
+    def counting(*arguments):
+        rows = list_pairs(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(pairs, "_listed_pairs", counting)
+    return counts
+
+
+def test_bulk_owners_that_group_the_same_items_differently_list_no_pairs(spark, listed):
+    item, side = F.col("item"), 200
+    row, column = F.floor(item / side), item % side
+    # The second and third owner also put items 0 and 1 together, as the first does.
+    baskets = F.array(row, column, (row + column) % side)[F.col("owner").cast("int")]
+    entries = whole_catalog(spark, 3, side**2).withColumn("basket", baskets)
+    extra = frame(spark, SCHEMA, [(1, 0, 1), (2, 0, 1)])
+    assert_same_rows(pairs_in_baskets(entries.union(extra), 3), [(0, 1, 3)])
+    assert listed == [1]
+
+
+def test_any_number_of_like_bulk_owners_list_pairs_in_proportion_to_their_items(spark, listed):
+    owners, items = 100, 1000
+    entries = whole_catalog(spark, owners, items).drop("basket")
+    result = top_partners(entries, spark.range(items).toDF("item"), 3, 1)
+    assert_same_rows(result, [(item, 0 if item else 1, owners, 1) for item in range(items)])
+    assert listed[0] <= 2 * owners * items
+
+
+def test_overlapping_bulk_owners_list_no_more_than_twice_their_plain_pairs(spark, listed):
+    rng = random.Random(1)
+    entries = [(owner, 0, item) for owner in range(12) for item in rng.sample(range(200), 150)]
+    expected = [(*pair, count) for pair, count in shared_owners(entries, 3).items()]
+    assert_same_rows(pairs_in_baskets(frame(spark, SCHEMA, entries), 3), expected)
+    assert listed[0] <= 12 * 150 * 149
