@@ -2,23 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from carrel.functions.arithmetic import whole_quotient
 from carrel.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, utc_hour
 from carrel.operators.changes import is_cancellation, is_checkout, is_return, latest_changes
-from carrel.operators.tiles import TILE, in_tile_column, in_tile_row
+from carrel.operators.ranges import Events, join_within
+from carrel.operators.sieve import sift
 from carrel.sources.parquet import read_table, stream_table
 from carrel.storage.folders import Folder, output_folder
-from carrel.streaming.runner import (
-    BATCH_BYTES,
-    count_arrivals,
-    for_each_update,
-    run_stream,
-    without_copies,
-)
-from carrel.streaming.sinks import KeyedTable, SummaryTable
+from carrel.storage.scratch import Scratch, materialize
+from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
+from carrel.streaming.sinks import GrowingTable, KeyedTable, SummaryTable, no_rows
 
 _OPEN_LOAN = ("loan_id", "book_id", "member_id", "start_date")
+_MATCH = ("checkout_id", "return_id", "loan_id", "member_id", "book_id", "seconds_out")
 
 
 def stream_open_loans(
@@ -104,44 +102,73 @@ def stream_loan_returns(
     *,
     output: str | None = None,
     within_days: int = 180,
-    spread: int = 1,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match returns with their checkouts in ``live_loan_returns``, giving the time out.
 
-    Both sides wait in the join's state, so it doesn't matter which arrives first. A match is
-    never taken back, so it is appended once by Spark's file sink.
-
-    If one loan id may have a large share of the different changes, set ``spread`` above 1: a task
-    then sees only one in that many of a loan's checkouts and returns, for that many times the
-    state. It can't be changed for an existing ``output``.
+    Checkouts and returns are kept in ``seen_loan_events``, and a batch adds the matches that its
+    new ones complete, so it doesn't matter which side arrives first. A loan with very many changes
+    is sorted across the cluster, and only its real matches are formed.
     """
-    if spread < 1:
-        raise ValueError("spread must be at least 1")
     changes = stream_table(spark, source, "loan_changes", batch_bytes)
-    change_id, micros = F.col("change_id"), F.unix_micros("changed_at")
-    checkouts = changes.where(is_checkout()).select(
-        change_id.alias("checkout_id"), "loan_id", "member_id", "book_id", micros.alias("out_at")
+    events = changes.where(is_checkout() | is_return()).select(
+        "change_id",
+        "loan_id",
+        "member_id",
+        "book_id",
+        F.unix_micros("changed_at").alias("at"),
+        is_checkout().alias("is_checkout"),
+        F.lit(None).cast("bigint").alias("batch"),
     )
-    returns = changes.where(is_return()).select(
-        change_id.alias("return_id"), "loan_id", micros.alias("back_at")
+    folder = output_folder(spark, output)
+    seen, matches = GrowingTable(folder / "seen_loan_events"), _returns_table(folder)
+    seen.start_from(no_rows(spark, events.schema))
+    matches.start_from(no_rows(spark, StructType([StructField(c, LongType()) for c in _MATCH])))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            arrived = materialize(batch.distinct().fillna(batch_id, ["batch"]))
+            earlier = seen.read().where(F.col("batch") < batch_id)
+            sifted = sift(earlier, arrived.select("loan_id"), "touched")
+            related = materialize(sifted.where("touched").drop("touched"))
+            new = seen.add(arrived.join(related, "change_id", "left_anti"), batch_id)
+            matches.add(_new_matches(new, related, within_days), batch_id)
+
+    run_stream(for_each_update(events, store), folder, "loan_returns", interval)
+    return matches.read()
+
+
+def current_loan_returns(spark: SparkSession, output: str) -> DataFrame:
+    """The matches so far, as kept in ``output`` by :func:`stream_loan_returns`, running or not."""
+    return _returns_table(Folder(spark, str(output))).read()
+
+
+def _new_matches(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
+    """New checkouts meet all returns, and earlier checkouts only the new returns."""
+
+    def meeting(new_checkouts: bool, events: DataFrame) -> DataFrame:
+        return events.withColumn("new_checkouts", F.lit(new_checkouts))
+
+    keys = ["loan_id", "new_checkouts"]
+    checkouts = meeting(True, new).unionByName(meeting(False, earlier)).where("is_checkout")
+    checkouts = checkouts.withColumnsRenamed({"change_id": "checkout_id", "at": "out_at"})
+    returns = meeting(True, new.unionByName(earlier)).unionByName(meeting(False, new))
+    returns = returns.where("NOT is_checkout").select(
+        *keys, F.col("change_id").alias("return_id"), F.col("at").alias("back_at")
     )
-    tiles = F.lit(spread)
-    checkouts = in_tile_row(without_copies(checkouts), "checkout_id", tiles, tiles)
-    returns = in_tile_column(without_copies(returns), "return_id", tiles, tiles)
-    time_out = F.col("back_at") - F.col("out_at")
-    matches = (
-        checkouts.join(returns, ["loan_id", *TILE])
-        .where(time_out.between(0, within_days * MICROS_PER_DAY))
-        .withColumn("seconds_out", whole_quotient(time_out, MICROS_PER_SECOND))
-        .select("checkout_id", "return_id", "loan_id", "member_id", "book_id", "seconds_out")
+    matches = join_within(
+        Events(checkouts, "checkout_id", "out_at"),
+        Events(returns, "return_id", "back_at"),
+        keys,
+        within_days * MICROS_PER_DAY,
     )
-    folder = output_folder(spark, output)
-    path = (folder / "live_loan_returns").path
-    sink = matches.writeStream.format("parquet").option("path", path)
-    run_stream(sink, folder, "loan_returns", interval)
-    return spark.read.schema(matches.schema).parquet(path)
+    seconds_out = whole_quotient(F.col("back_at") - F.col("out_at"), MICROS_PER_SECOND)
+    return matches.withColumn("seconds_out", seconds_out).select(*_MATCH)
+
+
+def _returns_table(output: Folder) -> GrowingTable:
+    return GrowingTable(output / "live_loan_returns")
 
 
 def _open_loans_table(output: Folder) -> KeyedTable:

@@ -2,13 +2,19 @@
 
 import threading
 import time
+from datetime import datetime, timedelta
 
 import pytest
 
 from carrel import read_stored
 from carrel.jobs import equivalent_sql
 from carrel.session import temporary_settings
-from carrel.streaming.changes import stream_hourly_changes, stream_loan_returns, stream_open_loans
+from carrel.streaming.changes import (
+    current_loan_returns,
+    stream_hourly_changes,
+    stream_loan_returns,
+    stream_open_loans,
+)
 from carrel.streaming.loans import (
     stream_inactive_members,
     stream_monthly_stats,
@@ -100,14 +106,34 @@ def test_returns_wait_for_their_checkout_and_match_once(spark, tmp_path, output)
     )
 
 
-def test_spreading_a_busy_loan_finds_each_match_once(spark, tmp_path):
+def test_a_loan_with_many_matches_gets_each_once(spark, tmp_path):
     log = [(change_id, 7, *rest) for change_id, _, *rest in MESSY["loan_changes"]]
     source = write_library(tmp_path, loan_changes=log)
-    matches = stream_loan_returns(spark, source, spread=3)
+    matches = stream_loan_returns(spark, source)
     assert matches.count() > 100
     assert_matches_sql(matches, source, equivalent_sql(stream_loan_returns))
 
 
+def test_one_loan_with_all_changes_resumes_after_a_stop(spark, tmp_path, output):
+    def changes(op: str, first_id: int, start: datetime) -> list[tuple]:
+        times = (start + timedelta(seconds=n) for n in range(50_000))
+        return [change(n, 7, op, str(t), end=str(t.date())) for n, t in enumerate(times, first_id)]
+
+    # Comparing all would take 2.5 billion steps. Only the last two returns follow a checkout.
+    returns = changes("update", 0, datetime(2025, 1, 1))
+    checkouts = changes("insert", 50_000, datetime(2025, 1, 1) + timedelta(seconds=49_998))
+    source = write_library(tmp_path / "source", files=2, loan_changes=returns + checkouts)
+    with stopping_at_commit(5, after=True):
+        stream_loan_returns(spark, source, output=output, batch_bytes=1)
+
+    stream_loan_returns(spark, source, output=output, batch_bytes=1)
+
+    assert_same_rows(
+        current_loan_returns(spark, output).select("checkout_id", "return_id", "seconds_out"),
+        [(50_000, 49_998, 0), (50_000, 49_999, 1), (50_001, 49_999, 0)],
+    )
+
+
 @pytest.mark.parametrize("job", [stream_hourly_changes, stream_loan_returns])
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path, output, job):
     (tmp_path / "loan_changes.parquet").mkdir()
