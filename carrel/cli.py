@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs import JOBS, Job
 from carrel.session import build_session
+from carrel.sources.library import Source, open_library
 from carrel.sources.schemas import SchemaError
 from carrel.storage.folders import Folder
 from carrel.storage.tables import StoredTable
@@ -25,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("carrel").setLevel(logging.INFO)
     try:
         result = run_job(build_session(f"carrel {name}"), JOBS[name], **options)
-    except SchemaError as error:
+    except (SchemaError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if explain:
         result.explain("formatted")
@@ -33,8 +34,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown, truncate=60)
 
 
-def run_job(spark: SparkSession, job: Job, source: str, output: str | None, **options) -> DataFrame:
+def run_job(
+    spark: SparkSession,
+    job: Job,
+    source: Source,
+    output: str | None,
+    loans: str | None = None,
+    **options,
+) -> DataFrame:
     """Run a job. A report, which stores nothing by itself, is stored if ``output`` is given."""
+    if loans:
+        source = open_library(spark, source).with_stored_loans(spark, loans)
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output=output, **options)
     result = job(spark, source, **options)
@@ -54,10 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
+        parameters = inspect.signature(job).parameters
+        if parameters["source"].annotation == Source:
+            command.add_argument("--loans", help="a stored layout to read in place of the loans")
         command.add_argument("--output", help="folder for the stored tables")
         command.add_argument("--show", type=int, default=25, help="rows to print (default: 25)")
         command.add_argument("--explain", action="store_true", help="print the plan, not rows")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters.values():
             if parameter.kind is parameter.KEYWORD_ONLY and parameter.name != "output":
                 _add_option(command, parameter)
     return parser

@@ -11,34 +11,49 @@ from carrel.defaults import REPORT_DATE
 from carrel.functions.columns import all_present, any_of
 from carrel.functions.text import is_blank
 from carrel.operators.joins import lookup
+from carrel.operators.sieve import sift
 from carrel.sources.library import Library, Source, open_library
 from carrel.sources.schemas import LOAN_COLUMNS
 from carrel.storage.folders import output_folder
-from carrel.storage.scratch import materialize
+from carrel.storage.scratch import Scratch, materialize
 from carrel.storage.tables import StoredTable
 
 # Loans that have all of these, and agree in them, are one loan that was scanned more than once.
 _SCAN = ["member_id", "book_id", "start_date"]
 
 
-class TableChecks(NamedTuple):
-    """The checks of one table.
+class Culprits(NamedTuple):
+    """A stored table of failing values: a row fails if it has one in ``on`` and meets ``where``."""
 
-    ``conditions`` are true of a failing row and share one scan. ``failures`` are the failing rows
-    of the checks that have to look at other rows.
-    """
+    values: DataFrame
+    on: list[str]
+    where: str = "true"
+
+
+class TableChecks(NamedTuple):
+    """The checks of one table: ``conditions`` that are true of a failing row, and ``failures``."""
 
     rows: DataFrame
     key: str
     conditions: dict[str, Column]
-    failures: dict[str, DataFrame]
+    failures: dict[str, Culprits]
 
     def findings(self) -> DataFrame:
-        """``(check_name, row_id)`` for every check that a row fails."""
+        """``(check_name, row_id)`` for every check that a row fails.
+
+        One scan without a shuffle picks the rows that may fail any check. Only those are joined.
+        """
+        sifted = self.rows
+        for name, culprits in self.failures.items():
+            sifted = sift(sifted, culprits.values.select(culprits.on), name)
+        may_fail = any_of([*self.conditions.values(), *map(F.col, self.failures)])
+        suspects = materialize(sifted.where(may_fail))
+
         failed = F.array(*(F.when(fails, name) for name, fails in self.conditions.items()))
-        suspects = self.rows.where(any_of(self.conditions.values()))
         parts = [suspects.select(F.explode(F.array_compact(failed)), self.key)]
-        parts += [rows.select(F.lit(name), self.key) for name, rows in self.failures.items()]
+        for name, (values, on, where) in self.failures.items():
+            failing = lookup(suspects.where(name), values, on, "inner").where(where)
+            parts.append(failing.select(F.lit(name), self.key))
         return reduce(DataFrame.union, parts).toDF("check_name", "row_id")
 
     def coverage(self) -> DataFrame:
@@ -54,9 +69,10 @@ def integrity_audit(
 
     Stores ``audit_findings``, with the check's name and the id of every failing row.
     """
-    tables = _checks(open_library(spark, source).checked(), today)
-    findings = reduce(DataFrame.union, (table.findings() for table in tables))
-    stored = StoredTable(output_folder(spark, output) / "audit_findings").replace(findings)
+    with Scratch():
+        tables = _checks(open_library(spark, source).checked(), today)
+        findings = reduce(DataFrame.union, (table.findings() for table in tables))
+        stored = StoredTable(output_folder(spark, output) / "audit_findings").replace(findings)
     failed = stored.groupBy("check_name").agg(F.count("*").alias("rows_failed"))
     checked = reduce(DataFrame.union, (table.coverage() for table in tables))
     return checked.join(failed, "check_name", "left").fillna(0)
@@ -88,9 +104,10 @@ def _checks(library: Library, today: date) -> list[TableChecks]:
         "loan_start_future": F.col("start_date") > today,
         "loan_end_before_start": F.col("end_date") < F.col("start_date"),
     }
+    loan_links = _ids_used(loans, "member_id", "book_id")
     loan_failures = {
-        "loan_member_unknown": _unknown(loans, "loan_id", "member_id", library.members),
-        "loan_book_unknown": _unknown(loans, "loan_id", "book_id", books),
+        "loan_member_unknown": _unknown(loan_links, "member_id", library.members),
+        "loan_book_unknown": _unknown(loan_links, "book_id", books),
         "loan_repeated": _repeated(loans),
     }
     book_conditions = {
@@ -98,9 +115,8 @@ def _checks(library: Library, today: date) -> list[TableChecks]:
         "book_title_blank": is_blank("title"),
         "book_flag_invalid": F.col("available").isNull() | ~F.col("available").isin(0, 1),
     }
-    book_failures = {
-        "book_author_unknown": _unknown(books, "book_id", "author_id", library.authors),
-    }
+    book_links = _ids_used(books, "author_id")
+    book_failures = {"book_author_unknown": _unknown(book_links, "author_id", library.authors)}
     return [
         TableChecks(loans, "loan_id", loan_conditions, loan_failures),
         TableChecks(books, "book_id", book_conditions, book_failures),
@@ -109,18 +125,23 @@ def _checks(library: Library, today: date) -> list[TableChecks]:
     ]
 
 
-def _unknown(rows: DataFrame, key: str, link: str, target: DataFrame) -> DataFrame:
-    """The rows whose ``link`` is filled in but finds no row in ``target``."""
-    linked = rows.select(key, link).where(F.col(link).isNotNull())
-    return lookup(linked, target.select(link), link, "left_anti")
+def _ids_used(rows: DataFrame, *links: str) -> DataFrame:
+    """The distinct values of each link, one link to a row, from a single scan."""
+    return materialize(rows.groupingSets([[link] for link in links], *links).count())
+
+
+def _unknown(ids_used: DataFrame, link: str, target: DataFrame) -> Culprits:
+    """The values of ``link`` that find no row in ``target``."""
+    used = ids_used.select(link).dropna()
+    return Culprits(materialize(used.join(target, link, "left_anti")), [link])
 
 
-def _repeated(loans: DataFrame) -> DataFrame:
-    """The loans with the member, book and start date of an earlier one: scanned twice."""
-    complete = loans.select("loan_id", *_SCAN).where(all_present(*_SCAN))
+def _repeated(loans: DataFrame) -> Culprits:
+    """The scans that were made more than once. All their loans but the first fail."""
     repeats = materialize(
-        complete.groupBy(*_SCAN)
+        loans.where(all_present(*_SCAN))
+        .groupBy(*_SCAN)
         .agg(F.min("loan_id").alias("first_id"), F.count("*").alias("scans"))
         .where(F.col("scans") > 1)
     )
-    return lookup(complete, repeats, _SCAN, "inner").where(F.col("loan_id") > F.col("first_id"))
+    return Culprits(repeats, _SCAN, "loan_id > first_id")

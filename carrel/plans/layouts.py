@@ -2,7 +2,7 @@
 
 Each layout is sorted by range across the cluster with ``loan_id`` as the last key. A busy member,
 book or day is thus written by many tasks, and every file covers a narrow range that readers can
-skip by its Parquet statistics.
+skip by its Parquet statistics. ``Library.with_stored_loans`` lets any report read a layout.
 """
 
 import math
@@ -32,8 +32,7 @@ def layout_by_member(
 
     :func:`loans_of_member` then finds one member's loans in a single folder.
     """
-    folder = output_folder(spark, output) / "loans_by_member_layout"
-    stored = _store_by_key(open_library(spark, source).loans, "member_id", folder)
+    stored = store_layout(open_library(spark, source).loans, "member", output_folder(spark, output))
     return stored.groupBy("member_id").agg(F.count("*").alias("loans"), *_date_span())
 
 
@@ -44,9 +43,8 @@ def layout_by_book(spark: SparkSession, source: Source, *, output: str | None =
     """
     library = open_library(spark, source)
     books = library.books.select("book_id")
-    folder = output_folder(spark, output) / "loans_by_book_layout"
     lent = (
-        _store_by_key(library.loans, "book_id", folder)
+        store_layout(library.loans, "book", output_folder(spark, output))
         .groupBy("book_id")
         .agg(*_loan_counts(), F.max("start_date").alias("last_date"))
     )
@@ -58,9 +56,7 @@ def layout_by_date(spark: SparkSession, source: Source, *, output: str | None =
 
     Files are ordered by start date, then end date. :func:`loans_of_year` reads a single folder.
     """
-    loans = open_library(spark, source).loans.withColumn("year", F.year("start_date"))
-    folder = output_folder(spark, output) / "loans_by_date_layout"
-    stored = _store_sorted(loans, ["year"], ["start_date", "end_date"], folder)
+    stored = store_layout(open_library(spark, source).loans, "date", output_folder(spark, output))
     return stored.groupBy("year").agg(*_loan_counts(), *_date_span())
 
 
@@ -71,13 +67,28 @@ def loan_details(spark: SparkSession, source: Source, *, output: str | None = No
     """
     library = open_library(spark, source).checked()
     books = materialize(lookup(library.books.drop("available"), author_names(library), "author_id"))
-    named = lookup(library.loans, member_names(library), "member_id")
-    details = lookup(named, books, "book_id", skewed_like=library.loans).select(
+    sample = library.loan_sample
+    named = lookup(library.loans, member_names(library), "member_id", skewed_like=sample)
+    details = lookup(named, books, "book_id", skewed_like=sample).select(
         *LOAN_COLUMNS, "member", "title", "author_id", "author", loan_days().alias("days")
     )
     return StoredTable(output_folder(spark, output) / "loan_details").replace(details)
 
 
+def layout_folder(output: Folder, layout: str) -> Folder:
+    """Where the layout by ``date``, ``member`` or ``book`` is stored."""
+    return output / f"loans_by_{layout}_layout"
+
+
+def store_layout(loans: DataFrame, layout: str, output: Folder) -> DataFrame:
+    """Store the loans by ``date``, ``member`` or ``book``, and return the stored rows."""
+    folder = layout_folder(output, layout)
+    if layout != "date":
+        return _store_by_key(loans, f"{layout}_id", folder)
+    dated = loans.withColumn("year", F.year("start_date"))
+    return _store_sorted(dated, ["year"], ["start_date", "end_date"], folder)
+
+
 def loans_of_member(layout: DataFrame, member_id: int) -> DataFrame:
     """One member's loans from the table that :func:`layout_by_member` stored."""
     return _loans_with_key(layout, "member_id", member_id)

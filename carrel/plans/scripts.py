@@ -1,4 +1,4 @@
-"""The two scheduled runs: all the statistics, and the annual report with its control totals."""
+"""The scheduled runs, each of which stores a set of reports and returns control totals."""
 
 from collections.abc import Mapping
 from datetime import date
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.defaults import REPORT_DATE, REPORT_YEAR
+from carrel.plans.layouts import layout_folder, store_layout
 from carrel.reports import authors, catalog, daily, durations, members, monthly, trends
 from carrel.session import run_concurrently
 from carrel.sources.library import Source, open_library
@@ -94,6 +95,40 @@ def annual_script_run(
     return _inventory(stored, F.coalesce(F.sum("loans"), F.lit(0)).alias("loans"))
 
 
+def reports_from_layouts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    year: int = REPORT_YEAR,
+    today: date = REPORT_DATE,
+) -> DataFrame:
+    """Store the three layouts of the loans and two reports from each; list their rows and loans.
+
+    ``loans`` is null for a report that has no such column.
+    """
+    library = open_library(spark, source).checked()
+    folder = output_folder(spark, output)
+    readers = {
+        "date": {monthly.year_coverage: {"year": year}, monthly.monthly_report: {"year": year}},
+        "member": {members.loans_by_member_id: {}, members.inactive_members: {"today": today}},
+        "book": {authors.loans_by_author: {}, catalog.never_borrowed_books: {}},
+    }
+
+    def store(layout: str) -> DataFrame:
+        store_layout(library.loans, layout, folder)
+        laid_out = library.with_stored_loans(spark, layout_folder(folder, layout).path)
+        totals = []
+        for report, options in readers[layout].items():
+            rows = StoredTable(folder / report.__name__).replace(report(spark, laid_out, **options))
+            loans = F.coalesce(F.sum("loans"), F.lit(0)) if "loans" in rows.columns else F.lit(None)
+            totals.append(_inventory({report.__name__: rows}, loans.cast("bigint").alias("loans")))
+        return reduce(DataFrame.union, totals).withColumn("layout", F.lit(layout))
+
+    inventory = reduce(DataFrame.union, run_concurrently(spark, store, readers))
+    return inventory.select("report", "layout", "row_count", "loans")
+
+
 def check_control_totals(report: DataFrame, coverage: DataFrame, summary: DataFrame) -> None:
     """Raise unless the report's twelve rows match the year's count and the quarter's recount."""
     months = report.where(F.col("loans") > 0).collect()

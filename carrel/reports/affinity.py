@@ -39,7 +39,7 @@ def readers_also_borrowed(
     min_readers: int = 3,
 ) -> DataFrame:
     """For each book in the catalog, the others that share most readers with it in a year."""
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year])
     loans = library.loans.where(started_in_year(year) & F.col("member_id").isNotNull())
     reads = loans.select(F.col("member_id").alias("owner"), F.col("book_id").alias("item"))
     catalog = library.books.select(F.col("book_id").alias("item"))

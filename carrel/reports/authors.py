@@ -77,8 +77,9 @@ def author_scorecard(spark: SparkSession, source: Source, *, k: int = 3) -> Data
         .agg(short_list(title_with_loans(), ["rank"], ", ").alias("top_books"))
     )
     borrowings = library.loans.select("loan_id", "book_id", "member_id")
+    authorship = library.books.select("book_id", "author_id")
     readers = (
-        lookup(borrowings, library.books.select("book_id", "author_id"), "book_id", "inner")
+        lookup(borrowings, authorship, "book_id", "inner", skewed_like=library.loan_sample)
         .groupBy("author_id")
         .agg(F.count_distinct("member_id").alias("readers"))
     )
@@ -98,7 +99,7 @@ def monthly_top_authors(
     spark: SparkSession, source: Source, *, year: int = REPORT_YEAR, k: int = 3
 ) -> DataFrame:
     """Each month's most borrowed authors, with their share of all the month's loans."""
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year])
     loans = library.loans.where(started_in_year(year)).withColumn("month", F.month("start_date"))
     per_author = _loans_per_author(loans, library.books, "month")
     named = per_author.join(author_names(library), "author_id")

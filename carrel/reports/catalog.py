@@ -84,7 +84,7 @@ def top_books_of_year(
 
     Only books of known authors compete. In a quiet year, books without a loan fill the list.
     """
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year])
     month_bit = F.call_function("shiftleft", F.lit(1), F.month("start_date"))
     lent = (
         library.loans.where(started_in_year(year))
@@ -171,7 +171,7 @@ def demand_concentration(spark: SparkSession, source: Source) -> DataFrame:
     )
     later_in_tie = (F.col("last_rank") - F.col("rank")) * F.col("loans")
     return (
-        ranked.join(F.broadcast(ties), "loans")
+        ranked.join(ties, "loans")
         .withColumn("running_loans", F.col("through_tie") - later_in_tie)
         .withColumn("running_pct", percent("running_loans", "all_loans"))
         .select("book_id", "loans", "rank", "running_loans", "running_pct")

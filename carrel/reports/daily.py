@@ -20,7 +20,7 @@ def daily_borrowers(
     This is :func:`daily_activity` with a row per name, for days whose list is too long to be of
     use in one cell.
     """
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year])
     return (
         library.loans.where(started_in_year(year, [month]))
         .groupBy(F.col("start_date").alias("day"), "member_id")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.defaults import REPORT_DATE
@@ -50,3 +50,35 @@ def long_open_loans(
     return titled.select(
         "loan_id", "member_id", "member", "book_id", "title", "start_date"
     ).withColumn("days_out", days_before(today, "start_date"))
+
+
+def loan_return_curve(
+    spark: SparkSession, source: Source, *, today: date = REPORT_DATE
+) -> DataFrame:
+    """For each start year, the share of loans still out after each number of days.
+
+    Means and percentiles leave out the open loans, which are the longest. This is the Kaplan-Meier
+    estimate, in which a loan that is open today counts as at risk for as long as it has been out.
+    Loans that start after today or end before they start are left out.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    is_returned = F.coalesce(end <= today, F.lit(False))
+    # A year has one row per length, so the calendar bounds these windows.
+    year = Window.partitionBy("year")
+    stays_out = 1 - F.col("returned") / F.col("at_risk")
+    return (
+        open_library(spark, source)
+        .loans.where((start <= today) & (end.isNull() | (end >= start)))
+        .withColumns({"year": F.year(start), "days": F.datediff(F.least(end, F.lit(today)), start)})
+        .groupBy("year", "days")
+        .agg(F.count_if(is_returned).alias("returned"), F.count("*").alias("loans"))
+        .withColumn("at_risk", F.sum("loans").over(year.orderBy(F.desc("days"))))
+        .select(
+            "year",
+            "days",
+            "at_risk",
+            "returned",
+            (F.col("loans") - F.col("returned")).alias("still_open"),
+            F.product(stays_out).over(year.orderBy("days")).alias("share_out"),
+        )
+    )

@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import all_present
 from carrel.functions.dates import loan_days, month_label, month_start
+from carrel.session import shuffle_partitions
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
 from carrel.storage.tables import StoredTable
@@ -18,6 +19,8 @@ _PERCENTILE_ACCURACY = 1000
 # A frequent-items sketch of n counters miscounts by at most 3.5 / n of all rows. With this many
 # counters per possible heavy book, that is under a quarter of the share that makes one heavy.
 _COUNTERS_PER_HEAVY_BOOK = 16
+# A bucket of books gets twice its share of the counters, as buckets are uneven, and never fewer.
+_MIN_COUNTERS = 128
 
 
 def approx_active_members(
@@ -75,17 +78,20 @@ def approx_heavy_books(spark: SparkSession, source: Source, *, share: float = 0.
     """Each year's heavily borrowed books, in one pass and without a counter for every book.
 
     Every book with ``share`` of its year's loans appears and none with under half of that. A
-    count is off by less than a quarter of ``share``, measured against the year's loans.
+    count is off by less than a quarter of ``share``, measured against the year's loans. Books are
+    hashed into buckets with a small sketch each, so no task merges the sketches of a whole year.
     """
-    counters = math.ceil(_COUNTERS_PER_HEAVY_BOOK / share)
+    buckets = shuffle_partitions(spark)
+    counters = max(_MIN_COUNTERS, math.ceil(2 * _COUNTERS_PER_HEAVY_BOOK / share / buckets))
     heaviest = F.call_function(
-        "approx_top_k", F.col("book_id"), F.lit(math.ceil(2 / share)), F.lit(counters)
+        "approx_top_k", F.col("book_id"), F.lit(counters // 4), F.lit(counters)
     )
     return (
         open_library(spark, source)
         .loans.where(all_present("start_date", "book_id"))
-        .groupBy(F.year("start_date").alias("year"))
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("year_loans"))
+        .groupBy(F.year("start_date").alias("year"), F.pmod(F.xxhash64("book_id"), F.lit(buckets)))
+        .agg(heaviest.alias("heaviest"), F.count("*").alias("bucket_loans"))
+        .withColumn("year_loans", F.sum("bucket_loans").over(Window.partitionBy("year")))
         .select("year", F.inline("heaviest").alias("book_id", "loans"), "year_loans")
         .where(F.col("loans") >= F.col("year_loans") * (0.75 * share))
     )

@@ -199,7 +199,7 @@ def _loans_of(
     library: Library, years: Sequence[int], months: Sequence[int] = ALL_MONTHS
 ) -> DataFrame:
     chosen = started_in_months(product(years, months))
-    return library.loans.where(chosen).select("*", *year_and_month())
+    return library.narrowed_to(years).loans.where(chosen).select("*", *year_and_month())
 
 
 def _member_stats(loans: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def monthly_reconciliation(
 
     Reports by name count only what they can trace, so these figures explain their lower totals.
     """
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year])
     loans = library.loans.where(started_in_year(year)).select(
         "loan_id", "member_id", "book_id", F.month("start_date").alias("month")
     )

@@ -74,9 +74,10 @@ def rolling_active_members(
     A visit keeps a member active until the next visit or until ``idle_days`` have passed. These
     stretches never overlap, so counting their starts and ends replaces 365 distinct counts.
     """
-    library = open_library(spark, source)
     new_year = date(year, 1, 1)
-    in_reach = F.col("start_date").between(new_year - timedelta(idle_days), date(year, 12, 31))
+    earliest = new_year - timedelta(idle_days)
+    library = open_library(spark, source).narrowed_to(range(earliest.year, year + 1))
+    in_reach = F.col("start_date").between(earliest, date(year, 12, 31))
     next_visit = F.lead("start_date").over(Window.partitionBy("member_id").orderBy("start_date"))
     events = (
         _dated_loans(library)

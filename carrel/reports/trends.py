@@ -52,6 +52,7 @@ def current_year_by_month(
     """The loans of each month of today's calendar year that has any."""
     return (
         open_library(spark, source)
+        .narrowed_to([today.year])
         .totals.by_day.where(started_in_year(today.year))
         .groupBy(*year_and_month())
         .agg(F.sum("loans").alias("loans"))
@@ -89,6 +90,7 @@ def year_over_year(spark: SparkSession, source: Source, *, year: int = REPORT_YE
 
     both_years = (
         open_library(spark, source)
+        .narrowed_to([year - 1, year])
         .totals.by_day.where(started_in_months(product((year - 1, year), ALL_MONTHS)))
         .groupBy(F.month("start_date").alias("month"))
         .agg(loans_of(year).alias("loans"), loans_of(year - 1).alias("prev_year_loans"))
@@ -107,7 +109,7 @@ def rising_books(
     spark: SparkSession, source: Source, *, year: int = REPORT_YEAR, k: int = 10
 ) -> DataFrame:
     """For each month, the known books that gained most loans over the calendar month before."""
-    library = open_library(spark, source)
+    library = open_library(spark, source).narrowed_to([year - 1, year])
     months = [(year - 1, 12), *((year, month) for month in ALL_MONTHS)]
     month_before = Window.partitionBy("book_id").orderBy("month").rangeBetween(-1, -1)
     gains = (

@@ -1,18 +1,21 @@
 """A lending library's tables, wherever they are kept."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.operators.joins import KeySample
 from carrel.session import run_concurrently
 from carrel.sources.jdbc import read_in_key_ranges
 from carrel.sources.naming import DECLARED_NAMES, Naming, names_of
 from carrel.sources.parquet import read_table
 from carrel.sources.schemas import SCHEMAS, SchemaError, conform
 from carrel.sources.totals import LoanTotals, loan_totals
+from carrel.storage.folders import Folder
 from carrel.storage.scratch import materialize
+from carrel.storage.tables import StoredTable
 
 
 class Library:
@@ -22,8 +25,11 @@ class Library:
     needs only the tables that it reads.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], loans_by_year: DataFrame | None = None
+    ):
         self._open_table = open_table
+        self._loans_by_year = loans_by_year
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Library":
@@ -110,6 +116,11 @@ class Library:
         """The loans summed per member and per day."""
         return loan_totals(self.loans)
 
+    @cached_property
+    def loan_sample(self) -> KeySample:
+        """Where joins look for busy members and books, so that loans are sampled only once."""
+        return KeySample(self.loans.select("member_id", "book_id"))
+
     @cached_property
     def books_with_loans(self) -> DataFrame:
         """Every book with its number of ``loans``, 0 if it was never borrowed."""
@@ -128,7 +139,24 @@ class Library:
         def open_table(table: str) -> DataFrame:
             return conform(table, frames[table]) if table in frames else getattr(self, table)
 
-        return Library(open_table)
+        return Library(open_table, None if "loans" in frames else self._loans_by_year)
+
+    def with_stored_loans(self, spark: SparkSession, path: str) -> "Library":
+        """The same library with the loans of a table that a job stored, such as a layout."""
+        table = StoredTable(Folder(spark, str(path)))
+        loans = table.read()
+        is_by_year = any(name.startswith("year=") for name in table.latest().periods())
+        return Library(self.with_tables(loans=loans)._open_table, loans if is_by_year else None)
+
+    def narrowed_to(self, years: Iterable[int]) -> "Library":
+        """The library for a report that looks only at the loans that start in some years.
+
+        Over the date layout, no other year's files are opened. Other loans may still be there, so
+        the report keeps its own filter.
+        """
+        if self._loans_by_year is None:
+            return self
+        return self.with_tables(loans=self._loans_by_year.where(F.col("year").isin(list(years))))
 
     def with_stored_totals(self) -> "Library":
         """The same library with its sums of loans computed once, for running many reports."""

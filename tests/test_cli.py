@@ -27,6 +27,14 @@ def test_a_report_is_stored_and_printed(spark, small, output, capsys):
     assert rows_of(read_stored(spark, output / "top_members")) == [("Ana", 4)]
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_stored_layout_stands_in_for_the_loans(small, empty, output, capsys):
+    main(["layout_by_date", "--source", small, "--output", str(output), "--show", "0"])
+    layout = str(output / "loans_by_date_layout")
+    main(["year_coverage", "--source", empty, "--loans", layout, "--year", "2024"])
+    assert "2024-12-31" in capsys.readouterr().out
+
+
 def test_a_job_gets_the_output_folder(spark, small, output):
     main(["loan_details", "--source", small, "--output", str(output)])
     assert read_stored(spark, output / "loan_details").count() == 10
