@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from carrel.defaults import REPORT_DATE
 from carrel.functions.dates import ALL_MONTHS, days_before, first_of_month, month_start
 from carrel.models.evaluation import Evaluation, mean_error, publish
-from carrel.models.linear import fit_linear
+from carrel.models.linear import fit_linear, fit_robust
 from carrel.operators.calendars import day_calendar
 from carrel.sources.library import Library, Source, open_library
 from carrel.storage.scratch import materialize
 
-# A book's past demand is measured over each of these numbers of quarters.
-_QUARTERS_SEEN = (1, 2, 4, 8, 16)
+# A book's past demand is measured over each of these numbers of quarters, and over all time.
+_RECENT_QUARTERS = (1, 2, 4, 8, 16)
 
-_YEARS_SEEN = 5
-# A month with less than this share of the usual month's loans is a closure or a typing error.
-_ORDINARY_MONTH_SHARE = 0.2
+# A day counts half if the logarithm of its loans is off by this much, as on a holiday or a fair.
+_USUAL_ERROR = 0.3
+# The trend levels off over this many years back, so that a mistyped year has no leverage on it.
+_TREND_YEARS = 10
 
 
 def book_demand_forecast(
@@ -31,15 +32,16 @@ def book_demand_forecast(
 ) -> DataFrame:
     """Every book's predicted loans in the three months from the cutoff.
 
-    The model learns how the last quarter before the cutoff followed from short- and long-term
-    demand, and applies that one quarter later. It works on logarithms, and its error is set
-    against that of repeating the last quarter.
+    The model learns how the last quarter before the cutoff followed from recent demand and
+    from that of the book's whole history, and applies that one quarter later. It works on
+    logarithms, and its error is set against that of repeating the last quarter.
     """
     cutoff = cutoff or first_of_month(today, -3)
     books = materialize(_quarterly_demand(open_library(spark, source), cutoff))
 
     def history(name: str) -> list[Column]:
-        return [F.log1p(F.col(name)[i] / quarters) for i, quarters in enumerate(_QUARTERS_SEEN)]
+        spans = (*_RECENT_QUARTERS, max(_RECENT_QUARTERS))
+        return [F.log1p(F.col(name)[i] / quarters) for i, quarters in enumerate(spans)]
 
     model = fit_linear(books, history("before_prev"), F.log1p("prev_loans"))
     loans = F.expm1(F.greatest(model.predict(history("before_cutoff")), F.lit(0.0)))
@@ -70,31 +72,34 @@ def daily_loan_forecast(
     """The predicted loans of each day from the cutoff to the end of its month.
 
     A day's loans are the product of a weekday factor, a factor for the time of year and a steady
-    trend. The error is set against that of predicting the past year's daily mean.
+    trend, learned from all earlier loans. No day is left out, but a day weighs less the older it
+    is, the fewer days of its month saw any lending and the further it lies from the pattern. The
+    error is set against that of predicting the past year's daily mean.
     """
     cutoff = cutoff or first_of_month(today, -1)
-    first_day = first_of_month(cutoff, -12 * _YEARS_SEEN)
     last_day = first_of_month(cutoff, 1) - timedelta(1)
     days = materialize(
         open_library(spark, source)
         .totals.by_day.select(F.col("start_date").alias("day"), "loans")
-        .where(F.col("day").between(first_day, last_day))
+        .where(F.col("day") <= last_day)
     )
     past = days.where(F.col("day") < cutoff)
-    training = materialize(_ordinary_days(past))
+    training = materialize(_with_quiet_days(past).where(F.col("day") < cutoff))
 
-    weekday = F.dayofweek("day")
+    years_ago = days_before(cutoff, "day") / 365
     features = [
-        *((weekday == n).cast("double") for n in range(1, 8)),
+        *((F.dayofweek("day") == n).cast("double") for n in range(1, 8)),
         *((F.month("day") == n).cast("double") for n in ALL_MONTHS),
-        days_before(cutoff, "day") / 365,
+        F.tanh(years_ago / _TREND_YEARS) * _TREND_YEARS,
     ]
-    loans = F.exp(fit_linear(training, features, F.log("loans")).predict(features))
+    weight = (F.col("lending_days") / (2 + years_ago)) ** 2
+    model = fit_robust(training, features, F.log1p("loans"), weight, _USUAL_ERROR)
+    loans = F.expm1(F.greatest(model.predict(features), F.lit(0.0)))
     forecast = (
         day_calendar(spark, cutoff, last_day)
         .join(days.withColumnRenamed("loans", "actual_loans"), "day", "left")
-        .withColumn("forecast", F.when(weekday.isin(_open_weekdays(training)), F.round(loans, 2)))
         .fillna(0)
+        .withColumn("forecast", F.round(loans, 2))
     )
 
     def evaluate(stored: DataFrame) -> Evaluation:
@@ -113,15 +118,18 @@ def daily_loan_forecast(
 def _quarterly_demand(library: Library, cutoff: date) -> DataFrame:
     """Each book's loans in the quarters on either side of the cutoff, and in spans before each."""
 
+    def started_before(quarter: int) -> Column:
+        return F.col("start_date") < F.add_months(F.lit(cutoff), 3 * quarter)
+
     def started(from_quarter: int, to_quarter: int) -> Column:
-        first, end = (F.add_months(F.lit(cutoff), 3 * n) for n in (from_quarter, to_quarter))
-        return (F.col("start_date") >= first) & (F.col("start_date") < end)
+        return ~started_before(from_quarter) & started_before(to_quarter)
 
     def spans_until(quarter: int) -> Column:
-        return F.array(*(F.count_if(started(quarter - n, quarter)) for n in _QUARTERS_SEEN))
+        recent = (F.count_if(started(quarter - n, quarter)) for n in _RECENT_QUARTERS)
+        return F.array(*recent, F.count_if(started_before(quarter)))
 
     demand = (
-        library.loans.where(started(-1 - max(_QUARTERS_SEEN), 1))
+        library.loans.where(started_before(1))
         .groupBy("book_id")
         .agg(
             F.count_if(started(-1, 0)).alias("prev_loans"),
@@ -130,7 +138,7 @@ def _quarterly_demand(library: Library, cutoff: date) -> DataFrame:
             spans_until(0).alias("before_cutoff"),
         )
     )
-    none = F.lit([0] * len(_QUARTERS_SEEN))
+    none = F.lit([0] * (len(_RECENT_QUARTERS) + 1))
     return (
         library.books.select("book_id")
         .join(demand, "book_id", "left")
@@ -139,16 +147,8 @@ def _quarterly_demand(library: Library, cutoff: date) -> DataFrame:
     )
 
 
-def _ordinary_days(days: DataFrame) -> DataFrame:
-    """The days of ordinary months. The usual month is that of the median loan, not a stray one."""
-    days = days.select("*", month_start("day"))
-    months = days.groupBy("month_start").agg(F.sum("loans").alias("total"))
-    usual = months.agg(F.percentile("total", 0.5, F.col("total"))).scalar()
-    ordinary = months.where(F.col("total") >= usual * _ORDINARY_MONTH_SHARE)
-    return days.join(ordinary, "month_start", "left_semi")
-
-
-def _open_weekdays(days: DataFrame) -> list[int]:
-    """The weekdays that have loans at least half as often as the most regular one."""
-    lending_days = dict(days.groupBy(F.dayofweek("day")).count().collect())
-    return [day for day, count in lending_days.items() if 2 * count >= max(lending_days.values())]
+def _with_quiet_days(days: DataFrame) -> DataFrame:
+    """Every day of each month that has a loan, with its loans and the month's ``lending_days``."""
+    months = days.groupBy(month_start("day")).agg(F.count("*").alias("lending_days"))
+    all_days = F.explode(F.sequence("month_start", F.last_day("month_start")))
+    return months.withColumn("day", all_days).join(days, "day", "left").fillna(0)

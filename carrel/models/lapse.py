@@ -13,7 +13,6 @@ from carrel.models.linear import fit_logistic
 from carrel.sources.library import Library, Source, open_library
 from carrel.storage.scratch import materialize
 
-_TRAINING_PERIODS = 2
 _HABITS = ("days_idle", "days_known", "visits_in_period", "visits_in_two_periods", "visits")
 
 
@@ -25,15 +24,22 @@ def member_lapse_risk(
     today: date = REPORT_DATE,
     cutoff: date | None = None,
     idle_days: int = IDLE_DAYS,
+    training_periods: int = 2,
 ) -> DataFrame:
     """The chance that each member active at the cutoff won't borrow again in ``idle_days``.
 
     The model asks the same question at earlier dates, whose answers were complete before the
     cutoff, and learns from how recently and how often each member had come. It is judged by how
     often a member who lapsed has a higher risk than one who didn't.
+
+    ``training_periods`` bounds the labelled rows: it is the number of those earlier dates, which lie
+    a whole period apart. At each of them, a member's habits are taken from their whole history.
     """
+    if training_periods < 1:
+        raise ValueError("training_periods must be at least 1")
     cutoff = cutoff or today - timedelta(idle_days)
-    members = materialize(_active_members(open_library(spark, source), cutoff, idle_days))
+    library = open_library(spark, source)
+    members = materialize(_active_members(library, cutoff, idle_days, training_periods))
     features = [F.log1p(habit) for habit in _HABITS] + [F.col("days_idle") / idle_days]
     model = fit_logistic(members.where(F.col("periods_back") > 0), features, F.col("lapsed"))
     risks = members.where(F.col("periods_back") == 0).select(
@@ -43,7 +49,7 @@ def member_lapse_risk(
     return publish("member_lapse_risk", risks, evaluate, output)
 
 
-def _active_members(library: Library, cutoff: date, idle_days: int) -> DataFrame:
+def _active_members(library: Library, cutoff: date, idle_days: int, periods: int) -> DataFrame:
     """The habits and fate of the members active at the cutoff, and whole periods before it."""
     ago = days_before(cutoff, "start_date") - F.col("periods_back") * (idle_days + 1)
     past = F.col("ago") > 0
@@ -51,7 +57,7 @@ def _active_members(library: Library, cutoff: date, idle_days: int) -> DataFrame
         library.loans.select("member_id", "start_date")
         .dropna()
         .distinct()
-        .withColumn("periods_back", F.explode(F.lit(list(range(_TRAINING_PERIODS + 1)))))
+        .withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
         .withColumn("ago", ago)
         .groupBy("member_id", "periods_back")
         .agg(

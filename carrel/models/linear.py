@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 # A slight ridge penalty keeps the fit defined when features are constant or move together.
 _RIDGE = 1e-4
+_REWEIGHTINGS = 3
 
 
 class LinearModel(NamedTuple):
@@ -33,15 +34,30 @@ class LinearModel(NamedTuple):
         return 1 / (F.exp(-self.predict(features)) + 1)
 
 
-def fit_linear(rows: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
-    """Least squares in one pass. Without any rows, the model predicts 0."""
+def fit_linear(
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column | float = 1.0
+) -> LinearModel:
+    """Weighted least squares in one pass. Without any rows, the model predicts 0."""
     if rows.isEmpty():
         return LinearModel(0.0, [0.0] * len(features))
-    learner = LinearRegression(regParam=_RIDGE, standardization=False, solver="normal")
-    model = learner.fit(_examples(rows, features, label))
+    learner = LinearRegression(
+        regParam=_RIDGE, standardization=False, solver="normal", weightCol="weight"
+    )
+    model = learner.fit(_examples(rows, features, label, F.lit(weight).alias("weight")))
     return LinearModel(model.intercept, model.coefficients.toArray().tolist())
 
 
+def fit_robust(
+    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column, scale: float
+) -> LinearModel:
+    """Like :func:`fit_linear` under the Cauchy loss: a row that is off by ``scale`` counts half."""
+    model = fit_linear(rows, features, label, weight)
+    for _ in range(_REWEIGHTINGS):
+        error = (label - model.predict(features)) / scale
+        model = fit_linear(rows, features, label, weight / (1 + error**2))
+    return model
+
+
 def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) -> LinearModel:
     """Logistic regression. Unless both outcomes occur, the model predicts their smoothed rate."""
     positives, negatives = rows.agg(F.count_if(label), F.count_if(~label)).first()
@@ -53,6 +69,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], label: Column) ->
     return LinearModel(model.intercept, model.coefficients.toArray().tolist())
 
 
-def _examples(rows: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _examples(
+    rows: DataFrame, features: Sequence[Column], label: Column, *others: Column
+) -> DataFrame:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    return rows.select(vector.alias("features"), label.cast("double").alias("label"))
+    return rows.select(vector.alias("features"), label.cast("double").alias("label"), *others)

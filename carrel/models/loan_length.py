@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,6 @@ from carrel.sources.library import Source, open_library
 from carrel.storage.scratch import materialize
 
 _BACK_TEST_MONTHS = 4
-# Lengths are clipped to these percentiles, so that same-day returns and mistyped years weigh less.
-_SHORTEST, _LONGEST = 3, 99
 # Every member and book starts out as if it had this many loans of typical length.
 _PRIOR_LOANS = 2
 
@@ -28,30 +27,38 @@ def loan_duration_forecast(
     output: str | None = None,
     today: date = REPORT_DATE,
     cutoff: date | None = None,
+    shortest_percentile: int = 3,
+    longest_percentile: int = 99,
 ) -> DataFrame:
     """The predicted length of each loan that starts on or after the cutoff.
 
     The median length is multiplied by a factor for the book and one for the member, learned from
     the loans returned before the cutoff. New and null ids have the factor 1. The error is set
     against that of always predicting the median.
+
+    Every training loan counts, but one whose length lies beyond the two percentiles counts as if it
+    lay on them, so that same-day returns and mistyped years don't outweigh the rest.
     """
     cutoff = cutoff or first_of_month(today, -_BACK_TEST_MONTHS)
-    loans = open_library(spark, source).loans.withColumn("days", loan_days())
+    library = open_library(spark, source)
+    loans = library.loans.withColumn("days", loan_days())
+    with_effect = partial(lookup, skewed_like=library.loan_sample)
     columns = ["loan_id", "book_id", "member_id", "days"]
     training = loans.where((F.col("end_date") < cutoff) & (F.col("days") >= 0)).select(*columns)
-    percentiles = exact_percentiles(training, [], "days", (_SHORTEST, 50, _LONGEST))
+    wanted = shortest_percentile, 50, longest_percentile
+    percentiles = exact_percentiles(training, [], "days", wanted)
     shortest, median, longest = percentiles.drop("count", "total").fillna(0).first()
 
     typical = math.log1p(median)
     excess = F.log1p(F.least(F.greatest("days", F.lit(shortest)), F.lit(longest))) - typical
     books = _effects(training, "book_id", excess, "book_effect")
-    with_books = lookup(training, books, "book_id").fillna(0, ["book_effect"])
+    with_books = with_effect(training, books, "book_id").fillna(0, ["book_effect"])
     members = _effects(with_books, "member_id", excess - F.col("book_effect"), "member_effect")
 
     later = loans.where(F.col("start_date") >= cutoff).select(*columns)
     predicted = F.expm1(F.col("book_effect") + F.col("member_effect") + typical)
     forecast = (
-        lookup(lookup(later, books, "book_id"), members, "member_id", skewed_like=later)
+        with_effect(with_effect(later, books, "book_id"), members, "member_id")
         .fillna(0, ["book_effect", "member_effect"])
         .select(
             "loan_id",

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from carrel.defaults import REPORT_DATE
 from carrel.functions.dates import days_before, month_start
 from carrel.models.evaluation import Evaluation, publish
+from carrel.session import shuffle_partitions
 from carrel.sources.library import Library, Source, open_library
 from carrel.storage.scratch import materialize
 
 _MEASURES = ("loans", "active_months", "days_inactive")
-# The start is drawn per partition, so a fixed arrangement gives the same segments on any cluster.
-_POINT_PARTITIONS = 8
 
 
 def member_segments(
@@ -79,8 +78,9 @@ def _centers(members: DataFrame, point: Sequence[Column], count: int) -> list[li
     first_few = weighted.select(*point).take(count + 1)
     if len(first_few) <= count:
         return sorted(map(list, first_few)) or [[0.0] * len(point)]
+    # The start is drawn per partition. Arranged by value, it doesn't depend on the input's order.
     points = (
-        weighted.repartition(_POINT_PARTITIONS, *_MEASURES)
+        weighted.repartition(shuffle_partitions(members.sparkSession), *_MEASURES)
         .sortWithinPartitions(*_MEASURES)
         .withColumn("features", array_to_vector(F.array(*point)))
     )

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 from statistics import mean, median_low
 
 import numpy as np
@@ -19,7 +20,7 @@ from carrel.models.recommendations import book_recommendations
 from carrel.models.segments import member_segments
 from carrel.session import run_concurrently
 from tests.libraries import SMALL, loans
-from tests.support import input_rows, rows_of, write_library
+from tests.support import input_rows, rows_of, watching_scratch, write_library
 
 MODELS = [
     book_recommendations,
@@ -88,6 +89,31 @@ def test_recommendations_are_new_to_the_member_and_beat_the_most_read(runs, samp
     assert reported == (hits, baseline)
 
 
+def test_recommendations_are_those_of_scoring_every_link(runs, sample, dated):
+    members, books, cutoff = ids(sample, "members"), ids(sample, "books"), date(2025, 7, 1)
+    histories = defaultdict(lambda: defaultdict(list))
+    for loan, book, member, start, _ in dated:
+        if member in members and book in books and start < cutoff:
+            histories[member][book].append((start, loan))
+    readers, links = Counter(), defaultdict(Counter)
+    for history in histories.values():
+        readers.update(history.keys())
+        for a, b in pairwise(sorted(history, key=lambda book: [*map(min, zip(*history[book]))])):
+            links[a][b] += 1
+            links[b][a] += 1
+    found = defaultdict(list)
+    for member, *_, score in sorted(runs[book_recommendations][0]):
+        found[member] += [score] * (score > 0)
+
+    for member, history in histories.items():
+        scores = Counter()
+        for book, own in history.items():
+            weight = 1 / (1 + (cutoff - max(own)[0]).days / 90) / (readers[book] + 10)
+            for other in links[book].keys() - history.keys():
+                scores[other] = max(scores[other], weight * (links[book][other] - 0.75))
+        assert found[member] == pytest.approx([score for _, score in scores.most_common(10)])
+
+
 def test_a_small_catalog_is_recommended_in_full(spark, small):
     had = {(member, book) for _, book, member, _, _ in SMALL["loans"]}
     unread = [(m, b) for m in range(1, 6) for b in range(1, 5) if (m, b) not in had]
@@ -162,6 +188,26 @@ def test_daily_forecast_ignores_closures_and_stray_dates(spark, tmp_path):
         assert forecast == pytest.approx(0 if day.weekday() == 6 else 20, abs=0.5)
 
 
+def test_daily_forecast_learns_from_old_years_and_shrugs_off_a_hot_day(spark, tmp_path):
+    recent = [date(2024, 10, 1) + timedelta(n) for n in range(335)] * 10
+    old_septembers = [date(year, 9, n) for year in (2017, 2018) for n in range(1, 31)] * 30
+    old_augusts = [date(year, 8, n) for year in (2017, 2018) for n in range(1, 32)] * 10
+    starts = recent + old_septembers + old_augusts + [date(2025, 5, 5)] * 10_000
+    source = write_library(tmp_path, loans=loans(*((1, 1, str(s), None) for s in starts)))
+    # Only the old years show that September triples the usual 10, and their age shrinks that a bit.
+    assert all(25 < forecast <= 30 for *_, forecast in rows_of(daily_loan_forecast(spark, source)))
+
+
+def test_book_forecast_learns_from_loans_of_any_age(spark, tmp_path):
+    # The books that were read in 2005 came back last quarter, all but book 0.
+    old = [(book, 1, "2005-05-05", None) for book in range(10) for _ in range(20)]
+    revived = [(book, 1, "2025-05-05", None) for book in range(1, 10) for _ in range(5)]
+    books = [(book, "Title", 1, 1) for book in range(20)]
+    source = write_library(tmp_path, books=books, loans=loans(*old, *revived))
+    forecasts = {row[0]: row[3] for row in rows_of(book_demand_forecast(spark, source))}
+    assert forecasts[0] > 3 and forecasts[19] < 0.1
+
+
 def test_segments_are_compact_and_stable(runs, sample, dated):
     today, expected = date(2025, 10, 1), []
     for member, starts in visits_of_members(sample, dated).items():
@@ -201,6 +247,21 @@ def test_communities_have_the_modularity_they_report(runs, sample):
     assert reported[0] == pytest.approx(modularity)
 
 
+def test_unrelated_circles_get_communities_of_their_own(spark, tmp_path):
+    rng = random.Random(4)
+    rows = [
+        (circle * 100 + book, circle * 100 + member, None, None)
+        for circle in range(200)
+        for member in range(8)
+        for book in rng.sample(range(8), 5)
+    ]
+    with watching_scratch(spark) as tables:
+        everyone = rows_of(reading_communities(spark, write_library(tmp_path, loans=loans(*rows))))
+    circles = {(node // 100, community) for _, node, community, _, _ in everyone}
+    assert len(circles) == len({community for _, community in circles}) == 200
+    assert max(tables) <= 7 < len(tables) and tables[-1] == 0
+
+
 def test_an_account_that_borrows_everything_does_not_merge_tastes(spark, tmp_path, output):
     rng = random.Random(5)
     rows = [(book, -1, None, None) for book in range(90)]
