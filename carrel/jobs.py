@@ -7,7 +7,19 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from carrel.models import communities, demand, lapse, loan_length, recommendations, segments
-from carrel.plans import audit, backfill, csv_load, layouts, maintenance, scripts
+from carrel.plans import (
+    archive,
+    audit,
+    backfill,
+    consolidation,
+    csv_load,
+    cube,
+    history,
+    layouts,
+    maintenance,
+    member_merge,
+    scripts,
+)
 from carrel.reports import (
     affinity,
     authors,
@@ -29,6 +41,7 @@ _MODULES = (
     *(monthly, members, authors, catalog, trends, daily, retention, durations, quality),
     *(estimates, affinity),
     *(scripts, backfill, layouts, csv_load, audit, maintenance),
+    *(consolidation, archive, member_merge, history, cube),
     *(loans, changes),
     *(recommendations, communities, segments, lapse, loan_length, demand),
 )

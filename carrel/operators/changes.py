@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from carrel.functions.dates import utc_date
 from carrel.operators.ordering import latest_per_key
-from carrel.sources.schemas import LOAN_COLUMNS
 
 
 def is_checkout() -> Column:
@@ -31,4 +30,4 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(loans: DataFrame, latest: DataFrame) -> DataFrame:
     """The loans after their :func:`latest_changes`: a delete removes, anything else replaces."""
     untouched = loans.join(latest.select("loan_id"), "loan_id", "left_anti")
-    return untouched.unionByName(latest.where(~is_cancellation()).select(*LOAN_COLUMNS))
+    return untouched.unionByName(latest.where(~is_cancellation()).select(*loans.columns))

@@ -29,7 +29,19 @@ def loan_csv_load(spark: SparkSession, source: Source, *, output: str | None = N
     Stores ``loaded_loans`` (each loan's latest valid line), ``quarantined_lines`` (the bad lines,
     unchanged) and ``line_statuses``. No line can make the job fail.
     """
-    parsed = materialize(parse_lines(open_library(spark, source).loan_csv_lines))
+    statuses, rejected = sort_lines(open_library(spark, source).loan_csv_lines)
+    folder = output_folder(spark, output)
+    ledger = StoredTable(folder / "line_statuses").stage(statuses)
+    loaded = StoredTable(folder / "loaded_loans").stage(loaded_loans(ledger.read()))
+    quarantine = StoredTable(folder / "quarantined_lines").stage(rejected)
+    quarantine.commit()
+    loaded.commit()
+    return ledger.commit()
+
+
+def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every line's status with its typed loan, and the rejected lines with their text."""
+    parsed = materialize(parse_lines(lines))
     sent_again = (
         parsed.where(F.col("status").isNull())
         .groupBy("loan_id")
@@ -40,18 +52,13 @@ def loan_csv_load(spark: SparkSession, source: Source, *, output: str | None = N
     statuses = lookup(parsed.drop("line"), sent_again, "loan_id").select(
         "line_id", F.coalesce("status", superseded, F.lit("loaded")).alias("status"), *LOAN_COLUMNS
     )
+    rejected = parsed.where(F.col("status").isin(*_REJECTED)).select("line_id", "status", "line")
+    return statuses, rejected
 
-    folder = output_folder(spark, output)
-    ledger = StoredTable(folder / "line_statuses").stage(statuses)
-    loaded = StoredTable(folder / "loaded_loans").stage(
-        ledger.read().where(F.col("status") == "loaded").select(*LOAN_COLUMNS)
-    )
-    quarantine = StoredTable(folder / "quarantined_lines").stage(
-        parsed.where(F.col("status").isin(*_REJECTED)).select("line_id", "status", "line")
-    )
-    quarantine.commit()
-    loaded.commit()
-    return ledger.commit()
+
+def loaded_loans(statuses: DataFrame) -> DataFrame:
+    """The loans of the lines that count: each loan's latest valid one."""
+    return statuses.where(F.col("status") == "loaded").select(*LOAN_COLUMNS)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

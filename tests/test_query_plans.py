@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from carrel import Library
 from carrel.jobs import JOBS
 from carrel.reports import catalog, daily, durations, members, monthly, trends
-from tests.support import final_plan
+from carrel.session import run_concurrently
+from tests.support import assert_same_rows, counting_reads, final_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -72,3 +74,32 @@ def test_monthly_report_counts_books_once_and_cuts_months_before_the_shuffle(spa
     plan = final_plan(monthly.monthly_report(spark, messy))
     assert "ReusedExchange" in plan
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [("integrity_audit", 4), ("loan_details", 2), ("loan_duration_forecast", 5), ("lending_cube", 4)],
+)
+def test_passes_over_the_loans(spark, small, job, passes):
+    library = Library.from_folder(spark, small)
+    loans, read = counting_reads(library.loans)
+    rows_of(JOBS[job](spark, library.with_tables(loans=loans)))
+    assert 0 < read.value <= passes * library.loans.count()
+
+
+def test_reports_on_a_year_open_no_other_year_of_the_date_layout(spark, messy, output):
+    JOBS["layout_by_date"](spark, messy, output=output)
+    # With these files spoiled on purpose, reading any of them would fail.
+    for file in output.rglob("*.parquet"):
+        if file.parent.name != "year=2025":
+            file.write_bytes(b"not Parquet")
+    plain = Library.from_folder(spark, messy)
+    laid_out = plain.with_stored_loans(spark, output / "loans_by_date_layout")
+
+    def compare(report) -> None:
+        assert_same_rows(report(spark, laid_out), rows_of(report(spark, plain)))
+
+    reports = monthly.monthly_report, monthly.year_coverage, catalog.top_books_of_year
+    run_concurrently(spark, compare, [*reports, trends.current_year_by_month, daily.daily_activity])
+    plan = final_plan(monthly.year_coverage(spark, laid_out))
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2025", plan)
