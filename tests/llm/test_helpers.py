@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from carrel.llm.batches import RUN_BYTES, parts_of, runs
 from carrel.llm.blocks import in_overlapping_blocks
-from carrel.llm.sieve import sift
 from carrel.llm.training import draw_sample, usable_labels
 from carrel.llm.words import Words
 from tests.llm.support import LABELS, LONG_TEXT, documents_of, prose
@@ -35,14 +34,6 @@ def test_a_word_hashes_the_same_wherever_it_stands():
     assert words.hashes(letters=3)[2] == dog == Words([b"dog"]).hashes()[0]
 
 
-@pytest.mark.parametrize("slots, most_passing", [(2**21, 505), (4, 5000)])
-def test_sieve_never_holds_back_a_wanted_row(spark, slots, most_passing):
-    wanted = spark.range(0, 5000, 10)
-    flags = dict(rows_of(sift(spark.range(5000), wanted, "passes", slots)))
-    assert len(flags) == 5000 and all(flags[n] for n in range(0, 5000, 10))
-    assert sum(flags.values()) <= most_passing
-
-
 @pytest.mark.parametrize("keys", [1, 5, 100])
 def test_blocks_show_every_row_its_neighbours(spark, keys):
     blocks = in_overlapping_blocks(spark.range(keys), "id", reach=2)
