@@ -22,7 +22,7 @@ from carrel.llm.simhash import drop_near_copies
 from carrel.llm.topics import word_profile
 from carrel.llm.toxicity import drop_toxic
 from carrel.session import build_session
-from carrel.storage.scratch import materialize
+from carrel.storage.scratch import Scratch
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +61,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result being written and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Scratch(keep=1)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with Scratch():
+            docs = results.store(stage(spark, docs, sf_dir))
     return docs
 
 
