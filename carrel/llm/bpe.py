@@ -33,10 +33,11 @@ class Tokenizer:
     ):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        self._pieces = spark.sparkContext.broadcast(_Pieces(dict(ranks)))
-        self._pattern = pattern
+        # A worker keeps a broadcast value between tasks, and notes merged pieces beside it.
+        vocabulary = spark.sparkContext.broadcast((dict(ranks), {}))
         token_of = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
+        tokens = pa.array(map(token_of.get, range(max(token_of) + 1)), pa.binary())
+        self._encode, self._decode = partial(_encode, vocabulary, pattern), partial(_decode, tokens)
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -49,67 +50,62 @@ class Tokenizer:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The token ids of a whole text, as ``array<int>``; none for a null or empty text."""
-        return over_texts(partial(_encode, self._pieces, self._pattern), "array<int>", text)
+        return over_texts(self._encode, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if the array or an id is null or unknown."""
-        tokens = self._tokens
+        decode = self._decode
 
         @F.arrow_udf("binary")
         def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for offsets, flat in _runs_of_ids(batches):
-                known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-                parts = tokens.take(pc.if_else(known, flat, None))
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")
+            for texts in batches:
+                yield from (decode(texts[run]) for run in runs(texts.value_lengths().to_numpy()))
 
         return decoded(F.coalesce(ids, F.array(F.lit(None))))
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """``struct<ids, packed, decoded>``: :meth:`encode` and :meth:`decode` in one pass.
 
-def packed_ids(ids: Column | str) -> Column:
-    """Encoded ids as little-endian unsigned 32-bit integers, which trainers can map to memory."""
-
-    @F.arrow_udf("binary")
-    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for offsets, flat in _runs_of_ids(batches):
-            texts = np.split(flat.to_numpy().astype("<u4"), offsets[1:-1])
-            yield pa.array([text.tobytes() for text in texts], pa.binary())
+        ``packed`` has the ids as little-endian unsigned 32-bit integers, as trainers read them.
+        """
+        encode, decode = self._encode, self._decode
 
-    return packed(ids)
+        def both_ways(texts: list[bytes]) -> pa.Array:
+            ids = encode(texts)
+            packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids])
+            columns = {"ids": ids, "packed": packed, "decoded": decode(ids)}
+            return pa.record_batch(columns).to_struct_array()
 
+        return over_texts(both_ways, "ids array<int>, packed binary, decoded binary", text)
 
-class _Pieces(dict):
-    """Maps any piece to the bytes of its ids. Frequent pieces are merged only once in a while."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
+def _encode(vocabulary: Broadcast, pattern: str, texts: list[bytes]) -> pa.Array:
+    ranks, remembered = vocabulary.value
+    splitter, known = regex.compile(pattern), remembered.get
 
-    def __missing__(self, piece: str) -> bytes:
-        raw, ranks = piece.encode(errors="surrogateescape"), self._ranks
-        ids = array("i", [ranks[raw]] if raw in ranks else merge_bytes(raw, ranks)).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
+    def merged(piece: str) -> bytes:
+        raw = piece.encode(errors="surrogateescape")
+        packed = array("i", [ranks[raw]] if raw in ranks else merge_bytes(raw, ranks)).tobytes()
+        if len(remembered) >= _REMEMBERED_PIECES:
+            remembered.clear()
         if len(piece) <= _REMEMBERED_CHARS:
-            self[piece] = ids
-        return ids
-
+            remembered[piece] = packed
+        return packed
 
-def _encode(pieces: Broadcast, pattern: str, texts: list[bytes]) -> pa.Array:
-    splitter, ids_of = regex.compile(pattern), pieces.value.__getitem__
     ids, offsets = array("i"), [0]
-    for raw in texts:
-        text = raw.decode(errors="surrogateescape")
-        if len(raw) <= RUN_BYTES:
-            ids.frombytes(b"".join(map(ids_of, splitter.findall(text, concurrent=False))))
+    for text in (raw.decode(errors="surrogateescape") for raw in texts):
+        if len(text) <= RUN_BYTES:
+            pieces = splitter.findall(text, concurrent=False)
         else:  # A list of all pieces would take ten times the memory of the text.
-            for match in splitter.finditer(text):
-                ids.frombytes(ids_of(match[0]))
+            pieces = (match[0] for match in splitter.finditer(text))
+        for piece in pieces:
+            ids.frombytes(known(piece) or merged(piece))
         offsets.append(len(ids))
     return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, np.int32))
 
 
-def _runs_of_ids(batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """A bounded number of ids at a time: the offsets of their texts, and the ids in a row."""
-    for texts in batches:
-        lengths = texts.value_lengths().fill_null(0).to_numpy()
-        for run in runs(lengths):
-            yield np.cumsum([0, *lengths[run]], dtype=np.int32), texts[run].flatten()
+def _decode(tokens: pa.Array, texts: pa.ListArray) -> pa.Array:
+    ids, offsets = texts.flatten(), pc.subtract(texts.offsets, texts.offsets[0])
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    parts = tokens.take(pc.if_else(known, ids, None))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), b"")

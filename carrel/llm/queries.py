@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.llm.bpe import Tokenizer, packed_ids
+from carrel.llm.bpe import Tokenizer
 from carrel.llm.corpus import or_empty, read_corpus_table
 from carrel.llm.exact_dedup import find_exact_copies
 from carrel.llm.licenses import scan_licenses
@@ -113,12 +113,12 @@ def tokenized(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     ``decoded_sha256`` is that of the text itself if nothing was lost on the way.
     """
-    return documents.select("doc_id", tokenizer.encode().alias("token_ids")).select(
+    return documents.select("doc_id", tokenizer.round_trip().alias("tokens")).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-        "token_ids",
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+        F.col("tokens.ids").alias("token_ids"),
     )
 
 
