@@ -1,7 +1,7 @@
 """A convolutional network over hashed word embeddings, with max pooling (Kim, 2014).
 
-A word's vector is the sum of two embeddings: that of the word and that of its first letters, which
-inflected forms share. Both are hashed to 32 bits, and only the buckets that training met are
+A word's vector is the sum of the embeddings of the word and of a few stems, its first letters, which
+inflected forms share. All are hashed to 32 bits, and only the buckets that training met are
 stored, the others being zero. A small table would not do: under max pooling, one harmless word
 that collides with an insult condemns its whole text.
 """
@@ -16,7 +16,7 @@ from carrel.llm.batches import measured_in_parts, parts_of
 from carrel.llm.training import Sample
 from carrel.llm.words import Words, scrambled
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 6, 8)
 _BATCH_TEXTS = 16
 _MIN_DRAWS = 10_000
 
@@ -59,12 +59,13 @@ class TextCnn:
     @classmethod
     def fit(cls, sample: Sample, settings: CnnSettings = CnnSettings()) -> "TextCnn":
         """Train by stochastic gradient descent. Without examples, every score is 0.5."""
-        hashed = [
+        texts = [
             np.concatenate([_buckets(Words([part])) for part in parts_of(text)])
             for text in sample.texts
         ]
-        model = cls(*_first_evidence(hashed, sample.labels), settings)
-        texts = [model._rows(buckets) for buckets in hashed]
+        model = cls(*_first_evidence(texts, sample.labels), settings)
+        for buckets in texts:
+            buckets[:] = model._rows(buckets)
         random = np.random.default_rng(settings.seed)
         steps = sample.draws(settings.epochs, _MIN_DRAWS) // _BATCH_TEXTS
         for step in range(steps):
@@ -93,12 +94,12 @@ class TextCnn:
     def _padded(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The texts' rows with gaps that no filter can bridge, and where each text's gap starts."""
         gaps = self._span * np.arange(1, len(counts) + 1)
-        padded = np.zeros((len(rows) + gaps[-1] + self._span - 1, 2), np.int32)
+        padded = np.zeros((len(rows) + gaps[-1] + self._span - 1, rows.shape[1]), np.int32)
         padded[np.arange(len(rows)) + np.repeat(gaps, counts)] = rows
         return padded, np.cumsum(counts) - counts + gaps - self._span
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self._embeddings.take(rows[:, 0], 0) + self._embeddings.take(rows[:, 1], 0)
+        return sum(self._embeddings.take(column, axis=0) for column in rows.T)
 
     def _convolve(self, vectors: np.ndarray) -> np.ndarray:
         """Each filter's response at each position."""
@@ -136,8 +137,9 @@ class TextCnn:
 
 
 def _buckets(words: Words) -> np.ndarray:
-    """Two buckets per word. The stem's is inverted, to keep it apart from a short word's own."""
-    return np.column_stack([words.hashes(), ~words.hashes(_STEM_LETTERS)]).astype(np.uint32)
+    """The buckets of each word and of its stems, which differ even where the word is short."""
+    stems = (words.hashes(letters) + letters for letters in _STEM_LETTERS)
+    return np.column_stack([words.hashes(), *stems]).astype(np.uint32)
 
 
 def _first_evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
