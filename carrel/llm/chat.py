@@ -7,9 +7,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carrel.functions.arithmetic import whole_quotient
 from carrel.functions.columns import as_column
 from carrel.llm.corpus import or_empty
-from carrel.session import shuffle_partitions
+from carrel.operators.joins import lookup
+from carrel.operators.ordering import number_lists, ranks_up_to
+from carrel.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -74,55 +77,49 @@ def expand_replies(
     *,
     reply_role: str = "assistant",
     keep_unanswered: bool = False,
-    examples_per_task: int = 32,
+    turns_per_part: int = 512,
 ) -> DataFrame:
     """One example for each reply in the rows ``(conv_id, turn, role, text)``.
 
-    An example is ``(conv_id, n_turns, text, loss_start, loss_end, is_last)``. Its text holds the
-    first ``n_turns`` turns, up to the reply. Only the reply's own characters are trainable: the
-    code points from ``loss_start``, counted from 0, to before ``loss_end``. With
+    Returns ``(conv_id, n_turns, part, text, loss_start, loss_end, is_last)``. An example's text
+    holds the first ``n_turns`` turns, up to the reply. Only the reply's own characters are
+    trainable: the code points from ``loss_start``, counted from 0, to before ``loss_end``. With
     ``keep_unanswered``, a conversation that doesn't end in a reply gets one more example, which
     holds all its turns and nothing trainable.
 
+    No task gathers more than ``turns_per_part`` turns. An example of more than that comes as
+    several rows, to be joined in the order of ``part``; any other is a single part 0.
+
     Turns are ordered by ``turn``, null last, then by role and text. Every row is a turn, repeated
     ones too. A null role or text is empty, and rows with a null ``conv_id`` form one conversation.
-
-    The last example holds a conversation whole, so that must fit in one value. The examples of a
-    long one, which grow with its square, are written ``examples_per_task`` at a time.
     """
-    role, text = or_empty("role"), or_empty("text")
-    place = F.struct(F.col("turn").isNull().alias("last"), "turn").alias("place")
-    turn = F.struct(place, role.alias("role"), text.alias("text"))
-    gathered = conversations.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(turn)).alias("turns"), F.count("*").alias("total")
-    )
+    earlier_turns = F.col("part") * turns_per_part
 
     def example_end(turn: Column, index: Column) -> Column:
-        is_reply = turn["role"] == reply_role
+        is_reply, is_last = turn["role"] == reply_role, earlier_turns + index + 1 == F.col("total")
         trainable = F.when(is_reply, F.length(template.escape(turn["text"]))).otherwise(0)
-        end = F.struct((index + 1).alias("n_turns"), trainable.alias("trainable"))
-        return F.when(is_reply | (F.lit(keep_unanswered) & (index + 1 == F.col("total"))), end)
+        end = F.struct(index.alias("index"), trainable.alias("trainable"), is_last.alias("is_last"))
+        return F.when(is_reply | (is_last & keep_unanswered), end)
 
-    written = gathered.select(
-        "conv_id",
-        "total",
+    parts = _gathered(conversations, turns_per_part).select(
+        "conversation",
+        "part",
+        "is_long",
         F.transform("turns", lambda t: template.write_turn(t["role"], t["text"])).alias("written"),
         F.array_compact(F.transform("turns", example_end)).alias("ends"),
     )
-    examples = _in_portions(written, examples_per_task).select("*", F.inline_outer("ends"))
-    loss_end = F.length("text") - len(template.closing)
-    return (
-        examples.where(F.col("n_turns").isNotNull())
-        .withColumn("text", F.array_join(F.slice("written", 1, F.col("n_turns")), ""))
-        .select(
-            "conv_id",
-            "n_turns",
-            "text",
-            (loss_end - F.col("trainable")).alias("loss_start"),
-            loss_end.alias("loss_end"),
-            (F.col("n_turns") == F.col("total")).alias("is_last"),
-        )
+    examples = (
+        parts.select("*", F.inline_outer("ends"))
+        .where(F.col("index").isNotNull())
+        .withColumn("n_turns", earlier_turns + F.col("index") + 1)
     )
+    final_parts = (
+        examples.withColumn("text", F.array_join(F.slice("written", 1, F.col("index") + 1), ""))
+        .withColumn("loss_end", F.length("text") - len(template.closing))
+        .withColumn("loss_start", F.col("loss_end") - F.col("trainable"))
+    )
+    columns = "conversation.conv_id", "n_turns", "part", "text", "loss_start", "loss_end", "is_last"
+    return final_parts.select(*columns).union(_context_parts(examples, parts).select(*columns))
 
 
 def trainable_text(template: ChatTemplate = ChatTemplate(), text: Column | str = "text") -> Column:
@@ -131,15 +128,39 @@ def trainable_text(template: ChatTemplate = ChatTemplate(), text: Column | str =
     return template.unescape(as_column(text).substr(start + 1, end - start))
 
 
-def _in_portions(written: DataFrame, size: int) -> DataFrame:
-    """Deal out long conversations as rows of ``size`` ends, each with just the turns it needs."""
-    is_long = F.col("total") > size
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("ends"), F.lit(1)), F.lit(size))
-    portions = (
-        written.where(is_long)
-        .withColumn("first", F.explode_outer(firsts))
-        .withColumn("ends", F.slice("ends", "first", size))
-        .withColumn("written", F.slice("written", 1, F.array_max("ends.n_turns")))
-        .repartition(shuffle_partitions(written.sparkSession), "conv_id", "first")
+def _gathered(conversations: DataFrame, size: int) -> DataFrame:
+    """The sorted ``turns`` of each ``part`` of a conversation, and its ``total`` number of turns.
+
+    Only a conversation that ``is_long`` needs to be sorted across the cluster to find its parts.
+    """
+    place = F.struct(F.col("turn").isNull().alias("last"), "turn").alias("place")
+    turn = F.struct(place, or_empty("role").alias("role"), or_empty("text").alias("text"))
+    # Wrapped in a struct, a null id is a key like any other.
+    turns = conversations.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    totals = turns.groupBy("conversation").agg(F.count("*").alias("total"))
+    long = materialize(totals.where(F.col("total") > size))
+
+    of_long = materialize(lookup(turns, long, "conversation", "inner"))
+    numbered = number_lists(of_long, "conversation", ["turn"]).with_places()
+    part = whole_quotient(F.col("place") - 1, size).alias("part")
+    of_short = lookup(turns, long, "conversation", "left_anti").select("*", F.lit(None), F.lit(0))
+    return (
+        numbered.select("conversation", "turn", "total", part)
+        .union(of_short)
+        .groupBy("conversation", "part", F.col("total").isNotNull().alias("is_long"))
+        .agg(
+            F.sort_array(F.collect_list("turn")).alias("turns"),
+            F.coalesce(F.max("total"), F.count("*")).alias("total"),
+        )
+    )
+
+
+def _context_parts(examples: DataFrame, parts: DataFrame) -> DataFrame:
+    """For each example, the whole parts that come before the one with its reply."""
+    needed = examples.where("is_long").select("conversation", "n_turns", "is_last", "part")
+    wanted = ranks_up_to(needed, "part").withColumn("part", F.col("rank") - 1)
+    texts = parts.where("is_long").select(
+        "conversation", "part", F.array_join("written", "").alias("text")
     )
-    return written.where(~is_long).unionByName(portions.drop("first"))
+    nothing_trainable = {"loss_start": F.lit(0), "loss_end": F.lit(0)}
+    return lookup(wanted, texts, ["conversation", "part"], "inner").withColumns(nothing_trainable)
