@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from carrel.llm.corpus import or_empty
 
@@ -15,7 +16,7 @@ RUN_BYTES = 2**17
 
 
 def over_texts(
-    compute: Callable[[list[bytes]], pa.Array], returns: str, text: Column | str = "text"
+    compute: Callable[[list[bytes]], pa.Array], returns: DataType | str, text: Column | str = "text"
 ) -> Column:
     """A column that ``compute`` makes from runs of UTF-8 texts: many short ones, or one long."""
 

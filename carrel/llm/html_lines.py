@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,8 +20,11 @@ _UNSEEN = frozenset(
 )
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("a dd dt li td th tr".split())
-# Elements that set off a region of the page even without a class.
-_CONTAINERS = frozenset("article body div main section".split())
+# Elements that hold running text, and those that set off a region even without a class.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_CONTAINERS = frozenset("article body div main td".split())
+# Distances in the element tree are told apart up to this many steps.
+_FAR = 6
 
 # The tags, roles and words in a class or id that mark a part of a page as something else than text.
 _ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -37,10 +41,15 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 
 class Line(NamedTuple):
-    """The text of one block. Blocks reached through the same classes share a ``region``."""
+    """The text of one block, and where it stands.
+
+    Blocks share a ``region`` if they lie in one container, or in several of the same class.
+    ``distance`` counts the steps in the tree from the element around the last headline.
+    """
 
     text: str
     region: int
+    distance: int
     is_aside: bool
     in_article: bool
     is_headline: bool
@@ -60,12 +69,23 @@ def read_lines(html: str) -> list[Line]:
 class _Element:
     tag: str
     parent: "_Element | None" = None
+    # The region of the element's own text, and that of the blocks inside it.
     region: int = 0
+    inner_region: int = 0
     is_unseen: bool = False
     is_aside: bool = False
     in_article: bool = False
     holds_headline: bool = False
     chars: int = 0
+    # For an inline element, the block that it lies in.
+    block: "_Element | None" = None
+
+    def surroundings(self) -> Iterator["_Element"]:
+        """The nearest blocks around the element, innermost first."""
+        element = self
+        for _ in range(_FAR):
+            if element.parent:
+                yield (element := element.parent.block or element.parent)
 
 
 class _Reader(HTMLParser):
@@ -75,7 +95,8 @@ class _Reader(HTMLParser):
         self._elements = [self._top]
         self._open: Counter[str] = Counter()
         self._regions: dict[tuple, int] = {}
-        self._found: list[tuple[str, _Element, bool, bool]] = []
+        self._found: list[tuple[Line, _Element]] = []
+        self._around_headline: dict[_Element, int] = {}
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._only_links, self._after_break = True, False
@@ -106,7 +127,7 @@ class _Reader(HTMLParser):
             return
         self._pieces.append(data)
         if data.strip():
-            self._holder = self._holder or self._top
+            self._holder = self._holder or self._top.block or self._top
             self._only_links &= self._open["a"] > 0
             self._after_break = False
 
@@ -120,22 +141,23 @@ class _Reader(HTMLParser):
             # What holds the headline and most of the text wraps the page, whatever it is called.
             wraps_page = element.holds_headline and element.chars > root.chars / 2
             element.is_aside = element.parent.is_aside or (element.is_aside and not wraps_page)
-        return [
-            Line(text, holder.region, holder.is_aside, holder.in_article, is_headline, is_link)
-            for text, holder, is_headline, is_link in self._found
-        ]
+        return [line._replace(is_aside=block.is_aside) for line, block in self._found]
 
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._top
-        child = _Element(tag, parent, parent.region, in_article=parent.in_article)
+        child = _Element(tag, parent, *[parent.inner_region] * 2, in_article=parent.in_article)
         child.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag not in _BLOCKS:
+            child.block = parent.block or parent
             return child
-        names = f"{attributes.get('class', '')} {attributes.get('id', '') * (tag in _CONTAINERS)}"
+        # Paragraphs and headings have ids to link to, which say nothing about their kind.
+        kinds = ("class",) if tag in _PROSE else ("class", "id")
+        names = " ".join(attributes.get(kind, "") for kind in kinds).strip()
+        if names:
+            child.region = child.inner_region = self._region(parent.inner_region, tag, names)
+        elif tag in _CONTAINERS:
+            child.inner_region = self._region(child)
         role = attributes.get("role", "").lower()
-        if tag in _CONTAINERS or names.strip():
-            path = parent.region, tag, names
-            child.region = self._regions.setdefault(path, len(self._regions) + 1)
         child.in_article |= tag in ("article", "main") or role in ("article", "main")
         child.holds_headline = tag in ("h1", "main")
         words = {word.lower() for word in _NAME_WORD.findall(names)}
@@ -147,6 +169,9 @@ class _Reader(HTMLParser):
         )
         return child
 
+    def _region(self, *identity) -> int:
+        return self._regions.setdefault(identity, len(self._regions) + 1)
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of a kind, and all that were left open inside it."""
         closed = None
@@ -155,10 +180,15 @@ class _Reader(HTMLParser):
             self._open[closed] -= 1
 
     def _end_line(self) -> None:
-        if self._holder:
-            text = " ".join("".join(self._pieces).split())
-            self._holder.chars += len(text)
-            self._found.append((text, self._holder, self._open["h1"] > 0, self._only_links))
+        if block := self._holder:
+            text, is_headline = " ".join("".join(self._pieces).split()), self._open["h1"] > 0
+            steps = {element: n for n, element in enumerate(block.surroundings())}
+            if is_headline:
+                self._around_headline = steps
+            ways = (n + self._around_headline.get(element, _FAR) for element, n in steps.items())
+            flags = False, block.in_article, is_headline, self._only_links
+            self._found.append((Line(text, block.region, min([_FAR, *ways]), *flags), block))
+            block.chars += len(text)
         self._pieces, self._holder, self._only_links = [], None, True
 
 

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from carrel.llm.alignment import common_subsequence
 from carrel.llm.batches import over_texts
@@ -24,13 +25,11 @@ from carrel.llm.html_lines import Line, read_lines
 
 # Two pages that share this much of their text are copies, and show nothing about the template.
 _COPY_SHARE = 0.9
+# In the search for the body, text counts this much less for each step away from the headline.
+_NEARNESS = 0.6
 _PAGES_AT_A_TIME = 64
 
-_LINES = (
-    "array<struct<text: string, region: int, is_aside: boolean, in_article: boolean,"
-    " is_headline: boolean, is_link: boolean>>"
-)
-_ARROW_LINES = pa.list_(pa.struct(zip(Line._fields, [pa.string(), pa.int32(), *[pa.bool_()] * 4])))
+_LINES = pa.list_(pa.struct(zip(Line._fields, ["string", "int32", "int32", *["bool"] * 4])))
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 # The host, without user, port and a leading "www.", and then the path with its query.
 _URL = r"(?is)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -78,27 +77,52 @@ def main_lines(page: Sequence[Line], neighbours: Sequence[Sequence[Line]]) -> li
     """The lines of a page that are left once it is differenced against its neighbours.
 
     The body is the region that holds most of what the page doesn't share. Outside it, one
-    neighbour that has a line is enough to delete it. Inside it, half of them must have it; where
-    the markup vouches for an article, all of at least four.
+    neighbour that has a line is enough to delete it. Inside it, half of them must have it, and all
+    of at least four if the markup vouches for an article or the line lies amid the page's own text.
     """
     shared = [own for other in neighbours if (own := _shared_lines(page, other)) is not None]
     votes = Counter(chain.from_iterable(shared))
-    lines = {place: line for place, line in enumerate(page) if not line.is_aside}
-    own_chars = Counter()
-    for place, line in lines.items():
-        weight = 0 if line.is_link else len(shared) - votes[place] + 0.01
-        own_chars[line.region, line.in_article] += len(line.text) * weight
-    titled = any(line.is_headline and line.in_article for line in lines.values())
-    regions = [region for region in own_chars if region[1] or not titled]
-    body, is_marked = max(regions, key=own_chars.get, default=(None, False))
+    originality = [len(shared) - votes[place] + 0.01 for place in range(len(page))]
+    article, body = _article(page, originality)
+    own = [place for place in article if not votes[place]]
+    amid_own = range(min(own, default=0), max(own, default=0))
 
     def stays(place: int, line: Line) -> bool:
-        if line.region == body or (line.is_headline and line.in_article):
-            return votes[place] < (max(len(shared), 4) if is_marked else max(len(shared) / 2, 1))
-        belongs = line.in_article or not is_marked or (line.is_headline and not titled)
-        return belongs and not votes[place] and not line.is_link
+        if line.region != body and not line.is_headline:
+            return not votes[place] and not line.is_link
+        if line.in_article or place in amid_own:
+            return votes[place] < max(len(shared), 4)
+        return votes[place] < max(len(shared) / 2, 1)
+
+    return [page[place].text for place in article if stays(place, page[place])]
+
 
-    return [line.text for place, line in lines.items() if stays(place, line)]
+def _article(page: Sequence[Line], originality: Sequence[float]) -> tuple[list[int], int | None]:
+    """The places of the article's lines, and the region of its body.
+
+    Unless the markup sets the article off, it runs from the headline to the end of the body. What
+    is the page's own but comes after that is taken for comments and adverts.
+    """
+    lines = {place: line for place, line in enumerate(page) if not line.is_aside}
+    titled = any(line.is_headline and line.in_article for line in lines.values())
+    weights = Counter()
+    for place, line in lines.items():
+        if line.in_article or not titled:
+            chars = 0 if line.is_link or line.is_headline else len(line.text)
+            weights[line.region, line.in_article] += (
+                chars * originality[place] * _NEARNESS**line.distance
+            )
+    if not weights:
+        return [], None
+    body, is_marked = max(weights, key=weights.get)
+    in_body = [place for place, line in lines.items() if line.region == body]
+    longest = max(in_body, key=lambda place: len(page[place].text) * originality[place])
+    headlines = [place for place, line in lines.items() if line.is_headline and place <= longest]
+    start = max(headlines, key=originality.__getitem__, default=in_body[0])
+    if is_marked:
+        outside = None if titled else start
+        return [place for place, line in lines.items() if line.in_article or place == outside], body
+    return [place for place in lines if start <= place <= in_body[-1]], body
 
 
 def _shared_lines(page: Sequence[Line], other: Sequence[Line]) -> list[int] | None:
@@ -115,9 +139,9 @@ def _chars(lines: Iterable[Line]) -> int:
 
 def _lines_of(html: Column | str) -> Column:
     def read(run: list[bytes]) -> pa.Array:
-        return pa.array([read_lines(page.decode(errors="replace")) for page in run], _ARROW_LINES)
+        return pa.array([read_lines(page.decode(errors="replace")) for page in run], _LINES)
 
-    return over_texts(read, _LINES, html)
+    return over_texts(read, from_arrow_type(_LINES), html)
 
 
 def _extract_block(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

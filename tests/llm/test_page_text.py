@@ -87,6 +87,36 @@ def test_shared_notices_leave_an_article_but_shared_sentences_stay():
     assert text_of(page(1), page(2)) == ["Title 1", prose(1, 40), "As they say."]
 
 
+LAYOUTS = {
+    "nested": '<div class="a">{menu}</div><div class="b"><div class="c">{title}{text}</div>'
+    '<div class="d">{comments}</div></div><div class="e">{advert}</div><div class="f">{legal}</div>',
+    "title apart": '<div id="a"><h1>Site</h1>{menu}{advert}</div><div id="b">{title}</div>'
+    '<div id="c">{text}</div><div id="d">{comments}</div><div id="e">{legal}</div>',
+    "no classes": "<div>{menu}</div><div>{title}{text}</div><div>{comments}</div><div>{legal}</div>",
+    "table": "<table><tr><td>{menu}<td>{title}{text}<td>{advert}<tr><td>{comments}</table>{legal}",
+    "flat": "{menu}{advert}{title}{text}{legal}",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_article_is_found_in_layouts_without_telling_names(layout):
+    def blocks(seed: int) -> list[str]:
+        return [f"Title {seed}", prose(seed, 25), f"Part {seed}", f"item {seed}", prose(-seed, 9)]
+
+    def page(seed: int) -> str:
+        title, *text = blocks(seed)
+        return layout.format(
+            menu=f'<ul><li><a href="/">Home</a><li><a href="/n">Next: {seed}</a></ul>',
+            title=f"<h1>{title}</h1>",
+            text="<p>{}</p><h2>{}</h2><ul><li>{}</ul><blockquote>{}</blockquote>".format(*text),
+            comments="".join(f"<div><p>{prose(9 * seed + n, 60)}</p></div>" for n in range(3)),
+            advert=f"<p>{prose(50 + seed, 12)}</p>",
+            legal=f"<p>{prose(99, 80)}</p>",
+        )
+
+    assert text_of(page(1), page(2), page(3)) == blocks(1)
+
+
 def test_pages_are_compared_within_their_host_and_section_across_tasks(spark):
     sections = ["http://big.test/news", "https://WWW.big.test:8443/sport", "http://small.test/news"]
     places = [sections[n % 2] for n in range(200)] + [sections[2]] * 2
