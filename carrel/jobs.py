@@ -2,7 +2,7 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -62,6 +62,5 @@ def equivalent_sql(job: Job) -> str | None:
 
     It lies in the ``sql`` folder beside the job's module, and the tests hold the job to it.
     """
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
