@@ -43,7 +43,7 @@ class _Page(NamedTuple):
     lines: list[Line]
 
 
-def extract_main_text(pages: DataFrame, *, reach: int = 2) -> DataFrame:
+def extract_main_text(pages: DataFrame, *, reach: int = 4) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row ``(page_id, url, html)``.
 
     A page is compared with up to ``reach`` pages of its host on either side, in the order of path
