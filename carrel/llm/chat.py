@@ -1,4 +1,4 @@
-"""Turning conversations into training examples, one for each reply, with built-in functions only."""
+"""Turning conversations into training examples, one per reply, with built-in functions only."""
 
 import re
 from dataclasses import dataclass

@@ -1,7 +1,7 @@
 """A convolutional network over hashed word embeddings, with max pooling (Kim, 2014).
 
-A word's vector is the sum of the embeddings of the word and of a few stems, its first letters, which
-inflected forms share. All are hashed to 32 bits, and only the buckets that training met are
+A word's vector is the sum of the embeddings of the word and of a few stems, its first letters,
+which inflected forms share. All are hashed to 32 bits, and only the buckets that training met are
 stored, the others being zero. A small table would not do: under max pooling, one harmless word
 that collides with an insult condemns its whole text.
 """

@@ -14,8 +14,9 @@ LABELS = "doc_id bigint, quality int, toxic int"
 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = (
-    "key row score threshold rejected length prefix digest kept keep_id count fingerprint mask block"
-    " place lines turns total words shingles band template tokens topic value0 label _slot _salt a.b"
+    "key row score threshold rejected length prefix digest kept keep_id count fingerprint mask"
+    " block place lines turns total part words shingles band template tokens topic value0 label"
+    " _slot _salt a.b"
 ).split()
 
 _SYLLABLES = "ba ke lo mi nu ra se ti vo zu é ñ".split()
@@ -24,7 +25,8 @@ _SYLLABLES = "ba ke lo mi nu ra se ti vo zu é ñ".split()
 def prose(seed: int, words: int) -> str:
     """Invented words, the short ones being the most frequent."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
 LONG_TEXT = prose(0, 60_000)

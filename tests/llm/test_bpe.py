@@ -40,10 +40,12 @@ def expected_row(encoding, doc_id, text):
 
 def merge_by_scanning(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     parts = [bytes([byte]) for byte in piece]
-    while pairs := [(ranks[a + b], n) for n, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-        _, n = min(pairs)
-        parts[n : n + 2] = [parts[n] + parts[n + 1]]
-    return [ranks[part] for part in parts]
+    while True:
+        joined = [a + b for a, b in zip(parts, parts[1:])]
+        if not (tokens := ranks.keys() & joined):
+            return [ranks[part] for part in parts]
+        n = joined.index(min(tokens, key=ranks.get))
+        parts[n : n + 2] = [joined[n]]
 
 
 @given(st.text("ab", max_size=40), st.lists(st.text("ab", min_size=2, max_size=5), unique=True))
@@ -79,7 +81,8 @@ def test_bytes_that_are_not_utf8_come_back(spark, tokenizer):
 
 def test_null_and_unknown_ids_decode_to_null(spark):
     ids = [([104, 105],), ([],), (None,), ([104, None],), ([256],), ([-1],)]
-    decoded = spark.createDataFrame(ids, "ids array<int>").select(Tokenizer(spark, BYTES).decode("ids"))
+    rows = spark.createDataFrame(ids, "ids array<int>")
+    decoded = rows.select(Tokenizer(spark, BYTES).decode("ids"))
     assert [row[0] for row in rows_of(decoded)] == [b"hi", b"", None, None, None, None]
 
 

@@ -88,7 +88,8 @@ def test_odd_rows_and_empty_table(spark):
     mixture = balanced_mixture(documents, word_profile())
     chances = [p for p, in rows_of(documents.select(mixture.probability))]
     assert len(chances) == len(ODD_DOCUMENTS) and all(0 < p <= 1 for p in chances)
-    drawn, given = Counter(rows_of(documents.where(mixture.selected()))), Counter(rows_of(documents))
+    given = Counter(rows_of(documents))
+    drawn = Counter(rows_of(documents.where(mixture.selected())))
     assert drawn and all(count == given[row] for row, count in drawn.items())
     nothing = odd_documents(spark, [])
     assert rows_of(nothing.where(balanced_mixture(nothing, word_profile()).selected())) == []

@@ -78,9 +78,10 @@ def test_a_copy_is_no_evidence_of_a_template():
 def test_shared_notices_leave_an_article_but_shared_sentences_stay():
     def page(seed: int) -> str:
         return (
-            f'<form class="has-sidebar"><header>Site</header><div class="x1">Buy {seed}</div><article>'
-            f"<header><h1>Title {seed}</h1></header><p>{prose(seed, 40)}</p><p>As they say.</p>"
-            f'<div class="x2">Follow us</div><ol id="list" class="userComments"><li>Nice {seed}</ol>'
+            f'<form class="has-sidebar"><header>Site</header><div class="x1">Buy {seed}</div>'
+            f"<article><header><h1>Title {seed}</h1></header><p>{prose(seed, 40)}</p>"
+            '<p>As they say.</p><div class="x2">Follow us</div>'
+            f'<ol id="list" class="userComments"><li>Nice {seed}</ol>'
             f"</article><aside>See also {seed}</aside></form>"
         )
 
@@ -89,10 +90,12 @@ def test_shared_notices_leave_an_article_but_shared_sentences_stay():
 
 LAYOUTS = {
     "nested": '<div class="a">{menu}</div><div class="b"><div class="c">{title}{text}</div>'
-    '<div class="d">{comments}</div></div><div class="e">{advert}</div><div class="f">{legal}</div>',
+    '<div class="d">{comments}</div></div><div class="e">{advert}</div>'
+    '<div class="f">{legal}</div>',
     "title apart": '<div id="a"><h1>Site</h1>{menu}{advert}</div><div id="b">{title}</div>'
     '<div id="c">{text}</div><div id="d">{comments}</div><div id="e">{legal}</div>',
-    "no classes": "<div>{menu}</div><div>{title}{text}</div><div>{comments}</div><div>{legal}</div>",
+    "no classes": "<div>{menu}</div><div>{title}{text}</div><div>{comments}</div>"
+    "<div>{legal}</div>",
     "table": "<table><tr><td>{menu}<td>{title}{text}<td>{advert}<tr><td>{comments}</table>{legal}",
     "flat": "{menu}{advert}{title}{text}{legal}",
 }

@@ -61,13 +61,15 @@ def test_links_connect_exactly_what_all_near_pairs_do(spark, as_if_large, radius
 
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_of_odd_texts(spark, size):
-    texts = [text for _, text, *_ in ODD_DOCUMENTS] + ["a b c d", "x" * 200_000 + " y", "A " * 99_999]
+    texts = [text for _, text, *_ in ODD_DOCUMENTS]
+    texts += ["a b c d", "x" * 200_000 + " y", "A " * 99_999]
     found = rows_of(documents_of(spark, texts).select(simhash("text", size)))
     assert [value % 2**64 for value, in found] == [plain_simhash(text, size) for text in texts]
 
 
 def test_sample_matches_brute_force(spark, sample):
-    values = {n: plain_simhash(text) for n, text in sample_column(sample, "documents", "text").items()}
+    texts = sample_column(sample, "documents", "text")
+    values = {n: plain_simhash(text) for n, text in texts.items()}
     groups = groups_of(values.values(), near_pairs(set(values.values()), 3))
     first = {n: min(m for m in values if values[m] in groups[value]) for n, value in values.items()}
     expected = [(n, f"{value:016x}", first[n], first[n] == n) for n, value in values.items()]
