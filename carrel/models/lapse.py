@@ -32,8 +32,8 @@ def member_lapse_risk(
     cutoff, and learns from how recently and how often each member had come. It is judged by how
     often a member who lapsed has a higher risk than one who didn't.
 
-    ``training_periods`` bounds the labelled rows: it is the number of those earlier dates, which lie
-    a whole period apart. At each of them, a member's habits are taken from their whole history.
+    ``training_periods`` bounds the labelled rows: it is the number of those earlier dates, which
+    lie a whole period apart. At each, a member's habits are taken from their whole history.
     """
     if training_periods < 1:
         raise ValueError("training_periods must be at least 1")

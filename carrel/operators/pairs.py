@@ -75,7 +75,7 @@ def top_partners(
 
     Items with the same bulk owners are of one kind, and ties go to the lowest. So only the first
     ``k + 1`` of a kind can reach a top through bulk owners alone, and only they lead such pairs.
-    The work stays quadratic where many bulk owners overlap so that most items are of their own kind.
+    The work stays quadratic where bulk owners overlap so that most items are of their own kind.
     """
     held = _part(entries.withColumn("basket", F.lit(0)), min_owners, bulk_basket)
     held = held._replace(items=materialize(held.items.join(eligible, "item")))

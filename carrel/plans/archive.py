@@ -59,7 +59,8 @@ def loan_archive_run(
         raise ControlTotalError(f"There are {given} loans, but {stored} archived and live ones")
     for version in (added, summed, kept):
         version.commit()
-    both = _as_totals(live.read(), "live_loans").unionByName(totals.read(), allowMissingColumns=True)
+    still_live = _as_totals(live.read(), "live_loans")
+    both = still_live.unionByName(totals.read(), allowMissingColumns=True)
     return _per_member(both, "live_loans", "archived_loans")
 
 

@@ -78,7 +78,12 @@ def test_monthly_report_counts_books_once_and_cuts_months_before_the_shuffle(spa
 
 @pytest.mark.parametrize(
     ("job", "passes"),
-    [("integrity_audit", 4), ("loan_details", 2), ("loan_duration_forecast", 5), ("lending_cube", 4)],
+    [
+        ("integrity_audit", 4),
+        ("loan_details", 2),
+        ("loan_duration_forecast", 5),
+        ("lending_cube", 4),
+    ],
 )
 def test_passes_over_the_loans(spark, small, job, passes):
     library = Library.from_folder(spark, small)

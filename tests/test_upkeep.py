@@ -23,7 +23,7 @@ from tests.support import (
 
 
 def test_the_log_overrides_the_database_and_that_the_desks(spark, tmp_path, output, monkeypatch):
-    lines = ["1,2,2,2025-02-01,", "7,2,2,2025-06-01,", "7,2,2,2025-01-09,", "8,1,1,,", "9,1,1,,", "x"]
+    lines = "1,2,2,2025-02-01, 7,2,2,2025-06-01, 7,2,2,2025-01-09, 8,1,1,, 9,1,1,, x".split()
     log = [change(1, 2, "delete"), *[change(2, 8, "update", member=3, start="2025-01-02")] * 2]
     source = write_library(
         tmp_path / "source",
@@ -121,5 +121,9 @@ def test_each_level_of_the_cube_has_a_folder_and_all_loans(spark, small, output)
     assert {file.parent.name for file in output.rglob("*.parquet")} == {f"level={n}" for n in sums}
     assert_same_rows(
         cube.where("level IN ('total', 'year')").drop("month", "weekday", "author_id"),
-        [("total", None, 10, 5, 4, 6.14), ("year", 2024, 1, 1, 1, 10.0), ("year", 2025, 9, 5, 4, 5.5)],
+        [
+            ("total", None, 10, 5, 4, 6.14),
+            ("year", 2024, 1, 1, 1, 10.0),
+            ("year", 2025, 9, 5, 4, 5.5),
+        ],
     )
