@@ -13,6 +13,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            # Any job whose plan needs a cartesian product fails.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the zone, so use one that isn't a whole hour from UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
