@@ -31,6 +31,7 @@ BULK_BASKET = 128
 TILE_ITEMS = 256
 # A task sees at most this many bulk owners of one item. Lighter ones pair it without keys.
 _KEYED_OWNERS = 64
+_MASK_BITS = 64
 
 # Entries are paired within a lot: a basket under key 0, or a part of one under another key.
 _LOT = ["owner", "basket", "key"]
@@ -43,7 +44,8 @@ class _Held(NamedTuple):
     ordinary: DataFrame
     # One row per bulk owner and item, with its baskets, and its place among the item's bulk owners.
     bulk: DataFrame
-    # The items that occur often enough to be in a pair, with the span of their rows in ``bulk``.
+    # The items that occur often enough to be in a pair. Each of an item's bulk owners is either a
+    # bit of its ``mask`` or in its span of the rows of ``bulk``.
     items: DataFrame
 
 
@@ -78,7 +80,7 @@ def top_partners(
     The work stays quadratic where bulk owners overlap so that most items are of their own kind.
     """
     held = _part(entries.withColumn("basket", F.lit(0)), min_owners, bulk_basket)
-    held = held._replace(items=materialize(held.items.join(eligible, "item")))
+    held = held._replace(items=materialize(_with_masks(held).join(eligible, "item")))
     kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (1, 2)))
     kinds = held.bulk.groupBy("item").agg(kind.alias("kind")).join(held.items, "item", "left_semi")
     leaders = top_per_group(kinds, ["kind"], ["item"], k + 1).select("item", "rank")
@@ -110,11 +112,31 @@ def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
         .where(F.col("frequency") >= min_owners)
         .join(lists.spans, "item", "left")
         .fillna(0, ["before", "length"])
+        .withColumn("mask", F.lit(0).cast("bigint"))
     )
     ordinary = lookup(entries, weights, "owner", "left_anti")
     return _Held(ordinary, materialize(lists.with_places()), materialize(items))
 
 
+def _with_masks(held: _Held) -> DataFrame:
+    """The items with their heaviest owners moved from span to mask, which saves looking those up.
+
+    This holds only where an owner has a single basket, so that holding both items is enough.
+    """
+    order = F.desc("weight"), "owner"
+    heaviest = held.bulk.select("owner", "weight").distinct().orderBy(*order).limit(_MASK_BITS)
+    position = F.row_number().over(Window.orderBy(*order)) - 1
+    bits = heaviest.withColumn("bit", F.call_function("shiftleft", F.expr("1L"), position))
+    masks = held.bulk.join(F.broadcast(bits), "owner").groupBy("item").agg(F.bit_or("bit"))
+    moved = F.bit_count("mask")
+    return (
+        held.items.drop("mask")
+        .join(masks.toDF("item", "mask"), "item", "left")
+        .fillna(0, ["mask"])
+        .withColumns({"before": F.col("before") + moved, "length": F.col("length") - moved})
+    )
+
+
 def _keyed_lots(bulk: DataFrame, min_owners: int) -> DataFrame:
     """The entries that bulk owners must pair, with large baskets cut up by heavier owners' baskets.
 
@@ -179,8 +201,8 @@ def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int)
     lots = materialize(lookup(lots, held.items, "item", "inner"))
     candidates = materialize(
         _listed_pairs(lots, tile)
-        .groupBy("rarer", "commoner", "before", "length")
-        .agg(F.count_distinct("ordinary_owner").alias("owners"))
+        .groupBy("rarer", "commoner", "before", "length", "in_masks")
+        .agg((F.count_distinct("ordinary_owner") + F.col("in_masks")).alias("owners"))
         .where(F.col("owners") + F.col("length") >= min_owners)
     )
     # Only the rarer item's baskets travel with a pair; the longer list stays where it is.
@@ -207,8 +229,8 @@ def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int)
 def _listed_pairs(lots: DataFrame, tile: int) -> DataFrame:
     """The pairs of each lot in which an item ``leads``, once per lot.
 
-    Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, and its
-    ``ordinary_owner``, which is null if a bulk owner listed it.
+    Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, those in
+    both masks, and its ``ordinary_owner``, which is null if a bulk owner listed it.
     """
     a, b = (F.struct(f"{side}.length", f"{side}.frequency", f"{side}.item") for side in "ab")
 
@@ -223,6 +245,7 @@ def _listed_pairs(lots: DataFrame, tile: int) -> DataFrame:
             F.when(a < b, F.col("b.item")).otherwise(F.col("a.item")).alias("commoner"),
             of_rarer("before").alias("before"),
             of_rarer("length").alias("length"),
+            F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("in_masks"),
             F.when(F.col("a.ordinary"), F.col("owner")).alias("ordinary_owner"),
         )
     )

@@ -33,6 +33,18 @@ def shared_owners(entries: list[tuple], min_owners: int) -> dict[tuple, int]:
     return {pair: count for pair, count in counts.items() if count >= min_owners}
 
 
+def two_best_partners(entries: list[tuple], min_owners: int) -> list[tuple]:
+    partners = defaultdict(list)
+    for (a, b), count in shared_owners(entries, min_owners).items():
+        partners[a].append((-count, b))
+        partners[b].append((-count, a))
+    return [
+        (item, partner, -negated, rank)
+        for item, others in partners.items()
+        for rank, (negated, partner) in enumerate(sorted(others)[:2], start=1)
+    ]
+
+
 # No bulk owner, five of them, and nearly all.
 SETTINGS = [(3, 1000, 8), (3, 15, 8), (2, 2, 256)]
 
@@ -50,15 +62,7 @@ def test_pairs_match_brute_force(spark, min_owners, bulk_basket, tile):
 def test_top_partners_match_brute_force(spark, min_owners, bulk_basket, tile):
     entries = [(owner, 0, item) for owner, _, item in random_entries(bulk_basket)[:-500]]
     eligible = [entry for entry in entries if entry[2] >= 5]
-    partners = defaultdict(list)
-    for (a, b), count in shared_owners(eligible, min_owners).items():
-        partners[a].append((-count, b))
-        partners[b].append((-count, a))
-    expected = [
-        (item, partner, -negated, rank)
-        for item, others in partners.items()
-        for rank, (negated, partner) in enumerate(sorted(others)[:2], start=1)
-    ]
+    expected = two_best_partners(eligible, min_owners)
     rows, items = frame(spark, SCHEMA, entries).drop("basket"), spark.range(5, 70).toDF("item")
     assert_same_rows(top_partners(rows, items, min_owners, 2, bulk_basket, tile), expected)
 
@@ -116,9 +120,11 @@ def test_any_number_of_like_bulk_owners_list_pairs_in_proportion_to_their_items(
     assert listed[0] <= 2 * owners * items
 
 
-def test_overlapping_bulk_owners_list_no_more_than_twice_their_plain_pairs(spark, listed):
+def test_bulk_owners_that_overlap_at_random_list_at_most_their_plain_pairs(spark, listed):
     rng = random.Random(1)
     entries = [(owner, 0, item) for owner in range(12) for item in rng.sample(range(200), 150)]
     expected = [(*pair, count) for pair, count in shared_owners(entries, 3).items()]
     assert_same_rows(pairs_in_baskets(frame(spark, SCHEMA, entries), 3), expected)
-    assert listed[0] <= 12 * 150 * 149
+    rows, items = frame(spark, SCHEMA, entries).drop("basket"), spark.range(200).toDF("item")
+    assert_same_rows(top_partners(rows, items, 3, 2), two_best_partners(entries, 3))
+    assert max(listed) <= 12 * 150 * 149 / 2
