@@ -2,6 +2,8 @@
 
 Each step groups only what the one before could not tell apart. Just the texts that share length
 and prefix with another are hashed in full, and only ids and hashes are shuffled to find copies.
+The surviving groups are passed on as a Bloom filter of bounded size. With tens of millions of them,
+it lets ever more other texts through to be hashed needlessly, which never changes the result.
 """
 
 from collections.abc import Sequence
