@@ -14,7 +14,8 @@ def long_lists(
     """One row per group, with its non-null texts joined in ``order`` and its ``sums`` added up.
 
     The entries are sorted and joined in ranges across the cluster. Only the finished pieces of a
-    group meet in one task, which needs no more memory than the cell that it returns.
+    group meet in one task, which needs no more memory than the cell that it returns. Groups are
+    dealt to tasks by range, so sorting the result doesn't move the cells again.
     """
     totals = [F.sum(column).alias(column) for column in sums]
     pieces = (
@@ -23,4 +24,5 @@ def long_lists(
         .groupBy(group, "_range")
         .agg(*totals, short_list(text, [order], separator).alias(text))
     )
-    return pieces.groupBy(group).agg(*totals, short_list(text, ["_range"], separator).alias(text))
+    whole = short_list(text, ["_range"], separator).alias(text)
+    return pieces.repartitionByRange(group).groupBy(group).agg(*totals, whole)
