@@ -1,11 +1,14 @@
 """The jobs that consolidate, archive, merge and version the tables."""
 
+import unicodedata
+from collections import defaultdict
 from datetime import date
+from itertools import combinations
 
 import pytest
 
 from carrel import Library, read_stored
-from carrel.jobs import equivalent_sql
+from carrel.jobs import JOBS, equivalent_sql
 from carrel.plans import consolidation
 from carrel.plans.archive import loan_archive_run
 from carrel.plans.cube import lending_cube
@@ -16,6 +19,7 @@ from tests.libraries import MESSY, SMALL, change, day, loans
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    input_rows,
     rows_of,
     stopping_at_commit,
     write_library,
@@ -50,6 +54,22 @@ def test_the_log_overrides_the_database_and_that_the_desks(spark, tmp_path, outp
     assert_same_rows(read_stored(spark, output / "consolidated_report"), [january, *others])
 
 
+def test_consolidated_report_is_the_monthly_report_of_the_loaded_and_merged_loans(spark, messy):
+    load, merge, report = (
+        equivalent_sql(JOBS[name]).replace("\n", " ")
+        for name in ("loan_csv_load", "loan_changes_merge", "monthly_report")
+    )
+    sql = f"""
+        WITH desk AS (SELECT * EXCLUDE (line_id, status) FROM ({load}) WHERE status = 'loaded'),
+        known AS (FROM loans UNION ALL FROM desk ANTI JOIN loans USING (loan_id)),
+        merged AS (WITH loans AS (FROM known) FROM ({merge}))
+        FROM (WITH loans AS (FROM merged) FROM ({report}))
+    """
+    result = consolidation.consolidated_report_run(spark, messy)
+    assert_matches_sql(result.drop("from_database", "from_desks", "from_log"), messy, sql)
+    assert result.where("loans != from_database + from_desks + from_log").isEmpty()
+
+
 def test_archive_is_right_after_earlier_stopped_and_repeated_runs(spark, small, output):
     loan_archive_run(spark, small, output=output, today=date(2025, 7, 8))
     assert_same_rows(read_stored(spark, output / "archived_loans").select("loan_id"), [(2,), (3,)])
@@ -101,6 +121,26 @@ def test_namesakes_merge_along_chains_of_shared_days(spark, tmp_path, output):
     assert_same_rows(read_stored(spark, output / "loans_of_merged_members"), moved)
 
 
+def test_sample_members_merge_as_comparing_all_namesakes_says(spark, sample):
+    days, bearers, kept = defaultdict(set), defaultdict(list), {}
+    for _, _, member, start, _ in input_rows(sample, "loans"):
+        days[member] |= {start} - {None}
+    for member, name in input_rows(sample, "members"):
+        letters = unicodedata.normalize("NFD", name or "")
+        words = "".join(c for c in letters if unicodedata.category(c) != "Mn").lower().split()
+        bearers[tuple(words) or member].append(member)
+        kept[member] = member
+    for namesakes in bearers.values():
+        for a, b in combinations(namesakes, 2):
+            if len(days[a] & days[b]) >= max(3, min(len(days[a]), len(days[b])) / 4):
+                joined = kept[a], kept[b]
+                kept |= {member: min(joined) for member in namesakes if kept[member] in joined}
+
+    assert len(set(kept.values())) < len(kept)
+    result = duplicate_member_merge(spark, sample)
+    assert_same_rows(result.select("member_id", "kept_id"), kept.items())
+
+
 def test_history_takes_the_log_in_overlapping_parts_of_any_order(spark, messy, tmp_path, output):
     log = MESSY["loan_changes"]
     first, second = (
