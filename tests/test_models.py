@@ -103,14 +103,14 @@ def test_recommendations_are_those_of_scoring_every_link(runs, sample, dated):
             links[b][a] += 1
     found = defaultdict(list)
     for member, *_, score in sorted(runs[book_recommendations][0]):
-        found[member] += [score] * (score > 0)
+        found[member] += [score - 1] * (score > 1)
 
     for member, history in histories.items():
         scores = Counter()
         for book, own in history.items():
-            weight = 1 / (1 + (cutoff - max(own)[0]).days / 90) / (readers[book] + 10)
+            weight = 1 / (1 + (cutoff - max(own)[0]).days / 365) / (readers[book] + 40)
             for other in links[book].keys() - history.keys():
-                scores[other] = max(scores[other], weight * (links[book][other] - 0.75))
+                scores[other] = max(scores[other], weight * (links[book][other] - 0.95))
         assert found[member] == pytest.approx([score for _, score in scores.most_common(10)])
 
 
