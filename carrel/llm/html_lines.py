@@ -36,6 +36,8 @@ _ASIDE_WORDS = frozenset(
     " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
     " popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# In an article, or under one of these in a class or id, a header is that of the text, not the site.
+_STORY_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -75,6 +77,7 @@ class _Element:
     is_unseen: bool = False
     is_aside: bool = False
     in_article: bool = False
+    in_story: bool = False
     holds_headline: bool = False
     chars: int = 0
     # For an inline element, the block that it lies in.
@@ -145,7 +148,8 @@ class _Reader(HTMLParser):
 
     def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
         parent = self._top
-        child = _Element(tag, parent, *[parent.inner_region] * 2, in_article=parent.in_article)
+        child = _Element(tag, parent, region=parent.inner_region, inner_region=parent.inner_region)
+        child.in_article, child.in_story = parent.in_article, parent.in_story
         child.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag not in _BLOCKS:
             child.block = parent.block or parent
@@ -161,11 +165,12 @@ class _Reader(HTMLParser):
         child.in_article |= tag in ("article", "main") or role in ("article", "main")
         child.holds_headline = tag in ("h1", "main")
         words = {word.lower() for word in _NAME_WORD.findall(names)}
+        child.in_story |= child.in_article or not words.isdisjoint(_STORY_WORDS)
         child.is_aside = tag not in ("html", "body") and (
             tag in _ASIDE_TAGS
             or role in _ASIDE_ROLES
             or not words.isdisjoint(_ASIDE_WORDS)
-            or ("header" in (tag, *words) and not child.in_article)
+            or ("header" in (tag, *words) and not child.in_story)
         )
         return child
 

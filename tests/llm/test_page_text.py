@@ -97,6 +97,7 @@ LAYOUTS = {
     "no classes": "<div>{menu}</div><div>{title}{text}</div><div>{comments}</div>"
     "<div>{legal}</div>",
     "table": "<table><tr><td>{menu}<td>{title}{text}<td>{advert}<tr><td>{comments}</table>{legal}",
+    "headers": '<header>{advert}</header><div class="post"><header>{title}</header>{text}</div>',
     "flat": "{menu}{advert}{title}{text}{legal}",
 }
 
