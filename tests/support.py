@@ -107,12 +107,6 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _tuples(result.toArrow())
 
 
-def run_sql(folder: str, sql: str) -> list[tuple]:
-    """The rows that DuckDB returns for a query over a library's tables."""
-    with _connect(folder) as connection:
-        return connection.sql(sql).fetchall()
-
-
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     """Compare names, types and values exactly, and row order too if the SQL asks for one."""
     with _connect(folder) as connection:
