@@ -21,12 +21,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(or_empty()).alias("content")).alias("key")
 
 
-def without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose :func:`document_key` is not a ``key`` of ``dropped``."""
-    keys = materialize(dropped.select("key").distinct())
-    return _keyed(documents).join(keys, "key", "left_anti").select("row.*")
-
-
 def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are kept, each once however often its row is repeated.
 

@@ -5,10 +5,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.llm.batches import over_texts
-from carrel.llm.corpus import document_key, or_empty, without
+from carrel.llm.corpus import or_empty
 from carrel.llm.text_cnn import CnnSettings, TextCnn
 from carrel.llm.training import draw_sample, usable_labels
 from carrel.operators.joins import lookup
+from carrel.operators.sieve import sift
 from carrel.storage.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
@@ -42,31 +43,19 @@ def toxicity_score(model: TextCnn, text: Column | str = "text") -> Column:
 def judge_toxicity(
     documents: DataFrame, labels: DataFrame, model: TextCnn | None = None
 ) -> DataFrame:
-    """``(doc_id, lang, score, threshold, rejected, key)`` for each row ``(doc_id, text, lang)``.
+    """``(doc_id, lang, score, threshold, rejected)`` for each row ``(doc_id, text, lang)``.
 
     The score depends on the text alone. A row is rejected if it reaches the threshold of its
     language; a null language is the language ``""``. Repeated rows and rows without an id are
     judged like any other. Unless it is given, the model is fitted on the same labels.
     """
-    score = toxicity_score(model or fit_toxicity(documents, labels)).alias("score")
-    scored = materialize(
-        documents.select("doc_id", or_empty("lang").alias("lang"), score, document_key())
-    )
-    thresholds = materialize(calibrate_thresholds(scored, labels))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return lookup(scored, thresholds, "lang").select(
-        "doc_id",
-        "lang",
-        "score",
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-        "key",
-    )
+    judged = _judged(documents, labels, model)
+    return judged.select("row.doc_id", "lang", "score", "threshold", "rejected")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, model: TextCnn | None = None) -> DataFrame:
-    """The documents that :func:`judge_toxicity` doesn't reject."""
-    return without(documents, judge_toxicity(documents, labels, model).where("rejected"))
+    """The documents that :func:`judge_toxicity` doesn't reject, filtered where they are read."""
+    return _judged(documents, labels, model).where(~F.col("rejected")).select("row.*")
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_each: int = 10) -> DataFrame:
@@ -101,3 +90,18 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_each: int = 1
         .groupBy("lang")
         .agg((F.max_by("step", merit) / _STEPS).alias("threshold"))
     )
+
+
+def _judged(documents: DataFrame, labels: DataFrame, model: TextCnn | None) -> DataFrame:
+    """Calibrate on the labelled rows first, so that each verdict is known as a row is scored."""
+    score = toxicity_score(model or fit_toxicity(documents, labels), "row.text")
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    rows = documents.select(F.struct("*").alias("row"), doc_id, or_empty("lang").alias("lang"))
+    labelled = sift(rows, labels.select(doc_id), "labelled").where("labelled")
+    thresholds = materialize(calibrate_thresholds(labelled.withColumn("score", score), labels))
+    return (
+        lookup(rows, thresholds, "lang")
+        .fillna(DEFAULT_THRESHOLD, ["threshold"])
+        .withColumn("score", score)
+        .withColumn("rejected", F.col("score") >= F.col("threshold"))
+    )
