@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carrel.operators.sieve import sift
 from carrel.storage.scratch import materialize
 
 
@@ -24,20 +25,19 @@ def document_key() -> Column:
 def kept_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents that are kept, each once however often its row is repeated.
 
-    ``verdicts`` has a row ``(key, kept)`` for each row that has a duplicate; all others stay.
+    ``verdicts`` has a row ``(key, kept)`` for each row that has a duplicate; all others stay. Only
+    the documents that a Bloom filter suspects of having to go are joined, and so perhaps shuffled.
     """
     exceptions = materialize(
         verdicts.groupBy("key", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     )
-    keyed = _keyed(documents)
-    single = keyed.join(exceptions, "key", "left_anti")
+    keyed = documents.select(document_key(), F.struct("*").alias("row"))
+    sifted = sift(keyed, exceptions.select("key"), "suspect")
+    suspects = sifted.where("suspect")
+    single = sifted.where("NOT suspect").unionByName(suspects.join(exceptions, "key", "left_anti"))
     repeated = (
-        keyed.join(materialize(exceptions.where("kept")), "key", "left_semi")
+        suspects.join(materialize(exceptions.where("kept")), "key", "left_semi")
         .groupBy("key")
         .agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
     )
-    return single.unionByName(repeated).select("row.*")
-
-
-def _keyed(documents: DataFrame) -> DataFrame:
-    return documents.select(document_key(), F.struct("*").alias("row"))
+    return single.select("row").union(repeated.select("row")).select("row.*")
