@@ -7,6 +7,7 @@ that collides with an insult condemns its whole text.
 """
 
 import math
+from array import array
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,9 +44,9 @@ class TextCnn:
         self._buckets = pd.Index(buckets)
         self._span = int(widths.max())
         # Row 0 stands for padding and for unknown words, and stays zero.
-        self._embeddings = np.zeros((len(buckets) + 1, settings.dimensions), np.float32)
-        self._embeddings[1:] = random.normal(0, 0.02, self._embeddings[1:].shape)
-        self._embeddings[1:, 0] = evidence
+        shape = len(buckets) + 1, settings.dimensions
+        self._embeddings = 0.02 * random.standard_normal(shape, np.float32)
+        self._embeddings[0], self._embeddings[1:, 0] = 0, evidence
         # All filters are stored at the largest width; a narrower one has zeros beyond its own.
         self._taps = (np.arange(self._span)[:, None] < widths)[:, :, None]
         filters = random.normal(0, 0.3, (self._span, len(widths), settings.dimensions))
@@ -59,13 +60,8 @@ class TextCnn:
     @classmethod
     def fit(cls, sample: Sample, settings: CnnSettings = CnnSettings()) -> "TextCnn":
         """Train by stochastic gradient descent. Without examples, every score is 0.5."""
-        texts = [
-            np.concatenate([_buckets(Words([part])) for part in parts_of(text)])
-            for text in sample.texts
-        ]
-        model = cls(*_first_evidence(texts, sample.labels), settings)
-        for buckets in texts:
-            buckets[:] = model._rows(buckets)
+        model = cls(*_first_evidence(sample), settings)
+        texts = [model._rows(_buckets_of(text)) for text in sample.texts]
         random = np.random.default_rng(settings.seed)
         steps = sample.draws(settings.epochs, _MIN_DRAWS) // _BATCH_TEXTS
         for step in range(steps):
@@ -142,35 +138,46 @@ def _buckets(words: Words) -> np.ndarray:
     return np.column_stack([words.hashes(), *stems]).astype(np.uint32)
 
 
-def _first_evidence(texts: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _buckets_of(text: bytes) -> np.ndarray:
+    return np.concatenate([_buckets(Words([part])) for part in parts_of(text)])
+
+
+def _first_evidence(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The buckets found in several texts, and from 0 to 1 how surely each goes with label 1.
 
     Max pooling passes a gradient to one window in thousands, so from a random start the network
     would memorize rare words before it found the telling ones. This starts it on those whose
     likelihood ratio is beyond what chance gives in a vocabulary of this size.
     """
+    labels = sample.labels
     if len(set(labels)) < 2:
         return np.empty(0, np.uint32), np.empty(0)
-    distinct = [np.unique(text) for text in texts]
-    buckets, occurrences = np.unique(np.concatenate(distinct), return_counts=True)
-    weights = _originality(texts)
-    counts = np.zeros((2, len(buckets)))
-    for own, label, weight in zip(distinct, labels, weights):
-        counts[label, np.searchsorted(buckets, own)] += weight
-    buckets, counts = buckets[occurrences > 1], counts[:, occurrences > 1]
+    found, ends, signatures = array("I"), [], []
+    for own in map(_buckets_of, sample.texts):
+        found.frombytes(pd.unique(own.ravel()).tobytes())
+        ends.append(len(found))
+        signatures.append(_min_hash(own[:, 0].astype(np.uint64)))
+    buckets = _repeated(np.sort(found))
+
+    # Near copies mostly have the same MinHash, and together count as one text.
+    _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
+    weights, counts = 1 / sizes[groups], np.zeros((2, len(buckets)))
+    for own, label, weight in zip(np.split(np.asarray(found), ends), labels, weights):
+        places = buckets.get_indexer(own)
+        counts[label, places[places >= 0]] += weight
 
     expected = np.outer(np.bincount(labels, weights) / weights.sum(), counts.sum(axis=0))
     log_ratio = (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
     certainty = np.minimum(log_ratio / (2 * math.log(len(buckets) + 2)), 1)
     purity = np.maximum(1 - counts[0] / expected[0], 0)
-    return buckets, (certainty * purity) ** 2
+    return buckets.to_numpy(), (certainty * purity) ** 2
 
 
-def _originality(texts: list[np.ndarray]) -> np.ndarray:
-    """One over the number of texts with the same MinHash, so that near copies count about once."""
-    signatures = []
-    for text in texts:
-        words = text[:, 0].astype(np.uint64)
-        signatures.append(scrambled(words << 32 | np.roll(words, 1)).max(initial=0))
-    _, groups, sizes = np.unique(signatures, return_inverse=True, return_counts=True)
-    return 1 / sizes[groups]
+def _repeated(ascending: np.ndarray) -> pd.Index:
+    """The values that occur more than once."""
+    same = np.concatenate([[False], ascending[1:] == ascending[:-1]])
+    return pd.Index(ascending[1:][same[1:] & ~same[:-1]])
+
+
+def _min_hash(words: np.ndarray) -> np.uint64:
+    return scrambled(words << 32 | np.roll(words, 1)).min(initial=2**64 - 1)

@@ -61,6 +61,6 @@ def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_byte
             room[label] -= size
             fitting.append(doc_id)
     ids = drawn.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
-    table = drawn.join(F.broadcast(ids), "doc_id").select("text", "label").toArrow()
-    examples = sorted(set(zip(table["text"].to_pylist(), table["label"].to_pylist())))
+    rows = drawn.join(F.broadcast(ids), "doc_id").select("text", "label").collect()
+    examples = sorted({(bytes(text), label) for text, label in rows})
     return Sample([text for text, _ in examples], np.array([label for _, label in examples], int))
