@@ -20,8 +20,8 @@ from carrel.llm.merge_tree import merge_bytes
 # The pieces within which bytes may merge: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# What a worker remembers of the pieces that it has merged: some 50 MB.
-_REMEMBERED_PIECES = 300_000
+# What a worker remembers of the pieces that it has merged: some 100 MB.
+_REMEMBERED_PIECES = 650_000
 _REMEMBERED_CHARS = 40
 
 
@@ -87,7 +87,9 @@ def _encode(vocabulary: Broadcast, pattern: str, texts: list[bytes]) -> pa.Array
         raw = piece.encode(errors="surrogateescape")
         packed = array("i", [ranks[raw]] if raw in ranks else merge_bytes(raw, ranks)).tobytes()
         if len(remembered) >= _REMEMBERED_PIECES:
-            remembered.clear()
+            # The pieces that turned up first are mostly the frequent ones, so the later half goes.
+            for _ in range(_REMEMBERED_PIECES // 2):
+                remembered.popitem()
         if len(piece) <= _REMEMBERED_CHARS:
             remembered[piece] = packed
         return packed
