@@ -68,7 +68,9 @@ class ChatTemplate:
     def _control_start(self) -> str:
         """Matches the first character of a control string, however often it has been escaped."""
         starts = (rf"{re.escape(c[0])}(?=\\*+{re.escape(c[1:])})" for c in self.controls)
-        return f"({'|'.join(starts)})"
+        # One look at a character rules out nearly all places, without trying each string there.
+        firsts = "".join(sorted({re.escape(control[0]) for control in self.controls}))
+        return f"(?=[{firsts}])({'|'.join(starts)})"
 
 
 def expand_replies(
