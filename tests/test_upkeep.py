@@ -167,3 +167,11 @@ def test_each_level_of_the_cube_has_a_folder_and_all_loans(spark, small, output)
             ("year", 2025, 9, 5, 4, 5.5),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [("consolidated_report_run", 12), ("duplicate_member_merge", 0), ("loan_return_curve", 0)],
+)
+def test_empty_tables(spark, empty, job, rows):
+    assert JOBS[job](spark, empty).count() == rows
