@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder and ``docs`` all
 that the stage before kept. All but the last return whole rows of ``docs``, further columns
-included. Null texts count as empty, and an empty table stays empty.
+included. Null texts count as empty, and an empty table stays empty. The first stage gives the
+session the ``BATCH_SETTINGS`` for which it has no value of its own.
 """
 
 import argparse
@@ -24,9 +25,17 @@ from carrel.llm.toxicity import drop_toxic
 from carrel.session import build_session
 from carrel.storage.scratch import Scratch
 
+# Spark's default batches suit narrow rows. With whole texts they take hundreds of MB per executor.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the folder's labels, rejects. Without labels, all stay."""
+    for key, value in BATCH_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     return drop_toxic(docs, learning_labels(spark, sf_dir, TOXICITY_HELD_OUT))
 
 
