@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carrel.functions.text import folded
 from carrel.operators.components import connected_components
 from carrel.operators.joins import lookup
-from carrel.operators.pairs import pairs_in_baskets
+from carrel.operators.overlaps import overlap_links
 from carrel.sources.library import Library, Source, open_library
 from carrel.sources.schemas import LOAN_COLUMNS
 from carrel.storage.folders import output_folder
@@ -58,21 +58,17 @@ def duplicate_member_merge(
 
 
 def _links(library: Library, min_days: int, min_share: float) -> DataFrame:
-    """The linked members ``(a, b)``. A name's visitors of one day are counted as one basket."""
-    visits = library.loans.select("member_id", "start_date").dropna().distinct()
-    baskets = materialize(
-        visits.join(_namesakes(library.members), "member_id").select(
-            F.struct("name_id", "start_date").alias("owner"),
-            F.lit(0).alias("basket"),
-            F.col("member_id").alias("item"),
-        )
+    """Enough links ``(a, b)`` to connect the linked members, however common a name is."""
+    days = library.loans.groupBy("member_id").agg(
+        F.collect_set(F.unix_date("start_date")).alias("items")
+    )
+    needed = F.greatest(F.ceil(F.size("items") * min_share), F.lit(max(min_days, 1)))
+    return overlap_links(
+        days.where(F.size("items") >= min_days)
+        .join(_namesakes(library.members), "member_id")
+        .withColumnsRenamed({"name_id": "group", "member_id": "node"})
+        .withColumn("needed", needed.cast("int"))
     )
-    pairs = materialize(pairs_in_baskets(baskets, min_days).toDF("a", "b", "shared_days"))
-    days = baskets.groupBy("item").count()
-    with_days = lookup(pairs, days.toDF("a", "days_a"), "a")
-    with_days = lookup(with_days, days.toDF("b", "days_b"), "b", skewed_like=pairs)
-    often_enough = F.col("shared_days") >= min_share * F.least("days_a", "days_b")
-    return with_days.where(often_enough).select("a", "b")
 
 
 def _namesakes(members: DataFrame) -> DataFrame:
