@@ -13,6 +13,7 @@ from carrel.reports import authors, catalog, daily, durations, members, monthly,
 from carrel.session import run_concurrently
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
+from carrel.storage.scratch import Scratch, materialize
 from carrel.storage.tables import NewVersion, StoredTable
 
 _STATISTICS = (
@@ -38,13 +39,6 @@ _STATISTICS = (
 )
 _STATISTICS_OF_TODAY = (trends.current_year_by_month, members.inactive_members)
 
-_ANNUAL_REPORTS = (
-    monthly.monthly_report,
-    monthly.selected_months_summary,
-    daily.daily_activity,
-    catalog.top_books_of_year,
-)
-
 
 class ControlTotalError(RuntimeError):
     """Reports that count the same loans disagree, as when the input changes during a run."""
@@ -74,18 +68,27 @@ def annual_script_run(
     """Store a year's monthly report with its companions, and list their rows and loan totals.
 
     The year's coverage is recorded first. The other four tables are written, checked against it
-    and against each other, and only then shown to readers.
+    and against each other, and only then shown to readers. Books are counted once for both reports
+    that rank them; the coverage and the quarter's summary count the loans on their own.
     """
     library = open_library(spark, source).checked()
     folder = output_folder(spark, output)
 
-    def stage(report) -> tuple[str, NewVersion]:
-        table = StoredTable(folder / report.__name__)
-        return report.__name__, table.stage(report(spark, library, year=year))
+    def stage(name: str) -> tuple[str, NewVersion]:
+        return name, StoredTable(folder / name).stage(reports[name])
 
     coverage = monthly.year_coverage(spark, library, year=year)
     stored = {"year_coverage": StoredTable(folder / "year_coverage").replace(coverage)}
-    staged = dict(run_concurrently(spark, stage, _ANNUAL_REPORTS))
+    with Scratch():
+        book_loans = materialize(monthly.monthly_book_loans(spark, library, year=year))
+        months = monthly.report_of_years(library, [year], book_loans=book_loans)
+        reports = {
+            "monthly_report": months.orderBy("month"),
+            "selected_months_summary": monthly.selected_months_summary(spark, library, year=year),
+            "daily_activity": daily.daily_activity(spark, library, year=year),
+            "top_books_of_year": catalog.top_books_among(library, book_loans),
+        }
+        staged = dict(run_concurrently(spark, stage, reports))
     check_control_totals(
         staged["monthly_report"].read(),
         stored["year_coverage"],

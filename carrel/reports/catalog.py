@@ -85,15 +85,18 @@ def top_books_of_year(
     Only books of known authors compete. In a quiet year, books without a loan fill the list.
     """
     library = open_library(spark, source).narrowed_to([year])
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("start_date"))
-    lent = (
-        library.loans.where(started_in_year(year))
-        .groupBy("book_id")
-        .agg(
-            F.count("*").alias("loans"),
-            # One bit per month counts distinct months without a second shuffle.
-            F.bit_count(F.bit_or(month_bit)).cast("bigint").alias("active_months"),
-        )
+    loans = library.loans.where(started_in_year(year))
+    each_once = {"month": F.month("start_date"), "loans": F.lit(1)}
+    return top_books_among(library, loans.withColumns(each_once), k)
+
+
+def top_books_among(library: Library, book_loans: DataFrame, k: int = 10) -> DataFrame:
+    """The rows of :func:`top_books_of_year`, from one year's counts ``(book_id, month, loans)``."""
+    month_bit = F.call_function("shiftleft", F.lit(1), F.col("month"))
+    lent = book_loans.groupBy("book_id").agg(
+        F.sum("loans").alias("loans"),
+        # One bit per month counts distinct months without a second shuffle.
+        F.bit_count(F.bit_or(month_bit)).cast("bigint").alias("active_months"),
     )
     books = library.books.join(lent, "book_id", "left").fillna(0, ["loans", "active_months"])
     return (

@@ -35,11 +35,16 @@ def monthly_report(
     return report_of_years(open_library(spark, source), [year], k).orderBy(*MONTH)
 
 
-def report_of_years(library: Library, years: Sequence[int], k: int) -> DataFrame:
-    """The rows of :func:`monthly_report` for several years at once, in no order."""
+def report_of_years(
+    library: Library, years: Sequence[int], k: int = 3, book_loans: DataFrame | None = None
+) -> DataFrame:
+    """The rows of :func:`monthly_report` for several years at once, in no order.
+
+    A caller that already has the years' :func:`monthly_book_loans` saves a scan by passing them.
+    """
     spark = library.loans.sparkSession
     loans = _loans_of(library, years)
-    book_loans = _book_loans(loans)
+    book_loans = _book_loans(loans) if book_loans is None else book_loans
     return (
         month_calendar(spark, years)
         .join(_member_stats(loans).drop("loans"), MONTH, "left")
