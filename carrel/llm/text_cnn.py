@@ -9,11 +9,12 @@ that collides with an insult condemns its whole text.
 import math
 from array import array
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 
-from carrel.llm.batches import measured_in_parts, parts_of
+from carrel.llm.batches import parts_of
 from carrel.llm.training import Sample
 from carrel.llm.words import Words, scrambled
 
@@ -76,13 +77,24 @@ class TextCnn:
 
     def scores(self, run: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        return self._output(measured_in_parts(self._pooled, np.maximum, run))
+        return self._output(self._pooled(run) if len(run) > 1 else self._pooled_in_parts(run[0]))
 
     def _pooled(self, texts: list[bytes]) -> np.ndarray:
         words = Words(texts)
         rows, starts = self._padded(self._rows(_buckets(words)), words.counts)
         return self._pool(self._convolve(self._embed(rows)), starts)
 
+    def _pooled_in_parts(self, text: bytes) -> np.ndarray:
+        """The same for one text of any length. The last words of a part open the next."""
+        carried = gap = np.zeros((self._span, 1 + len(_STEM_LETTERS)), np.int32)
+        parts = (self._rows(_buckets(Words([part]))) for part in parts_of(text))
+        pooled = 0
+        for rows in chain(parts, [gap]):
+            stretch = np.concatenate([carried, rows])
+            pooled = np.maximum(pooled, self._pool(self._convolve(self._embed(stretch)), [0]))
+            carried = stretch[-self._span :]
+        return pooled
+
     def _rows(self, buckets: np.ndarray) -> np.ndarray:
         found = self._buckets.get_indexer(buckets.ravel()).astype(np.int32)
         return found.reshape(buckets.shape) + 1
