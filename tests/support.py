@@ -147,21 +147,27 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
 
 @contextmanager
 def watching_scratch(spark: SparkSession) -> Iterator[list[int]]:
-    """Collect how many more scratch tables than before there are after each one is stored."""
-    shared, store, counts = shared_folder(spark), Scratch.store, []
+    """Collect how many of the block's scratch tables exist after each is stored, and at its end.
+
+    Other applications may use the shared folder at the same time, so their tables don't count.
+    """
+    shared, store, made, counts = shared_folder(spark), Scratch.store, set(), []
 
     def tables() -> int:
-        return sum(name.startswith("carrel-scratch") for name in shared.entries())
+        return len(made.intersection(shared.entries()))
 
     def watched(scratch: Scratch, rows: DataFrame) -> DataFrame:
-        stored = store(scratch, rows)
-        counts.append(tables() - before)
+        try:
+            stored = store(scratch, rows)
+        finally:
+            made.update(Path(folder.path).name for folder in scratch._folders)
+        counts.append(tables())
+        assert counts[-1] > 0, "The table just stored is not in the shared folder"
         return stored
 
-    before = tables()
     with patch.object(Scratch, "store", watched):
         yield counts
-    counts.append(tables() - before)
+    counts.append(tables())
 
 
 def _connect(folder: str):
