@@ -11,18 +11,23 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import as_column
 from carrel.llm.corpus import document_key
-from carrel.storage.scratch import materialize
+from carrel.operators.joins import lookup
+from carrel.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
 _MAX_SWEEPS = 500
 _TOLERANCE = 1e-6
 _MAX_FACTOR = 1e30
+_LOCAL_CELLS = 200_000
+# A level is a value behind this mark, or empty for null, so that joins match null as well.
+_MARK = "="
 
 
 @dataclass(frozen=True)
@@ -30,76 +35,94 @@ class Marginal:
     """The shares of the mix's tokens that the values of one column are to have.
 
     The values named in ``shares`` get those. The others divide the rest in proportion to their
-    tokens raised to ``exponent``: 1 keeps their proportions and 0 makes them equal. Null, and
-    unnamed values with under ``min_share`` of the corpus, count together as one value. That keeps
-    stray values from being blown up, and bounds the fitted table at any size of corpus.
+    tokens raised to ``exponent``: 1 keeps their proportions and 0 makes them equal. Every value has
+    a target of its own, however rare it is, and so has null.
     """
 
     value: Column | str
     shares: Mapping[str, float] = field(default_factory=dict)
     exponent: float = 0.7
-    min_share: float = 0.002
 
     def __post_init__(self):
         shares = self.shares.values()
-        if min(shares, default=0) < 0 or sum(shares) > 1 + _TOLERANCE or self.min_share <= 0:
-            raise ValueError("Shares lie from 0 to 1 and sum to at most 1; min_share is above 0")
+        if min(shares, default=0) < 0 or sum(shares) > 1 + _TOLERANCE:
+            raise ValueError("Shares lie from 0 to 1 and sum to at most 1")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A fitted mix: each document's ``probability`` of being kept.
+    """A fitted mix: for each marginal, a document's level and a table of all levels' factors.
 
     ``deviation`` is the largest gap between an expected and a wanted marginal, as a share of the
     mix. It is near 0 unless the targets contradict each other.
     """
 
-    probability: Column
+    levels: Mapping[str, Column]
+    factors: Mapping[str, DataFrame]
     deviation: float
 
-    def selected(self, seed: int = 0) -> Column:
-        """Whether a document is drawn. Id and text decide, so a retried task draws the same."""
+    def weigh(
+        self, documents: DataFrame, carry: Sequence[Column | str] = ("*",), seed: int = 0
+    ) -> DataFrame:
+        """Each document's ``carry``, its ``probability`` of being kept, and if it is ``selected``.
+
+        Id and text decide the draw, so a retried task draws the same. ``carry`` is shuffled only
+        for a marginal with too many values to broadcast.
+        """
+        return self._drawn(documents, carry, seed).select("row.*", "probability", "selected")
+
+    def draw(self, documents: DataFrame, seed: int = 0) -> DataFrame:
+        """The whole rows of the documents that :meth:`weigh` selects."""
+        return self._drawn(documents, ["*"], seed).where("selected").select("row.*")
+
+    def _drawn(self, documents: DataFrame, carry: Sequence[Column | str], seed: int) -> DataFrame:
         chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
-        return chance < self.probability
+        rows = documents.select(
+            F.struct(*carry).alias("row"),
+            chance.alias("chance"),
+            *(level.alias(name) for name, level in self.levels.items()),
+        )
+        selected = F.col("chance") < F.col("probability")
+        return _with_probability(rows, self.factors).withColumn("selected", selected)
 
 
 def fit_mixture(
-    documents: DataFrame, marginals: Sequence[Marginal], tokens: Column | str, keep_share: float
+    documents: DataFrame,
+    marginals: Sequence[Marginal],
+    tokens: Column | str,
+    keep_share: float,
+    *,
+    local_cells: int = _LOCAL_CELLS,
 ) -> Mixture:
     """Rake the tokens of all documents to the marginals, for a mix of ``keep_share`` of them.
 
     No document is repeated: a value with too few tokens is kept whole, and the others make up for
-    it. Null or negative token counts are 0; such documents are drawn like others with their values.
-    Repeated rows each count, and are drawn together. A corpus without tokens is kept whole.
+    it. Null or negative token counts are 0; such documents are drawn like others with their values,
+    and a value without any tokens has a factor of 1. Repeated rows each count, and are drawn
+    together. A corpus without tokens is kept whole.
+
+    Up to ``local_cells`` combinations of values are raked in memory, and more across the cluster.
+    That affects the speed and never the result.
     """
     if not 0 < keep_share <= 1 or not marginals:
         raise ValueError("A mix needs a marginal, and a keep_share above 0 and at most 1")
-    values = {f"value{n}": as_column(m.value).cast("string") for n, m in enumerate(marginals)}
+    named = {f"level{n}": marginal for n, marginal in enumerate(marginals)}
+    levels = {name: _level_of(marginal.value) for name, marginal in named.items()}
     counted = documents.select(
-        *(value.alias(name) for name, value in values.items()),
+        *(level.alias(name) for name, level in levels.items()),
         F.greatest(tokens, F.lit(0)).alias("tokens"),
     )
-    cells = materialize(counted.groupBy(*values).agg(F.sum("tokens").alias("tokens")))
-    total = cells.agg(F.sum("tokens")).first()[0]
+    cells = materialize(counted.groupBy(*levels).agg(F.sum("tokens").alias("tokens")))
+    total, size = cells.agg(F.sum("tokens"), F.count("*")).first()
     if not total:
-        return Mixture(F.lit(1.0), 0.0)
+        return Mixture({}, {}, 0.0)
 
-    levels = [_levels(cells, name, m, total) for name, m in zip(values, marginals)]
-    places = [_level_of(F.col(name), own) for name, own in zip(values, levels)]
-    table = np.array(sorted(cells.groupBy(*places).agg(F.sum("tokens")).collect()), float)
-    indexes, supply = table[:, :-1].T.astype(int), table[:, -1] / (keep_share * total)
-    targets = [
-        _targets(marginal, own, np.bincount(index, supply, len(own) + 1))
-        for marginal, own, index in zip(marginals, levels, indexes)
-    ]
-    factors, deviation = rake(supply, indexes, targets)
+    supply = (F.col("tokens") / (keep_share * total)).alias("supply")
+    fit = _fit_in_memory if size <= local_cells else _fit_across_cluster
+    factors, deviation = fit(cells.select(*levels, supply), named)
     if deviation > 0.01:
         log.warning("Not all targets can be met; one is off by %.0f%% of the mix", 100 * deviation)
-    weight = math.prod(
-        F.get(F.lit(factor.tolist()), _level_of(value, own))
-        for factor, value, own in zip(factors, values.values(), levels)
-    )
-    return Mixture(F.least(weight, F.lit(1.0)), deviation)
+    return Mixture(levels, factors, deviation)
 
 
 def rake(
@@ -128,24 +151,101 @@ def rake(
     return factors, float(deviation)
 
 
-def _levels(cells: DataFrame, column: str, marginal: Marginal, total: float) -> list[str]:
-    """The values with a target of their own: the named, and at most ``1 / min_share`` others."""
-    sums = cells.groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    large = sums.where(F.col(column).isNotNull() & (F.col("tokens") >= marginal.min_share * total))
-    return sorted({*marginal.shares, *(row[column] for row in large.collect())})
+def _level_of(value: Column | str) -> Column:
+    return F.coalesce(F.concat(F.lit(_MARK), as_column(value).cast("string")), F.lit(""))
+
+
+def _named_shares(marginal: Marginal) -> dict[str, float]:
+    return {f"{_MARK}{value}": float(share) for value, share in marginal.shares.items()}
+
 
+def _with_probability(rows: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with the product of their levels' factors, or 1 if that is less."""
+    weighed = rows.withColumn("probability", F.lit(1.0))
+    product = F.col("probability") * F.coalesce("factor", F.lit(1.0))
+    for name, table in factors.items():
+        joined = lookup(weighed, table.select(name, "factor"), name, skewed_like=rows)
+        weighed = joined.withColumn("probability", product).drop("factor")
+    return weighed.withColumn("probability", F.least("probability", F.lit(1.0)))
 
-def _level_of(value: Column, levels: list[str]) -> Column:
-    """A value's place among the levels, from 1; all other values are level 0."""
-    place = F.array_position(F.lit(levels).cast("array<string>"), value)
-    return F.coalesce(place, F.lit(0)).cast("int")
+
+def _fit_in_memory(
+    cells: DataFrame, marginals: Mapping[str, Marginal]
+) -> tuple[dict[str, DataFrame], float]:
+    """Each marginal's table of levels and factors, and the deviation, from :func:`rake`."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in marginals])
+    supply = table["supply"].to_numpy()
+    coded = [table[name].combine_chunks().dictionary_encode() for name in marginals]
+    indexes = [own.indices.to_numpy() for own in coded]
+    targets = [
+        _targets(marginal, own.dictionary.to_pylist(), np.bincount(index, supply))
+        for marginal, own, index in zip(marginals.values(), coded, indexes)
+    ]
+    factors, deviation = rake(supply, indexes, targets)
+    tables = {
+        name: cells.sparkSession.createDataFrame(pa.table({name: own.dictionary, "factor": factor}))
+        for name, own, factor in zip(marginals, coded, factors)
+    }
+    return tables, deviation
+
+
+def _fit_across_cluster(
+    cells: DataFrame, marginals: Mapping[str, Marginal]
+) -> tuple[dict[str, DataFrame], float]:
+    """The sweeps of :func:`rake` on stored tables, of which only totals are collected."""
+    # The tables are replaced in turn, so the newest are one for each marginal.
+    state = Scratch(keep=len(marginals))
+    tables = {}
+    for name, marginal in marginals.items():
+        with Scratch():
+            levels = materialize(cells.groupBy(name).agg(F.sum("supply").alias("supply")))
+            target = _target_column(marginal, levels, name).alias("target")
+            tables[name] = state.store(levels.select(name, target, F.lit(1.0).alias("factor")))
+
+    def reached(name: str) -> DataFrame:
+        given = F.sum(F.col("supply") * F.col("probability")).alias("now")
+        return _with_probability(cells, tables).groupBy(name).agg(given).join(tables[name], name)
+
+    now, target = F.col("now"), F.col("target")
+    change = F.when(now > 0, target / now).otherwise(1.0)
+    factor = F.least(F.col("factor") * change, F.lit(_MAX_FACTOR)).alias("factor")
+    for _ in range(_MAX_SWEEPS):
+        for name in marginals:
+            tables[name] = state.store(reached(name).select(name, "target", factor))
+        deviation = max(reached(name).agg(F.max(F.abs(now - target))).first()[0] for name in tables)
+        if deviation < _TOLERANCE:
+            break
+    return tables, deviation
+
+
+def _target_column(marginal: Marginal, levels: DataFrame, name: str) -> Column:
+    """:func:`_targets` for a stored table of levels and their ``supply``."""
+    shares, supply = _named_shares(marginal), F.col("supply")
+    by_level = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))
+    named = by_level.cast("map<string, double>")[F.col(name)]
+    other = F.when(named.isNull() & (supply > 0), supply**marginal.exponent).otherwise(0.0)
+    rest = max(round(1 - sum(shares.values()), 9), 0)
+    wish = F.coalesce(named, other * rest / (levels.agg(F.sum(other)).first()[0] or 1))
+
+    scale, known = 0.0, -1
+    while True:
+        exhausted = wish * scale > supply
+        count, given, wished = levels.agg(
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, supply).otherwise(0.0)),
+            F.sum(F.when(~exhausted, wish)),
+        ).first()
+        if count == known or not wished:
+            return F.least(wish * scale, supply)
+        scale, known = max(scale, (1 - given) / wished), count
 
 
 def _targets(marginal: Marginal, levels: list[str], supply: np.ndarray) -> np.ndarray:
     """Each level's share of the mix. What one can't supply goes to the others in proportion."""
-    named = np.array([np.nan, *(marginal.shares.get(level, np.nan) for level in levels)])
+    shares = _named_shares(marginal)
+    named = np.array([shares.get(level, np.nan) for level in levels])
     others = np.where(np.isnan(named) & (supply > 0), supply**marginal.exponent, 0)
-    rest = max(round(1 - np.nansum(named), 9), 0)
+    rest = max(round(1 - sum(shares.values()), 9), 0)
     wishes = np.nan_to_num(named) + others * rest / (others.sum() or 1)
 
     exhausted = np.zeros(len(supply), bool)

@@ -65,16 +65,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in the :func:`balanced_mixture`, and whether it was drawn."""
     documents = read_corpus_table(spark, folder, "documents")
     profile = word_profile()
+    measures = [profile[name].alias(name) for name in ("topic", "tokens")]
     mixture = balanced_mixture(documents, profile)
-    return documents.select(
-        "doc_id",
-        "source",
-        "lang",
-        profile["topic"].alias("topic"),
-        profile["tokens"].alias("tokens"),
-        mixture.probability.alias("probability"),
-        mixture.selected().alias("selected"),
-    )
+    return mixture.weigh(documents, carry=["doc_id", "source", "lang", *measures])
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

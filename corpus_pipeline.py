@@ -50,8 +50,8 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mix that evens out sources, languages and topics. Null ones count with the rare."""
-    return docs.where(balanced_mixture(docs, word_profile()).selected())
+    """Draw a mix that evens out sources, languages and topics. Null is a value of its own."""
+    return balanced_mixture(docs, word_profile()).draw(docs)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from tests.support import frame, rows_of
 
 COLUMNS = "doc_id bigint, text string, source string, lang string, topic string, tokens bigint"
 
+either_way = pytest.mark.parametrize("local_cells", [10_000, 0], ids=["memory", "cluster"])
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -30,6 +32,10 @@ def shares(rows, column: str, weight) -> dict:
     return {value: own / sum(sums.values()) for value, own in sums.items()}
 
 
+def chances_by_source(mixture, rows) -> dict:
+    return dict(rows_of(mixture.weigh(rows).select("source", "probability").distinct()))
+
+
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
     supply, indexes = np.array([40.0, 10, 20, 30]), np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
     (by_row, by_column), deviation = rake(supply, indexes, np.array([[0.5, 0.5], [0.3, 0.7]]))
@@ -44,55 +50,78 @@ def test_sample_meets_three_marginals_at_once(corpus, as_if_large):
         "topic": {"a": 0.55, "b": 0.45},
     }
     mixture = fit_mixture(corpus, [Marginal(*item) for item in targets.items()], "tokens", 0.4)
-    drawn = corpus.where(mixture.selected())
+    drawn, weighed = mixture.draw(corpus), mixture.weigh(corpus)
     assert mixture.deviation < 1e-5
     for column, wanted in targets.items():
-        expected = shares(corpus, column, mixture.probability * F.col("tokens"))
+        expected = shares(weighed, column, F.col("probability") * F.col("tokens"))
         assert expected == pytest.approx(wanted, abs=1e-5)
         assert shares(drawn, column, "tokens") == pytest.approx(wanted, abs=0.015)
-    marked = corpus.withColumn("drawn", mixture.selected())
-    assert shares(marked, "drawn", "tokens")[True] == pytest.approx(0.4, abs=0.01)
+    assert shares(weighed, "selected", "tokens")[True] == pytest.approx(0.4, abs=0.01)
 
 
 def test_draws_depend_on_the_seed_and_not_on_partitions(corpus):
     mixture = fit_mixture(corpus, [Marginal("source")], "tokens", 0.5)
-    drawn = set(rows_of(corpus.where(mixture.selected())))
-    assert drawn == set(rows_of(corpus.repartition(7).where(mixture.selected())))
-    assert drawn != set(rows_of(corpus.where(mixture.selected(seed=1))))
+    drawn = set(rows_of(mixture.draw(corpus)))
+    assert drawn == set(rows_of(mixture.draw(corpus.repartition(7))))
+    assert drawn != set(rows_of(mixture.draw(corpus, seed=1)))
 
 
-def test_a_short_source_is_kept_whole_and_an_absent_one_made_up_for(corpus):
+@either_way
+def test_a_short_source_is_kept_whole_and_an_absent_one_made_up_for(corpus, local_cells):
     wanted = Marginal("source", {"code": 0.5, "books": 0.3, "absent": 0.2})
-    mixture = fit_mixture(corpus, [wanted], "tokens", 0.25)
-    chances = dict(rows_of(corpus.select("source", mixture.probability).distinct()))
+    mixture = fit_mixture(corpus, [wanted], "tokens", 0.25, local_cells=local_cells)
+    chances = chances_by_source(mixture, corpus)
     assert chances == pytest.approx({"code": 1, "books": 0.5, "web": 0}, abs=0.02)
 
 
-def test_null_and_rare_values_count_as_one(spark):
-    sources = {"large": 9000, "rare": 10, "stray": 5, None: 985, "empty": None, "negative": -50}
-    rows = frame(spark, "source string, tokens bigint", sources.items())
-    mixture = fit_mixture(rows, [Marginal("source", exponent=0)], "tokens", 0.09)
-    expected = dict.fromkeys(sources, 0.45) | {"large": 0.05}
-    assert dict(rows_of(rows.select("source", mixture.probability))) == pytest.approx(expected)
+@either_way
+def test_null_and_rare_values_each_have_their_own_target(spark, local_cells):
+    sources = {"large": 9000, "rare": 10, "": 5, None: 985, "empty": None, "negative": -50}
+    rows = frame(spark, COLUMNS, [(0, "", name, "en", "a", n) for name, n in sources.items()])
+    equal = [Marginal("source", exponent=0)]
+    mixture = fit_mixture(rows, equal, "tokens", 0.09, local_cells=local_cells)
+    # Of 900 tokens, the two rare values give all their 15 and the other two halve the rest.
+    expected = dict.fromkeys(sources, 1) | {"large": 442.5 / 9000, None: 442.5 / 985}
+    assert chances_by_source(mixture, rows) == pytest.approx(expected)
+
+
+def test_a_long_tail_of_sources_gains_on_a_hot_one(spark, tmp_path):
+    sources = ["hot"] * 500 + [f"small{n}" for n in range(1000)]
+    rows = [(n, "two words", "en", source) for n, source in enumerate(sources)]
+    odd_documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = shares(source_mix(spark, tmp_path), "source", F.col("tokens") * F.col("probability"))
+    total = 500**0.7 + 1000
+    assert found == pytest.approx(dict.fromkeys(sources, 1 / total) | {"hot": 500**0.7 / total})
+
+
+def test_raking_across_the_cluster_equals_that_in_memory(corpus, as_if_large):
+    tail = F.when(F.col("doc_id") % 3 > 0, F.col("doc_id") % 1000).cast("string")
+    marginals = [Marginal(F.coalesce(tail, F.lit("hot"))), Marginal("lang", {"fr": 0.45})]
+    fits = [fit_mixture(corpus, marginals, "tokens", 0.3, local_cells=n) for n in (10_000, 0)]
+    in_memory, across = (
+        dict(rows_of(fit.weigh(corpus).select("doc_id", "probability"))) for fit in fits
+    )
+    assert len(across) == 30_000 and across == pytest.approx(in_memory, rel=1e-9)
+    assert all(fit.deviation < 1e-6 for fit in fits)
 
 
 def test_contradicting_targets_are_reported(corpus):
     marginals = [Marginal("lang", {"en": 0.9}), Marginal("lang", {"en": 0.2})]
     mixture = fit_mixture(corpus, marginals, "tokens", 0.2)
     assert mixture.deviation > 0.3
-    assert all(0 < p <= 1 for p, in rows_of(corpus.select(mixture.probability).distinct()))
+    assert all(0 < p <= 1 for p, in rows_of(mixture.weigh(corpus).select("probability").distinct()))
 
 
 def test_odd_rows_and_empty_table(spark):
     documents = odd_documents(spark)
     mixture = balanced_mixture(documents, word_profile())
-    chances = [p for p, in rows_of(documents.select(mixture.probability))]
+    chances = [p for p, in rows_of(mixture.weigh(documents).select("probability"))]
     assert len(chances) == len(ODD_DOCUMENTS) and all(0 < p <= 1 for p in chances)
     given = Counter(rows_of(documents))
-    drawn = Counter(rows_of(documents.where(mixture.selected())))
+    drawn = Counter(rows_of(mixture.draw(documents)))
     assert drawn and all(count == given[row] for row, count in drawn.items())
     nothing = odd_documents(spark, [])
-    assert rows_of(nothing.where(balanced_mixture(nothing, word_profile()).selected())) == []
+    assert rows_of(balanced_mixture(nothing, word_profile()).draw(nothing)) == []
 
 
 def test_profiles_count_all_words_and_follow_keywords(spark):
