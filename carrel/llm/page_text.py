@@ -6,13 +6,16 @@ and the markup corrects both: adverts and comments differ from page to page with
 and two articles may well quote the same sentence.
 """
 
+import pickle
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, groupby, islice, repeat
+from tempfile import SpooledTemporaryFile
 from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -28,6 +31,7 @@ _COPY_SHARE = 0.9
 # In the search for the body, text counts this much less for each step away from the headline.
 _NEARNESS = 0.6
 _PAGES_AT_A_TIME = 64
+_RUN_BYTES_IN_MEMORY = 2**22
 
 _LINES = pa.list_(pa.struct(zip(Line._fields, ["string", "int32", "int32", *["bool"] * 4])))
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
@@ -39,19 +43,36 @@ class _Page(NamedTuple):
     page_id: int | None
     url: str | None
     host: str
-    at_home: bool
+    block: int
     lines: list[Line]
 
 
+class _Run:
+    """Adjacent copies that wait for their partners, on disk if they are many."""
+
+    def __init__(self, first: _Page):
+        self.first, self._sizes, self._file = first, [], SpooledTemporaryFile(_RUN_BYTES_IN_MEMORY)
+
+    def add(self, page: _Page) -> None:
+        self._sizes.append(self._file.write(_packed(page)))
+
+    def drain(self) -> Iterator[_Page]:
+        with self._file as file:
+            file.seek(0)
+            yield from (_unpacked(file.read(size)) for size in self._sizes)
+
+
 def extract_main_text(pages: DataFrame, *, reach: int = 4) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row ``(page_id, url, html)``.
 
-    A page is compared with up to ``reach`` pages of its host on either side, in the order of path
-    and then ``page_id``. Hosts are cut into ranges, so a large one is shared among tasks, and the
-    lines are shuffled once. The text's blocks are joined by an empty line.
+    A host's pages are ordered by path and then ``page_id``. Adjacent copies, exact or near, form a
+    run, and any other page is a run of its own. A page is compared with the first page of up to
+    ``reach`` runs on either side, however long those are. Hosts are cut into ranges, so a large one
+    is shared among tasks. The lines are shuffled once, and only a few pages at the edges of each
+    range are collected. The text's blocks are joined by an empty line.
 
-    Null or empty HTML gives an empty text. A page without a URL, alone on its host or among its
-    own copies is judged by its markup alone. Repeated rows each get a result.
+    Null or empty HTML gives an empty text and is nobody's partner. A page without a URL, or whose
+    host has no different page, is judged by its markup alone. Repeated rows each get a result.
     """
     host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
     page_id = F.col("page_id").cast("bigint")
@@ -64,13 +85,15 @@ def extract_main_text(pages: DataFrame, *, reach: int = 4) -> DataFrame:
         F.xxhash64("url", "html").alias("content"),
         _lines_of("html").alias("lines"),
     )
-    return (
-        in_overlapping_blocks(read, "place", reach)
+    blocks = _shuffled_once(
+        in_overlapping_blocks(read, "place", reach=1)
+        .where("at_home")
         .sortWithinPartitions("place", "content")
         .select(*_Page._fields)
-        .mapInArrow(partial(_extract_block, reach), "page_id bigint, url string, text string")
-        .withColumn("n_chars", F.length("text").cast("bigint"))
     )
+    extract = partial(_extract_block, reach, _surroundings(blocks, reach))
+    texts = blocks.mapInArrow(extract, "page_id bigint, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_lines(page: Sequence[Line], neighbours: Sequence[Sequence[Line]]) -> list[str]:
@@ -144,28 +167,104 @@ def _lines_of(html: Column | str) -> Column:
     return over_texts(read, from_arrow_type(_LINES), html)
 
 
-def _extract_block(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pages = (
-        _Page(**row | {"lines": [Line(**line) for line in row["lines"]]})
-        for batch in batches
-        for start in range(0, len(batch), _PAGES_AT_A_TIME)
-        for row in batch.slice(start, _PAGES_AT_A_TIME).to_pylist()
-    )
+def _shuffled_once(rows: DataFrame) -> DataFrame:
+    """The same partitions in the same order, which all later jobs read from one shuffle's files."""
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
+
+
+def _surroundings(blocks: DataFrame, reach: int) -> Broadcast:
+    """By block, packed: the last page with lines before it, and those that start nearby runs."""
+    schema = "block int, firsts array<binary>, last binary"
+    edges = blocks.mapInArrow(partial(_edges_of_block, reach), schema).collect()
+    firsts, spans, previous = [], {}, _packed(None)
+    for block, own, last in sorted(edges):
+        start = len(firsts)
+        firsts += own[1:] if _continues(_unpacked(own[0]), _unpacked(previous)) else own
+        spans[block], previous = (previous, start, len(firsts)), last
+    around = {
+        block: (last, firsts[max(0, start - reach - 1) : start], firsts[end : end + reach])
+        for block, (last, start, end) in spans.items()
+    }
+    return blocks.sparkSession.sparkContext.broadcast(around)
+
+
+def _edges_of_block(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first pages of a block's outer runs, and its last page with lines, if it has any."""
+    head, tail, last = [], deque(maxlen=reach + 1), None
+    for page in _pages_of(batches):
+        if page.lines:
+            if not _continues(page, last):
+                (head if len(head) <= reach else tail).append(page)
+            last = page
+    if last:
+        firsts = [_packed(page) for page in chain(head, tail)]
+        columns = [pa.array([last.block], pa.int32()), [firsts], [_packed(last)]]
+        yield pa.record_batch(columns, ["block", "firsts", "last"])
+
+
+def _extract_block(
+    reach: int, surroundings: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     results = (
         (page.page_id, page.url, "\n\n".join(main_lines(page.lines, neighbours)))
-        for page, neighbours in _with_neighbours(pages, reach)
+        for block, pages in groupby(_pages_of(batches), lambda page: page.block)
+        for page, neighbours in _with_neighbours(pages, reach, surroundings.value.get(block))
     )
     while rows := list(islice(results, _PAGES_AT_A_TIME)):
         yield pa.record_batch([list(column) for column in zip(*rows)], _RESULT)
 
 
 def _with_neighbours(
-    pages: Iterable[_Page], reach: int
+    pages: Iterable[_Page], reach: int, around: tuple[bytes, list[bytes], list[bytes]] | None
 ) -> Iterator[tuple[_Page, list[list[Line]]]]:
-    """Each page that is at home in the block, with the lines of those near it on its host."""
-    window = deque([None] * 2 * reach, maxlen=2 * reach + 1)
-    for arriving in chain(pages, [None] * reach):
-        window.append(arriving)
-        if (page := window[reach]) and page.at_home:
-            near = [other for other in window if other and other is not page]
-            yield page, [other.lines for other in near if page.host and other.host == page.host]
+    """Each page of a block, with the lines that start the runs near its own on its host."""
+    last, before, after = around or (_packed(None), [], [])
+    window = deque([None] * (2 * reach + 1), maxlen=2 * reach + 1)
+
+    def advance(first: _Page | None) -> Iterator[tuple[_Page, list[list[Line]]]]:
+        if own := window[reach]:
+            near = [run.first for run in window if run and run is not own]
+            lines = [other.lines for other in near if other.host and other.host == own.first.host]
+            yield from zip(own.drain(), repeat(lines))
+        window.append(first and _Run(first))
+
+    for first in before:
+        yield from advance(_unpacked(first))
+    previous = _unpacked(last)
+    for page in pages:
+        if not page.lines:
+            yield page, []
+            continue
+        if not _continues(page, previous):
+            yield from advance(page)
+        window[-1].add(previous := page)
+    for first in islice(chain(map(_unpacked, after), repeat(None)), 2 * reach + 1):
+        yield from advance(first)
+
+
+def _continues(page: _Page, previous: _Page | None) -> bool:
+    """Whether the page is a copy of the one before it on its host."""
+    same_host = previous is not None and previous.host == page.host
+    return same_host and _shared_lines(page.lines, previous.lines) is None
+
+
+def _packed(page: _Page | None) -> bytes:
+    """Plain tuples, since the classes reach a task by value and can't be pickled by name there."""
+    return pickle.dumps(page and (*page[:-1], [tuple(line) for line in page.lines]))
+
+
+def _unpacked(packed: bytes) -> _Page | None:
+    page = pickle.loads(packed)
+    return page and _Page(*page[:-1], [Line(*line) for line in page[-1]])
+
+
+def _pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
+    for batch in batches:
+        for start in range(0, len(batch), _PAGES_AT_A_TIME):
+            part = batch.slice(start, _PAGES_AT_A_TIME)
+            fields = part["lines"].flatten().flatten()
+            lines = map(Line, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+            rows, lengths = part.drop_columns("lines").to_pylist(), part["lines"].value_lengths()
+            for row, length in zip(rows, lengths.to_pylist()):
+                yield _Page(**row, lines=list(islice(lines, length)))

@@ -130,6 +130,22 @@ def test_pages_are_compared_within_their_host_and_section_across_tasks(spark):
     assert max(row["count"] for row in sizes) <= 26
 
 
+def test_long_runs_of_copies_are_compared_with_the_pages_beyond_them(spark):
+    exact, near = [[prose(1, 50)]] * 40, [[prose(2, 50), f"12:{n:02}"] for n in range(40)]
+    among_empty = [[prose(3, 50)], []] * 15 + [[]] * 20 + [[prose(4, 50)]] + [[]] * 20
+    singles = [[prose(n, 50)] for n in range(5, 35)]
+    stories = [*exact, *near, *among_empty, *singles, *[[prose(35, 50)]] * 20]
+    rows = [
+        (n, f"http://a.test/{n:03}", unmarked("news", *story) if story else "")
+        for n, story in enumerate(stories)
+    ]
+    alone = [(-n, f"http://b.test/{n}", unmarked("news", "Only story.")) for n in range(1, 4)]
+    whole = "Welcome to news\n\nOnly story.\n\nAll about news, since 1999"
+    found = extract_main_text(pages_of(spark, rows + alone).repartition(5))
+    expected = [*enumerate(map("\n\n".join, stories)), *((n, whole) for n, *_ in alone)]
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [
         ((1, "http://a.test/1", None), ""),
