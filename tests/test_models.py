@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import pairwise
 from statistics import mean, median_low
 
 import numpy as np
@@ -98,7 +97,8 @@ def test_recommendations_are_those_of_scoring_every_link(runs, sample, dated):
     readers, links = Counter(), defaultdict(Counter)
     for history in histories.values():
         readers.update(history.keys())
-        for a, b in pairwise(sorted(history, key=lambda book: [*map(min, zip(*history[book]))])):
+        order = sorted(history, key=lambda book: [*map(min, zip(*history[book]))])
+        for a, b in (pair for steps in (1, 2, 3) for pair in zip(order, order[steps:])):
             links[a][b] += 1
             links[b][a] += 1
     found = defaultdict(list)
@@ -114,6 +114,14 @@ def test_recommendations_are_those_of_scoring_every_link(runs, sample, dated):
         assert found[member] == pytest.approx([score for _, score in scores.most_common(10)])
 
 
+def test_books_are_linked_across_those_between_them(spark, tmp_path):
+    visit = [(book, 1, "2025-01-05", None) for book in range(1, 5)]
+    rows = loans(*visit, (1, 2, "2025-02-01", None))
+    source = write_library(tmp_path, members=SMALL["members"], books=SMALL["books"], loans=rows)
+    found = rows_of(book_recommendations(spark, source))
+    assert {book for member, _, book, score in found if member == 2 and score > 1} == {2, 3, 4}
+
+
 def test_a_small_catalog_is_recommended_in_full(spark, small):
     had = {(member, book) for _, book, member, _, _ in SMALL["loans"]}
     unread = [(m, b) for m in range(1, 6) for b in range(1, 5) if (m, b) not in had]
