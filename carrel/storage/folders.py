@@ -25,6 +25,12 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, under which other clients than Spark find it."""
+        files, path = self._locate()
+        return files.makeQualified(path).toUri().toASCIIString()
+
     def new_child(self, prefix: str) -> "OwnFolder":
         """A subfolder under a name that nothing else has used or will use."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
