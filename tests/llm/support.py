@@ -16,6 +16,7 @@ LABELS = "doc_id bigint, quality int, toxic int"
 CLASHING = (
     "key row score threshold rejected length prefix digest kept keep_id count fingerprint mask"
     " block place lines turns total part words shingles band template tokens topic value0 label"
+    " probability selected leaf root proof tree name node start stop ids file content origin"
     " _slot _salt a.b"
 ).split()
 
