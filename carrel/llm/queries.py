@@ -15,13 +15,18 @@ from carrel.llm.exact_dedup import find_exact_copies
 from carrel.llm.licenses import scan_licenses
 from carrel.llm.mixing import Marginal, Mixture, fit_mixture
 from carrel.llm.page_text import extract_main_text
+from carrel.llm.piece_encoder import PieceEncoder
 from carrel.llm.quality import fit_quality, quality_score
 from carrel.llm.simhash import find_near_copies
+from carrel.llm.token_files import read_token_files, write_token_files
 from carrel.llm.topics import word_profile
 from carrel.llm.toxicity import judge_toxicity
 from carrel.llm.training import in_fold
+from carrel.storage.folders import output_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_ID = 2
 PREDICTION_THRESHOLD = 0.7
 MIX_KEEP_SHARE = 0.6
 
@@ -51,6 +56,17 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return tokenized(documents, default_tokenizer(spark)).drop("token_ids")
 
 
+def token_file_round_trip(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Store all documents as token files, and read back each one's place, length and CRC-32."""
+    path = (output_folder(spark, output) / "token_files").path
+    encoder = PieceEncoder.from_file(_tokenizer_path(tokenizer_folder, TOKENIZER_FILE))
+    write_token_files(read_corpus_table(spark, folder, "documents"), encoder, path, end_id=END_ID)
+    stored = read_token_files(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def license_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The common licenses that each document carries."""
     return scan_licenses(read_corpus_table(spark, folder, "documents"))
@@ -95,10 +111,7 @@ def balanced_mixture(documents: DataFrame, profile: Column) -> Mixture:
 
 def default_tokenizer(spark: SparkSession, tokenizer_folder: str | None = None) -> Tokenizer:
     """The multilingual vocabulary in ``tokenizer_folder``, or else in ``$TOKENIZER_DIR``."""
-    folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {RANKS_FILE}")
-    return Tokenizer.from_file(spark, f"{folder}/{RANKS_FILE}")
+    return Tokenizer.from_file(spark, _tokenizer_path(tokenizer_folder, RANKS_FILE))
 
 
 def tokenized(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -115,6 +128,13 @@ def tokenized(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def _tokenizer_path(tokenizer_folder: str | None, name: str) -> str:
+    folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return f"{folder}/{name}"
+
+
 def _prediction(held_out: tuple[int, int]) -> list[Column | str]:
     predicted = (F.col("score") >= PREDICTION_THRESHOLD).cast("int")
     return ["doc_id", in_fold(*held_out).alias("held_out"), "score", predicted.alias("predicted")]
