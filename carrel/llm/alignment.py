@@ -1,6 +1,7 @@
 """A longest common subsequence in linear memory (Hirschberg, 1975)."""
 
 from collections.abc import Hashable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -37,8 +38,19 @@ def _equal_start(first: list[int], second: list[int]) -> int:
 
 
 def _lengths(first: list[int], second: list[int]) -> np.ndarray:
-    """How long a common subsequence ``first`` has with each prefix of ``second``."""
-    items, lengths = np.array(second, np.int32), np.zeros(len(second) + 1, np.int32)
+    """How long a common subsequence ``first`` has with each prefix of ``second``.
+
+    A row of the usual table is one long number, with a 0 bit where it rises (Hyyrö, 2004).
+    """
+    items = np.array(second, np.int32)
+
+    @lru_cache(maxsize=256)
+    def places_of(item: int) -> int:
+        return int.from_bytes(np.packbits(items == item, bitorder="little"), "little")
+
+    row = ones = (1 << len(second)) - 1
     for item in first:
-        lengths[1:] = np.maximum.accumulate(np.maximum(lengths[1:], lengths[:-1] + (items == item)))
-    return lengths
+        matched = row & places_of(item)
+        row = ((row + matched) | (row - matched)) & ones
+    rises = np.frombuffer((row ^ ones).to_bytes(len(second) // 8 + 1, "little"), np.uint8)
+    return np.cumsum(np.r_[0, np.unpackbits(rises, count=len(second), bitorder="little")], dtype=int)

@@ -3,47 +3,75 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.operators.ordering import rank_all
 from carrel.session import shuffle_partitions
 
+Key = int | bytes
+
+
+class Blocks(NamedTuple):
+    """Equal ranges of a key: the first key of each, and the lowest and highest that it sees."""
+
+    firsts: list[Key]
+    lowest: list[Key]
+    highest: list[Key]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, reach: int) -> "Blocks":
+        """One range per shuffle partition, which also sees the ``reach`` keys before and after it.
+
+        Keys are numbers or bytes and never null. Only a few keys per block are collected.
+        """
+        ranked = rank_all(rows.select(key).distinct(), [key])
+        total = ranked.count()
+        size = max(1, math.ceil(total / shuffle_partitions(rows.sparkSession)))
+        offset = (F.col("rank") - 1) % size
+        at_edge = (offset < max(reach, 1)) | (offset >= size - max(reach, 1))
+        key_at = dict(ranked.where(at_edge | (F.col("rank") == total)).select("rank", key).collect())
+        starts = range(1, total + 1, size)
+        return cls(
+            [key_at[start] for start in starts],
+            [key_at[max(1, start - reach)] for start in starts],
+            [key_at[min(total, start + size - 1 + reach)] for start in starts],
+        )
+
+    def place(self, rows: DataFrame, key: Column | str, until: Column | None = None) -> DataFrame:
+        """Each row in every ``block`` that sees its key, or any key from there ``until`` another.
+
+        A row with a key of its own is ``at_home`` in one of them.
+        """
+        firsts, lowest, highest = self
+
+        def places_of(first: Key, last: Key) -> list[tuple[int, bool]]:
+            home = bisect_right(firsts, first) - 1
+            blocks = range(bisect_left(highest, first), bisect_right(lowest, last))
+            return [(block, block == home) for block in blocks]
+
+        @F.arrow_udf("array<struct<block: int, at_home: boolean>>")
+        def places(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            kind = pa.list_(pa.struct({"block": pa.int32(), "at_home": pa.bool_()}))
+            for first, last in batches:
+                yield pa.array(list(map(places_of, first.to_pylist(), last.to_pylist())), kind)
+
+        placed = rows.withColumn("_places", places(key, key if until is None else until))
+        return placed.select(*rows.columns, F.inline_outer("_places"))
+
+    def deal(self, placed: DataFrame) -> DataFrame:
+        """Placed rows, one block to a partition."""
+        return placed.repartitionById(max(1, len(self.firsts)), "block")
+
 
 def in_overlapping_blocks(rows: DataFrame, key: str, reach: int) -> DataFrame:
     """Deal rows into equal ranges of ``key``, one ``block`` to a partition.
 
     Each row is ``at_home`` in one block. A block also gets copies of the rows of the ``reach`` keys
-    before and after it, so what a row finds beside it doesn't depend on where blocks are cut. Keys
-    are numbers or bytes and never null. Only a few keys per block are collected.
+    before and after it, so what a row finds beside it doesn't depend on where blocks are cut.
     """
-    ranked = rank_all(rows.select(key).distinct(), [key])
-    total = ranked.count()
-    size = max(1, math.ceil(total / shuffle_partitions(rows.sparkSession)))
-    offset = (F.col("rank") - 1) % size
-    at_edge = (offset < reach) | (offset >= size - reach) | (F.col("rank") == total)
-    key_at = dict(ranked.where(at_edge).select("rank", key).collect())
-
-    starts = range(1, total + 1, size)
-    firsts = [key_at[start] for start in starts]
-    lowest = [key_at[max(1, start - reach)] for start in starts]
-    highest = [key_at[min(total, start + size - 1 + reach)] for start in starts]
-
-    def places_of(value: int | bytes) -> list[tuple[int, bool]]:
-        home = bisect_right(firsts, value) - 1
-        blocks = range(bisect_left(highest, value), bisect_right(lowest, value))
-        return [(block, block == home) for block in blocks]
-
-    @F.arrow_udf("array<struct<block: int, at_home: boolean>>")
-    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct({"block": pa.int32(), "at_home": pa.bool_()}))
-        for keys in batches:
-            yield pa.array([places_of(value) for value in keys.to_pylist()], kind)
-
-    return (
-        rows.withColumn("_places", places(key))
-        .select(*rows.columns, F.inline_outer("_places"))
-        .repartitionById(max(1, len(starts)), "block")
-    )
+    blocks = Blocks.of(rows, key, reach)
+    return blocks.deal(blocks.place(rows, key))

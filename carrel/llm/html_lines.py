@@ -1,201 +1,220 @@
 """Reading a page of HTML, however broken, as lines of text and what the markup says about them."""
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
-# Elements that start a line; that have no content; whose content is never shown as text.
-_BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
-    " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
-    " ol p pre section summary table tbody td tfoot th thead tr ul".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title"
-    " video".split()
-)
-# Elements whose end tag may be left out before the next of their kind.
-_SELF_ENDING = frozenset("a dd dt li td th tr".split())
-# Elements that hold running text, and those that set off a region even without a class.
-_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
-_CONTAINERS = frozenset("article body div main td".split())
-# Distances in the element tree are told apart up to this many steps.
-_FAR = 6
-
-# The tags, roles and words in a class or id that mark a part of a page as something else than text.
-_ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_ASIDE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+from carrel.llm.markup import BLOCKS, LABELS, RAW_TEXT, SELF_ENDING, VOID, Meanings, Role
+
+# A start or end tag with its attributes, a comment, or any other declaration. The standard
+# library's parser finds the same, at several times the cost.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?:"[^"]*+"|'[^']*+')? )*+) (?:>|\Z)
+           | !-- (?: -?> | .*? (?:--!?>|\Z) )
+           | [!?/] [^>]*+ (?:>|\Z) )""",
+    re.DOTALL | re.VERBOSE,
 )
-# In an article, or under one of these in a class or id, a header is that of the text, not the site.
-_STORY_WORDS = frozenset("article entry post story".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
-_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 
 
 class Line(NamedTuple):
-    """The text of one block, and where it stands.
-
-    Blocks share a ``region`` if they lie in one container, or in several of the same class.
-    ``distance`` counts the steps in the tree from the element around the last headline.
-    """
+    """The text of one block, and where it stands."""
 
     text: str
-    region: int
-    distance: int
-    is_aside: bool
-    in_article: bool
+    # A hash of the path of containers and named blocks. One slot of a template has one path.
+    path: int
+    # How deep the innermost container lies, and the innermost block that holds the line before too.
+    depth: int
+    meets: int
+    # 2 inside an article, 1 inside the main part of the page, else 0.
+    marking: int
     is_headline: bool
+    is_label: bool
     is_link: bool
+    is_aside: bool
+    # The number of the innermost element that may be an aside, and that of the outermost which
+    # only lists like records, as a thread of comments does. Each is 0 if there is none.
+    doubt: int
+    thread: int
 
 
-def read_lines(html: str) -> list[Line]:
-    """The visible lines in page order, with references decoded and white space made one space."""
-    reader = _Reader()
-    # The parser gives up on marked sections that it doesn't know. Browsers read them as comments.
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
-    reader.close()
+def read_lines(html: str, meanings: Meanings | None = None) -> list[Line]:
+    """The visible lines in page order, with references decoded and white space made one space.
+
+    Pages that share ``meanings`` are read faster.
+    """
+    reader = _Reader(Meanings() if meanings is None else meanings)
+    position = int(html.startswith("\N{BYTE ORDER MARK}"))
+    while found := _MARKUP.search(html, position):
+        if found.start() > position:
+            reader.text(html[position : found.start()])
+        position = found.end()
+        is_end, tag, attributes = found.groups()
+        if is_end:
+            reader.end(tag.lower())
+        elif tag:
+            reader.start(tag := tag.lower(), attributes)
+            if attributes.endswith("/") and _SELF_CLOSED.search(attributes):
+                reader.end(tag)
+            elif tag in RAW_TEXT:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    reader.text(html[position:])
     return reader.lines()
 
 
 @dataclass(slots=True, eq=False)
-class _Element:
+class _Block:
     tag: str
-    parent: "_Element | None" = None
-    # The region of the element's own text, and that of the blocks inside it.
-    region: int = 0
-    inner_region: int = 0
-    is_unseen: bool = False
-    is_aside: bool = False
-    in_article: bool = False
+    number: int = 0
+    parent: "_Block | None" = None
+    role: Role = Role.TEXT
+    level: int = 0
+    # The path and depth of the block's own text, and those of the blocks inside it.
+    path: int = 0
+    depth: int = 0
+    inner_path: int = 0
+    inner_depth: int = 0
+    marking: int = 0
     in_story: bool = False
-    holds_headline: bool = False
+    cells: int = 0
+    # What is known once the block has ended.
     chars: int = 0
-    # For an inline element, the block that it lies in.
-    block: "_Element | None" = None
-
-    def surroundings(self) -> Iterator["_Element"]:
-        """The nearest blocks around the element, innermost first."""
-        element = self
-        for _ in range(_FAR):
-            if element.parent:
-                yield (element := element.parent.block or element.parent)
-
-
-class _Reader(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self._top = _Element("")
-        self._elements = [self._top]
+    holds_headline: bool = False
+    holds_section: bool = False
+    records: int = 0
+    record_path: int | None = None
+    is_mixed: bool = False
+    # What it inherits after that.
+    is_aside: bool = False
+    doubt: int = 0
+    thread: int = 0
+
+    def report_to_parent(self) -> None:
+        parent = self.parent
+        parent.chars += self.chars
+        parent.holds_headline |= self.holds_headline
+        parent.holds_section |= self.holds_section
+        if self.tag in ("div", "article") and not self.holds_section:
+            parent.is_mixed |= parent.record_path not in (None, self.inner_path)
+            parent.records, parent.record_path = parent.records + 1, self.inner_path
+        elif self.tag not in LABELS:
+            parent.is_mixed = True
+
+    def inherit(self, page_chars: int) -> None:
+        parent = self.parent
+        # What holds the headline and most of the text wraps the page, whatever it is called.
+        wraps_page = self.holds_headline and self.chars > page_chars / 2
+        self.is_aside = parent.is_aside or (self.role is Role.ASIDE and not wraps_page)
+        is_doubted = self.role is Role.DOUBTFUL and not self.holds_headline
+        self.doubt = self.number if is_doubted else parent.doubt
+        is_thread = self.records > 1 and not (self.is_mixed or self.holds_headline)
+        self.thread = parent.thread or self.number * (is_thread and self.chars < page_chars)
+
+
+class _Open(NamedTuple):
+    tag: str
+    block: _Block
+    is_unseen: bool
+
+
+class _Reader:
+    def __init__(self, meanings: Meanings):
+        self._meanings = meanings
+        self._blocks = [_Block("")]
+        self._stack = [_Open("", self._blocks[0], False)]
         self._open: Counter[str] = Counter()
-        self._regions: dict[tuple, int] = {}
-        self._found: list[tuple[Line, _Element]] = []
-        self._around_headline: dict[_Element, int] = {}
+        self._found: list[tuple[str, _Block, int, bool, bool]] = []
         self._pieces: list[str] = []
-        self._holder: _Element | None = None
+        self._holder: _Block | None = None
         self._only_links, self._after_break = True, False
+        # The shallowest level since the last line began, and what that was when this one did.
+        self._shallowest = self._meets = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag == "br":  # One break is white space; two in a row part paragraphs.
             if self._after_break:
                 self._end_line()
             self._pieces.append(" ")
             self._after_break = True
-        elif tag in _BLOCKS and (self._top.tag == "p" or not self._top.is_unseen):
+        elif tag in BLOCKS and (self._stack[-1].tag == "p" or not self._stack[-1].is_unseen):
             self._end_line()
             self._close("p")
-        if tag in _SELF_ENDING and self._top.tag == tag:
-            self._close(tag)
-        if tag not in _VOID:
-            self._top = self._child(tag, {name: value or "" for name, value in attrs})
-            self._elements.append(self._top)
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS and not self._top.is_unseen:
+        while self._stack[-1].tag in SELF_ENDING.get(tag, ()):
+            self._close(self._stack[-1].tag)
+        if tag not in VOID:
+            self._enter(tag, attributes)
+
+    def end(self, tag: str) -> None:
+        if tag in BLOCKS and not self._stack[-1].is_unseen:
             self._end_line()
         self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if self._top.is_unseen:
+    def text(self, text: str) -> None:
+        _, block, is_unseen = self._stack[-1]
+        if is_unseen:
             return
-        self._pieces.append(data)
-        if data.strip():
-            self._holder = self._holder or self._top.block or self._top
+        self._pieces.append(text := unescape(text))
+        if text.strip():
+            if not self._holder:
+                self._holder, self._meets, self._shallowest = block, self._shallowest, block.level
             self._only_links &= self._open["a"] > 0
             self._after_break = False
 
     def lines(self) -> list[Line]:
         self._end_line()
-        root, *others = self._elements
-        for element in reversed(others):
-            element.parent.chars += element.chars
-            element.parent.holds_headline |= element.holds_headline
-        for element in others:
-            # What holds the headline and most of the text wraps the page, whatever it is called.
-            wraps_page = element.holds_headline and element.chars > root.chars / 2
-            element.is_aside = element.parent.is_aside or (element.is_aside and not wraps_page)
-        return [line._replace(is_aside=block.is_aside) for line, block in self._found]
-
-    def _child(self, tag: str, attributes: dict[str, str]) -> _Element:
-        parent = self._top
-        child = _Element(tag, parent, region=parent.inner_region, inner_region=parent.inner_region)
-        child.in_article, child.in_story = parent.in_article, parent.in_story
-        child.is_unseen = parent.is_unseen or tag in _UNSEEN or _is_hidden(attributes)
-        if tag not in _BLOCKS:
-            child.block = parent.block or parent
-            return child
-        # Paragraphs and headings have ids to link to, which say nothing about their kind.
-        kinds = ("class",) if tag in _PROSE else ("class", "id")
-        names = " ".join(attributes.get(kind, "") for kind in kinds).strip()
-        if names:
-            child.region = child.inner_region = self._region(parent.inner_region, tag, names)
-        elif tag in _CONTAINERS:
-            child.inner_region = self._region(child)
-        role = attributes.get("role", "").lower()
-        child.in_article |= tag in ("article", "main") or role in ("article", "main")
-        child.holds_headline = tag in ("h1", "main")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        child.in_story |= child.in_article or not words.isdisjoint(_STORY_WORDS)
-        child.is_aside = tag not in ("html", "body") and (
-            tag in _ASIDE_TAGS
-            or role in _ASIDE_ROLES
-            or not words.isdisjoint(_ASIDE_WORDS)
-            or ("header" in (tag, *words) and not child.in_story)
-        )
-        return child
-
-    def _region(self, *identity) -> int:
-        return self._regions.setdefault(identity, len(self._regions) + 1)
+        root, *others = self._blocks
+        for block in reversed(others):
+            if block.chars:
+                block.report_to_parent()
+        for block in others:
+            block.inherit(root.chars)
+        return [
+            Line(
+                *(text, own.path, own.depth, meets, own.marking, is_headline),
+                *(own.tag in LABELS, is_link, own.is_aside, own.doubt, own.thread),
+            )
+            for text, own, meets, is_headline, is_link in self._found
+        ]
+
+    def _enter(self, tag: str, attributes: str) -> None:
+        _, block, is_unseen = self._stack[-1]
+        meaning = self._meanings[tag, attributes]
+        if tag in BLOCKS:
+            parent, level = block, block.level + 1
+            path = inner_path = parent.inner_path
+            if meaning.step:
+                # The cells of a row differ by their place, as the columns of a layout do.
+                parent.cells += tag == "td"
+                inner_path = zlib.crc32(meaning.step, path + parent.cells)
+            block = _Block(tag, len(self._blocks), parent, meaning.role, level)
+            # In a story, a header is that of the text and not of the site.
+            block.in_story = parent.in_story or meaning.is_story
+            if meaning.is_header and not block.in_story:
+                block.role = Role.ASIDE
+            block.path, block.inner_path = inner_path if meaning.is_named else path, inner_path
+            block.inner_depth = level if meaning.is_container else parent.inner_depth
+            block.depth = block.inner_depth if meaning.is_named else parent.inner_depth
+            block.marking = max(parent.marking, meaning.marking)
+            block.holds_headline, block.holds_section = tag in ("h1", "main"), tag == "h2"
+            self._blocks.append(block)
+        self._stack.append(_Open(tag, block, is_unseen or meaning.is_unseen))
+        self._open[tag] += 1
 
     def _close(self, tag: str) -> None:
         """End the innermost open element of a kind, and all that were left open inside it."""
         closed = None
-        while self._open[tag] and closed != tag:
-            closed, self._top = self._top.tag, self._top.parent
+        while closed != tag and self._open[tag]:
+            closed = self._stack.pop().tag
             self._open[closed] -= 1
+            self._shallowest = min(self._shallowest, self._stack[-1].block.level)
 
     def _end_line(self) -> None:
         if block := self._holder:
-            text, is_headline = " ".join("".join(self._pieces).split()), self._open["h1"] > 0
-            steps = {element: n for n, element in enumerate(block.surroundings())}
-            if is_headline:
-                self._around_headline = steps
-            ways = (n + self._around_headline.get(element, _FAR) for element, n in steps.items())
-            flags = False, block.in_article, is_headline, self._only_links
-            self._found.append((Line(text, block.region, min([_FAR, *ways]), *flags), block))
-            block.chars += len(text)
+            text = " ".join("".join(self._pieces).split())
+            self._found.append((text, block, self._meets, self._open["h1"] > 0, self._only_links))
+            block.chars, block.is_mixed = block.chars + len(text), True
         self._pieces, self._holder, self._only_links = [], None, True
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))

@@ -1,39 +1,44 @@
 """Extracting the main text of web pages by differencing each against its nearest URLs.
 
 Pages that lie side by side in a host's paths come from one template. Their lines are aligned by
-longest common subsequence, and what they share is deleted. Differencing alone errs in two ways,
-and the markup corrects both: adverts and comments differ from page to page without being text,
-and two articles may well quote the same sentence.
+longest common subsequence, and what they share is deleted. But a neighbour may be a copy of the
+page, and from the two alone a copy can't be told from another short text in a large template. So a
+first pass counts, over all pages of each host, which lines recur at which element paths.
+:mod:`carrel.llm.articles` says how the two kinds of evidence decide.
 """
 
 import pickle
-from collections import Counter, deque
-from collections.abc import Iterable, Iterator, Sequence
+import re
+import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import chain, groupby, islice, repeat
-from tempfile import SpooledTemporaryFile
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from carrel.llm.alignment import common_subsequence
+from carrel.llm.articles import line_key, main_lines
 from carrel.llm.batches import over_texts
-from carrel.llm.blocks import in_overlapping_blocks
+from carrel.llm.blocks import Blocks
 from carrel.llm.corpus import or_empty
 from carrel.llm.html_lines import Line, read_lines
+from carrel.llm.markup import Meanings
+from carrel.operators.joins import lookup
+from carrel.storage.scratch import materialize
 
-# Two pages that share this much of their text are copies, and show nothing about the template.
-_COPY_SHARE = 0.9
-# In the search for the body, text counts this much less for each step away from the headline.
-_NEARNESS = 0.6
-_PAGES_AT_A_TIME = 64
-_RUN_BYTES_IN_MEMORY = 2**22
+# A line is common if one in this many of a host's pages has it. A host thus has at most this many
+# times as many common lines as its average page has lines, however large it is.
+COMMON_ONE_IN = 16
 
-_LINES = pa.list_(pa.struct(zip(Line._fields, ["string", "int32", "int32", *["bool"] * 4])))
+_PAGES_AT_A_TIME = 64
+# Every page with any line counts under this key too, which no line has.
+_ANY_LINE = 0
+_LETTER = re.compile(r"[^\W\d]")
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})
 # The host, without user, port and a leading "www.", and then the path with its query.
 _URL = r"(?is)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)[^/?#]*([^#]*)"
@@ -42,229 +47,116 @@ _URL = r"(?is)^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]
 class _Page(NamedTuple):
     page_id: int | None
     url: str | None
-    host: str
-    block: int
     lines: list[Line]
-
-
-class _Run:
-    """Adjacent copies that wait for their partners, on disk if they are many."""
-
-    def __init__(self, first: _Page):
-        self.first, self._sizes, self._file = first, [], SpooledTemporaryFile(_RUN_BYTES_IN_MEMORY)
-
-    def add(self, page: _Page) -> None:
-        self._sizes.append(self._file.write(_packed(page)))
-
-    def drain(self) -> Iterator[_Page]:
-        with self._file as file:
-            file.seek(0)
-            yield from (_unpacked(file.read(size)) for size in self._sizes)
+    # How often the row is repeated; 0 if it is only here as another block's neighbour.
+    results: int
 
 
 def extract_main_text(pages: DataFrame, *, reach: int = 4) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for each row ``(page_id, url, html)``.
 
-    A host's pages are ordered by path and then ``page_id``. Adjacent copies, exact or near, form a
-    run, and any other page is a run of its own. A page is compared with the first page of up to
-    ``reach`` runs on either side, however long those are. Hosts are cut into ranges, so a large one
-    is shared among tasks. The lines are shuffled once, and only a few pages at the edges of each
-    range are collected. The text's blocks are joined by an empty line.
+    A host's pages are ordered by path and then ``page_id``, and each is compared with the ``reach``
+    on either side. Hosts are cut into overlapping ranges, so a large one is shared among tasks and
+    the result doesn't depend on the cuts. The lines are shuffled once, and no page is collected or
+    broadcast. The text's blocks are joined by an empty line.
 
-    Null or empty HTML gives an empty text and is nobody's partner. A page without a URL, or whose
-    host has no different page, is judged by its markup alone. Repeated rows each get a result.
+    Null or empty HTML gives an empty text. A page without a URL, or whose host has no different
+    page, is judged by its markup alone. Repeated rows are one neighbour, and each gets a result.
+    A page of any length is read whole; aligning two that share n lines in different orders takes
+    some n * n / 30 machine steps.
     """
     host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
-    page_id = F.col("page_id").cast("bigint")
-    place = F.concat_ws("\0", F.lower(host), path, F.lpad(F.hex(page_id), 16, "0"))
-    read = pages.select(
-        page_id.alias("page_id"),
-        "url",
-        F.lower(host).alias("host"),
-        place.cast("binary").alias("place"),
-        F.xxhash64("url", "html").alias("content"),
-        _lines_of("html").alias("lines"),
+    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.lower(host).alias("host"))
+    row_id = (F.lpad(F.hex(number), 16, "0") for number in ("page_id", F.xxhash64("url", "html")))
+    pages = pages.withColumn("place", F.concat_ws("\0", "host", path, *row_id).cast("binary"))
+    blocks = Blocks.of(pages, "place", reach)
+
+    lines = over_texts(_packed_lines, "binary", "html").alias("lines")
+    placed = blocks.place(pages.select("host", "place", "page_id", "url", lines), "place")
+    first, last = (F.concat("host", F.lit(end)).cast("binary") for end in "\0\1")
+    templates = blocks.place(common_lines(pages), first, last)
+    dealt = blocks.deal(placed.unionByName(templates, allowMissingColumns=True))
+    # A host's common lines have no place, and so come before its pages.
+    texts = dealt.sortWithinPartitions("block", "host", "place").mapInArrow(
+        partial(_extract, reach), "page_id bigint, url string, text string"
     )
-    blocks = _shuffled_once(
-        in_overlapping_blocks(read, "place", reach=1)
-        .where("at_home")
-        .sortWithinPartitions("place", "content")
-        .select(*_Page._fields)
-    )
-    extract = partial(_extract_block, reach, _surroundings(blocks, reach))
-    texts = blocks.mapInArrow(extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def main_lines(page: Sequence[Line], neighbours: Sequence[Sequence[Line]]) -> list[str]:
-    """The lines of a page that are left once it is differenced against its neighbours.
+def common_lines(pages: DataFrame) -> DataFrame:
+    """``(host, common)``: the keys of the lines that recur on a host, each with its ``pages``.
 
-    The body is the region that holds most of what the page doesn't share. Outside it, one
-    neighbour that has a line is enough to delete it. Inside it, half of them must have it, and all
-    of at least four if the markup vouches for an article or the line lies amid the page's own text.
+    A line that only copies of one story have doesn't recur, however many they are.
     """
-    shared = [own for other in neighbours if (own := _shared_lines(page, other)) is not None]
-    votes = Counter(chain.from_iterable(shared))
-    originality = [len(shared) - votes[place] + 0.01 for place in range(len(page))]
-    article, body = _article(page, originality)
-    own = [place for place in article if not votes[place]]
-    amid_own = range(min(own, default=0), max(own, default=0))
-
-    def stays(place: int, line: Line) -> bool:
-        if line.region != body and not line.is_headline:
-            return not votes[place] and not line.is_link
-        if line.in_article or place in amid_own:
-            return votes[place] < max(len(shared), 4)
-        return votes[place] < max(len(shared) / 2, 1)
-
-    return [page[place].text for place in article if stays(place, page[place])]
-
-
-def _article(page: Sequence[Line], originality: Sequence[float]) -> tuple[list[int], int | None]:
-    """The places of the article's lines, and the region of its body.
-
-    Unless the markup sets the article off, it runs from the headline to the end of the body. What
-    is the page's own but comes after that is taken for comments and adverts.
-    """
-    lines = {place: line for place, line in enumerate(page) if not line.is_aside}
-    titled = any(line.is_headline and line.in_article for line in lines.values())
-    weights = Counter()
-    for place, line in lines.items():
-        if line.in_article or not titled:
-            chars = 0 if line.is_link or line.is_headline else len(line.text)
-            weights[line.region, line.in_article] += (
-                chars * originality[place] * _NEARNESS**line.distance
-            )
-    if not weights:
-        return [], None
-    body, is_marked = max(weights, key=weights.get)
-    in_body = [place for place, line in lines.items() if line.region == body]
-    longest = max(in_body, key=lambda place: len(page[place].text) * originality[place])
-    headlines = [place for place, line in lines.items() if line.is_headline and place <= longest]
-    start = max(headlines, key=originality.__getitem__, default=in_body[0])
-    if is_marked:
-        outside = None if titled else start
-        return [place for place, line in lines.items() if line.in_article or place == outside], body
-    return [place for place in lines if start <= place <= in_body[-1]], body
-
-
-def _shared_lines(page: Sequence[Line], other: Sequence[Line]) -> list[int] | None:
-    """The places of the page's lines that align with the other's; None if the two are copies."""
-    shared = common_subsequence([line.text for line in page], [line.text for line in other])
-    shared_chars = _chars(page[place] for place in shared)
-    is_copy = shared_chars >= _COPY_SHARE * max(_chars(page), _chars(other))
-    return None if is_copy or not other else shared
-
-
-def _chars(lines: Iterable[Line]) -> int:
-    return sum(len(line.text) for line in lines if not line.is_aside)
-
-
-def _lines_of(html: Column | str) -> Column:
-    def read(run: list[bytes]) -> pa.Array:
-        return pa.array([read_lines(page.decode(errors="replace")) for page in run], _LINES)
-
-    return over_texts(read, from_arrow_type(_LINES), html)
+    outline = over_texts(_outlines, "keys array<bigint>, story bigint", "html").alias("outline")
+    recurring = materialize(
+        pages.where(F.col("host") != "")
+        .select("host", outline)
+        .select("host", "outline.story", F.explode_outer("outline.keys").alias("key"))
+        .groupBy("host", "key")
+        .agg(F.count("key").alias("pages"), (F.min("story") < F.max("story")).alias("varied"))
+        .where("varied")
+    )
+    sizes = recurring.where(F.col("key") == _ANY_LINE).select("host", F.col("pages").alias("size"))
+    return (
+        lookup(recurring.where(F.col("key") != _ANY_LINE), materialize(sizes), "host", "inner")
+        .where(F.col("pages") * COMMON_ONE_IN >= F.col("size"))
+        .groupBy("host")
+        .agg(F.collect_list(F.struct("key", "pages")).alias("common"))
+    )
 
 
-def _shuffled_once(rows: DataFrame) -> DataFrame:
-    """The same partitions in the same order, which all later jobs read from one shuffle's files."""
-    spark, plan = rows.sparkSession, rows._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
+def _read(run: list[bytes]) -> Iterator[list[Line]]:
+    meanings = Meanings()
+    return (read_lines(html.decode(errors="replace"), meanings) for html in run)
 
 
-def _surroundings(blocks: DataFrame, reach: int) -> Broadcast:
-    """By block, packed: the last page with lines before it, and those that start nearby runs."""
-    schema = "block int, firsts array<binary>, last binary"
-    edges = blocks.mapInArrow(partial(_edges_of_block, reach), schema).collect()
-    firsts, spans, previous = [], {}, _packed(None)
-    for block, own, last in sorted(edges):
-        start = len(firsts)
-        firsts += own[1:] if _continues(_unpacked(own[0]), _unpacked(previous)) else own
-        spans[block], previous = (previous, start, len(firsts)), last
-    around = {
-        block: (last, firsts[max(0, start - reach - 1) : start], firsts[end : end + reach])
-        for block, (last, start, end) in spans.items()
-    }
-    return blocks.sparkSession.sparkContext.broadcast(around)
+def _outlines(run: list[bytes]) -> pa.Array:
+    """Each page's distinct line keys, and a hash that asides, links and clocks don't change."""
+    outlines = []
+    for lines in _read(run):
+        texts = (line.text for line in lines if not (line.is_aside or line.is_link))
+        story = zlib.crc32("\n".join(filter(_LETTER.search, texts)).encode(errors="replace"))
+        outlines.append(([_ANY_LINE, *set(map(line_key, lines))] if lines else [], story))
+    return pa.array(outlines, pa.struct({"keys": pa.list_(pa.int64()), "story": pa.int64()}))
 
 
-def _edges_of_block(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first pages of a block's outer runs, and its last page with lines, if it has any."""
-    head, tail, last = [], deque(maxlen=reach + 1), None
-    for page in _pages_of(batches):
-        if page.lines:
-            if not _continues(page, last):
-                (head if len(head) <= reach else tail).append(page)
-            last = page
-    if last:
-        firsts = [_packed(page) for page in chain(head, tail)]
-        columns = [pa.array([last.block], pa.int32()), [firsts], [_packed(last)]]
-        yield pa.record_batch(columns, ["block", "firsts", "last"])
+def _packed_lines(run: list[bytes]) -> pa.Array:
+    """Plain tuples, since classes reach a task by value and can't be pickled by name there."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(pickle.dumps(list(map(tuple, lines)))) for lines in _read(run)])
 
 
-def _extract_block(
-    reach: int, surroundings: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    results = (
-        (page.page_id, page.url, "\n\n".join(main_lines(page.lines, neighbours)))
-        for block, pages in groupby(_pages_of(batches), lambda page: page.block)
-        for page, neighbours in _with_neighbours(pages, reach, surroundings.value.get(block))
+def _extract(reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        row
+        for batch in batches
+        for start in range(0, len(batch), _PAGES_AT_A_TIME)
+        for row in batch.slice(start, _PAGES_AT_A_TIME).to_pylist()
     )
-    while rows := list(islice(results, _PAGES_AT_A_TIME)):
-        yield pa.record_batch([list(column) for column in zip(*rows)], _RESULT)
+    hosts = groupby(rows, itemgetter("block", "host"))
+    results = chain.from_iterable(_texts(own, reach if host else 0) for (_, host), own in hosts)
+    while part := list(islice(results, _PAGES_AT_A_TIME)):
+        yield pa.record_batch([list(column) for column in zip(*part)], _RESULT)
 
 
-def _with_neighbours(
-    pages: Iterable[_Page], reach: int, around: tuple[bytes, list[bytes], list[bytes]] | None
-) -> Iterator[tuple[_Page, list[list[Line]]]]:
-    """Each page of a block, with the lines that start the runs near its own on its host."""
-    last, before, after = around or (_packed(None), [], [])
+def _texts(rows: Iterator[Mapping], reach: int) -> Iterator[tuple]:
+    """The results for one block's part of one host, with ``2 * reach + 1`` pages in memory."""
+    first = next(rows)
+    common = {line["key"]: line["pages"] for line in first["common"] or []}
     window = deque([None] * (2 * reach + 1), maxlen=2 * reach + 1)
-
-    def advance(first: _Page | None) -> Iterator[tuple[_Page, list[list[Line]]]]:
-        if own := window[reach]:
-            near = [run.first for run in window if run and run is not own]
-            lines = [other.lines for other in near if other.host and other.host == own.first.host]
-            yield from zip(own.drain(), repeat(lines))
-        window.append(first and _Run(first))
-
-    for first in before:
-        yield from advance(_unpacked(first))
-    previous = _unpacked(last)
-    for page in pages:
-        if not page.lines:
-            yield page, []
-            continue
-        if not _continues(page, previous):
-            yield from advance(page)
-        window[-1].add(previous := page)
-    for first in islice(chain(map(_unpacked, after), repeat(None)), 2 * reach + 1):
-        yield from advance(first)
-
-
-def _continues(page: _Page, previous: _Page | None) -> bool:
-    """Whether the page is a copy of the one before it on its host."""
-    same_host = previous is not None and previous.host == page.host
-    return same_host and _shared_lines(page.lines, previous.lines) is None
-
-
-def _packed(page: _Page | None) -> bytes:
-    """Plain tuples, since the classes reach a task by value and can't be pickled by name there."""
-    return pickle.dumps(page and (*page[:-1], [tuple(line) for line in page.lines]))
-
-
-def _unpacked(packed: bytes) -> _Page | None:
-    page = pickle.loads(packed)
-    return page and _Page(*page[:-1], [Line(*line) for line in page[-1]])
-
-
-def _pages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
-    for batch in batches:
-        for start in range(0, len(batch), _PAGES_AT_A_TIME):
-            part = batch.slice(start, _PAGES_AT_A_TIME)
-            fields = part["lines"].flatten().flatten()
-            lines = map(Line, *(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
-            rows, lengths = part.drop_columns("lines").to_pylist(), part["lines"].value_lengths()
-            for row, length in zip(rows, lengths.to_pylist()):
-                yield _Page(**row, lines=list(islice(lines, length)))
+    for arriving in chain(_pages(rows if common else chain([first], rows)), [None] * reach):
+        window.append(arriving)
+        if (page := window[reach]) and page.results:
+            neighbours = [other.lines for other in window if other and other is not page]
+            text = "\n\n".join(main_lines(page.lines, neighbours, common))
+            yield from repeat((page.page_id, page.url, text), page.results)
+
+
+def _pages(rows: Iterable[Mapping]) -> Iterator[_Page]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for _, repeats in groupby(rows, itemgetter("place")):
+        row = next(repeats)
+        lines = list(map(Line._make, pickle.loads(decompress(row["lines"]))))
+        results = 1 + sum(1 for _ in repeats) if row["at_home"] else 0
+        yield _Page(row["page_id"], row["url"], lines, results)

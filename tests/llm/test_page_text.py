@@ -1,7 +1,9 @@
 """All pages and addresses here are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -9,9 +11,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carrel.llm.alignment import common_subsequence
+from carrel.llm.articles import main_lines
 from carrel.llm.html_lines import read_lines
-from carrel.llm.page_text import extract_main_text, main_lines
+from carrel.llm.page_text import extract_main_text
 from carrel.llm.queries import page_texts
+from carrel.session import temporary_settings
 from tests.llm.support import LONG_TEXT, prose, sample_column, with_clashes
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -120,6 +124,119 @@ def test_article_is_found_in_layouts_without_telling_names(layout):
     assert text_of(page(1), page(2), page(3)) == blocks(1)
 
 
+# For each host: its articles, in which {0} is the title and {1} to {3} are paragraphs, and what must
+# be left of them. {4} is text of the page's own that is no part of the article.
+WHOLE = "{0}|{1}|{2}|{3}"
+HOSTS = {
+    "remark": ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}<p>{3}</div>', WHOLE),
+    "category": ('<h1>{0}</h1><article class="post category-social"><p>{1}<p>{2}<p>{3}', WHOLE),
+    "two-classes": (
+        '<h1>{0}</h1><div class="column social"><p>{1}<p>{2}<div class="x ad">{4}</div><p>{3}</div>',
+        WHOLE,
+    ),
+    "anchor": (
+        '<article><h1>{0}</h1><p>{1}<section id="related-work"><p>{2}</section><p>{3}</article>',
+        WHOLE,
+    ),
+    "wrapped": (
+        "<div><h1>{0}</h1></div><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div>",
+        WHOLE,
+    ),
+    "continued": ("<div><h1>{0}</h1><p>{1}<p>{2}</div><div><p>{3}</div>", WHOLE),
+    "lead": (
+        '<div class="a"><h1>{0}</h1><p>{1}</div><div class="b"><div><p>{2}</div><div><p>{3}</div></div>',
+        WHOLE,
+    ),
+    "last": ('<div><h1>{0}</h1><p>{1}<p>{2}<p class="last">{3}</div>', WHOLE),
+    "recipes": (
+        "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>{1}<li>Salt</ul>"
+        '<h2 class="t">Method</h2><p>{2}<p>Serve hot.<p class="x">Print this</article>',
+        "{0}|Ingredients|{1}|Salt|Method|{2}|Serve hot.",
+    ),
+    "facts": (
+        '<h1>{0}</h1><div class="a"><table><tr><th>Name<th>Use<tr><td>{1}<td>{2}</table></div>',
+        "{0}|Name|Use|{1}|{2}",
+    ),
+    "discussed": (
+        '<h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class="z"><h3>Comments</h3><p>{4}</div>',
+        WHOLE,
+    ),
+    "short": ("".join(f"<div>{prose(n, 40)}</div>" for n in range(900, 910)) + "<div>{0}", "{0}"),
+}
+
+
+@pytest.fixture(scope="module")
+def extracted(spark):
+    """For each of the hosts, the texts found on its nine pages and those expected."""
+    rows, expected = [], defaultdict(list)
+    for host, (article, text) in HOSTS.items():
+        for n in range(9):
+            own = [f"Title {n}", *(prose(10 * n + part, 60 - 9 * part) for part in range(1, 5))]
+            closed = article.format(*own) + "</article></div>"
+            page = f"<div>Welcome to us</div>{closed}<div>Since 1999</div>"
+            rows.append((len(rows), f"http://{host}/{n}", page))
+            expected[host].append(text.format(*own).replace("|", "\n\n"))
+    found = defaultdict(list)
+    for row in sorted(extract_main_text(pages_of(spark, rows)).collect()):
+        found[row.url.split("/")[2]].append(row.text)
+    return found, expected
+
+
+@pytest.mark.parametrize("host", HOSTS)
+def test_articles_stay_whole_and_lose_their_template(extracted, host):
+    found, expected = extracted
+    assert found[host] == expected[host]
+
+
+def by_plain_differencing(pages: list[list[str]]) -> list[str]:
+    """The texts of one host's flat pages, whose common lines all come in one order."""
+    stories = {tuple(page) for page in pages if page}
+    counts = Counter(line for page in pages for line in page)
+    for line, count in counts.items():
+        is_common = 16 * count >= sum(map(bool, pages))
+        counts[line] *= is_common and sum(line in story for story in stories) > 1
+
+    texts = []
+    for n, page in enumerate(pages):
+        template = {one for one in page if counts[one] >= 0.9 * max(map(counts.get, page)) > 0}
+        rest = set(page) - template
+        ballots = [
+            common
+            for other in pages[max(n - 4, 0) : n] + pages[n + 1 : n + 5]
+            if (common := set(page) & set(other))
+            and sum(map(len, common & rest)) < 0.9 * sum(map(len, rest))
+        ]
+        voted = {line for line in page if 2 * sum(line in own for own in ballots) >= len(ballots)}
+        own = [place for place, line in enumerate(page) if line not in (template, voted)[any(ballots)]]
+        texts.append("\n\n".join(page[own[0] : own[-1] + 1] if own else []))
+    return texts
+
+
+@pytest.mark.parametrize("partitions", [1, 8, 200])
+def test_pairing_voting_and_deleting_match_a_plain_version(spark, partitions):
+    chance, rows, expected = random.Random(5), [], []
+    for host, size in enumerate([1, 2, 5, 20, 120]):
+        pages = []
+        while len(pages) < size:
+            section = len(pages) // 25
+            top = [f"Site {host}", f"Section {section}", f"Offer {chance.randrange(3)}"]
+            story = [prose(chance.randrange(10**6), chance.choice([2, 200])) for _ in range(2)]
+            page = [*top[chance.randrange(2) :], *story, "Goodbye"] * (chance.random() < 0.9)
+            pages += [page] * chance.choice([1, 1, 1, 2, 12])
+        for n, page in enumerate(pages):
+            rows.append((len(rows), f"http://h{host}/{n:03}", "".join(f"<p>{one}" for one in page)))
+        expected += by_plain_differencing(pages)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        found = extract_main_text(pages_of(spark, rows))
+        assert_same_rows(found.select("page_id", "text"), enumerate(expected))
+
+
+def test_repetitive_pages_are_aligned_quickly():
+    chance = random.Random(0)
+    first, second = ([chance.randrange(2) for _ in range(20_000)] for _ in range(2))
+    assert 16_000 < len(common_subsequence(first, second)) < 16_500
+
+
 def test_pages_are_compared_within_their_host_and_section_across_tasks(spark):
     sections = ["http://big.test/news", "https://WWW.big.test:8443/sport", "http://small.test/news"]
     places = [sections[n % 2] for n in range(200)] + [sections[2]] * 2
