@@ -1,5 +1,6 @@
 """The wordings by which common licenses are recognized."""
 
+from itertools import product
 from typing import NamedTuple
 
 
@@ -11,11 +12,59 @@ class LicenseTemplate(NamedTuple):
     text: str
 
 
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are"
+    " permitted provided that the following conditions are met"
+)
+
+# The GNU licenses: their short and long names, and their versions as notices and SPDX write them.
+_GNU_LICENSES = (
+    ("GPL", "GNU General Public License", {"2": "2.0", "3": "3.0"}),
+    ("LGPL", "GNU Lesser General Public License", {"2.1": "2.1", "3": "3.0"}),
+    ("AGPL", "GNU Affero General Public License", {"3": "3.0"}),
+)
+
+# The Creative Commons licenses: their short and long names and categories; and their versions.
+_CC_LICENSES = (
+    ("BY", "Attribution", "permissive"),
+    ("BY-SA", "Attribution-ShareAlike", "copyleft"),
+    ("BY-ND", "Attribution-NoDerivatives", "restricted"),
+    ("BY-NC", "Attribution-NonCommercial", "restricted"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike", "restricted"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "restricted"),
+)
+_CC_VERSIONS = ("2.0", "3.0", "4.0")
+# The other ways in which notices spell the terms.
+_CC_SPELLINGS = {
+    "NonCommercial": ("Non-Commercial",),
+    "NoDerivatives": ("NoDerivs", "No Derivatives"),
+    "ShareAlike": ("Share Alike",),
+}
+
+
+def _gnu_wordings(short: str, name: str, version: str) -> tuple[str, ...]:
+    return (
+        f"{name}, version {version}",
+        f"{name} v{version}",
+        f"GNU {short} v{version}",
+        f"under the {short}v{version}",
+        f"you can redistribute it and/or modify it under the terms of the {name} as published by"
+        f" the Free Software Foundation, either version {version} of the License, or (at your"
+        " option) any later version",
+    )
+
+
+def _cc_wordings(short: str, name: str, version: str) -> tuple[str, ...]:
+    spellings = product(*((term, *_CC_SPELLINGS.get(term, ())) for term in name.split("-")))
+    names = (f"Creative Commons {'-'.join(terms)} {version}" for terms in spellings)
+    return f"CC {short} {version}", f"creativecommons.org/licenses/{short}/{version}", *names
+
+
 # For each SPDX identifier and category: usual one-line notices, and passages of the public text.
-_WORDINGS = {
+_IDENTIFIED = {
     ("MIT", "permissive"): (
         "under the MIT License",
-        "SPDX-License-Identifier: MIT",
+        "terms of the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files (the Software), to deal in the Software"
         " without restriction, including without limitation the rights to use, copy, modify, merge,"
@@ -23,62 +72,58 @@ _WORDINGS = {
     ),
     ("Apache-2.0", "permissive"): (
         "Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        "Apache License 2.0",
+        "Apache 2.0 License",
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file"
         " except in compliance with the License. You may obtain a copy of the License at",
     ),
-    ("BSD", "permissive"): (
-        "under the BSD License",
-        "Redistribution and use in source and binary forms, with or without modification, are"
-        " permitted provided that the following conditions are met",
-    ),
+    **{
+        (f"BSD-{n}-Clause", "permissive"): (f"BSD {n}-Clause License", f"{n}-Clause BSD License")
+        for n in (2, 3)
+    },
     ("ISC", "permissive"): (
         "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies",
     ),
-    ("CC-BY-4.0", "permissive"): ("CC BY 4.0", "Creative Commons Attribution 4.0"),
-    ("CC0-1.0", "public domain"): ("CC0 1.0 Universal",),
+    ("CC0-1.0", "public domain"): ("CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"),
     ("Unlicense", "public domain"): (
         "This is free and unencumbered software released into the public domain",
     ),
-    **{
-        (f"GPL-{version}.0", "copyleft"): (
-            f"GNU General Public License, version {version}",
-            f"SPDX-License-Identifier: GPL-{version}.0",
-            "you can redistribute it and/or modify it under the terms of the GNU General Public"
-            f" License as published by the Free Software Foundation, either version {version} of"
-            " the License, or (at your option) any later version",
-        )
-        for version in (2, 3)
-    },
-    **{
-        (name, "copyleft"): (
-            f"GNU {kind} General Public License",
-            f"you can redistribute it and/or modify it under the terms of the GNU {kind} General"
-            " Public License as published by the Free Software Foundation, either version 3 of"
-            " the License, or (at your option) any later version",
-        )
-        for name, kind in (("LGPL", "Lesser"), ("AGPL", "Affero"))
-    },
     ("MPL-2.0", "copyleft"): (
         "Mozilla Public License, version 2.0",
+        "Mozilla Public License 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
-    ("CC-BY-SA-4.0", "copyleft"): ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    ("CC-BY-NC-4.0", "restricted"): (
-        "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0",
-    ),
-    ("CC-BY-NC-SA-4.0", "restricted"): ("CC BY-NC-SA 4.0",),
-    ("CC-BY-NC-ND-4.0", "restricted"): ("CC BY-NC-ND 4.0",),
-    ("CC-BY-ND-4.0", "restricted"): ("CC BY-ND 4.0",),
+    **{
+        (f"{short}-{identifier}", "copyleft"): _gnu_wordings(short, name, version)
+        for short, name, versions in _GNU_LICENSES
+        for version, identifier in versions.items()
+    },
+    **{
+        (f"CC-{short}-{version}", category): _cc_wordings(short, name, version)
+        for short, name, category in _CC_LICENSES
+        for version in _CC_VERSIONS
+    },
+}
+
+# Notices that name no single license.
+_UNIDENTIFIED = {
+    ("BSD", "permissive"): ("under the BSD License", _BSD_GRANT),
+    ("LGPL", "copyleft"): ("GNU Lesser General Public License",),
+    ("AGPL", "copyleft"): ("GNU Affero General Public License",),
     ("All-Rights-Reserved", "restricted"): ("All rights reserved",),
 }
 
-COMMON_LICENSES = tuple(
-    LicenseTemplate(name, category, text)
-    for (name, category), texts in _WORDINGS.items()
-    for text in texts
+COMMON_LICENSES = (
+    *(
+        LicenseTemplate(name, category, text)
+        for (name, category), texts in (_IDENTIFIED | _UNIDENTIFIED).items()
+        for text in texts
+    ),
+    *(
+        LicenseTemplate(name, category, f"SPDX-License-Identifier: {name}")
+        for name, category in _IDENTIFIED
+    ),
 )

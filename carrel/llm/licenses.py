@@ -2,7 +2,7 @@
 
 A notice is a sliver of its document, so their MinHash signatures would never agree. Both are
 therefore cut into short overlapping windows of shingles. Windows that agree on a band make a
-template a candidate for a document, and exact containment then decides.
+template a candidate for a document, and exact containment in one span of it then decides.
 """
 
 import math
@@ -52,14 +52,19 @@ def scan_licenses(
     templates: Sequence[LicenseTemplate] = COMMON_LICENSES,
     *,
     min_containment: float = 0.8,
+    max_stretch: float = 1.5,
     banding: Banding = Banding(),
 ) -> DataFrame:
     """``(doc_id, license, category, containment, shared_shingles)`` for each license of a document.
 
-    ``containment`` is the share of a template's distinct shingles that occur in the whole text.
+    ``containment`` is the largest share of a template's distinct shingles that any one span of the
+    text holds, a span having up to ``max_stretch`` times as many shingles as the template. So words
+    may be put into a notice, but fragments that lie far apart don't add up to one.
+
     A match is left out if a better one has all its shingles, as with two versions of one notice;
     equally good ones both stay. Null, empty and unlicensed texts give no row. Rows that repeat both
-    id and text count once, and a null id is an id like any other.
+    id and text count once, and a null id is an id like any other. A text of any length is scanned
+    whole, and takes some thirty times its size in memory meanwhile.
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARS:,} characters of templates at once")
@@ -74,7 +79,7 @@ def scan_licenses(
     )
 
     suspects = sift(texts, candidates.select("key"), "suspect").where("suspect")
-    shared = F.array_intersect("shingles", "wanted")
+    shared = F.col("shared")
     match = F.struct(
         (F.size(shared) / F.size("wanted")).alias("containment"),
         F.size(shared).alias("shared_shingles"),
@@ -82,11 +87,14 @@ def scan_licenses(
         "category",
         shared.alias("shared"),
     )
-    wanted = known.withColumn("wanted", F.array_distinct("shingles")).drop("shingles")
+    span = F.ceil(F.size("shingles") * max_stretch).cast("int")
+    wanted = known.withColumns({"wanted": F.array_distinct("shingles"), "span": span})
     matches = (
         _shingled(suspects.join(candidates, "key"), banding)
         .withColumn("template", F.explode("templates"))
-        .join(F.broadcast(wanted), "template")
+        .join(F.broadcast(wanted.drop("shingles")), "template")
+        .where(F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted") >= min_containment)
+        .transform(_with_best_span)
         .groupBy("key")
         .agg(F.collect_set(F.when(match["containment"] >= min_containment, match)).alias("matches"))
     )
@@ -95,6 +103,19 @@ def scan_licenses(
     )
 
 
+def _with_best_span(rows: DataFrame) -> DataFrame:
+    """Add ``shared``: the most ``wanted`` shingles that any ``span`` of the ``shingles`` holds."""
+    places = _range(F.size("shingles"))
+    starts = F.filter(places, lambda at: F.array_contains("wanted", F.get("shingles", at)))
+
+    def fuller(best: Column, start: Column) -> Column:
+        held = F.array_intersect("wanted", F.slice("shingles", start + 1, F.col("span")))
+        return F.when(F.size(held) > F.size(best), held).otherwise(best)
+
+    best = F.aggregate(starts, F.array().cast("array<bigint>"), fuller)
+    return rows.withColumn("shared", best)
+
+
 def _template_rows(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
     rows = [F.struct(*map(F.lit, (number, *own))) for number, own in enumerate(templates)]
     kind = "array<struct<template: int, license: string, category: string, text: string>>"
