@@ -49,7 +49,11 @@ class Tokenizer:
         return cls(spark, {base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, text: Column | str = "text") -> Column:
-        """The token ids of a whole text, as ``array<int>``; none for a null or empty text."""
+        """The token ids of a whole text, as ``array<int>``; none for a null or empty text.
+
+        Equal texts get equal ids. A text may be of any length; merging its longest unbroken piece
+        takes about 30 bytes of memory for each of the piece's.
+        """
         return over_texts(self._encode, "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:

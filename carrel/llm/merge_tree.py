@@ -5,17 +5,25 @@ leftmost lowest rank beneath it. Rank and position share one number, rank above
 plain minimum breaks ties to the left. The root names the next merge, which changes three leaves.
 """
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, MutableSequence, Sequence
+from functools import partial
 
 _NO_RANK = 2**31
+# Lists are faster, but take five times the memory of typed arrays.
+_LONGEST_IN_LISTS = 2**12
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> Sequence[int]:
     """The ranks of the tokens that remain when no two neighbours join to a token any more."""
     length = len(piece)
-    leaves = 1 << length.bit_length()
+    # The root has the minimum of all leaves whether or not their number is a power of two.
+    leaves = length + 1
     rank_of, no_pair = ranks.get, _NO_RANK * leaves
-    tree = [no_pair] * (2 * leaves)
+    wide = narrow = list
+    if length > _LONGEST_IN_LISTS:
+        wide, narrow = partial(array, "q"), partial(array, "i")
+    tree = wide([no_pair]) * (2 * leaves)
     for start in range(length - 1):
         tree[leaves + start] = rank_of(piece[start : start + 2], _NO_RANK) * leaves + start
     for node in range((leaves + length) // 2 - 1, 0, -1):
@@ -23,7 +31,7 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
         tree[node] = left if left < right else right
 
     # The live parts form a doubly linked list of their first bytes.
-    following, preceding = list(range(1, length + 2)), list(range(-1, length))
+    following, preceding = narrow(range(1, length + 2)), narrow(range(-1, length))
     while tree[1] < no_pair:
         start = tree[1] % leaves
         absorbed = following[start]
@@ -36,14 +44,14 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
             before = preceding[start]
             _update(tree, leaves + before, rank_of(piece[before:end], _NO_RANK) * leaves + before)
 
-    tokens, start = [], 0
+    tokens, start = narrow(), 0
     while start < length:
         tokens.append(ranks[piece[start : following[start]]])
         start = following[start]
     return tokens
 
 
-def _update(tree: list[int], node: int, value: int) -> None:
+def _update(tree: MutableSequence[int], node: int, value: int) -> None:
     """Set a leaf, and the minima above it for as long as they change."""
     while node and tree[node] != value:
         tree[node] = value

@@ -1,5 +1,6 @@
 """Near-duplicate groups from SimHash fingerprints (Charikar, 2002)."""
 
+import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
@@ -21,6 +22,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 
 _SEED = 42
+_SPACE_OR_END = re.compile(rb"\s|\Z")
 
 
 def simhash(text: Column | str = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -89,7 +91,7 @@ def _shingles(text: bytes, size: int) -> Iterator[Iterator[bytes]]:
     """All of a text's shingles, a stretch at a time. The last words of one open the next."""
     words, total, start = [], 0, 0
     while start < len(text):
-        stop = text.find(b" ", start + RUN_BYTES) + 1 or len(text)
+        stop = _SPACE_OR_END.search(text, start + RUN_BYTES).end()
         further = text[start:stop].lower().split()
         words = words[max(0, len(words) - size + 1) :] + further
         total, start = total + len(further), stop
