@@ -8,11 +8,12 @@ then kept with the product of its factors as its probability.
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import as_column
@@ -22,7 +23,9 @@ from carrel.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
-_MAX_SWEEPS = 500
+MAX_SWEEPS = 500
+EXPONENT = 0.7
+
 _TOLERANCE = 1e-6
 _MAX_FACTOR = 1e30
 _LOCAL_CELLS = 200_000
@@ -41,7 +44,7 @@ class Marginal:
 
     value: Column | str
     shares: Mapping[str, float] = field(default_factory=dict)
-    exponent: float = 0.7
+    exponent: float = EXPONENT
 
     def __post_init__(self):
         shares = self.shares.values()
@@ -61,22 +64,40 @@ class Mixture:
     factors: Mapping[str, DataFrame]
     deviation: float
 
+    @property
+    def converged(self) -> bool:
+        """Whether every target is met."""
+        return self.deviation < _TOLERANCE
+
+    def reading(self, values: Sequence[Column | str]) -> "Mixture":
+        """The same mix for a table that has each marginal's value in another column."""
+        return replace(self, levels=dict(zip(self.levels, map(_level_of, values))))
+
     def weigh(
-        self, documents: DataFrame, carry: Sequence[Column | str] = ("*",), seed: int = 0
+        self,
+        documents: DataFrame,
+        carry: Sequence[Column | str] = ("*",),
+        seed: int = 0,
+        key: Column | str | None = None,
     ) -> DataFrame:
         """Each document's ``carry``, its ``probability`` of being kept, and if it is ``selected``.
 
-        Id and text decide the draw, so a retried task draws the same. ``carry`` is shuffled only
-        for a marginal with too many values to broadcast.
+        These two replace columns of the same names. Id and text decide the draw, or a ``key`` that
+        stands for them, so a retried task draws the same. ``carry`` is shuffled only for a marginal
+        with too many values to broadcast.
         """
-        return self._drawn(documents, carry, seed).select("row.*", "probability", "selected")
+        verdict = "probability", "selected"
+        drawn = self._drawn(documents, carry, seed, document_key() if key is None else key)
+        return drawn.withColumn("row", F.col("row").dropFields(*verdict)).select("row.*", *verdict)
 
     def draw(self, documents: DataFrame, seed: int = 0) -> DataFrame:
         """The whole rows of the documents that :meth:`weigh` selects."""
-        return self._drawn(documents, ["*"], seed).where("selected").select("row.*")
+        return self._drawn(documents, ["*"], seed, document_key()).where("selected").select("row.*")
 
-    def _drawn(self, documents: DataFrame, carry: Sequence[Column | str], seed: int) -> DataFrame:
-        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key()), 11) / 2.0**53
+    def _drawn(
+        self, documents: DataFrame, carry: Sequence[Column | str], seed: int, key: Column | str
+    ) -> DataFrame:
+        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / 2.0**53
         rows = documents.select(
             F.struct(*carry).alias("row"),
             chance.alias("chance"),
@@ -92,6 +113,7 @@ def fit_mixture(
     tokens: Column | str,
     keep_share: float,
     *,
+    max_sweeps: int = MAX_SWEEPS,
     local_cells: int = _LOCAL_CELLS,
 ) -> Mixture:
     """Rake the tokens of all documents to the marginals, for a mix of ``keep_share`` of them.
@@ -99,7 +121,8 @@ def fit_mixture(
     No document is repeated: a value with too few tokens is kept whole, and the others make up for
     it. Null or negative token counts are 0; such documents are drawn like others with their values,
     and a value without any tokens has a factor of 1. Repeated rows each count, and are drawn
-    together. A corpus without tokens is kept whole.
+    together. A corpus without tokens is kept whole. If a target is still missed after
+    ``max_sweeps``, by however little, that is logged and the mix has not ``converged``.
 
     Up to ``local_cells`` combinations of values are raked in memory, and more across the cluster.
     That affects the speed and never the result.
@@ -119,14 +142,35 @@ def fit_mixture(
 
     supply = (F.col("tokens") / (keep_share * total)).alias("supply")
     fit = _fit_in_memory if size <= local_cells else _fit_across_cluster
-    factors, deviation = fit(cells.select(*levels, supply), named)
-    if deviation > 0.01:
-        log.warning("Not all targets can be met; one is off by %.0f%% of the mix", 100 * deviation)
-    return Mixture(levels, factors, deviation)
+    mixture = Mixture(levels, *fit(cells.select(*levels, supply), named, max_sweeps))
+    if not mixture.converged:
+        message = "After %d sweeps, a target is still off by %.2g of the mix"
+        log.warning(message, max_sweeps, mixture.deviation)
+    return mixture
+
+
+def evened_within(
+    documents: DataFrame, value: str, within: str, tokens: str, exponent: float = EXPONENT
+) -> Marginal:
+    """Targets that even out a few values ``within`` each value of another evened-out column.
+
+    If the two columns go together, as topics do with languages, evening out each on its own would
+    set targets that contradict each other. These never do.
+    """
+    cells = documents.where(F.col(tokens) > 0).groupBy(within, value).sum(tokens)
+    own, same = cells[2], Window.partitionBy(within)
+    wish = F.sum(own).over(same) ** exponent * own**exponent / F.sum(own**exponent).over(same)
+    wishes = dict(cells.withColumn("wish", wish).groupBy(value).sum("wish").collect())
+    # Rounding hides the order in which the tasks' sums came in.
+    total = sum(wishes.values())
+    return Marginal(value, {own: round(wish / total, 9) for own, wish in wishes.items()})
 
 
 def rake(
-    supply: np.ndarray, indexes: Sequence[np.ndarray], targets: Sequence[np.ndarray]
+    supply: np.ndarray,
+    indexes: Sequence[np.ndarray],
+    targets: Sequence[np.ndarray],
+    max_sweeps: int = MAX_SWEEPS,
 ) -> tuple[list[np.ndarray], float]:
     """The factors for each dimension's levels, and the largest gap to a target that remains.
 
@@ -140,15 +184,16 @@ def rake(
         given = supply * np.minimum(weights, 1)
         return np.bincount(indexes[dimension], given, len(targets[dimension]))
 
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(max_sweeps):
+        corrected = 0
         for dimension, target in enumerate(targets):
             now = reached(dimension)
+            corrected += abs(now - target).sum()
             change = np.divide(target, now, out=np.ones_like(now), where=now > 0)
             factors[dimension] = np.minimum(factors[dimension] * change, _MAX_FACTOR)
-        deviation = max(abs(reached(d) - target).max() for d, target in enumerate(targets))
-        if deviation < _TOLERANCE:
+        if corrected < _TOLERANCE:
             break
-    return factors, float(deviation)
+    return factors, float(max(abs(reached(d) - target).max() for d, target in enumerate(targets)))
 
 
 def _level_of(value: Column | str) -> Column:
@@ -170,7 +215,7 @@ def _with_probability(rows: DataFrame, factors: Mapping[str, DataFrame]) -> Data
 
 
 def _fit_in_memory(
-    cells: DataFrame, marginals: Mapping[str, Marginal]
+    cells: DataFrame, marginals: Mapping[str, Marginal], max_sweeps: int
 ) -> tuple[dict[str, DataFrame], float]:
     """Each marginal's table of levels and factors, and the deviation, from :func:`rake`."""
     table = cells.toArrow().sort_by([(name, "ascending") for name in marginals])
@@ -181,7 +226,7 @@ def _fit_in_memory(
         _targets(marginal, own.dictionary.to_pylist(), np.bincount(index, supply))
         for marginal, own, index in zip(marginals.values(), coded, indexes)
     ]
-    factors, deviation = rake(supply, indexes, targets)
+    factors, deviation = rake(supply, indexes, targets, max_sweeps)
     tables = {
         name: cells.sparkSession.createDataFrame(pa.table({name: own.dictionary, "factor": factor}))
         for name, own, factor in zip(marginals, coded, factors)
@@ -190,7 +235,7 @@ def _fit_in_memory(
 
 
 def _fit_across_cluster(
-    cells: DataFrame, marginals: Mapping[str, Marginal]
+    cells: DataFrame, marginals: Mapping[str, Marginal], max_sweeps: int
 ) -> tuple[dict[str, DataFrame], float]:
     """The sweeps of :func:`rake` on stored tables, of which only totals are collected."""
     # The tables are replaced in turn, so the newest are one for each marginal.
@@ -209,13 +254,14 @@ def _fit_across_cluster(
     now, target = F.col("now"), F.col("target")
     change = F.when(now > 0, target / now).otherwise(1.0)
     factor = F.least(F.col("factor") * change, F.lit(_MAX_FACTOR)).alias("factor")
-    for _ in range(_MAX_SWEEPS):
+    gap = F.abs(now - target).alias("gap")
+    for _ in range(max_sweeps):
         for name in marginals:
-            tables[name] = state.store(reached(name).select(name, "target", factor))
-        deviation = max(reached(name).agg(F.max(F.abs(now - target))).first()[0] for name in tables)
-        if deviation < _TOLERANCE:
+            tables[name] = state.store(reached(name).select(name, "target", factor, gap))
+        gaps = reduce(DataFrame.union, (table.select("gap") for table in tables.values()))
+        if gaps.agg(F.sum("gap")).first()[0] < _TOLERANCE:
             break
-    return tables, deviation
+    return tables, max(reached(name).agg(F.max(gap)).first()[0] for name in tables)
 
 
 def _target_column(marginal: Marginal, levels: DataFrame, name: str) -> Column:

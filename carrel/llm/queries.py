@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.llm.bpe import Tokenizer
-from carrel.llm.corpus import or_empty, read_corpus_table
+from carrel.llm.corpus import document_key, or_empty, read_corpus_table
 from carrel.llm.exact_dedup import find_exact_copies
 from carrel.llm.licenses import scan_licenses
-from carrel.llm.mixing import Marginal, Mixture, fit_mixture
+from carrel.llm.mixing import Marginal, Mixture, evened_within, fit_mixture
 from carrel.llm.page_text import extract_main_text
 from carrel.llm.piece_encoder import PieceEncoder
 from carrel.llm.quality import fit_quality, quality_score
 from carrel.llm.simhash import find_near_copies
 from carrel.llm.token_files import read_token_files, write_token_files
-from carrel.llm.topics import word_profile
+from carrel.llm.topics import learn_topics
 from carrel.llm.toxicity import judge_toxicity
 from carrel.llm.training import in_fold
 from carrel.storage.folders import output_folder
+from carrel.storage.scratch import materialize
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -78,12 +79,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's probability in the :func:`balanced_mixture`, and whether it was drawn."""
+    """Every document's topic, its probability in the :func:`balanced_mix`, and if it was drawn."""
     documents = read_corpus_table(spark, folder, "documents")
-    profile = word_profile()
-    measures = [profile[name].alias(name) for name in ("topic", "tokens")]
-    mixture = balanced_mixture(documents, profile)
-    return mixture.weigh(documents, carry=["doc_id", "source", "lang", *measures])
+    topics = learn_topics(documents, ["doc_id", "source", "lang", document_key()])
+    profiles = materialize(topics.profiles)
+    columns = ["doc_id", "source", "lang", "topic", "tokens"]
+    return _balanced_mixture(profiles).weigh(profiles, columns, key="key")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,10 +104,11 @@ def learning_labels(spark: SparkSession, folder: str, held_out: tuple[int, int])
     return read_corpus_table(spark, folder, "labels").where(~in_fold(*held_out))
 
 
-def balanced_mixture(documents: DataFrame, profile: Column) -> Mixture:
-    """A mix that evens out sources, languages and the topics of a :func:`word_profile`."""
-    marginals = [Marginal("source"), Marginal("lang"), Marginal(profile["topic"])]
-    return fit_mixture(documents, marginals, profile["tokens"], MIX_KEEP_SHARE)
+def balanced_mix(documents: DataFrame) -> DataFrame:
+    """The documents of a mix that evens out sources, languages and learned topics."""
+    topics = learn_topics(documents, ["source", "lang"])
+    mixture = _balanced_mixture(materialize(topics.profiles))
+    return mixture.reading(["source", "lang", topics.topic]).draw(documents)
 
 
 def default_tokenizer(spark: SparkSession, tokenizer_folder: str | None = None) -> Tokenizer:
@@ -128,6 +130,12 @@ def tokenized(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
+def _balanced_mixture(profiles: DataFrame) -> Mixture:
+    topics = evened_within(profiles, "topic", "lang", "tokens")
+    marginals = [Marginal("source"), Marginal("lang"), topics]
+    return fit_mixture(profiles, marginals, "tokens", MIX_KEEP_SHARE)
+
+
 def _tokenizer_path(tokenizer_folder: str | None, name: str) -> str:
     folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -1,38 +1,222 @@
-"""Token counts and rough topics, for mixing a corpus that comes with neither."""
+"""Token counts and learned topics, for mixing a corpus that comes with neither.
 
+Topics are found by k-means over hashed TF-IDF (Weinberger et al., 2009). The texts are read only
+twice: to count in how many documents each word occurs, and to fold each text's weights into a short
+sketch. All rounds of clustering read only the sketches. The mean sketch of a document's language
+is taken off its own, since the clusters would otherwise just be the languages.
+
+Sketches and centres are rounded so that their sums are exact, in whatever order they are taken.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from carrel.llm.batches import measured_in_parts, over_texts
+from carrel.llm.batches import over_texts, parts_of, runs
+from carrel.llm.corpus import or_empty
 from carrel.llm.words import Words
+from carrel.storage.scratch import materialize
+
+_BUCKET_BITS = 16
+_BUCKETS = 2**_BUCKET_BITS
+_DIMENSIONS = 128
+# Sketches are scaled to this length and rounded to whole numbers, centres to multiples of a step.
+_SKETCH_LENGTH, _CENTRE_STEP = 127, 2**-6
+# Languages are hashed into this many groups, which bounds the model however many there are.
+_LANGUAGE_GROUPS = 256
+# Shorter words are mostly grammar. An ideograph is a word of one letter, and does count.
+_KEYWORD_LETTERS = 4
+# A word in fewer documents than this can't mark a broad topic, and its weight fades.
+_RARE_SHARE = 0.03
+_STARTS, _ROUNDS_PER_START = 8, 15
+_ENTRIES = "place bigint, value bigint"
+
+
+class Topics(NamedTuple):
+    """Learned topics: the ``profiles`` of the corpus, and a column with any document's ``topic``."""
 
-# Shorter words are mostly grammar, and say more about a text's language than about its subject.
-_KEYWORD_LETTERS = 7
+    profiles: DataFrame
+    topic: Column
 
 
-def word_profile(text: Column | str = "text", topics: int = 8) -> Column:
-    """``struct<tokens, topic>``: a whole text's number of words, and a number below ``topics``.
+def learn_topics(
+    documents: DataFrame,
+    carry: Sequence[Column | str] = ("doc_id",),
+    *,
+    topics: int = 8,
+    rounds: int = 3,
+    start_rows: int = 2048,
+) -> Topics:
+    """Cluster the rows ``(text, lang)``. Profiles are ``(*carry, tokens, topic)``, one per row.
 
-    Long words are hashed into ``topics`` groups, and the group that a text uses most is its topic,
-    the lowest on a tie. Texts with the same keywords thus meet, but a group has no meaning of its
-    own: where real topic labels exist, mix by those. A null or empty text gives ``(0, 0)``.
+    ``tokens`` counts a whole text's words. The first centres are sought among ``start_rows``
+    sketches that a hash picks; word weights, language means and ``rounds`` of k-means cover all
+    rows. A null text is empty and a null language is one of its own. Equal texts of one language
+    have one topic, the lowest on a tie. Repeated rows each count, and an empty table gives no rows.
     """
-    return over_texts(partial(_profiles, topics), "struct<tokens: bigint, topic: bigint>", text)
+    sketch = partial(_sketches, _word_weights(documents))
+    group = F.pmod(F.hash("lang"), F.lit(_LANGUAGE_GROUPS))
+    measures = over_texts(partial(_packed, sketch), "tokens bigint, sketch binary")
+    sketched = materialize(
+        documents.select(F.struct(*carry).alias("row"), group.alias("group"), measures.alias("own"))
+    ).select("row", "group", "own.*")
+
+    model = _Model(np.zeros((1, _DIMENSIONS)), np.zeros((_LANGUAGE_GROUPS, _DIMENSIONS)))
+    sums, counts = _sums_by_group_and_topic(sketched, model)
+    model = replace(model, means=_means(sums[:, 0], counts[:, 0]))
+    picked = sketched.select("group", "sketch").orderBy(F.xxhash64("sketch"), "group")
+    sample = picked.limit(start_rows).toArrow()
+    vectors = _unpacked(sample["sketch"]) - model.means[sample["group"].to_numpy()]
+    model = replace(model, centres=_first_centres(np.unique(vectors, axis=0), topics))
+    for _ in range(rounds):
+        sums, counts = _sums_by_group_and_topic(sketched, model)
+        centred = sums.sum(axis=0) - counts.T @ model.means
+        model = replace(model, centres=_means(centred, counts.sum(axis=0)))
+
+    @F.arrow_udf("bigint")
+    def topic_of_sketch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for groups, sketches in batches:
+            yield pa.array(model.nearest(groups, _unpacked(sketches)))
+
+    @F.arrow_udf("bigint")
+    def topic_of_text(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for groups, texts in batches:
+            for run in runs(pc.binary_length(texts).to_numpy()):
+                yield pa.array(model.nearest(groups[run], sketch(texts[run].to_pylist())[1]))
+
+    profiles = sketched.select("row.*", "tokens", topic_of_sketch("group", "sketch").alias("topic"))
+    return Topics(profiles, topic_of_text(group, or_empty().cast("binary")))
+
+
+@dataclass(frozen=True)
+class _Model:
+    centres: np.ndarray
+    means: np.ndarray
+
+    def nearest(self, groups: pa.Array, sketches: np.ndarray) -> np.ndarray:
+        return _squared_distances(sketches - self.means[groups.to_numpy()], self.centres).argmin(1)
+
+
+def _word_weights(documents: DataFrame) -> np.ndarray:
+    """Each bucket's inverse document frequency, with the sign under which it enters a sketch."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The place after the last bucket counts the documents.
+        counts = np.zeros(_BUCKETS + 1, np.int64)
+        for (texts,) in (batch.columns for batch in batches):
+            counts[-1] += len(texts)
+            for run in runs(pc.binary_length(texts).to_numpy()):
+                np.add.at(counts, _keywords(texts[run].to_pylist()).keys % _BUCKETS, 1)
+        yield _as_entries(counts)
+
+    texts = documents.select(or_empty().cast("binary").alias("text"))
+    counts = _summed(texts.mapInArrow(counted, _ENTRIES), _BUCKETS + 1)
+    signs = np.where(np.arange(_BUCKETS) < _BUCKETS // 2, 1, -1)
+    shares = (1 + counts[:-1]) / (1 + counts[-1])
+    return (signs * -np.log(shares) * shares / (shares + _RARE_SHARE)).astype(np.float32)
+
+
+class _Keywords(NamedTuple):
+    """Each text's number of words, and each distinct ``text * buckets + bucket`` with its count."""
+
+    tokens: np.ndarray
+    keys: np.ndarray
+    counts: np.ndarray
+
+
+def _keywords(run: list[bytes]) -> _Keywords:
+    def keys_of(words: Words) -> np.ndarray:
+        keys = words.owners * _BUCKETS + (words.hashes() >> (64 - _BUCKET_BITS)).astype(np.int64)
+        return keys[(words.ends - words.starts >= _KEYWORD_LETTERS) | words.are_ideographs()]
+
+    if len(run) > 1:
+        words = Words(run)
+        return _Keywords(words.counts, *np.unique(keys_of(words), return_counts=True))
+    tokens, counts = 0, np.zeros(_BUCKETS, np.int64)
+    for words in (Words([part]) for part in parts_of(run[0])):
+        tokens += words.counts
+        np.add.at(counts, keys_of(words), 1)
+    return _Keywords(tokens, np.flatnonzero(counts), counts[counts > 0])
+
+
+def _sketches(weights: np.ndarray, run: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and its sketch."""
+    tokens, keys, counts = _keywords(run)
+    places = keys // _BUCKETS * _DIMENSIONS + keys % _DIMENSIONS
+    values = (1 + np.log(counts)) * weights[keys % _BUCKETS]
+    sums = np.bincount(places, values, len(run) * _DIMENSIONS).reshape(-1, _DIMENSIONS)
+    lengths = np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    return tokens, np.rint(sums * (_SKETCH_LENGTH / lengths)).astype(np.int8)
+
+
+def _packed(sketch: partial, run: list[bytes]) -> pa.Array:
+    tokens, sketches = sketch(run)
+    return pa.StructArray.from_arrays([tokens, list(map(bytes, sketches))], ["tokens", "sketch"])
+
+
+def _unpacked(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.int8).reshape(-1, _DIMENSIONS)
+
+
+def _sums_by_group_and_topic(sketched: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
+    """The sum and the number of the sketches of each language group that are nearest each centre."""
+    shape = _LANGUAGE_GROUPS, len(model.centres), _DIMENSIONS + 1
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((shape[0] * shape[1], shape[2]), np.int64)
+        for groups, packed in (batch.columns for batch in batches):
+            sketches = _unpacked(packed)
+            cells = groups.to_numpy() * shape[1] + model.nearest(groups, sketches)
+            for cell in np.unique(cells):
+                own = sketches[cells == cell]
+                sums[cell] += np.append(own.sum(axis=0), len(own))
+        yield _as_entries(sums.ravel())
+
+    entries = sketched.select("group", "sketch").mapInArrow(summed, _ENTRIES)
+    sums = _summed(entries, np.prod(shape)).reshape(shape)
+    return sums[:, :, :-1], sums[:, :, -1]
+
+
+def _as_entries(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"place": np.flatnonzero(values), "value": values[values != 0]})
+
+
+def _summed(entries: DataFrame, size: int) -> np.ndarray:
+    """The sum of the arrays that tasks gave :func:`_as_entries`."""
+    places, values = entries.groupBy("place").sum("value").toArrow().columns
+    total = np.zeros(size, np.int64)
+    total[places.to_numpy()] = values.to_numpy()
+    return total
+
+
+def _first_centres(vectors: np.ndarray, topics: int) -> np.ndarray:
+    """The best of several runs of k-means on a few vectors, each from far-apart ones."""
+    best, least_spread = np.zeros((topics, _DIMENSIONS)), np.inf
+    random = np.random.default_rng(0)
+    for _ in range(_STARTS if len(vectors) else 0):
+        centres = random.choice(vectors, size=1)
+        while len(centres) < topics:
+            gaps = _squared_distances(vectors, centres).min(axis=1) + 1
+            centres = np.vstack([centres, random.choice(vectors, p=gaps / gaps.sum())])
+        for _ in range(_ROUNDS_PER_START):
+            members = np.eye(topics)[_squared_distances(vectors, centres).argmin(axis=1)]
+            centres = _means(np.einsum("vc,vd->cd", members, vectors), members.sum(axis=0))
+        if (spread := _squared_distances(vectors, centres).min(axis=1).sum()) < least_spread:
+            best, least_spread = centres, spread
+    return best
 
 
-def _profiles(topics: int, run: list[bytes]) -> pa.Array:
-    counts = measured_in_parts(partial(_group_counts, topics), np.add, run)
-    columns = [counts.sum(axis=1), counts[:, :topics].argmax(axis=1)]
-    return pa.StructArray.from_arrays(columns, ["tokens", "topic"])
+def _means(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.rint(sums / np.maximum(counts, 1)[:, None] / _CENTRE_STEP) * _CENTRE_STEP
 
 
-def _group_counts(topics: int, texts: list[bytes]) -> np.ndarray:
-    """For each text, its keywords in each group, and then its other words."""
-    words, width = Words(texts), topics + 1
-    is_keyword = words.ends - words.starts >= _KEYWORD_LETTERS
-    groups = np.where(is_keyword, (words.hashes() % topics).astype(int), topics)
-    counts = np.bincount(words.owners * width + groups, minlength=len(texts) * width)
-    return counts.reshape(-1, width)
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    lengths = np.einsum("vd,vd->v", vectors, vectors)[:, None]
+    return lengths - 2 * np.einsum("vd,cd->vc", vectors, centres) + (centres**2).sum(axis=1)

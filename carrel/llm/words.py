@@ -1,5 +1,6 @@
 """Hashing the words and character n-grams of many texts at once."""
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -8,6 +9,7 @@ _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLER = np.uint64(0xD6E8FEB86659FD93)
 # Chinese and Japanese, which are written without spaces, start at this code point.
 _FIRST_IDEOGRAPH = 0x2E80
+_TO_LAST_BREAK = re.compile(rf".*\s|.*(?:[\W_]|[^\0-{chr(_FIRST_IDEOGRAPH - 1)}])|.*", re.DOTALL)
 
 
 class Words:
@@ -35,6 +37,10 @@ class Words:
         self._powers = np.cumprod(np.full(len(characters), _BASE, np.uint64))
         self._sums = np.cumsum(self._powers * self.codes)
 
+    def are_ideographs(self) -> np.ndarray:
+        """Whether each word is a single ideograph."""
+        return self.codes[self.starts] >= _FIRST_IDEOGRAPH
+
     def hashes(self, letters: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``letters``."""
         ends = self.ends if letters is None else np.minimum(self.ends, self.starts + letters)
@@ -44,6 +50,11 @@ class Words:
         return scrambled(placed * self._powers[-self.starts] * unshift)
 
 
+def whole_words(beginning: str) -> str:
+    """The beginning of a text, up to where no word goes on; all of it if there is no such place."""
+    return _TO_LAST_BREAK.match(beginning)[0]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """64-bit values mixed so that every bit depends on all others."""
     values = (values ^ (values >> 32)) * _SCRAMBLER

@@ -5,10 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.llm.mixing import Marginal, fit_mixture, rake
-from carrel.llm.queries import balanced_mixture, source_mix
-from carrel.llm.topics import word_profile
-from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents_of, odd_documents
+from carrel.llm.mixing import Marginal, evened_within, fit_mixture, rake
+from carrel.llm.queries import balanced_mix, source_mix
+from carrel.llm.topics import learn_topics
+from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents_of, odd_documents, prose
 from tests.support import frame, rows_of
 
 COLUMNS = "doc_id bigint, text string, source string, lang string, topic string, tokens bigint"
@@ -112,31 +112,83 @@ def test_contradicting_targets_are_reported(corpus):
     assert all(0 < p <= 1 for p, in rows_of(mixture.weigh(corpus).select("probability").distinct()))
 
 
-def test_odd_rows_and_empty_table(spark):
-    documents = odd_documents(spark)
-    mixture = balanced_mixture(documents, word_profile())
-    chances = [p for p, in rows_of(mixture.weigh(documents).select("probability"))]
-    assert len(chances) == len(ODD_DOCUMENTS) and all(0 < p <= 1 for p in chances)
-    given = Counter(rows_of(documents))
-    drawn = Counter(rows_of(mixture.draw(documents)))
-    assert drawn and all(count == given[row] for row, count in drawn.items())
-    nothing = odd_documents(spark, [])
-    assert rows_of(balanced_mixture(nothing, word_profile()).draw(nothing)) == []
+def test_too_few_sweeps_are_reported(corpus, caplog):
+    marginals = [Marginal("source"), Marginal("lang")]
+    mixture = fit_mixture(corpus, marginals, "tokens", 0.4, max_sweeps=2)
+    assert 1e-6 < mixture.deviation < 0.01 and not mixture.converged
+    assert "After 2 sweeps" in caplog.text
+
 
+def test_probabilities_are_those_of_raking_each_document(corpus):
+    rows = rows_of(corpus.where("doc_id < 600"))
+    marginals = [Marginal(column) for column in ("source", "lang", "topic")]
+    chances = {row[0]: 1.0 for row in rows}
+    for column in (2, 3, 4) * 30:
+        supply, now = Counter(), Counter()
+        for row in rows:
+            supply[row[column]] += row[5]
+            now[row[column]] += row[5] * chances[row[0]]
+        scale = 0.3 * supply.total() / sum(tokens**0.7 for tokens in supply.values())
+        for row in rows:
+            chances[row[0]] *= scale * supply[row[column]] ** 0.7 / now[row[column]]
+    few = corpus.where("doc_id < 600")
+    weighed = fit_mixture(few, marginals, "tokens", 0.3).weigh(few, ["doc_id"]).drop("selected")
+    assert dict(rows_of(weighed)) == pytest.approx(chances, abs=1e-5)
 
-def test_profiles_count_all_words_and_follow_keywords(spark):
-    texts = [None, "", LONG_TEXT, "a telescope, the Telescope and astronomy", "telescope"]
-    *empty, long, first, second = documents_of(spark, texts).select(word_profile()).collect()
-    assert [tuple(row[0]) for row in empty] == [(0, 0), (0, 0)]
-    assert (long[0].tokens, first[0].tokens, first[0].topic) == (60_000, 6, second[0].topic)
 
+def test_topics_that_go_with_languages_do_not_contradict_them(corpus):
+    tied = corpus.withColumn("topic", F.when(F.col("lang") == "en", F.col("topic")).otherwise("c"))
+    marginals = [Marginal("lang"), Marginal("topic"), evened_within(tied, "topic", "lang", "tokens")]
+    assert not fit_mixture(tied, marginals[:2], "tokens", 0.4).converged
+    assert fit_mixture(tied, marginals[::2], "tokens", 0.4).converged
 
-def test_sample_mix_evens_out_languages(spark, sample):
+
+def test_odd_rows_and_empty_table(spark, tmp_path):
+    documents = odd_documents(spark)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = source_mix(spark, tmp_path).collect()
+    assert len(verdicts) == len(ODD_DOCUMENTS) and all(0 < row.probability <= 1 for row in verdicts)
+    given = Counter(rows_of(documents))
+    drawn = Counter(rows_of(balanced_mix(documents)))
+    assert drawn and all(count == given[row] for row, count in drawn.items())
+    selected = Counter(row.doc_id for row in verdicts if row.selected)
+    assert selected == Counter(row[0] for row in drawn.elements())
+    assert rows_of(balanced_mix(odd_documents(spark, []))) == []
+    weighed = fit_mixture(documents, [Marginal("lang")], F.lit(1), 0.5).weigh(documents)
+    assert sorted(weighed.columns) == sorted(documents.columns)
+
+
+def test_profiles_count_all_words_however_a_long_text_is_parted(spark):
+    texts = [None, "", LONG_TEXT, "語" * 300_000, "wörter\n" * 100_000, "a telescope, the Telescope"]
+    profiles = sorted(learn_topics(documents_of(spark, texts), rounds=1).profiles.collect())
+    assert [row.tokens for row in profiles] == [0, 0, 60_000, 300_000, 100_000, 4]
+
+
+def test_planted_topics_are_recovered_across_languages(spark):
+    chance, rows = random.Random(2), []
+    for n in range(1200):
+        lang, subject = chance.choice(["en", "en", "fr"]), min(n % 8, 4)
+        usual = [f"{lang}{word}" for word in prose(n, 90).split()]
+        terms = [f"subject{subject}term{chance.randrange(40)}" for _ in range(30)]
+        rows.append((n, " ".join(usual + terms), lang, None))
+    documents = odd_documents(spark, rows)
+    topics = learn_topics(documents, topics=5)
+    found = dict(rows_of(topics.profiles.drop("tokens")))
+    agreeing = Counter((min(n % 8, 4), topic) for n, topic in found.items()).most_common(5)
+    assert len({topic for (_, topic), _ in agreeing}) == len({own for (own, _), _ in agreeing}) == 5
+    assert sum(count for _, count in agreeing) > 0.98 * len(rows)
+    assert dict(rows_of(documents.select("doc_id", topics.topic))) == found
+
+
+def test_sample_mix_meets_all_three_marginals(spark, sample):
     mix = source_mix(spark, sample)
-    before = shares(mix, "lang", "tokens")
-    after = shares(mix, "lang", F.col("tokens") * F.col("probability"))
-    total = sum(share**0.7 for share in before.values())
-    assert after == pytest.approx({k: share**0.7 / total for k, share in before.items()}, abs=1e-3)
+    expected = F.col("tokens") * F.col("probability")
+    for column in ("lang", "source"):
+        wishes = {value: share**0.7 for value, share in shares(mix, column, "tokens").items()}
+        wanted = {value: wish / sum(wishes.values()) for value, wish in wishes.items()}
+        assert shares(mix, column, expected) == pytest.approx(wanted, abs=1e-3)
+    wanted = evened_within(mix, "topic", "lang", "tokens").shares
+    assert shares(mix, "topic", expected) == pytest.approx(wanted, abs=1e-3)
 
 
 def test_impossible_shares_are_refused():
