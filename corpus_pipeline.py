@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder and ``docs`` all
 that the stage before kept. All but the last return whole rows of ``docs``, further columns
-included. Null texts count as empty, and an empty table stays empty. The first stage gives the
-session the ``BATCH_SETTINGS`` for which it has no value of its own.
+included. Null texts count as empty, texts of any length are read whole, and an empty table stays
+empty. The first stage gives the session the ``BATCH_SETTINGS`` for which it has no value yet.
 """
 
 import argparse
@@ -14,13 +14,12 @@ from carrel.llm.corpus import read_corpus_table
 from carrel.llm.exact_dedup import drop_exact_copies
 from carrel.llm.queries import (
     TOXICITY_HELD_OUT,
-    balanced_mixture,
+    balanced_mix,
     default_tokenizer,
     learning_labels,
     tokenized,
 )
 from carrel.llm.simhash import drop_near_copies
-from carrel.llm.topics import word_profile
 from carrel.llm.toxicity import drop_toxic
 from carrel.session import build_session
 from carrel.storage.scratch import Scratch
@@ -33,7 +32,10 @@ BATCH_SETTINGS = {
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labels, rejects. Without labels, all stay."""
+    """Drop what a classifier, trained on the folder's labels, rejects. Without labels, all stay.
+
+    A score that equals the threshold is rejected. Repeated rows stay or go together.
+    """
     for key, value in BATCH_SETTINGS.items():
         spark.conf.set(key, spark.conf.get(key, value))
     return drop_toxic(docs, learning_labels(spark, sf_dir, TOXICITY_HELD_OUT))
@@ -50,12 +52,18 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw a mix that evens out sources, languages and topics. Null is a value of its own."""
-    return balanced_mixture(docs, word_profile()).draw(docs)
+    """Draw a mix that evens out sources, languages and learned topics.
+
+    Null is a value of its own. Repeated rows each count, and are drawn together.
+    """
+    return balanced_mix(docs)
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row's text, and decode it again for a digest that shows nothing was lost."""
+    """Encode every row's text, and decode it again for a digest that shows nothing was lost.
+
+    Each of some repeated rows gets its own result.
+    """
     return tokenized(docs, default_tokenizer(spark))
 
 
