@@ -1,5 +1,6 @@
 """Running numpy over texts inside Spark tasks, a bounded number of bytes at a time."""
 
+import codecs
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from carrel.llm.corpus import or_empty
+from carrel.llm.words import whole_words
 
 # Arrays with an entry per byte of a run still fit in a processor's cache.
 RUN_BYTES = 2**17
@@ -41,19 +43,15 @@ def runs(sizes: Sequence[int], limit: int = RUN_BYTES) -> Iterator[slice]:
 
 
 def parts_of(text: bytes) -> Iterator[bytes]:
-    """The whole text in one or more parts of bounded size, cut after a space where there is one."""
+    """The whole text in one or more parts of bounded size, cut between words.
+
+    Only a single word that is longer than a part is cut inside, between two of its letters.
+    """
     start = 0
     while len(text) - start > RUN_BYTES:
-        stop = text.rfind(b" ", start, start + RUN_BYTES) + 1 or start + RUN_BYTES
-        yield text[start:stop]
-        start = stop
+        # The decoder holds back a character that the end of the window cuts through.
+        window, _ = codecs.utf_8_decode(text[start : start + RUN_BYTES], "surrogateescape", False)
+        part = whole_words(window).encode(errors="surrogateescape")
+        yield part
+        start += len(part)
     yield text[start:]
-
-
-def measured_in_parts(
-    measure: Callable[[list[bytes]], np.ndarray], combine: np.ufunc, run: list[bytes]
-) -> np.ndarray:
-    """``measure(run)``, a row per text. A long text's row is combined from those of its parts."""
-    if len(run) > 1:
-        return measure(run)
-    return combine.reduce([measure([part]) for part in parts_of(run[0])])

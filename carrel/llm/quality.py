@@ -28,6 +28,7 @@ def fit_quality(
 def quality_score(model: SubwordModel, text: Column | str = "text") -> Column:
     """How likely a whole text is of good quality, from 0 to 1, computed without a shuffle.
 
-    A null or empty text has no features and scores 0.5. Equal texts score the same.
+    A null or empty text has no features and scores 0.5. Equal texts score the same. A very long
+    text is read in parts, and loses no word pair or n-gram at the cuts.
     """
     return over_texts(lambda run: pa.array(model.scores(run)), "double", text)

@@ -1,11 +1,12 @@
 """A softmax classifier over averaged word and character n-gram vectors (Joulin et al., 2017)."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from carrel.llm.batches import measured_in_parts, parts_of
+from carrel.llm.batches import parts_of
 from carrel.llm.training import Sample
 from carrel.llm.words import Words, scrambled
 
@@ -56,7 +57,10 @@ class SubwordModel:
 
     def scores(self, run: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each whole text."""
-        sums = measured_in_parts(self._sums, np.add, run)
+        if len(run) > 1:
+            sums = self._sums(run)
+        else:
+            sums = sum(sign * self._sums([own]) for own, sign in _stretches(run[0], self._settings))
         return _softmax(sums[:, :_CLASSES] / np.maximum(sums[:, _CLASSES:], 1))[:, 1]
 
     def _sums(self, texts: list[bytes]) -> np.ndarray:
@@ -92,11 +96,31 @@ def _features(
         whole[words.text_ends - np.minimum(sizes, length)] = False
 
 
+def _stretches(text: bytes, settings: SubwordSettings) -> Iterator[tuple[bytes, int]]:
+    """Texts of bounded size whose features, added or taken off, are exactly those of the whole.
+
+    Each part is read behind the last few words before it, and what those alone give is taken off.
+    """
+    reach, before = max(2, *settings.ngram_lengths), b""
+    for part in parts_of(text):
+        if before:
+            starts = Words([before], fold_case=False).starts
+            ending = before.decode(errors="replace")[max(starts[: 1 - reach], default=1) - 1 :]
+            before = re.sub(r"[\W_]+", lambda gap: gap[0][-reach:], ending).encode()
+            yield before, -1
+        before += part
+        yield before, 1
+
+
 def _bag(text: bytes, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
     """A text's distinct buckets, and the share of its features that falls in each."""
-    found = [buckets for part in parts_of(text) for buckets, _ in _features([part], settings)]
-    buckets, counts = np.unique(np.concatenate(found), return_counts=True)
-    return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+    found = {1: [], -1: []}
+    for stretch, sign in _stretches(text, settings):
+        found[sign] += [buckets for buckets, _ in _features([stretch], settings)]
+    buckets, counts = np.unique(np.concatenate(found[1]), return_counts=True)
+    for surplus in found[-1]:
+        np.subtract.at(counts, buckets.searchsorted(surplus), 1)
+    return buckets[counts > 0], (counts[counts > 0] / max(counts.sum(), 1)).astype(np.float32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from carrel.llm.batches import over_texts
 from carrel.llm.corpus import or_empty
 from carrel.llm.text_cnn import CnnSettings, TextCnn
-from carrel.llm.training import draw_sample, usable_labels
+from carrel.llm.training import draw_sample, split_labels, usable_labels
 from carrel.operators.joins import lookup
 from carrel.operators.sieve import sift
 from carrel.storage.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.7
+MAX_TRAINING_ROWS = 10_000
 
 # Thresholds are chosen among the multiples of one over this number.
 _STEPS = 100
@@ -22,7 +23,7 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    max_rows: int = 10_000,
+    max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = 32 * 2**20,
     settings: CnnSettings = CnnSettings(),
 ) -> TextCnn:
@@ -47,7 +48,11 @@ def judge_toxicity(
 
     The score depends on the text alone. A row is rejected if it reaches the threshold of its
     language; a null language is the language ``""``. Repeated rows and rows without an id are
-    judged like any other. Unless it is given, the model is fitted on the same labels.
+    judged like any other, and a text of any length is scored whole.
+
+    Unless a model is given, one is fitted on some of the labels. A network is too sure of the rows
+    that it has seen, so thresholds are calibrated on all the others. With a model, all labels
+    serve to calibrate, and none of them should have trained it.
     """
     judged = _judged(documents, labels, model)
     return judged.select("row.doc_id", "lang", "score", "threshold", "rejected")
@@ -94,7 +99,10 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_each: int = 1
 
 def _judged(documents: DataFrame, labels: DataFrame, model: TextCnn | None) -> DataFrame:
     """Calibrate on the labelled rows first, so that each verdict is known as a row is scored."""
-    score = toxicity_score(model or fit_toxicity(documents, labels), "row.text")
+    if model is None:
+        training, labels = split_labels(labels, "toxic", MAX_TRAINING_ROWS)
+        model, labels = fit_toxicity(documents, training), materialize(labels)
+    score = toxicity_score(model, "row.text")
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     rows = documents.select(F.struct("*").alias("row"), doc_id, or_empty("lang").alias("lang"))
     labelled = sift(rows, labels.select(doc_id), "labelled").where("labelled")

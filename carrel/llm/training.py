@@ -11,6 +11,7 @@ from carrel.llm.corpus import or_empty
 from carrel.storage.scratch import materialize
 
 _MAX_EPOCHS = 40
+_RESERVED_ONE_IN = 5
 
 
 class Sample(NamedTuple):
@@ -36,27 +37,34 @@ def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
+def split_labels(labels: DataFrame, column: str, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The labels ``(doc_id, <column>)`` to train on, and all others, to calibrate on.
+
+    One id in five is never trained on, so that some are left even if all would fit the sample.
+    """
+    usable = usable_labels(labels, column)
+    is_reserved = F.pmod(F.hash(F.col("doc_id").cast("bigint")), F.lit(_RESERVED_ONE_IN)) == 0
+    training = materialize(_drawn_labels(usable.where(~is_reserved), max_rows))
+    others = usable.join(F.broadcast(training), "doc_id", "left_anti")
+    return training.toDF("doc_id", column), others.toDF("doc_id", column)
+
+
 def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
     """A repeatable random sample of the documents that :func:`usable_labels` covers.
 
     Each class gets half of ``max_rows`` and of ``max_bytes``, so a rare one is well represented.
     Texts are taken whole or not at all, and equal texts with the same label are taken once.
     """
-    order = [F.xxhash64("doc_id"), "doc_id"]
-    negative, positive = (
-        labels.where(F.col("label") == label).orderBy(*order).limit(max_rows // 2)
-        for label in (0, 1)
-    )
     drawn = materialize(
         documents.select("doc_id", or_empty().cast("binary").alias("text"))
         .where(F.length("text") <= max_bytes // 2)
-        .join(F.broadcast(negative.union(positive)), "doc_id")
+        .join(F.broadcast(_drawn_labels(labels, max_rows)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
         .withColumn("bytes", F.length("text"))
     )
     room, fitting = [max_bytes // 2] * 2, []
-    for _, doc_id, label, size in sorted(drawn.select(*order, "label", "bytes").collect()):
+    for _, doc_id, label, size in sorted(drawn.select(*_order(), "label", "bytes").collect()):
         if size <= room[label]:
             room[label] -= size
             fitting.append(doc_id)
@@ -64,3 +72,15 @@ def draw_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_byte
     rows = drawn.join(F.broadcast(ids), "doc_id").select("text", "label").collect()
     examples = sorted({(bytes(text), label) for text, label in rows})
     return Sample([text for text, _ in examples], np.array([label for _, label in examples], int))
+
+
+def _drawn_labels(labels: DataFrame, max_rows: int) -> DataFrame:
+    negative, positive = (
+        labels.where(F.col("label") == label).orderBy(*_order()).limit(max_rows // 2)
+        for label in (0, 1)
+    )
+    return negative.union(positive)
+
+
+def _order() -> list[Column]:
+    return [F.xxhash64("doc_id"), F.col("doc_id")]
