@@ -52,5 +52,5 @@ def _lengths(first: list[int], second: list[int]) -> np.ndarray:
     for item in first:
         matched = row & places_of(item)
         row = ((row + matched) | (row - matched)) & ones
-    rises = np.frombuffer((row ^ ones).to_bytes(len(second) // 8 + 1, "little"), np.uint8)
-    return np.cumsum(np.r_[0, np.unpackbits(rises, count=len(second), bitorder="little")], dtype=int)
+    rises = np.frombuffer(((row ^ ones) << 1).to_bytes(len(second) // 8 + 1, "little"), np.uint8)
+    return np.unpackbits(rises, count=len(second) + 1, bitorder="little").cumsum(dtype=int)

@@ -90,14 +90,15 @@ class _Article:
         return self._without_template(self._extent(places)) if places else []
 
     def _under_aside_headings(self) -> Iterator[int]:
-        """The rest of each container, up to the next heading, that the template calls comments."""
-        page = self._page
-        for start in self._shared:
-            if page[start].is_link or not _ASIDE_HEADING.fullmatch(page[start].text):
-                continue
-            for place in range(start, self._container(start, page[start].depth).stop):
-                if place > start and place in self._shared and page[place].is_label:
-                    break
+        """What the template heads as comments, up to its next heading or the container's end."""
+        depth = None
+        for place, line in enumerate(self._page):
+            is_shared = place in self._shared and not line.is_link
+            if is_shared and line.is_label and _ASIDE_HEADING.fullmatch(line.text):
+                depth = line.depth
+            elif depth is not None and (line.meets < depth or is_shared and line.is_label):
+                depth = None
+            if depth is not None:
                 yield place
 
     def _without_doubtful(self, places: list[int]) -> list[int]:
@@ -167,17 +168,20 @@ class _Article:
         paths = {page[place].path for place in own}
         # A marked article without running text of its own is a copy of its neighbours'.
         is_copy = not any(self._weights[place] for place in own)
-        kept, before_kept = [], False
+        kept, stays = [], False
         for place in reversed(places):
             line = page[place]
+            names_kept = line.is_label and stays
             if place not in shared:
-                stays = line.path in paths
+                stays = line.path in paths or names_kept or line.marking > 1
+            elif line.is_link or not line.is_prose:
+                stays = False
             elif place in amid:
-                stays = line.path in paths or (line.is_label and before_kept and not line.is_link)
+                stays = line.path in paths or names_kept
             else:
-                stays = line.marking > 0 and (is_copy or line.path in paths) and not line.is_link
-            kept += [place] * stays
-            before_kept = stays
+                stays = line.marking > 0 and (is_copy or line.path in paths)
+            if stays:
+                kept.append(place)
         return kept[::-1]
 
     def _weigh(self, places: list[int], by: str) -> Counter:

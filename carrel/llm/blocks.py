@@ -33,7 +33,8 @@ class Blocks(NamedTuple):
         size = max(1, math.ceil(total / shuffle_partitions(rows.sparkSession)))
         offset = (F.col("rank") - 1) % size
         at_edge = (offset < max(reach, 1)) | (offset >= size - max(reach, 1))
-        key_at = dict(ranked.where(at_edge | (F.col("rank") == total)).select("rank", key).collect())
+        edges = ranked.where(at_edge | (F.col("rank") == total))
+        key_at = dict(edges.select("rank", key).collect())
         starts = range(1, total + 1, size)
         return cls(
             [key_at[start] for start in starts],

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
-from carrel.llm.markup import BLOCKS, LABELS, RAW_TEXT, SELF_ENDING, VOID, Meanings, Role
+from carrel.llm.markup import BLOCKS, LABELS, PROSE, RAW_TEXT, SELF_ENDING, VOID, Meanings, Role
 
 # A start or end tag with its attributes, a comment, or any other declaration. The standard
 # library's parser finds the same, at several times the cost.
@@ -33,6 +33,7 @@ class Line(NamedTuple):
     # 2 inside an article, 1 inside the main part of the page, else 0.
     marking: int
     is_headline: bool
+    is_prose: bool
     is_label: bool
     is_link: bool
     is_aside: bool
@@ -174,7 +175,7 @@ class _Reader:
             block.inherit(root.chars)
         return [
             Line(
-                *(text, own.path, own.depth, meets, own.marking, is_headline),
+                *(text, own.path, own.depth, meets, own.marking, is_headline, own.tag in PROSE),
                 *(own.tag in LABELS, is_link, own.is_aside, own.doubt, own.thread),
             )
             for text, own, meets, is_headline, is_link in self._found

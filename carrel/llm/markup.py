@@ -5,7 +5,8 @@ from enum import Enum
 from typing import NamedTuple
 
 # Elements that start a line; that have no content; in which tags are not markup; that are never
-# shown as text; that name what follows them; that set off a region even without a class.
+# shown as text; that name what follows them; that hold prose; that set off a region even without a
+# class; whose ids are there to link to.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
@@ -15,8 +16,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW_TEXT = frozenset("iframe noembed noframes script style textarea title".split())
 _UNSEEN = RAW_TEXT | set("audio button canvas noscript object select svg template video".split())
 LABELS = frozenset("caption dt h2 h3 h4 h5 h6 legend summary td th".split())
+PROSE = LABELS | set("blockquote dd figcaption h1 li p pre".split())
 _CONTAINERS = frozenset("article div main td".split())
-_RUNNING_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_ANCHORS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 # Elements that end those before them whose end tag was left out.
 SELF_ENDING = {
     **{tag: (tag,) for tag in ("a", "li")},
@@ -33,16 +35,16 @@ _ASIDE_ROLES = frozenset(
 # Words in a class or id: those that name such parts; those that do so only in a name made of
 # nothing but layout words; those layout words; and those that turn a name into a mere remark.
 _ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments footer masthead nav"
-    " navbar newsletter pagination popup promo sidebar sponsored".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments footer masthead"
+    " nav navbar newsletter pagination popup promo sidebar sponsored".split()
 )
 _AMBIGUOUS_WORDS = frozenset(
     "banner consent cookie cookies menu modal navigation notice related replies reply share social"
     " sponsor subscribe".split()
 )
 _LAYOUT_WORDS = frozenset(
-    "area articles bar block bottom box buttons container form icons item left links list main posts"
-    " primary reader right section site slot stories top unit user widget wrapper".split()
+    "area articles bar block bottom box buttons container form icons item left links list main"
+    " posts primary reader right section site slot stories top unit user widget wrapper".split()
 )
 _REMARK_WORDS = frozenset("category closed enabled free has is no open tag with without".split())
 # Words that make a header the site's, and words for the element around a text.
@@ -91,13 +93,13 @@ def _meaning(tag: str, attributes: dict[str, str]) -> Meaning:
     classes, ids = (attributes.get(kind, "").split() for kind in ("class", "id"))
     if tag in ("html", "body"):
         classes = ids = []
-    elif tag in _RUNNING_TEXT:  # Their ids are there to link to, and say nothing of their kind.
+    elif tag in _ANCHORS:
         ids = []
     role = attributes.get("role", "").lower()
     marking = _MARKINGS.get(tag) or _MARKINGS.get(role, 0)
     names = _SERIAL_NUMBER.sub("", " ".join(classes + ids))
     words = _words(names)
-    is_container = tag in _CONTAINERS or (bool(names) and tag not in _RUNNING_TEXT)
+    is_container = tag in _CONTAINERS or (bool(names) and tag not in _ANCHORS)
     is_aside = tag in _ASIDE_TAGS or role in _ASIDE_ROLES
     is_hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
     return Meaning(

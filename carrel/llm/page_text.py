@@ -66,7 +66,8 @@ def extract_main_text(pages: DataFrame, *, reach: int = 4) -> DataFrame:
     some n * n / 30 machine steps.
     """
     host, path = (F.regexp_extract(or_empty("url"), _URL, part) for part in (1, 2))
-    pages = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.lower(host).alias("host"))
+    page_id = F.col("page_id").cast("bigint")
+    pages = pages.select(page_id, "url", "html", F.lower(host).alias("host"))
     row_id = (F.lpad(F.hex(number), 16, "0") for number in ("page_id", F.xxhash64("url", "html")))
     pages = pages.withColumn("place", F.concat_ws("\0", "host", path, *row_id).cast("binary"))
     blocks = Blocks.of(pages, "place", reach)

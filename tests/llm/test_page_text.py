@@ -124,14 +124,14 @@ def test_article_is_found_in_layouts_without_telling_names(layout):
     assert text_of(page(1), page(2), page(3)) == blocks(1)
 
 
-# For each host: its articles, in which {0} is the title and {1} to {3} are paragraphs, and what must
-# be left of them. {4} is text of the page's own that is no part of the article.
+# For each host: its articles, in which {0} is the title and {1} to {3} are paragraphs, and what
+# must be left of them. {4} is text of the page's own that is no part of the article.
 WHOLE = "{0}|{1}|{2}|{3}"
 HOSTS = {
     "remark": ('<h1>{0}</h1><div class="content has-sidebar"><p>{1}<p>{2}<p>{3}</div>', WHOLE),
     "category": ('<h1>{0}</h1><article class="post category-social"><p>{1}<p>{2}<p>{3}', WHOLE),
     "two-classes": (
-        '<h1>{0}</h1><div class="column social"><p>{1}<p>{2}<div class="x ad">{4}</div><p>{3}</div>',
+        '<h1>{0}</h1><div class="column social"><p>{1}<p>{2}<div class="x ad">{4}</div><p>{3}',
         WHOLE,
     ),
     "anchor": (
@@ -144,7 +144,8 @@ HOSTS = {
     ),
     "continued": ("<div><h1>{0}</h1><p>{1}<p>{2}</div><div><p>{3}</div>", WHOLE),
     "lead": (
-        '<div class="a"><h1>{0}</h1><p>{1}</div><div class="b"><div><p>{2}</div><div><p>{3}</div></div>',
+        '<div class="a"><h1>{0}</h1><p>{1}</div>'
+        '<div class="b"><div><p>{2}</div><div><p>{3}</div></div>',
         WHOLE,
     ),
     "last": ('<div><h1>{0}</h1><p>{1}<p>{2}<p class="last">{3}</div>', WHOLE),
@@ -161,6 +162,14 @@ HOSTS = {
         '<h1>{0}</h1><p>{1}<p>{2}<p>{3}<div class="z"><h3>Comments</h3><p>{4}</div>',
         WHOLE,
     ),
+    "interrupted": (
+        '<h1>{0}</h1><div>0 comments</div><p>{1}<p><a href="#">Back to top</a><p>{2}<p>{3}',
+        WHOLE,
+    ),
+    "sources": (
+        '<article><h1>{0}</h1><p>{1}<p>{2}<ol class="sources"><li><a href="/">{3}</a></ol>',
+        WHOLE,
+    ),
     "short": ("".join(f"<div>{prose(n, 40)}</div>" for n in range(900, 910)) + "<div>{0}", "{0}"),
 }
 
@@ -207,7 +216,8 @@ def by_plain_differencing(pages: list[list[str]]) -> list[str]:
             and sum(map(len, common & rest)) < 0.9 * sum(map(len, rest))
         ]
         voted = {line for line in page if 2 * sum(line in own for own in ballots) >= len(ballots)}
-        own = [place for place, line in enumerate(page) if line not in (template, voted)[any(ballots)]]
+        deleted = voted if ballots else template
+        own = [place for place, line in enumerate(page) if line not in deleted]
         texts.append("\n\n".join(page[own[0] : own[-1] + 1] if own else []))
     return texts
 
