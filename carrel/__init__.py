@@ -6,6 +6,6 @@ is a folder of Parquet tables or a :class:`Library`.
 
 from carrel.sources.library import Library
 from carrel.sources.schemas import SchemaError
-from carrel.storage.tables import read_stored, stored_folders
+from carrel.storage.reading import read_stored, stored_folders
 
 __all__ = ["Library", "SchemaError", "read_stored", "stored_folders"]

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from carrel.jobs import JOBS, Job
+from carrel.plans.indexing import with_indexes
 from carrel.session import build_session
 from carrel.sources.library import Source, open_library
 from carrel.sources.schemas import SchemaError
@@ -40,11 +41,14 @@ def run_job(
     source: Source,
     output: str | None,
     loans: str | None = None,
+    indexes: str | None = None,
     **options,
 ) -> DataFrame:
     """Run a job. A report, which stores nothing by itself, is stored if ``output`` is given."""
     if loans:
         source = open_library(spark, source).with_stored_loans(spark, loans)
+    if indexes:
+        source = with_indexes(spark, open_library(spark, source), indexes)
     if "output" in inspect.signature(job).parameters:
         return job(spark, source, output=output, **options)
     result = job(spark, source, **options)
@@ -66,7 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--source", required=True, help="folder of <table>.parquet inputs")
         parameters = inspect.signature(job).parameters
         if parameters["source"].annotation == Source:
-            command.add_argument("--loans", help="a stored layout to read in place of the loans")
+            stored = command.add_mutually_exclusive_group()
+            stored.add_argument("--loans", help="a stored layout to read in place of the loans")
+            stored.add_argument("--indexes", help="the output of loan_index_upkeep, likewise")
         command.add_argument("--output", help="folder for the stored tables")
         command.add_argument("--show", type=int, default=25, help="rows to print (default: 25)")
         command.add_argument("--explain", action="store_true", help="print the plan, not rows")

@@ -2,9 +2,9 @@
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,8 @@ def all_present(*columns: str) -> Column:
 def both_ways(first: str, second: str) -> Column:
     """Two rows of two columns from each pair: as it is and reversed. Name them with ``alias``."""
     return F.stack(F.lit(2), first, second, second, first)
+
+
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with all their columns; null where a table lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

@@ -1,53 +1,45 @@
 """Copies of the loans arranged for one kind of access, in place of a database's indexes.
 
-Each layout is sorted by range across the cluster with ``loan_id`` as the last key. A busy member,
-book or day is thus written by many tasks, and every file covers a narrow range that readers can
-skip by its Parquet statistics. ``Library.with_stored_loans`` lets any report read a layout.
+A layout is a :mod:`carrel.storage.indexes` index that each run builds anew. Through
+``Library.with_stored_loans`` any report reads one: by year without opening other years' files, or
+by member or book without shuffling loans. :mod:`carrel.plans.indexing` keeps indexes up to date.
 """
 
-import math
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.dates import loan_days
-from carrel.operators.joins import estimated_bytes, lookup
+from carrel.operators.joins import lookup
 from carrel.reports.catalog import author_names
 from carrel.reports.members import member_names
 from carrel.sources.library import Source, open_library
 from carrel.sources.schemas import LOAN_COLUMNS
 from carrel.storage.folders import Folder, output_folder
+from carrel.storage.indexes import DateIndex, LoanIndex, index_on
 from carrel.storage.scratch import materialize
 from carrel.storage.tables import StoredTable
 
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 4096
-_BYTES_PER_BUCKET = 16 * 2**30
-
 
 def layout_by_member(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Store ``loans_by_member_layout``, and count and date each borrower's loans from it.
 
-    :func:`loans_of_member` then finds one member's loans in a single folder.
+    :func:`loans_of_member` then finds one member's loans in a single bucket.
     """
     stored = store_layout(open_library(spark, source).loans, "member", output_folder(spark, output))
-    return stored.groupBy("member_id").agg(F.count("*").alias("loans"), *_date_span())
+    return stored.per_key(F.count("*").alias("loans"), *_date_span())
 
 
 def layout_by_book(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Store ``loans_by_book_layout``, and match every book of the catalog against it.
 
-    :func:`loans_of_book` then finds one book's loans in a single folder.
+    :func:`loans_of_book` then finds one book's loans in a single bucket.
     """
     library = open_library(spark, source)
     books = library.books.select("book_id")
-    lent = (
-        store_layout(library.loans, "book", output_folder(spark, output))
-        .groupBy("book_id")
-        .agg(*_loan_counts(), F.max("start_date").alias("last_date"))
-    )
+    stored = store_layout(library.loans, "book", output_folder(spark, output))
+    lent = stored.per_key(*_loan_counts(), F.max("start_date").alias("last_date"))
     return books.join(lent, "book_id", "left").fillna(0, ["loans", "open_loans"])
 
 
@@ -57,7 +49,7 @@ def layout_by_date(spark: SparkSession, source: Source, *, output: str | None =
     Files are ordered by start date, then end date. :func:`loans_of_year` reads a single folder.
     """
     stored = store_layout(open_library(spark, source).loans, "date", output_folder(spark, output))
-    return stored.groupBy("year").agg(*_loan_counts(), *_date_span())
+    return stored.read().groupBy("year").agg(*_loan_counts(), *_date_span())
 
 
 def loan_details(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -80,23 +72,22 @@ def layout_folder(output: Folder, layout: str) -> Folder:
     return output / f"loans_by_{layout}_layout"
 
 
-def store_layout(loans: DataFrame, layout: str, output: Folder) -> DataFrame:
-    """Store the loans by ``date``, ``member`` or ``book``, and return the stored rows."""
-    folder = layout_folder(output, layout)
-    if layout != "date":
-        return _store_by_key(loans, f"{layout}_id", folder)
-    dated = loans.withColumn("year", F.year("start_date"))
-    return _store_sorted(dated, ["year"], ["start_date", "end_date"], folder)
+def store_layout(loans: DataFrame, layout: str, output: Folder) -> LoanIndex:
+    """Store the loans by ``date``, ``member`` or ``book``."""
+    keys = DateIndex.keys if layout == "date" else (f"{layout}_id",)
+    index = index_on(layout_folder(output, layout), keys)
+    index.build(loans)
+    return index
 
 
 def loans_of_member(layout: DataFrame, member_id: int) -> DataFrame:
     """One member's loans from the table that :func:`layout_by_member` stored."""
-    return _loans_with_key(layout, "member_id", member_id)
+    return layout.where(F.col("member_id") == member_id).select(*LOAN_COLUMNS)
 
 
 def loans_of_book(layout: DataFrame, book_id: int) -> DataFrame:
     """One book's loans from the table that :func:`layout_by_book` stored."""
-    return _loans_with_key(layout, "book_id", book_id)
+    return layout.where(F.col("book_id") == book_id).select(*LOAN_COLUMNS)
 
 
 def loans_of_year(layout: DataFrame, year: int) -> DataFrame:
@@ -104,32 +95,6 @@ def loans_of_year(layout: DataFrame, year: int) -> DataFrame:
     return layout.where(F.col("year") == year).select(*LOAN_COLUMNS)
 
 
-def _bucket_of(key: Column) -> Column:
-    """The number of buckets is part of the folder name, so readers need not be told it."""
-    return F.pmod(F.hash(key.cast("bigint")), F.col("buckets"))
-
-
-def _loans_with_key(layout: DataFrame, key: str, value: int) -> DataFrame:
-    in_bucket = F.col("bucket") == _bucket_of(F.lit(value))
-    return layout.where(in_bucket & (F.col(key) == value)).select(*LOAN_COLUMNS)
-
-
-def _store_by_key(loans: DataFrame, key: str, folder: Folder) -> DataFrame:
-    """Buckets are folders, not ``bucketBy``, which would read a busy key's bucket in one task."""
-    buckets = max(_MIN_BUCKETS, math.ceil(estimated_bytes(loans) / _BYTES_PER_BUCKET))
-    placed = loans.withColumn("buckets", F.lit(min(buckets, _MAX_BUCKETS)))
-    placed = placed.withColumn("bucket", _bucket_of(F.col(key)))
-    return _store_sorted(placed, ["buckets", "bucket"], [key, "start_date"], folder)
-
-
-def _store_sorted(
-    loans: DataFrame, folders: Sequence[str], order: Sequence[str], folder: Folder
-) -> DataFrame:
-    keys = [*folders, *order, "loan_id"]
-    arranged = loans.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    return StoredTable(folder).replace(arranged, partition_by=folders)
-
-
 def _loan_counts() -> list[Column]:
     return [F.count("*").alias("loans"), F.count_if(F.col("end_date").isNull()).alias("open_loans")]
 

@@ -1,9 +1,9 @@
 """A lending library's tables, wherever they are kept."""
 
-from collections.abc import Callable, Iterable
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.operators.joins import KeySample
@@ -13,9 +13,12 @@ from carrel.sources.naming import DECLARED_NAMES, Naming, names_of
 from carrel.sources.parquet import read_table
 from carrel.sources.schemas import SCHEMAS, SchemaError, conform
 from carrel.sources.totals import LoanTotals, loan_totals
-from carrel.storage.folders import Folder
+from carrel.storage.indexes import DateIndex, LoanIndex
+from carrel.storage.reading import open_stored
 from carrel.storage.scratch import materialize
-from carrel.storage.tables import StoredTable
+
+# By the keys that they are arranged on: copies of all loans, each in parts that share no key.
+Arranged = Mapping[tuple[str, ...], Sequence[DataFrame]]
 
 
 class Library:
@@ -25,11 +28,9 @@ class Library:
     needs only the tables that it reads.
     """
 
-    def __init__(
-        self, open_table: Callable[[str], DataFrame], loans_by_year: DataFrame | None = None
-    ):
+    def __init__(self, open_table: Callable[[str], DataFrame], arranged: Arranged | None = None):
         self._open_table = open_table
-        self._loans_by_year = loans_by_year
+        self._arranged = arranged or {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Library":
@@ -114,7 +115,7 @@ class Library:
     @cached_property
     def totals(self) -> LoanTotals:
         """The loans summed per member and per day."""
-        return loan_totals(self.loans)
+        return loan_totals(self.loans_per)
 
     @cached_property
     def loan_sample(self) -> KeySample:
@@ -124,9 +125,14 @@ class Library:
     @cached_property
     def books_with_loans(self) -> DataFrame:
         """Every book with its number of ``loans``, 0 if it was never borrowed."""
-        lent = self.loans.groupBy("book_id").agg(F.count("*").alias("loans"))
+        lent = self.loans_per("book_id", F.count("*").alias("loans"))
         return self.books.join(lent, "book_id", "left").fillna(0, ["loans"])
 
+    def loans_per(self, key: str, *measures: Column) -> DataFrame:
+        """The loans grouped by one column; without a shuffle, if they have an index on it."""
+        parts = self._arranged.get((key,)) or [self.loans]
+        return reduce(DataFrame.union, (part.groupBy(key).agg(*measures) for part in parts))
+
     def checked(self) -> "Library":
         """Check the four main tables now, so that a job fails before it writes anything."""
         for table in DECLARED_NAMES:
@@ -139,14 +145,20 @@ class Library:
         def open_table(table: str) -> DataFrame:
             return conform(table, frames[table]) if table in frames else getattr(self, table)
 
-        return Library(open_table, None if "loans" in frames else self._loans_by_year)
+        return Library(open_table, None if "loans" in frames else self._arranged)
 
     def with_stored_loans(self, spark: SparkSession, path: str) -> "Library":
         """The same library with the loans of a table that a job stored, such as a layout."""
-        table = StoredTable(Folder(spark, str(path)))
-        loans = table.read()
-        is_by_year = any(name.startswith("year=") for name in table.latest().periods())
-        return Library(self.with_tables(loans=loans)._open_table, loans if is_by_year else None)
+        table = open_stored(spark, path)
+        if isinstance(table, LoanIndex):
+            return self.with_loan_indexes(table)
+        return self.with_tables(loans=table.read())
+
+    def with_loan_indexes(self, *indexes: LoanIndex) -> "Library":
+        """The same library with the loans that some indexes hold now, which must be the same."""
+        arranged = {index.keys: index.parts() for index in indexes}
+        loans = reduce(DataFrame.union, arranged[indexes[0].keys])
+        return Library(self.with_tables(loans=loans)._open_table, arranged)
 
     def narrowed_to(self, years: Iterable[int]) -> "Library":
         """The library for a report that looks only at the loans that start in some years.
@@ -154,9 +166,10 @@ class Library:
         Over the date layout, no other year's files are opened. Other loans may still be there, so
         the report keeps its own filter.
         """
-        if self._loans_by_year is None:
+        if DateIndex.keys not in self._arranged:
             return self
-        return self.with_tables(loans=self._loans_by_year.where(F.col("year").isin(list(years))))
+        (dated,) = self._arranged[DateIndex.keys]
+        return self.with_tables(loans=dated.where(F.col("year").isin(list(years))))
 
     def with_stored_totals(self) -> "Library":
         """The same library with its sums of loans computed once, for running many reports."""

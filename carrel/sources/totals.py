@@ -1,5 +1,6 @@
 """The summaries of the loans table that many reports start from."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,13 +20,13 @@ class LoanTotals(NamedTuple):
     by_day: DataFrame
 
 
-def loan_totals(loans: DataFrame) -> LoanTotals:
-    """The summaries, not yet computed."""
+def loan_totals(loans_per: Callable[..., DataFrame]) -> LoanTotals:
+    """The summaries, not yet computed. ``loans_per(key, *measures)`` groups the loans."""
     count = F.count("*").alias("loans")
     days = loan_days()
     return LoanTotals(
-        by_member=loans.groupBy("member_id").agg(count, F.max("start_date").alias("last_loan")),
-        by_day=loans.groupBy("start_date").agg(
-            count, F.count(days).alias("finished"), F.sum(days).alias("days")
+        by_member=loans_per("member_id", count, F.max("start_date").alias("last_loan")),
+        by_day=loans_per(
+            "start_date", count, F.count(days).alias("finished"), F.sum(days).alias("days")
         ),
     )

@@ -25,9 +25,15 @@ class Folder:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def full_path(self) -> str:
+        """The path with its scheme and host, which no working directory changes."""
+        files, path = self._locate()
+        return files.makeQualified(path).toString()
+
     @property
     def uri(self) -> str:
-        """The path with its scheme and host, under which other clients than Spark find it."""
+        """The full path, escaped for other clients than Spark."""
         files, path = self._locate()
         return files.makeQualified(path).toUri().toASCIIString()
 
@@ -35,6 +41,11 @@ class Folder:
         """A subfolder under a name that nothing else has used or will use."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex}").path)
 
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
+        files, path = self._locate()
+        return files.exists(path)
+
     def is_file(self) -> bool:
         """Whether the path in fact names a single file."""
         files, path = self._locate()

@@ -10,11 +10,11 @@ nothing. Here each write goes to a new folder, and counts only once an empty mar
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from carrel.session import shuffle_partitions
@@ -22,6 +22,8 @@ from carrel.storage.folders import Folder, OwnFolder
 
 _MARKERS = "_committed"
 _NOTE = "_version.json"
+# Each tier of a table has more than this many times the rows of the next.
+_TIER_RATIO = 4
 
 # If the session sets this, each table keeps that many of its latest states readable, two at least.
 KEEP_VERSIONS = "spark.carrel.keepVersions"
@@ -40,33 +42,45 @@ class Version:
         """The version's place in the table's history."""
         return int(self.folder.name[1:].partition("-")[0])
 
+    @property
+    def oldest(self) -> int:
+        """The number of the oldest version whose place this one has taken, else its own."""
+        return min([self.number, *self.note.get("absorbs", [])])
+
     @property
     def is_partial(self) -> bool:
         """Whether what the version doesn't replace is to be taken from earlier ones."""
-        return self._note["partial"]
+        return self.note["partial"]
 
     @property
     def only_adds(self) -> bool:
         """Whether the version is partial and has no periods, so that it replaces nothing."""
-        return self._note.get("only_adds", False)
+        return self.note.get("only_adds", False)
 
     def cleared_periods(self) -> set[str]:
         """The periods whose earlier rows are gone, even if the version has none for them."""
-        return set(self._note.get("cleared", []))
+        return set(self.note.get("cleared", []))
 
     def periods(self) -> set[str]:
         """The names of its partition folders, such as ``year=2025``."""
         return {name for name in self.folder.entries() if "=" in name}
 
     def read(self, periods: Sequence[str] = ()) -> DataFrame:
-        """The rows of the whole version, or of the named periods."""
-        schema = StructType.fromJson(self._note["schema"])
+        """The rows of the whole version, or of the named periods or files."""
         paths = [(self.folder / name).path for name in periods] or [self.folder.path]
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        if self.note.get("text"):
+            return reader.text(paths, recursiveFileLookup=True)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    @property
+    def schema(self) -> StructType:
+        """The columns of the table as of this version."""
+        return StructType.fromJson(self.note["schema"])
 
     @cached_property
-    def _note(self) -> dict:
+    def note(self) -> dict:
+        """What the writer recorded about the version."""
         return json.loads(self.folder.read_text(_NOTE))
 
 
@@ -81,7 +95,7 @@ class NewVersion(Version):
         """Show the version to readers and return its rows."""
         (self.table.folder / _MARKERS).write_text(self.folder.name)
         self.table.after_commit(self)
-        return self.read()
+        return self.table.rows_of(self)
 
     def discard(self) -> None:
         """Hide the version from readers, then remove its files."""
@@ -118,6 +132,10 @@ class StoredTable:
         parts = (version.read(periods) for version, periods in self._in_use(as_of).items())
         return reduce(DataFrame.unionByName, parts)
 
+    def rows_of(self, version: Version) -> DataFrame:
+        """The rows in the files of one version."""
+        return version.read()
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table, all at once, and return the stored rows."""
         return self.stage(rows, partition_by).commit()
@@ -145,21 +163,43 @@ class StoredTable:
         A ``partial`` version replaces its own periods and the ``cleared`` ones. If it isn't divided
         into periods, it only adds rows.
         """
-        if number is None:
-            number = 1 + max((version.number for version in self.versions()), default=0)
-        name = f"v{number:010d}"
-        attempt = sum(marker.startswith(name) for marker in (self.folder / _MARKERS).entries())
-        folder = self.folder.new_child(f"{name}-{attempt:03d}")
-        rows.write.partitionBy(*partition_by).parquet(folder.path)
         note = {
             "schema": rows.schema.jsonValue(),
             "partial": partial,
             "only_adds": partial and not partition_by,
             "cleared": list(cleared),
         }
-        folder.write_text(_NOTE, json.dumps(note))
+        writer = rows.write.partitionBy(*partition_by)
+        return self.stage_files(lambda folder: writer.parquet(folder.path), note, number)
+
+    def stage_tier(
+        self, rows: DataFrame, absorbs: Sequence[Version], number: int | None = None
+    ) -> NewVersion:
+        """Stage a version that adds ``rows``, which take the place of the tiers that it absorbs."""
+
+        def write(folder: Folder) -> dict:
+            rows.write.parquet(folder.path)
+            return {"rows": rows.sparkSession.read.schema(rows.schema).parquet(folder.path).count()}
+
+        return self.stage_files(write, tier_note(rows.schema, absorbs), number)
+
+    def stage_files(
+        self, write: Callable[[Folder], dict | None], note: dict, number: int | None = None
+    ) -> NewVersion:
+        """Stage a version whose folder ``write`` fills. What that returns is added to the note."""
+        if number is None:
+            number = 1 + max((version.number for version in self.versions()), default=0)
+        name = f"v{number:010d}"
+        attempt = sum(marker.startswith(name) for marker in (self.folder / _MARKERS).entries())
+        folder = self.folder.new_child(f"{name}-{attempt:03d}")
+        findings = write(folder) or {}
+        folder.write_text(_NOTE, json.dumps(note | findings))
         return NewVersion(folder, self)
 
+    def tiers(self, as_of: int | None = None) -> list[Version]:
+        """The versions that make up the table now, or at version ``as_of``, oldest first."""
+        return list(reversed(self._in_use(as_of)))
+
     def after_commit(self, version: NewVersion) -> None:
         """Under :data:`KEEP_VERSIONS`, remove the older versions that this application wrote."""
         if keep := self.folder.spark.conf.get(KEEP_VERSIONS, None):
@@ -179,30 +219,44 @@ class StoredTable:
 
     def outdated_folders(self, as_of: int | None = None) -> list[str]:
         """The versions that new readers no longer open. It is for the owner to remove them."""
-        oldest_in_use = min(version.number for version in self._in_use(as_of))
-        return [v.folder.path for v in self.versions() if v.number < oldest_in_use]
+        in_use = [version.number for version in self._in_use(as_of)]
+        earlier = [v for v in self.versions() if v.number < max(in_use) and v.number not in in_use]
+        return [v.folder.path for v in earlier if v.number < min(in_use) or v.only_adds]
 
     def _in_use(self, as_of: int | None = None) -> dict[Version, list[str]]:
         """The versions that make up the table, each with its current periods, or none for all."""
         last = self.latest().number if as_of is None else as_of
         versions = [version for version in self.versions() if version.number <= last]
-        in_use, replaced = {}, set()
+        in_use, replaced, absorbed_from = {}, set(), last + 1
         for version in reversed(versions):
+            if version.number >= absorbed_from:
+                continue
+            absorbed_from = version.oldest
             if version.only_adds or not (version.is_partial or replaced):
                 in_use[version] = []
             elif periods := version.periods() - replaced:
                 in_use[version] = sorted(periods)
             if not version.is_partial:
                 break
-            replaced |= version.periods() | version.cleared_periods()
+            if not version.only_adds:
+                replaced |= version.periods() | version.cleared_periods()
         return in_use or {versions[-1]: []}
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a job stored."""
-    return StoredTable(Folder(spark, str(path))).read()
+def smaller_tiers(tiers: Sequence[Version], rows: int) -> list[Version]:
+    """The last of a table's tiers, which a new one with that many rows should absorb.
+
+    Tiers then shrink geometrically. So a table has a logarithmic number of them, a row is rewritten
+    a logarithmic number of times, and a large tier stays until a fair share of it has been added.
+    """
+    first = len(tiers)
+    while first and tiers[first - 1].note["rows"] <= _TIER_RATIO * rows:
+        first -= 1
+        rows += tiers[first].note["rows"]
+    return list(tiers[first:])
 
 
-def stored_folders(spark: SparkSession, path: str) -> list[str]:
-    """The Parquet folders that hold a stored table's current rows, for other tools to read."""
-    return StoredTable(Folder(spark, str(path))).current_folders()
+def tier_note(schema: StructType, absorbs: Sequence[Version]) -> dict:
+    """The note of a version that adds rows and takes the place of the last few tiers."""
+    oldest = [version.oldest for version in absorbs]
+    return {"schema": schema.jsonValue(), "partial": True, "only_adds": True, "absorbs": oldest}

@@ -12,6 +12,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Small jobs end before the JVM's slower, optimizing compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.cache.maxEntries": "5000",
             # Any job whose plan needs a cartesian product fails.
             "spark.sql.crossJoin.enabled": "false",

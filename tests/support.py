@@ -123,7 +123,8 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
 def assert_same_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """Compare rows in any order, repeats included."""
     found, wanted = Counter(rows_of(result)), Counter(map(tuple, expected))
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+    surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
+    assert not (surplus or missing), f"Surplus: {surplus!s:.500}; missing: {missing!s:.500}"
 
 
 def final_plan(result: DataFrame) -> str:

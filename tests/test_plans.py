@@ -87,7 +87,7 @@ def test_a_bad_column_stops_a_job_before_it_writes(spark, small, output, job):
         (layouts.layout_by_book, "loans_by_book_layout", layouts.loans_of_book, 1),
     ],
 )
-def test_a_key_is_read_from_one_folder(spark, messy, output, job, table, find, position):
+def test_a_heavy_key_is_read_from_its_own_files(spark, messy, output, job, table, find, position):
     job(spark, messy, output=output)
     job(spark, messy, output=output)
     layout = read_stored(spark, output / table)
@@ -96,18 +96,30 @@ def test_a_key_is_read_from_one_folder(spark, messy, output, job, table, find, p
     [(busiest, _)] = Counter(loan[position] for loan in MESSY["loans"]).most_common(1)
     files = [file.removeprefix("file://") for file in layout.inputFiles()]
     holding = [f for f in files if busiest in pq.ParquetFile(f).read()[position].to_pylist()]
-    [bucket] = {file.rpartition("/")[0] for file in holding}
+    assert len({file.rpartition("/")[0] for file in holding}) == 1
     assert len(holding) > 1
 
-    # With every other folder's files spoiled on purpose, reading any of them would fail.
-    for file in files:
-        if not file.startswith(f"{bucket}/"):
+    # With all but its folder and its bucket spoiled on purpose, reading any other file would fail.
+    [(bucket,)] = spark.sql(f"SELECT pmod(hash({busiest}L), 8)").collect()
+    for file in set(files) - set(holding):
+        if f"_{bucket:05d}." not in file:
             with open(file, "wb") as spoiled:
                 spoiled.write(b"not Parquet")
     expected = [loan for loan in MESSY["loans"] if loan[position] == busiest]
     assert_same_rows(find(layout, busiest), expected)
 
 
+def test_reports_from_layouts_are_whole_after_a_stop_and_a_restart(spark, messy, output):
+    with stopping_at_commit(6):
+        scripts.reports_from_layouts(spark, messy, output=output, year=2024)
+    inventory = scripts.reports_from_layouts(spark, messy, output=output)
+    assert inventory.count() == 6
+    assert_stored_reports_match_sql(spark, messy, output, inventory)
+    for layout in ("date", "member", "book"):
+        stored = read_stored(spark, output / f"loans_by_{layout}_layout")
+        assert_same_rows(stored.select(*LOAN_COLUMNS), MESSY["loans"])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_date_layout_has_sorted_files_in_a_folder_per_year(spark, messy, output):
     layouts.layout_by_date(spark, messy, output=output)
