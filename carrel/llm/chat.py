@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carrel.functions.arithmetic import whole_quotient
-from carrel.functions.columns import as_column
+from carrel.functions.columns import as_column, stacked
 from carrel.llm.corpus import or_empty
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import number_lists, ranks_up_to
@@ -95,6 +95,68 @@ def expand_replies(
     Turns are ordered by ``turn``, null last, then by role and text. Every row is a turn, repeated
     ones too. A null role or text is empty, and rows with a null ``conv_id`` form one conversation.
     """
+    columns = "conversation.conv_id", "n_turns", "part", "text", "loss_start", "loss_end", "is_last"
+    final, context = _expanded(conversations, template, reply_role, keep_unanswered, turns_per_part)
+    return final.select(*columns).union(context.select(*columns))
+
+
+def audit_replies(
+    conversations: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    *,
+    reply_role: str = "assistant",
+    turns_per_part: int = 512,
+) -> DataFrame:
+    """Make the examples of :func:`expand_replies`, and digest what can be read back from them.
+
+    Returns ``(conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars,
+    n_examples)``. The first digest is of role and text of all turns, each with a line feed after
+    it. The second is of all trainable text in order. Unanswered turns are kept, and odd rows are
+    treated as there. A conversation is read back where it was gathered; only one of several parts
+    is shuffled again, into one task, since a digest can't be put together from pieces.
+    """
+
+    def plain(turn: Column) -> Column:
+        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+    def in_order(order: str, text: Column) -> Column:
+        pieces = F.collect_list(F.when(text != "", F.struct(order, text.alias("text"))))
+        return F.array_join(F.sort_array(pieces)["text"], "")
+
+    def digests(examples: DataFrame, *keys: str) -> DataFrame:
+        turns = F.when(F.col("is_last"), F.transform(template.read_turns("text"), plain))
+        read = examples.withColumns({"turns": turns, "reply": trainable_text(template)})
+        loss = in_order("n_turns", F.col("reply"))
+        measures = {
+            "n_turns": F.sum(F.array_size("turns")),
+            "turns_sha256": F.sha2(in_order("part", F.array_join("turns", "")), 256),
+            "loss_chars": F.length(loss).cast("bigint"),
+            "loss_sha256": F.sha2(loss, 256),
+            "formatted_chars": F.sum(F.length("text")),
+            "n_examples": F.count_if(F.col("part") == 0),
+        }
+        named = (measure.alias(name) for name, measure in measures.items())
+        return read.groupBy(*keys).agg(*named).select("conversation.conv_id", *measures)
+
+    final, context = _expanded(conversations, template, reply_role, True, turns_per_part)
+    in_parts = digests(stacked([final.where("is_long"), context]), "conversation")
+    return digests(final.where("NOT is_long"), "conversation", "part", "is_long").union(in_parts)
+
+
+def trainable_text(template: ChatTemplate = ChatTemplate(), text: Column | str = "text") -> Column:
+    """What lies under an example's loss mask, unescaped."""
+    start, end = F.col("loss_start"), F.col("loss_end")
+    return template.unescape(as_column(text).substr(start + 1, end - start))
+
+
+def _expanded(
+    conversations: DataFrame,
+    template: ChatTemplate,
+    reply_role: str,
+    keep_unanswered: bool,
+    turns_per_part: int,
+) -> tuple[DataFrame, DataFrame]:
+    """The part of each example that has its reply, and the parts before those."""
     earlier_turns = F.col("part") * turns_per_part
 
     def example_end(turn: Column, index: Column) -> Column:
@@ -120,14 +182,7 @@ def expand_replies(
         .withColumn("loss_end", F.length("text") - len(template.closing))
         .withColumn("loss_start", F.col("loss_end") - F.col("trainable"))
     )
-    columns = "conversation.conv_id", "n_turns", "part", "text", "loss_start", "loss_end", "is_last"
-    return final_parts.select(*columns).union(_context_parts(examples, parts).select(*columns))
-
-
-def trainable_text(template: ChatTemplate = ChatTemplate(), text: Column | str = "text") -> Column:
-    """What lies under an example's loss mask, unescaped."""
-    start, end = F.col("loss_start"), F.col("loss_end")
-    return template.unescape(as_column(text).substr(start + 1, end - start))
+    return final_parts, _context_parts(examples, parts)
 
 
 def _gathered(conversations: DataFrame, size: int) -> DataFrame:
