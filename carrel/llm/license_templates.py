@@ -87,7 +87,10 @@ _IDENTIFIED = {
         " without fee is hereby granted, provided that the above copyright notice and this"
         " permission notice appear in all copies",
     ),
-    ("CC0-1.0", "public domain"): ("CC0 1.0 Universal", "creativecommons.org/publicdomain/zero/1.0"),
+    ("CC0-1.0", "public domain"): (
+        "CC0 1.0 Universal",
+        "creativecommons.org/publicdomain/zero/1.0",
+    ),
     ("Unlicense", "public domain"): (
         "This is free and unencumbered software released into the public domain",
     ),

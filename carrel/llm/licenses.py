@@ -79,7 +79,7 @@ def scan_licenses(
     )
 
     suspects = sift(texts, candidates.select("key"), "suspect").where("suspect")
-    shared = F.col("shared")
+    anywhere, shared = F.array_intersect("shingles", "wanted"), F.col("shared")
     match = F.struct(
         (F.size(shared) / F.size("wanted")).alias("containment"),
         F.size(shared).alias("shared_shingles"),
@@ -93,7 +93,7 @@ def scan_licenses(
         _shingled(suspects.join(candidates, "key"), banding)
         .withColumn("template", F.explode("templates"))
         .join(F.broadcast(wanted.drop("shingles")), "template")
-        .where(F.size(F.array_intersect("shingles", "wanted")) / F.size("wanted") >= min_containment)
+        .where(F.size(anywhere) / F.size("wanted") >= min_containment)
         .transform(_with_best_span)
         .groupBy("key")
         .agg(F.collect_set(F.when(match["containment"] >= min_containment, match)).alias("matches"))

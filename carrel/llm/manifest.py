@@ -148,7 +148,7 @@ class _Trees:
         return self._prove_tier(placed, lists.spans.agg(F.max("length")).first()[0] or 0, above)
 
     def _prove_tier(self, nodes: DataFrame, longest: int, above: _Above) -> DataFrame:
-        """Prove nodes that know their ``place`` in their tree's tier, and that tier's ``length``."""
+        """Prove nodes that know their ``place`` in their tree's tier, and its ``length``."""
         blocks = materialize(self._blocks(nodes))
         roots = blocks.select(
             "tree",

@@ -40,7 +40,7 @@ _ENTRIES = "place bigint, value bigint"
 
 
 class Topics(NamedTuple):
-    """Learned topics: the ``profiles`` of the corpus, and a column with any document's ``topic``."""
+    """The ``profiles`` of a corpus, and a column that gives any document its learned ``topic``."""
 
     profiles: DataFrame
     topic: Column
@@ -166,7 +166,7 @@ def _unpacked(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _sums_by_group_and_topic(sketched: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """The sum and the number of the sketches of each language group that are nearest each centre."""
+    """The sum and the number of the sketches, by language group and nearest centre."""
     shape = _LANGUAGE_GROUPS, len(model.centres), _DIMENSIONS + 1
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import hashlib
 import os
 import random
 import struct
+import tracemalloc
 import unicodedata
 from pathlib import Path
 
@@ -54,6 +55,15 @@ def test_tree_merges_like_a_scan_for_the_leftmost_lowest_pair(piece, tokens):
     assert merge_bytes(piece.encode(), ranks) == merge_by_scanning(piece.encode(), ranks)
 
 
+def test_a_long_piece_takes_some_thirty_bytes_for_each_of_its_own():
+    piece, ranks = b"abc" * 7000, BYTES | {b"ab": 256, b"abc": 257}
+    tracemalloc.start()
+    tokens = merge_bytes(piece, ranks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(tokens) == [257] * 7000 and peak < 30 * len(piece)
+
+
 def test_sample_is_encoded_as_tiktoken_does(spark, sample, encoding):
     texts = sample_column(sample, "documents", "text")
     expected = [expected_row(encoding, *row) for row in texts.items()]

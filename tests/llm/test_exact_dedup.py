@@ -1,14 +1,17 @@
+from collections import defaultdict
+
 import duckdb
 import pytest
 
 from carrel.jobs import equivalent_sql
 from carrel.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from carrel.llm.queries import exact_copy_groups
-from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents_of, odd_documents
+from tests.llm.plain import sha256
+from tests.llm.support import LONG_TEXT, ODD_DOCUMENTS, documents_of, odd_documents, sample_column
 from tests.support import assert_same_rows, rows_of
 
 
-def test_sample_matches_sql(spark, sample):
+def test_sample_matches_sql_and_plain_grouping(spark, sample):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{sample}/documents.parquet").create_view("documents")
         expected = connection.sql(equivalent_sql(exact_copy_groups))
@@ -16,6 +19,14 @@ def test_sample_matches_sql(spark, sample):
         assert result.columns == expected.columns
         assert_same_rows(result, expected.fetchall())
 
+    groups = defaultdict(list)
+    for doc_id, text in sample_column(sample, "documents", "text").items():
+        groups[sha256(text or "")].append(doc_id)
+    assert_same_rows(
+        result,
+        [(n, max(ids), len(ids), n == max(ids), own) for own, ids in groups.items() for n in ids],
+    )
+
 
 @pytest.mark.parametrize("prefix_chars", [1, 256])
 def test_texts_part_at_length_prefix_or_last_character(spark, as_if_large, prefix_chars):

@@ -138,9 +138,9 @@ def test_probabilities_are_those_of_raking_each_document(corpus):
 
 def test_topics_that_go_with_languages_do_not_contradict_them(corpus):
     tied = corpus.withColumn("topic", F.when(F.col("lang") == "en", F.col("topic")).otherwise("c"))
-    marginals = [Marginal("lang"), Marginal("topic"), evened_within(tied, "topic", "lang", "tokens")]
-    assert not fit_mixture(tied, marginals[:2], "tokens", 0.4).converged
-    assert fit_mixture(tied, marginals[::2], "tokens", 0.4).converged
+    within = evened_within(tied, "topic", "lang", "tokens")
+    assert not fit_mixture(tied, [Marginal("lang"), Marginal("topic")], "tokens", 0.4).converged
+    assert fit_mixture(tied, [Marginal("lang"), within], "tokens", 0.4).converged
 
 
 def test_odd_rows_and_empty_table(spark, tmp_path):

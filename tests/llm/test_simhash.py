@@ -92,3 +92,9 @@ def test_filter_keeps_the_smallest_id_of_each_group_once(spark):
 
 def test_empty_table(spark):
     assert drop_near_copies(odd_documents(spark, [])).count() == 0
+
+
+def test_a_long_text_parted_only_by_line_breaks(spark):
+    text = prose(4, 60_000).replace(" ", "\n")
+    [(fingerprint,)] = rows_of(documents_of(spark, [text]).select(simhash()))
+    assert fingerprint % 2**64 == plain_simhash(text)
