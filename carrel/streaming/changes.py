@@ -12,8 +12,9 @@ from carrel.operators.sieve import sift
 from carrel.sources.parquet import read_table, stream_table
 from carrel.storage.folders import Folder, output_folder
 from carrel.storage.scratch import Scratch, materialize
+from carrel.storage.sorted_files import ROWS_PER_FILE
 from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
-from carrel.streaming.sinks import GrowingTable, KeyedTable, SummaryTable, no_rows
+from carrel.streaming.sinks import KeyedTable, RangedTable, SummaryTable, TieredTable, no_rows
 
 _OPEN_LOAN = ("loan_id", "book_id", "member_id", "start_date")
 _MATCH = ("checkout_id", "return_id", "loan_id", "member_id", "book_id", "seconds_out")
@@ -104,12 +105,16 @@ def stream_loan_returns(
     within_days: int = 180,
     interval: str | None = None,
     batch_bytes: int = BATCH_BYTES,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Match returns with their checkouts in ``live_loan_returns``, giving the time out.
 
     Checkouts and returns are kept in ``seen_loan_events``, and a batch adds the matches that its
     new ones complete, so it doesn't matter which side arrives first. A loan with very many changes
     is sorted across the cluster, and only its real matches are formed.
+
+    The events lie in files of ``rows_per_file`` by ranges of loan ids, and a batch opens only those
+    that may hold its own loans. Its work thus follows its own size, not that of the history.
     """
     changes = stream_table(spark, source, "loan_changes", batch_bytes)
     events = changes.where(is_checkout() | is_return()).select(
@@ -119,21 +124,22 @@ def stream_loan_returns(
         "book_id",
         F.unix_micros("changed_at").alias("at"),
         is_checkout().alias("is_checkout"),
-        F.lit(None).cast("bigint").alias("batch"),
     )
     folder = output_folder(spark, output)
-    seen, matches = GrowingTable(folder / "seen_loan_events"), _returns_table(folder)
+    seen = RangedTable(folder / "seen_loan_events", "loan_id", rows_per_file)
+    matches = _returns_table(folder)
     seen.start_from(no_rows(spark, events.schema))
     matches.start_from(no_rows(spark, StructType([StructField(c, LongType()) for c in _MATCH])))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch():
-            arrived = materialize(batch.distinct().fillna(batch_id, ["batch"]))
-            earlier = seen.read().where(F.col("batch") < batch_id)
-            sifted = sift(earlier, arrived.select("loan_id"), "touched")
-            related = materialize(sifted.where("touched").drop("touched"))
-            new = seen.add(arrived.join(related, "change_id", "left_anti"), batch_id)
-            matches.add(_new_matches(new, related, within_days), batch_id)
+            arrived = materialize(batch.distinct())
+            loans = arrived.select("loan_id")
+            nearby = sift(seen.near_keys(loans, batch_id), loans, "touched").where("touched")
+            related = materialize(nearby.drop("touched"))
+            new = materialize(arrived.join(related, "change_id", "left_anti"))
+            seen.add(new, batch_id)
+            matches.add(materialize(_new_matches(new, related, within_days)), batch_id)
 
     run_stream(for_each_update(events, store), folder, "loan_returns", interval)
     return matches.read()
@@ -167,8 +173,8 @@ def _new_matches(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFr
     return matches.withColumn("seconds_out", seconds_out).select(*_MATCH)
 
 
-def _returns_table(output: Folder) -> GrowingTable:
-    return GrowingTable(output / "live_loan_returns")
+def _returns_table(output: Folder) -> TieredTable:
+    return TieredTable(output / "live_loan_returns")
 
 
 def _open_loans_table(output: Folder) -> KeyedTable:

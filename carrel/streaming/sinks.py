@@ -5,7 +5,7 @@ writes the same number again, with the same rows, and readers count the number o
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from carrel.operators.ordering import latest_per_key
 from carrel.storage.folders import Folder
-from carrel.storage.tables import NewVersion, StoredTable, Version
+from carrel.storage.sorted_files import ROWS_PER_FILE, rows_near_keys, write_sorted
+from carrel.storage.tables import NewVersion, StoredTable, Version, smaller_tiers, tier_note
 
 # Replaced versions stay for this many batches, so that readers who opened one can finish.
 _GRACE_BATCHES = 16
@@ -38,11 +39,14 @@ class _RollingTable(StoredTable):
         self._written: list[NewVersion] = []
 
     def publish(self, rows: DataFrame, number: int) -> DataFrame:
+        self.check_not_beyond(number)
+        return self.stage(rows, number=number).commit()
+
+    def check_not_beyond(self, number: int) -> None:
         if any(version.number > number for version in self.versions()):
             raise RuntimeError(
                 f"{self.folder.path} is ahead of the stream's checkpoint; start in a new output"
             )
-        return self.stage(rows, number=number).commit()
 
     def after_commit(self, version: NewVersion) -> None:
         self._written.append(version)
@@ -51,6 +55,12 @@ class _RollingTable(StoredTable):
         while self._written and self._written[0].number < number:
             self._written.pop(0).discard()
 
+    def discard_outdated(self, as_of: int) -> None:
+        in_use = {version.number for version in self.tiers(as_of)}
+        for version in [v for v in self._written if v.number < as_of and v.number not in in_use]:
+            self._written.remove(version)
+            version.discard()
+
 
 class SummaryTable:
     """A table that the calendar keeps small, rewritten whole after each batch."""
@@ -132,3 +142,59 @@ class KeyedTable(GrowingTable):
     def _combined(self, parts: list[DataFrame]) -> DataFrame:
         rows = super()._combined(parts)
         return latest_per_key(rows, self._key, self._version) if len(parts) > 1 else rows
+
+
+class TieredTable:
+    """A large table that only gains rows, in tiers that shrink geometrically.
+
+    A batch writes its rows as a new tier, together with those of the last tiers if they are not
+    much more. So a small batch never rewrites a large history.
+    """
+
+    def __init__(self, folder: Folder, grace_batches: int = _GRACE_BATCHES):
+        self._table, self._grace = _RollingTable(folder), grace_batches
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows that precede the first batch, unless an earlier run did."""
+        if not self._table.exists():
+            self._stage(rows, [], 0).commit()
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, which are read more than once and should be a stored table."""
+        number = _version_number(batch_id)
+        self._table.check_not_beyond(number)
+        merged = smaller_tiers(self._tiers_before(batch_id), rows.count())
+        rows = reduce(DataFrame.unionByName, (version.read() for version in merged), rows)
+        self._stage(rows, merged, number).commit()
+        if number > self._grace:
+            self._table.discard_outdated(as_of=number - self._grace)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read()
+
+    def _stage(self, rows: DataFrame, merged: list[Version], number: int) -> NewVersion:
+        return self._table.stage_tier(rows.hint("rebalance"), merged, number)
+
+    def _tiers_before(self, batch_id: int) -> list[Version]:
+        previous = _version_number(batch_id) - 1
+        if self._table.latest().number < previous:
+            path = self._table.folder.path
+            raise RuntimeError(f"{path} is behind the stream's checkpoint; start in a new output")
+        return self._table.tiers(as_of=previous)
+
+
+class RangedTable(TieredTable):
+    """A tiered table sorted by a whole-number ``key``, so that few keys are found in few files."""
+
+    def __init__(self, folder: Folder, key: str, rows_per_file: int = ROWS_PER_FILE, **options):
+        super().__init__(folder, **options)
+        self._key, self._rows_per_file = key, rows_per_file
+
+    def near_keys(self, keys: DataFrame, batch_id: int) -> DataFrame:
+        """Of the rows before a batch, those in the files whose range holds one of the ``keys``."""
+        return rows_near_keys(self._tiers_before(batch_id), keys.select(self._key))
+
+    def _stage(self, rows: DataFrame, merged: list[Version], number: int) -> NewVersion:
+        write = partial(write_sorted, rows, self._key, self._rows_per_file)
+        return self._table.stage_files(write, tier_note(rows.schema, merged), number)
