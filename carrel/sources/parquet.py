@@ -5,11 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carrel.sources.schemas import SCHEMAS, SchemaError, as_ddl, checked_types, conform
 from carrel.storage.folders import Folder
+from carrel.storage.tables import StoredTable
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One input table, under its declared schema."""
+    """One input table, under its declared schema; failing that, what a job stored in its name."""
     path = _path(folder, table)
+    stored = StoredTable(Folder(spark, str(folder)) / table)
+    if not Folder(spark, path).exists() and stored.exists():
+        return conform(table, stored.read())
     return conform(table, spark.read.schema(_reading_schema(spark, path, table)).parquet(path))
 
 
