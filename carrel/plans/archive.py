@@ -29,6 +29,9 @@ def loan_archive_run(
     A later run takes the loans that are not yet archived, so it also sees new loans and returns,
     and adds only the newly expired to archive and totals. The live table is committed last. Until
     then a run doesn't count, and the next one replaces what it left.
+
+    Earlier versions of ``live_loans`` still name the borrowers of loans archived since. To forget
+    them for good, remove the folders that its ``StoredTable.outdated_folders`` lists.
     """
     loans = open_library(spark, source).loans
     folder = output_folder(spark, output)
