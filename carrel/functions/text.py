@@ -32,6 +32,11 @@ def folded(text: Column | str) -> Column:
     return fold(text)
 
 
+def plain_form(text: Column | str) -> Column:
+    """A :func:`folded` text with each run of white space made one space, and none at its ends."""
+    return F.trim(F.regexp_replace(folded(text), r"\p{IsWhite_Space}+", " "))
+
+
 def short_list(text: Column | str, order: Sequence[Column | str], separator: str) -> Column:
     """Aggregate a group's non-null texts into one, in ascending ``order``; null if it has none.
 

@@ -14,11 +14,15 @@ from carrel.plans import (
     consolidation,
     csv_load,
     cube,
+    dumps,
     history,
+    indexing,
     layouts,
     maintenance,
     member_merge,
+    open_data,
     scripts,
+    snapshots,
 )
 from carrel.reports import (
     affinity,
@@ -31,6 +35,7 @@ from carrel.reports import (
     monthly,
     quality,
     retention,
+    series,
     trends,
 )
 from carrel.streaming import changes, loans
@@ -39,9 +44,10 @@ Job = Callable[..., DataFrame]
 
 _MODULES = (
     *(monthly, members, authors, catalog, trends, daily, retention, durations, quality),
-    *(estimates, affinity),
+    *(estimates, affinity, series),
     *(scripts, backfill, layouts, csv_load, audit, maintenance),
     *(consolidation, archive, member_merge, history, cube),
+    *(indexing, dumps, snapshots, open_data),
     *(loans, changes),
     *(recommendations, communities, segments, lapse, loan_length, demand),
 )

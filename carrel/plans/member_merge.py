@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.functions.text import folded
+from carrel.functions.text import plain_form
 from carrel.operators.components import connected_components
 from carrel.operators.joins import lookup
 from carrel.operators.overlaps import overlap_links
@@ -73,8 +73,8 @@ def _links(library: Library, min_days: int, min_share: float) -> DataFrame:
 
 def _namesakes(members: DataFrame) -> DataFrame:
     """``(member_id, name_id)`` for the members whose plain name another has too."""
-    plain = F.trim(F.regexp_replace(folded("name"), r"\p{IsWhite_Space}+", " "))
-    named = materialize(members.select("member_id", plain.alias("plain"))).where("plain != ''")
+    plain = plain_form("name").alias("plain")
+    named = materialize(members.select("member_id", plain)).where("plain != ''")
     shared = (
         named.groupBy("plain")
         .agg(F.min("member_id").alias("name_id"), F.count("*").alias("bearers"))
