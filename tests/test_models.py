@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 from statistics import mean, median_low
 
 import numpy as np
@@ -33,13 +34,17 @@ MODELS = [
 
 
 @pytest.fixture(scope="module")
-def runs(spark, sample, tmp_path_factory):
+def stored(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def runs(spark, sample, stored):
     """Each model's rows on the sample tables, and the model and baseline scores that it reports."""
-    output = tmp_path_factory.mktemp("models")
 
     def run(model):
-        rows = rows_of(model(spark, sample, output=output))
-        [evaluation] = rows_of(read_stored(spark, output / f"{model.__name__}_evaluation"))
+        rows = rows_of(model(spark, sample, output=stored))
+        [evaluation] = rows_of(read_stored(spark, stored / f"{model.__name__}_evaluation"))
         return rows, evaluation[2:]
 
     return dict(zip(MODELS, run_concurrently(spark, run, MODELS)))
@@ -88,38 +93,44 @@ def test_recommendations_are_new_to_the_member_and_beat_the_most_read(runs, samp
     assert reported == (hits, baseline)
 
 
-def test_recommendations_are_those_of_scoring_every_link(runs, sample, dated):
+def test_recommendations_are_those_of_scoring_every_book(spark, runs, stored, sample, dated):
     members, books, cutoff = ids(sample, "members"), ids(sample, "books"), date(2025, 7, 1)
-    histories = defaultdict(lambda: defaultdict(list))
-    for loan, book, member, start, _ in dated:
+    histories = defaultdict(dict)
+    for _, book, member, start, _ in sorted(dated, key=lambda loan: loan[3]):
         if member in members and book in books and start < cutoff:
-            histories[member][book].append((start, loan))
-    readers, links = Counter(), defaultdict(Counter)
-    for history in histories.values():
-        readers.update(history.keys())
-        order = sorted(history, key=lambda book: [*map(min, zip(*history[book]))])
-        for a, b in (pair for steps in (1, 2, 3) for pair in zip(order, order[steps:])):
-            links[a][b] += 1
-            links[b][a] += 1
+            histories[member][book] = math.ceil((1 + (cutoff - start).days / 365) ** -4 * 10**6)
+    groups = dict(rows_of(read_stored(spark, stored / "taste_groups").drop("books")))
+    popularity = defaultdict(Counter)
+    for member, history in histories.items():
+        popularity[groups[member]].update(history)
+    charts = {group: own.most_common() for group, own in popularity.items()}
     found = defaultdict(list)
     for member, *_, score in sorted(runs[book_recommendations][0]):
-        found[member] += [score - 1] * (score > 1)
+        found[member] += [(score - 1) * 10**6] * (score > 1)
 
     for member, history in histories.items():
-        scores = Counter()
-        for book, own in history.items():
-            weight = 1 / (1 + (cutoff - max(own)[0]).days / 365) / (readers[book] + 40)
-            for other in links[book].keys() - history.keys():
-                scores[other] = max(scores[other], weight * (links[book][other] - 0.95))
-        assert found[member] == pytest.approx([score for _, score in scores.most_common(10)])
-
-
-def test_books_are_linked_across_those_between_them(spark, tmp_path):
-    visit = [(book, 1, "2025-01-05", None) for book in range(1, 5)]
-    rows = loans(*visit, (1, 2, "2025-02-01", None))
-    source = write_library(tmp_path, members=SMALL["members"], books=SMALL["books"], loans=rows)
+        unread = (weight for book, weight in charts[groups[member]] if book not in history)
+        assert found[member] == pytest.approx(list(islice(unread, 10)))
+
+
+def test_books_count_however_far_apart_they_lie_in_a_history(spark, tmp_path):
+    # In each of two circles, three members read thirty books, and a fourth only the first of them.
+    rows = [
+        (100 * circle + book, 10 * circle + member, str(date(2020, 1, 1) + timedelta(book)), None)
+        for circle in (1, 2)
+        for member in range(4)
+        for book in range(30 if member else 1)
+    ]
+    source = write_library(
+        tmp_path,
+        members=[(member, None) for member in {row[1] for row in rows}],
+        books=[(book, None, None, 1) for book in {row[0] for row in rows}],
+        loans=loans(*rows),
+    )
     found = rows_of(book_recommendations(spark, source))
-    assert {book for member, _, book, score in found if member == 2 and score > 1} == {2, 3, 4}
+    for circle in (1, 2):
+        picks = {book for member, _, book, score in found if member == 10 * circle and score > 1}
+        assert picks == {100 * circle + book for book in range(20, 30)}
 
 
 def test_a_small_catalog_is_recommended_in_full(spark, small):
