@@ -7,18 +7,21 @@ afterwards, for the bulk owners of its rarer item.
 That leaves the pairs held by bulk owners alone. Those need ``min_owners`` of them, so the lightest
 can find the pair among just the items that enough heavier ones hold as well. This is the prefix
 filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006), and each of the two operators
-narrows it further. There may be any number of bulk owners, and no count is capped or estimated.
+narrows it further: one by splitting baskets, the other by comparing bit masks. There may be any
+number of bulk owners, and no count is capped or estimated.
 
 For loans, an owner is a member, an item a book, and a basket what a member took on one day.
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import both_ways
+from carrel.operators.bitsets import best_overlaps, common_bits
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import join_spans, number_lists, top_per_group
 from carrel.operators.tiles import TILE, in_tile_column, in_tile_row
@@ -29,9 +32,14 @@ from carrel.storage.scratch import materialize
 BULK_BASKET = 128
 # A large basket is paired in tiles of about this many items a side, spread over tasks.
 TILE_ITEMS = 256
-# A task sees at most this many bulk owners of one item. Lighter ones pair it without keys.
-_KEYED_OWNERS = 64
-_MASK_BITS = 64
+# A task sees at most this many bulk owners of one item, and splits by as many of their baskets.
+_SPLITTING_BASKETS = 1024
+# An item is paired with its whole lot rather than put in this many more pieces than that has items.
+_SPARE_PIECES = 8
+# The heaviest bulk owners get a bit each. Any other has less than a thousandth of all entries.
+MASK_BITS = 1024
+# Masks are compared in tiles this many times as long as those of listed pairs.
+_MASKS_PER_TILE_ITEM = 16
 
 # Entries are paired within a lot: a basket under key 0, or a part of one under another key.
 _LOT = ["owner", "basket", "key"]
@@ -47,6 +55,7 @@ class _Held(NamedTuple):
     # The items that occur often enough to be in a pair. Each of an item's bulk owners is either a
     # bit of its ``mask`` or in its span of the rows of ``bulk``.
     items: DataFrame
+    mask_words: int = 0
 
 
 def pairs_in_baskets(
@@ -59,7 +68,7 @@ def pairs_in_baskets(
     owner's baskets must be bounded in number, as days are.
     """
     held = _part(entries, min_owners, bulk_basket)
-    return _count_pairs(held, _keyed_lots(held.bulk, min_owners), min_owners, tile)
+    return _count_pairs(held, _refined_lots(held.bulk, min_owners), min_owners, tile)
 
 
 def top_partners(
@@ -69,29 +78,58 @@ def top_partners(
     k: int,
     bulk_basket: int = BULK_BASKET,
     tile: int = TILE_ITEMS,
+    mask_bits: int = MASK_BITS,
 ) -> DataFrame:
     """For each item, the ``k`` others that share most owners with it, at least ``min_owners``.
 
     Takes ``(owner, item)`` rows with a non-null owner, repeats allowed, and the distinct
     ``eligible`` items. Returns ``(item, partner, owners, rank)``; ties go to the lower partner.
 
+    The ``mask_bits`` heaviest owners list no pairs. A partner that only they share must be among
+    the ``k`` whose masks overlap the item's most, which :func:`best_overlaps` finds.
+
     Items with the same bulk owners are of one kind, and ties go to the lowest. So only the first
     ``k + 1`` of a kind can reach a top through bulk owners alone, and only they lead such pairs.
-    The work stays quadratic where bulk owners overlap so that most items are of their own kind.
     """
     held = _part(entries.withColumn("basket", F.lit(0)), min_owners, bulk_basket)
-    held = held._replace(items=materialize(_with_masks(held).join(eligible, "item")))
+    held = _with_masks(held, eligible, mask_bits)
+    holdings = lookup(held.bulk.select("owner", "item", "place"), held.items, "item", "inner")
+    is_masked = F.col("place") <= F.col("masked")
+
     kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "owner")) for seed in (1, 2)))
-    kinds = held.bulk.groupBy("item").agg(kind.alias("kind")).join(held.items, "item", "left_semi")
+    kinds = holdings.groupBy("item").agg(kind.alias("kind"))
     leaders = top_per_group(kinds, ["kind"], ["item"], k + 1).select("item", "rank")
-    listing = held.bulk.where(F.col("place") >= min_owners).select("owner", "item")
+    listing = holdings.where(~is_masked & (F.col("place") >= min_owners)).select("owner", "item")
     lots = lookup(listing, leaders, "item").withColumns(
         {"basket": F.lit(0), "key": F.lit(0), "leads": F.col("rank").isNotNull()}
     )
-    directed = _count_pairs(held, lots.drop("rank"), min_owners, tile).select(
+    listed = _count_pairs(held, lots.drop("rank"), min_owners, tile).select(
         both_ways("item_a", "item_b").alias("item", "partner"), "owners"
     )
-    return top_per_group(directed, ["item"], [F.desc("owners"), "partner"], k)
+    by_masks = _partners_by_masks(held.items, holdings.where(is_masked), min_owners, k, tile)
+    found = listed.union(by_masks).groupBy("item", "partner").agg(F.max("owners").alias("owners"))
+    return top_per_group(found, ["item"], [F.desc("owners"), "partner"], k)
+
+
+def _partners_by_masks(
+    items: DataFrame, holdings: DataFrame, min_owners: int, k: int, tile: int
+) -> DataFrame:
+    """Each item's best partners if only the owners in the masks counted.
+
+    Of the items with one mask, all that follow the first ``k + 1`` copy the list of the last.
+    """
+    masks = items.where(F.col("masked") >= min_owners).select("item", "mask")
+    leaders = materialize(top_per_group(masks, ["mask"], ["item"], k + 1))
+    holdings = holdings.select("owner", "item", "place")
+    compared = lookup(holdings, leaders.drop("rank"), "item", "inner")
+    best = best_overlaps(compared, min_owners, k, tile * _MASKS_PER_TILE_ITEM)
+    lists = best.groupBy(F.col("item").alias("model")).agg(
+        F.collect_list(F.struct("partner", "owners")).alias("partners")
+    )
+    lasts = leaders.where(F.col("rank") == k + 1).select("mask", F.col("item").alias("last"))
+    modelled = lookup(masks, lasts, "mask").select("item", F.least("item", "last").alias("model"))
+    copied = lookup(modelled, materialize(lists), "model", "inner")
+    return copied.select("item", F.inline("partners"))
 
 
 def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
@@ -112,86 +150,106 @@ def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
         .where(F.col("frequency") >= min_owners)
         .join(lists.spans, "item", "left")
         .fillna(0, ["before", "length"])
-        .withColumn("mask", F.lit(0).cast("bigint"))
+        .withColumn("mask", F.lit(None).cast("array<bigint>"))
     )
     ordinary = lookup(entries, weights, "owner", "left_anti")
     return _Held(ordinary, materialize(lists.with_places()), materialize(items))
 
 
-def _with_masks(held: _Held) -> DataFrame:
-    """The items with their heaviest owners moved from span to mask, which saves looking those up.
+def _with_masks(held: _Held, eligible: DataFrame, mask_bits: int) -> _Held:
+    """Keep the eligible items, and move their heaviest owners, ``masked`` many, from span to mask.
 
     This holds only where an owner has a single basket, so that holding both items is enough.
     """
     order = F.desc("weight"), "owner"
-    heaviest = held.bulk.select("owner", "weight").distinct().orderBy(*order).limit(_MASK_BITS)
-    position = F.row_number().over(Window.orderBy(*order)) - 1
-    bits = heaviest.withColumn("bit", F.call_function("shiftleft", F.expr("1L"), position))
-    masks = held.bulk.join(F.broadcast(bits), "owner").groupBy("item").agg(F.bit_or("bit"))
-    moved = F.bit_count("mask")
-    return (
+    heaviest = held.bulk.select("owner", "weight").distinct().orderBy(*order).limit(mask_bits)
+    bits = materialize(heaviest.withColumn("bit", F.row_number().over(Window.orderBy(*order)) - 1))
+    words = max(1, math.ceil(bits.count() / 64))
+    mask = (F.expr(f"bit_or(if(bit div 64 = {n}, shiftleft(1L, bit), 0L))") for n in range(words))
+    masks = held.bulk.join(F.broadcast(bits), "owner").groupBy("item").agg(F.array(*mask))
+    moved = F.col("masked")
+    items = (
         held.items.drop("mask")
+        .join(eligible, "item")
         .join(masks.toDF("item", "mask"), "item", "left")
-        .fillna(0, ["mask"])
+        .withColumn("masked", common_bits(F.col("mask"), F.col("mask"), words))
         .withColumns({"before": F.col("before") + moved, "length": F.col("length") - moved})
     )
+    return held._replace(items=materialize(items), mask_words=words)
 
 
-def _keyed_lots(bulk: DataFrame, min_owners: int) -> DataFrame:
-    """The entries that bulk owners must pair, with large baskets cut up by heavier owners' baskets.
+def _refined_lots(bulk: DataFrame, min_owners: int) -> DataFrame:
+    """The entries that bulk owners must pair, with large baskets split by heavier owners' baskets.
 
-    Two items need to meet only if they also share a basket of ``min_owners - 1`` heavier owners, so
-    each such choice of baskets is a key (Deng, Tao and Li, 2018). Keys are used only where they
-    save work: not for an item with too many choices, nor in a basket whose items share many.
+    Two items need to meet only if they also share a basket of ``min_owners - 1`` heavier owners. So
+    a basket is split into the pieces that one heavier basket holds, each of those by a still
+    heavier one, and so on. A piece with a single item is dropped at once, and every pair that is
+    left at the end qualifies. A lot is paired as it is only where splitting would save nothing: if
+    its pieces would have more pairs than it has, or for an item that would be in too many of them.
     """
+    lots, finished = _with_heavier_baskets(bulk, min_owners), []
+    for still_needed in reversed(range(min_owners - 1)):
+        unsplit, lots = _split_once(lots, still_needed)
+        finished.append(unsplit)
+    finished.append(lots.select(*_LOT, "item", F.lit(True).alias("leads")))
+    return reduce(DataFrame.unionByName, finished)
+
+
+def _with_heavier_baskets(bulk: DataFrame, min_owners: int) -> DataFrame:
+    """Each entry with its lot's ``size`` and its item's ``heavier`` baskets, if they are few."""
     own = F.transform(
         "baskets", lambda own: F.struct("place", F.xxhash64("owner", own["basket"]).alias("key"))
     )
-    so_far = Window.partitionBy("item").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    is_keyed = F.col("place") <= _KEYED_OWNERS
-    choices = F.pow(F.array_size("heavier"), min_owners - 1) / float(math.factorial(min_owners - 1))
-    keys = F.when(choices <= F.col("size") / 4, _combinations(F.col("heavier"), min_owners - 1))
-    listing = materialize(
-        bulk.where(is_keyed)
-        .withColumn("heavier", F.flatten(F.collect_list(own).over(so_far)))
-        .unionByName(bulk.where(~is_keyed), allowMissingColumns=True)
-        .where(F.col("place") >= min_owners)
-        .select("owner", "item", "heavier", F.inline("baskets"))
-        .select("owner", "basket", "size", "item", keys.alias("keys"))
-    )
-    dense = (
-        listing.select("owner", "basket", "size", F.explode("keys").alias("key"))
-        .groupBy(*_LOT, "size")
-        .count()
-        .groupBy("owner", "basket")
-        .agg((F.sum(F.pow("count", 2) - F.col("count")) > F.pow(F.max("size"), 2)).alias("dense"))
-        .where("dense")
-    )
-    listing = lookup(listing, dense, ["owner", "basket"]).select(
-        "owner", "basket", "item", F.when(F.col("dense").isNull(), F.col("keys")).alias("keys")
-    )
-    # In the whole basket, an item with keys waits for those without.
-    all_keys = F.concat(F.array(F.lit(0)), F.coalesce("keys", F.array()))
+    of_item = Window.partitionBy("item")
+    so_far = of_item.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    usable = F.max(F.array_max("baskets.size")).over(of_item) + _SPARE_PIECES
+    before = F.coalesce(F.sum(F.size("baskets")).over(so_far), F.lit(0))
+    is_early = F.col("place") <= _SPLITTING_BASKETS
     return (
-        listing.withColumn("key", F.explode(all_keys))
-        .withColumn("leads", F.col("keys").isNull() | (F.col("key") != 0))
-        .drop("keys")
+        bulk.where(is_early)
+        .withColumn("are_few", before <= F.least(usable, F.lit(_SPLITTING_BASKETS)))
+        .withColumn("earlier", F.collect_list(F.when(F.col("are_few"), own)).over(so_far))
+        .unionByName(bulk.where(~is_early), allowMissingColumns=True)
+        .where(F.col("place") >= min_owners)
+        .withColumn("heavier", F.when(F.col("are_few"), F.flatten("earlier")))
+        .select("owner", "item", "heavier", F.inline("baskets"), F.expr("0L").alias("key"))
     )
 
 
-def _combinations(baskets: Column, size: int) -> Column:
-    """A hash of each choice of ``size`` of the ``(place, key)`` baskets from different places."""
+def _split_once(lots: DataFrame, still_needed: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of the lots in which some item ``leads``, and the pieces of the others.
 
-    def extended(chosen: Column) -> Column:
-        return F.transform(
-            F.filter(baskets, lambda basket: basket["place"] > chosen["place"]),
-            lambda basket: basket.withField("key", F.xxhash64(chosen["key"], basket["key"])),
-        )
-
-    choices = F.expr("array(named_struct('place', 0L, 'key', 1L))")
-    for _ in range(size):
-        choices = F.flatten(F.transform(choices, extended))
-    return choices["key"]
+    A lot is split by the baskets that leave ``still_needed`` heavier owners for the later steps.
+    """
+    size = F.col("size")
+    choices = F.filter("heavier", lambda basket: basket["place"] > still_needed)
+    are_few = F.array_size(choices) <= size + _SPARE_PIECES
+    lots = materialize(lots.withColumn("choices", F.when(are_few, choices)))
+    pieces = lots.withColumn("by", F.explode("choices"))
+    pieces = pieces.withColumn("piece", F.xxhash64("key", "by.key"))
+    shared = materialize(pieces.groupBy(*_LOT, "size", "piece").count().where(F.col("count") > 1))
+
+    pairs_in_pieces = F.sum(F.pow("count", 2) - F.col("count"))
+    is_dense = F.coalesce(pairs_in_pieces > F.max(size * (size - 1)), F.lit(False))
+    paired = materialize(
+        lots.where(F.isnull("choices"))
+        .select(*_LOT)
+        .unionByName(shared, allowMissingColumns=True)
+        .groupBy(*_LOT)
+        .agg(is_dense.alias("dense"), F.bool_or(F.isnull("piece")).alias("has_leader"))
+        .where("dense OR has_leader")
+    )
+    leads = (F.col("dense") | F.isnull("choices")).alias("leads")
+    kept = lookup(shared.drop("size"), paired.where("dense"), _LOT, "left_anti")
+    smaller = lookup(pieces, kept, [*_LOT, "piece"], "inner").select(
+        "owner",
+        "basket",
+        F.col("piece").alias("key"),
+        "item",
+        F.col("count").alias("size"),
+        F.filter("heavier", lambda basket: basket["place"] < F.col("by.place")).alias("heavier"),
+    )
+    return lookup(lots, paired, _LOT, "inner").select(*_LOT, "item", leads), smaller
 
 
 def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int) -> DataFrame:
@@ -200,7 +258,7 @@ def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int)
     lots = held.ordinary.withColumns(ordinary).unionByName(bulk_lots, allowMissingColumns=True)
     lots = materialize(lookup(lots, held.items, "item", "inner"))
     candidates = materialize(
-        _listed_pairs(lots, tile)
+        _listed_pairs(lots, tile, held.mask_words)
         .groupBy("rarer", "commoner", "before", "length", "in_masks")
         .agg((F.count_distinct("ordinary_owner") + F.col("in_masks")).alias("owners"))
         .where(F.col("owners") + F.col("length") >= min_owners)
@@ -226,7 +284,7 @@ def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int)
     )
 
 
-def _listed_pairs(lots: DataFrame, tile: int) -> DataFrame:
+def _listed_pairs(lots: DataFrame, tile: int, mask_words: int) -> DataFrame:
     """The pairs of each lot in which an item ``leads``, once per lot.
 
     Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, those in
@@ -245,7 +303,7 @@ def _listed_pairs(lots: DataFrame, tile: int) -> DataFrame:
             F.when(a < b, F.col("b.item")).otherwise(F.col("a.item")).alias("commoner"),
             of_rarer("before").alias("before"),
             of_rarer("length").alias("length"),
-            F.bit_count(F.col("a.mask").bitwiseAND(F.col("b.mask"))).alias("in_masks"),
+            common_bits(F.col("a.mask"), F.col("b.mask"), mask_words).alias("in_masks"),
             F.when(F.col("a.ordinary"), F.col("owner")).alias("ordinary_owner"),
         )
     )

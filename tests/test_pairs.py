@@ -2,10 +2,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.operators import pairs
+from carrel.operators import bitsets, pairs
 from carrel.operators.pairs import pairs_in_baskets, top_partners
 from tests.support import assert_same_rows, frame
 
@@ -115,16 +116,52 @@ def test_bulk_owners_that_group_the_same_items_differently_list_no_pairs(spark,
 def test_any_number_of_like_bulk_owners_list_pairs_in_proportion_to_their_items(spark, listed):
     owners, items = 100, 1000
     entries = whole_catalog(spark, owners, items).drop("basket")
-    result = top_partners(entries, spark.range(items).toDF("item"), 3, 1)
+    result = top_partners(entries, spark.range(items).toDF("item"), 3, 1, mask_bits=70)
     assert_same_rows(result, [(item, 0 if item else 1, owners, 1) for item in range(items)])
     assert listed[0] <= 2 * owners * items
 
 
-def test_bulk_owners_that_overlap_at_random_list_at_most_their_plain_pairs(spark, listed):
+def test_many_bulk_owners_that_never_agree_list_only_the_pair_that_qualifies(spark, listed):
+    item, owner, side = F.col("item"), F.col("owner"), 37
+    # Baskets are the lines of a plane, so no two items share two. Then 0 and 1 come to share three.
+    lines = (F.floor(item / side) + owner * (item % side)) % side
+    entries = whole_catalog(spark, 14, side**2).withColumn("basket", lines)
+    extra = frame(spark, SCHEMA, [(5, 0, 1), (11, 0, 1)])
+    expected = [(*pair, n) for pair, n in shared_owners(entries.union(extra).collect(), 3).items()]
+    assert_same_rows(pairs_in_baskets(entries.union(extra), 3, bulk_basket=30), expected)
+    assert listed == [len(expected)] and len(expected) < 5
+
+
+def test_bulk_owners_that_mostly_agree_list_a_pair_at_most_once_each(spark, listed):
     rng = random.Random(1)
     entries = [(owner, 0, item) for owner in range(12) for item in rng.sample(range(200), 150)]
     expected = [(*pair, count) for pair, count in shared_owners(entries, 3).items()]
     assert_same_rows(pairs_in_baskets(frame(spark, SCHEMA, entries), 3), expected)
     rows, items = frame(spark, SCHEMA, entries).drop("basket"), spark.range(200).toDF("item")
-    assert_same_rows(top_partners(rows, items, 3, 2), two_best_partners(entries, 3))
-    assert max(listed) <= 12 * 150 * 149 / 2
+    assert_same_rows(top_partners(rows, items, 3, 2, mask_bits=9), two_best_partners(entries, 3))
+    assert max(listed) <= sum(count for *_, count in expected)
+
+
+def test_owners_of_random_halves_list_no_pairs_and_skip_tiles(spark, listed, monkeypatch):
+    holds = np.random.default_rng(0).integers(2, size=(2000, 20))
+    shared = holds @ holds.T - 99 * np.eye(len(holds), dtype=int)
+    expected = [
+        (item, partner, shared[item, partner], rank)
+        for item, best in enumerate(np.argsort(-shared, kind="stable")[:, :2])
+        for rank, partner in enumerate(best, start=1)
+        if shared[item, partner] >= 3
+    ]
+    compare, work = bitsets._best_in_tiles, Counter()
+
+    def counting(paired, *options):
+        members, others = F.size("members"), F.size("others")
+        items, cells = paired.agg(F.sum(members), F.sum(members * others)).first()
+        work.update(items=items, cells=cells, emitted=compare(paired, *options).count())
+        return compare(paired, *options)
+
+    monkeypatch.setattr(bitsets, "_best_in_tiles", counting)
+    entries = frame(spark, "item bigint, owner bigint", np.argwhere(holds).tolist())
+
+    assert_same_rows(top_partners(entries, spark.range(2000).toDF("item"), 3, 2, tile=8), expected)
+    assert listed == [0] and work["emitted"] <= 2 * work["items"]
+    assert work["cells"] < (holds.sum(axis=0) ** 2).sum() / 3
