@@ -5,24 +5,32 @@ and the library encodes just the pieces that a worker doesn't remember. The ids
 whole text. Any other kind of tokenizer gets whole texts.
 """
 
+import codecs
 import json
 from array import array
 from functools import cached_property
+from itertools import count
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# What a worker remembers of the pieces that it has encoded: some 130 MB.
-_REMEMBERED_PIECES = 1_000_000
-_REMEMBERED_BYTES = 40
+# How much a worker remembers of the pieces that it has encoded, and of their ids.
+_REMEMBERED_BYTES = 2**26
+_ENCODED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 # The last white space in Unicode is U+3000, and U+180E was one in its earlier versions.
 _WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
-# How a byte-level vocabulary spells a space. It spells ASCII letters as they are.
-_SPELLED_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+# Up to here, in Latin, Greek and Cyrillic, all Unicode versions in use agree on what a letter is.
+_LAST_PLAIN_LETTER = chr(0x52F)
+# A byte-level vocabulary spells visible Latin-1 bytes as they are, and the others from U+0100 on.
+_STAND_INS = map(chr, count(0x100))
+_SPELLING = "".join(
+    own if own.isprintable() and own != " " else next(_STAND_INS) for own in map(chr, range(256))
+)
 
 
 class PieceEncoder:
@@ -35,7 +43,7 @@ class PieceEncoder:
     def __init__(self, definition: str, *, specials_as_text: bool = False):
         self._definition, self._specials_as_text = definition, specials_as_text
         self._parts_between = _parting_bytes(json.loads(definition))
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = pa.record_batch([[], []], _ENCODED)
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     @classmethod
@@ -49,35 +57,41 @@ class PieceEncoder:
         bounds = np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(content) + 1, bool)
         if self._parts_between is not None:
-            is_cut[1:-1] = self._parts_between.take(_byte_pairs(content))
+            is_cut[1:-1] = self._parts_between[_byte_pairs(content)]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces, known = pieces.dictionary_encode(), self._remembered.get
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = [known(piece) or self._packed_ids(piece) for piece in distinct]
-        _, offsets, ids = pa.array(packed, pa.large_binary()).take(pieces.indices).buffers()
+        pieces = pieces.dictionary_encode()
+        _, offsets, ids = self._recalled(pieces.dictionary).take(pieces.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds[1:])] // 4
         return np.split(np.frombuffer(ids, np.uint32), ends)[:-1]
 
+    def _recalled(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of some pieces. Those that are new are encoded, and remembered."""
+        earlier = self._remembered
+        # Passing all memory by a small table is faster than looking up each piece in a large one.
+        found = pc.index_in(earlier["piece"], value_set=distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(earlier) + np.arange(len(new))
+        packed = list(map(self._packed_ids, new.to_numpy(zero_copy_only=False)))
+        known = pa.concat_batches([earlier, pa.record_batch([new, packed], _ENCODED)])
+        # The pieces that turned up first are mostly the frequent ones, so the latest go.
+        is_full = known.nbytes > _REMEMBERED_BYTES
+        self._remembered = earlier[: len(earlier) * 3 // 4] if is_full else known
+        return known["ids"].take(places)
+
     def _packed_ids(self, piece: bytes) -> bytes:
-        text, remembered = piece.decode(errors="replace"), self._remembered
-        if self._parts_between is not None and piece.removeprefix(b" ").isalpha():
+        text = piece.decode(errors="replace")
+        is_word = text.removeprefix(" ").isalpha() and self._parts_between is not None
+        if is_word and (text.isascii() or max(text) <= _LAST_PLAIN_LETTER):
             # A plain word needs no splitting, which is most of the library's work on it.
-            tokens = self._model.tokenize(text.replace(" ", _SPELLED_SPACE))
-            ids = [token.id for token in tokens]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(remembered) >= _REMEMBERED_PIECES:
-            # The pieces that turned up first are mostly the frequent ones, so the latest go.
-            for _ in range(_REMEMBERED_PIECES // 4):
-                remembered.popitem()
-        if len(piece) <= _REMEMBERED_BYTES:
-            remembered[piece] = packed
-        return packed
+            spelled, _ = codecs.charmap_decode(piece, "strict", _SPELLING)
+            return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -111,7 +125,7 @@ def _parting_bytes(definition: dict) -> np.ndarray | None:
     parts[:, ord(" ")] = ~np.isin(codes, [space.encode()[-1] for space in _WHITE_SPACE])
     for token in added:
         parts.put(_byte_pairs(token["content"].encode()), False)
-    return parts
+    return parts.ravel()
 
 
 def _byte_pairs(content: bytes) -> np.ndarray:

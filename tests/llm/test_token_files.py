@@ -58,10 +58,16 @@ def test_pieces_give_the_ids_of_whole_texts(encoder, ids_of, texts):
 
 
 def test_forgetting_pieces_changes_nothing(ids_of):
-    text = prose(3, 2000)
-    with patch.object(piece_encoder, "_REMEMBERED_PIECES", 40):
-        (ids,) = PieceEncoder.from_file(tokenizer_path()).encode([text.encode()])
-    assert ids.tolist() == ids_of(text)
+    texts = [prose(n, 10 + n) for n in range(100)]
+    encoder = PieceEncoder.from_file(tokenizer_path())
+    with patch.object(piece_encoder, "_REMEMBERED_BYTES", 2000):
+        assert all(encoder.encode([text.encode()])[0].tolist() == ids_of(text) for text in texts)
+
+
+def test_every_character_of_the_first_alphabets_is_split_as_the_library_does(encoder, ids_of):
+    texts = [f"{own} a{own}b {own}{own} ." for own in map(chr, range(0x600))]
+    encoded = encoder.encode([text.encode() for text in texts])
+    assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
@@ -89,7 +95,7 @@ def test_a_file_is_plain_zstandard_with_a_standard_seek_table():
 def test_no_damage_goes_unnoticed():
     documents = {5: [1, 2, 70_000], None: [], -1: [7] * 50}
     content = one_file(documents, id_bytes=4)
-    flipped = [content[:n] + bytes([content[n] ^ 1]) + content[n + 1 :] for n in range(len(content))]
+    flipped = [content[:n] + bytes([byte ^ 1]) + content[n + 1 :] for n, byte in enumerate(content)]
     refused = 0
     for damaged in [content, *flipped, content[:-1], content[3:], b""]:
         try:
