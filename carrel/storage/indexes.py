@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from carrel.operators.sieve import sift
 from carrel.storage.buckets import Buckets
@@ -24,6 +24,8 @@ ROWS_PER_BUCKET = 2**25
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 100_000
 _SIGN = "_sign"
+# A copy of the key names the folders of heavy keys, so that their files keep all columns.
+_FOLDER_KEY = "heavy_key"
 
 
 class LoanIndex(StoredTable, ABC):
@@ -130,7 +132,7 @@ class KeyIndex(LoanIndex):
         # A withdrawn copy lies in the bucket of its loan, so netting them takes no shuffle.
         parts = [(_netted(ordinary) if amendments else ordinary).drop(_SIGN)]
         heavy_keys, key = base.note["heavy_keys"], F.col(self.key)
-        heavy = [_scan(version.folder / "heavy", base.schema) for version in tiers if heavy_keys]
+        heavy = [self._heavy_rows(version) for version in tiers if heavy_keys]
         if set(heavy_keys) - {None}:
             # Matching on the key as well lets a filter on it reach the amendments.
             parts.append(_amended([rows.where(key.isNotNull()) for rows in heavy], self.key))
@@ -159,7 +161,8 @@ class KeyIndex(LoanIndex):
             order = [self.key, "start_date", "loan_id"]
             files = min(note["heavy_files"], note["rows"] // note["heavy_above"] + 1)
             heavy = rows.where(is_heavy).repartitionByRange(files, *order)
-            writer = heavy.sortWithinPartitions(*order).write.partitionBy(self.key)
+            heavy = heavy.withColumn(_FOLDER_KEY, F.col(self.key))
+            writer = heavy.sortWithinPartitions(_FOLDER_KEY, *order).write.partitionBy(_FOLDER_KEY)
             writer.parquet((folder / "heavy").path)
 
     def _folders(self, version: Version) -> list[Folder]:
@@ -173,6 +176,11 @@ class KeyIndex(LoanIndex):
         growth = changes.where(~self._is_heavy(base.note)).groupBy(self.key).sum(_SIGN)
         return not growth.where(growth[1] > base.note["heavy_above"]).isEmpty()
 
+    def _heavy_rows(self, version: Version) -> DataFrame:
+        """The key is taken from the folders' names, so that a filter on it skips the others."""
+        rows = _scan(version.folder / "heavy", version.schema.add(_FOLDER_KEY, LongType()))
+        return rows.withColumn(self.key, F.col(_FOLDER_KEY)).drop(_FOLDER_KEY)
+
     def _is_heavy(self, note: dict) -> Column:
         # One SQL text, since a call into the JVM for each of many keys would be slow.
         values = ", ".join(f"{key}L" for key in note["heavy_keys"] if key is not None)
