@@ -24,13 +24,17 @@ _ENCODED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 
 # The last white space in Unicode is U+3000, and U+180E was one in its earlier versions.
 _WHITE_SPACE = [*filter(str.isspace, map(chr, range(0x3001))), "\N{MONGOLIAN VOWEL SEPARATOR}"]
-# Up to here, in Latin, Greek and Cyrillic, all Unicode versions in use agree on what a letter is.
-_LAST_PLAIN_LETTER = chr(0x52F)
+# Latin, Greek and Cyrillic, where all Unicode versions in use agree on what a letter is.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_PLAIN_WORD = f"^ ?[{_PLAIN_LETTERS}]+$"
 # A byte-level vocabulary spells visible Latin-1 bytes as they are, and the others from U+0100 on.
 _STAND_INS = map(chr, count(0x100))
 _SPELLING = "".join(
     own if own.isprintable() and own != " " else next(_STAND_INS) for own in map(chr, range(256))
 )
+# What two bytes may say: that a text can be cut between them; that they finish a letter or a lone
+# line break; that a text can be cut between them if the first finishes one of those.
+_PARTS, _FINISHES, _PARTS_IF_FINISHED = 1, 2, 4
 
 
 class PieceEncoder:
@@ -42,7 +46,7 @@ class PieceEncoder:
 
     def __init__(self, definition: str, *, specials_as_text: bool = False):
         self._definition, self._specials_as_text = definition, specials_as_text
-        self._parts_between = _parting_bytes(json.loads(definition))
+        self._rules = _cutting_rules(json.loads(definition))
         self._remembered = pa.record_batch([[], []], _ENCODED)
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
@@ -56,8 +60,9 @@ class PieceEncoder:
         content = b"".join(texts)
         bounds = np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(content) + 1, bool)
-        if self._parts_between is not None:
-            is_cut[1:-1] = self._parts_between[_byte_pairs(content)]
+        if self._rules is not None:
+            says = self._rules[_byte_pairs(content)]
+            is_cut[2:-1] = says[1:] & (_PARTS | (says[:-1] & _FINISHES) << 1)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -77,21 +82,26 @@ class PieceEncoder:
         places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
         new = distinct.filter(places < 0)
         places[places < 0] = len(earlier) + np.arange(len(new))
-        packed = list(map(self._packed_ids, new.to_numpy(zero_copy_only=False)))
-        known = pa.concat_batches([earlier, pa.record_batch([new, packed], _ENCODED)])
+        known = pa.concat_batches([earlier, pa.record_batch([new, self._packed(new)], _ENCODED)])
         # The pieces that turned up first are mostly the frequent ones, so the latest go.
         is_full = known.nbytes > _REMEMBERED_BYTES
         self._remembered = earlier[: len(earlier) * 3 // 4] if is_full else known
         return known["ids"].take(places)
 
-    def _packed_ids(self, piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        is_word = text.removeprefix(" ").isalpha() and self._parts_between is not None
-        if is_word and (text.isascii() or max(text) <= _LAST_PLAIN_LETTER):
-            # A plain word needs no splitting, which is most of the library's work on it.
-            spelled, _ = codecs.charmap_decode(piece, "strict", _SPELLING)
-            return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    def _packed(self, pieces: pa.Array) -> np.ndarray:
+        is_word = pc.match_substring_regex(pieces.view(pa.large_string()), _PLAIN_WORD)
+        is_word = np.asarray(is_word) & (self._rules is not None)
+        pieces = pieces.to_numpy(zero_copy_only=False)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        # A plain word needs no splitting, which is most of the library's work on it.
+        words = (codecs.charmap_decode(word, "strict", _SPELLING)[0] for word in pieces[is_word])
+        texts = (piece.decode(errors="replace") for piece in pieces[~is_word])
+        packed = np.empty(len(pieces), object)
+        packed[is_word] = [array("I", [own.id for own in merge(word)]).tobytes() for word in words]
+        packed[~is_word] = [
+            array("I", encode(text, add_special_tokens=False).ids).tobytes() for text in texts
+        ]
+        return packed
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -101,13 +111,9 @@ class PieceEncoder:
         tokenizer.encode_special_tokens = self._specials_as_text
         return tokenizer
 
-    @cached_property
-    def _model(self):
-        return self._tokenizer.model
-
 
-def _parting_bytes(definition: dict) -> np.ndarray | None:
-    """For any two bytes, whether a text may be cut between them; None if that can't be told."""
+def _cutting_rules(definition: dict) -> np.ndarray | None:
+    """What any two bytes say about where a text may be cut; None if that can't be told."""
     splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"
@@ -121,11 +127,21 @@ def _parting_bytes(definition: dict) -> np.ndarray | None:
         return None
     codes = np.arange(256)
     is_letter = np.isin(codes, list(ascii_letters.encode()))
-    parts = np.outer(is_letter, ~is_letter & (codes < 128))
-    parts[:, ord(" ")] = ~np.isin(codes, [space.encode()[-1] for space in _WHITE_SPACE])
+    ends_word = ~is_letter & (codes < 0x80)
+    ends_visible = ~np.isin(codes, [space.encode()[-1] for space in _WHITE_SPACE])
+    starts_visible = ~np.isin(codes, [space.encode()[0] for space in _WHITE_SPACE])
+
+    rules = np.zeros((256, 256), np.uint8)
+    rules[np.ix_(is_letter, ends_word)] |= _PARTS
+    rules[ends_visible, ord(" ")] |= _PARTS
+    for letter in set(_PLAIN_LETTERS) - set(ascii_letters):
+        rules[*letter.encode()] |= _FINISHES
+    rules[0x80:, ends_word] |= _PARTS_IF_FINISHED
+    rules[ends_visible, ord("\n")] |= _FINISHES
+    rules[ord("\n"), starts_visible] |= _PARTS_IF_FINISHED
     for token in added:
-        parts.put(_byte_pairs(token["content"].encode()), False)
-    return parts.ravel()
+        rules.put(_byte_pairs(token["content"].encode()), 0)
+    return rules.ravel()
 
 
 def _byte_pairs(content: bytes) -> np.ndarray:

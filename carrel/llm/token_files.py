@@ -35,7 +35,7 @@ from carrel.storage.tables import StoredTable
 FILE_TOKENS = 2**28
 
 _FILE_DOCUMENTS = 2**18
-_ENCODED_BYTES = 2**22
+_ENCODED_BYTES = 2**23
 _BATCH_TOKENS = 2**19
 
 _FILES = pa.schema(

@@ -65,7 +65,7 @@ def test_forgetting_pieces_changes_nothing(ids_of):
 
 
 def test_every_character_of_the_first_alphabets_is_split_as_the_library_does(encoder, ids_of):
-    texts = [f"{own} a{own}b {own}{own} ." for own in map(chr, range(0x600))]
+    texts = [f"{own} a{own}b {own}{own} {own}.\n{own}\n\n{own}'s" for own in map(chr, range(0x600))]
     encoded = encoder.encode([text.encode() for text in texts])
     assert [ids.tolist() for ids in encoded] == list(map(ids_of, texts))
 
