@@ -42,8 +42,8 @@ def explain_writes(monkeypatch):
 def test_no_cross_join_and_python_only_for_folding_names(spark, small, capsys, report):
     plan = explained(report(spark, small), capsys)
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
-    folds_names = report.__name__ in ("namesake_members", "daily_activity_folded")
-    assert ("ArrowEvalPython" in plan) == folds_names
+    folding = "namesake_members", "daily_activity_folded", "series_read_through"
+    assert ("ArrowEvalPython" in plan) == (report.__name__ in folding)
 
 
 @pytest.mark.parametrize(
