@@ -21,8 +21,9 @@ _TEMPLATE_SHARE = 0.9
 _COPY_SHARE = 0.9
 # An element with a doubtful name is the body if it has this many times the other own text.
 _OVERRULING_FACTOR = 10
-# With this many lines in a container that has ended, an article may be complete.
+# An article may be complete once it has this many paragraphs. A short line counts as half of one.
 _WHOLE_ARTICLE = 2
+_PARAGRAPH_CHARS = 80
 # What templates write above comments and teasers, in English, French, German and Spanish.
 _ASIDE_HEADING = re.compile(
     r"[\W\d]*((reader |user )?comments?|replies|leave a (comment|reply)|commentaires?|kommentare?"
@@ -131,13 +132,19 @@ class _Article:
     def _comment_threads(self, places: list[int]) -> set[int]:
         """The lists of like records that come after the end of a whole article's container."""
         page, own = self._page, [place for place in places if self._weights[place]]
-        return {
-            page[place].thread
-            for last, place in pairwise(own[_WHOLE_ARTICLE - 1 :])
-            if page[place].thread not in (0, page[last].thread)
-            and page[place].path != page[last].path
-            and self._meeting(last, place) < page[last].depth
-        }
+        threads, paragraphs, is_whole = set(), Counter(), False
+        for last, place in pairwise(own):
+            before, line = page[last], page[place]
+            paragraphs[before.path] += 1 if len(before.text) >= _PARAGRAPH_CHARS else 0.5
+            is_whole |= paragraphs[before.path] >= _WHOLE_ARTICLE
+            if (
+                is_whole
+                and line.thread not in (0, before.thread)
+                and line.path != before.path
+                and self._meeting(last, place) < before.depth
+            ):
+                threads.add(line.thread)
+        return threads
 
     def _without_strays(self, places: list[int], core: range) -> list[int]:
         """Drop what looks like an advert outside the ``core``, which holds headline and body.

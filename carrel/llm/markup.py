@@ -47,9 +47,10 @@ _LAYOUT_WORDS = frozenset(
     " posts primary reader right section site slot stories top unit user widget wrapper".split()
 )
 _REMARK_WORDS = frozenset("category closed enabled free has is no open tag with without".split())
-# Words that make a header the site's, and words for the element around a text.
+# Words that make a header the site's; for the element around a text; for that or its body.
 _SITE_WORDS = frozenset("global main site top".split())
 _STORY_WORDS = frozenset("article entry post story".split())
+_BODY_WORDS = _STORY_WORDS | set("body content text".split())
 _MARKINGS = {"article": 2, "main": 1}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -119,8 +120,10 @@ def _role_by_names(classes: list[str], ids: list[str]) -> Role:
     naming = _ASIDE_WORDS | _AMBIGUOUS_WORDS
     names = [_words(name) for name in classes + ids]
     is_plain = [bool(words & naming) and words <= naming | _LAYOUT_WORDS for words in names]
-    if names and all(is_plain):
+    if all(is_plain) and any(words & _ASIDE_WORDS for words in names):
         return Role.ASIDE
+    if any(words and words <= _BODY_WORDS for words in names):
+        return Role.TEXT
     hints = (words & _ASIDE_WORDS and not words & _REMARK_WORDS for words in names[: len(classes)])
     return Role.DOUBTFUL if any(is_plain) or any(hints) else Role.TEXT
 

@@ -148,6 +148,13 @@ HOSTS = {
         '<div class="b"><div><p>{2}</div><div><p>{3}</div></div>',
         WHOLE,
     ),
+    "byline": (
+        '<div class="a"><h1>{0}</h1><p>By {0}<p>{1}</div>'
+        '<div class="b"><div><p>{2}</div><div><p>{3}</div></div>',
+        "{0}|By {0}|{1}|{2}|{3}",
+    ),
+    "body-class": ('<h1>{0}</h1><p>{1}<div class="entry-content share"><p>{2}<p>{3}', WHOLE),
+    "ambiguous": ('<h1>{0}</h1><div class="notice"><p>{1}<p>{2}<p>{3}', WHOLE),
     "last": ('<div><h1>{0}</h1><p>{1}<p>{2}<p class="last">{3}</div>', WHOLE),
     "recipes": (
         "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>{1}<li>Salt</ul>"
