@@ -2,8 +2,8 @@
 
 Topics are found by k-means over hashed TF-IDF (Weinberger et al., 2009). The texts are read only
 twice: to count in how many documents each word occurs, and to fold each text's weights into a short
-sketch. All rounds of clustering read only the sketches. The mean sketch of a document's language
-is taken off its own, since the clusters would otherwise just be the languages.
+sketch. All rounds of clustering read only the sketches. What a sketch has in the direction of its
+language's mean is taken off, since the clusters would otherwise just be languages and lengths.
 
 Sketches and centres are rounded so that their sums are exact, in whatever order they are taken.
 """
@@ -73,12 +73,11 @@ def learn_topics(
     model = replace(model, means=_means(sums[:, 0], counts[:, 0]))
     picked = sketched.select("group", "sketch").orderBy(F.xxhash64("sketch"), "group")
     sample = picked.limit(start_rows).toArrow()
-    vectors = _unpacked(sample["sketch"]) - model.means[sample["group"].to_numpy()]
+    vectors = model.residues(sample["group"], _unpacked(sample["sketch"]))
     model = replace(model, centres=_first_centres(np.unique(vectors, axis=0), topics))
     for _ in range(rounds):
         sums, counts = _sums_by_group_and_topic(sketched, model)
-        centred = sums.sum(axis=0) - counts.T @ model.means
-        model = replace(model, centres=_means(centred, counts.sum(axis=0)))
+        model = replace(model, centres=_means(sums.sum(axis=0), counts.sum(axis=0)))
 
     @F.arrow_udf("bigint")
     def topic_of_sketch(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -100,8 +99,14 @@ class _Model:
     centres: np.ndarray
     means: np.ndarray
 
+    def residues(self, groups: pa.Array, sketches: np.ndarray) -> np.ndarray:
+        """What is left of sketches without their parts along their languages' means."""
+        means = self.means[groups.to_numpy()]
+        along = (sketches * means).sum(axis=1) / np.maximum((means**2).sum(axis=1), 1e-9)
+        return np.rint(sketches - along[:, None] * means)
+
     def nearest(self, groups: pa.Array, sketches: np.ndarray) -> np.ndarray:
-        return _squared_distances(sketches - self.means[groups.to_numpy()], self.centres).argmin(1)
+        return _squared_distances(self.residues(groups, sketches), self.centres).argmin(axis=1)
 
 
 def _word_weights(documents: DataFrame) -> np.ndarray:
@@ -166,7 +171,7 @@ def _unpacked(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _sums_by_group_and_topic(sketched: DataFrame, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """The sum and the number of the sketches, by language group and nearest centre."""
+    """The sum and the number of the residues, by language group and nearest centre."""
     shape = _LANGUAGE_GROUPS, len(model.centres), _DIMENSIONS + 1
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,8 +179,9 @@ def _sums_by_group_and_topic(sketched: DataFrame, model: _Model) -> tuple[np.nda
         for groups, packed in (batch.columns for batch in batches):
             sketches = _unpacked(packed)
             cells = groups.to_numpy() * shape[1] + model.nearest(groups, sketches)
+            residues = model.residues(groups, sketches).astype(np.int64)
             for cell in np.unique(cells):
-                own = sketches[cells == cell]
+                own = residues[cells == cell]
                 sums[cell] += np.append(own.sum(axis=0), len(own))
         yield _as_entries(sums.ravel())
 
