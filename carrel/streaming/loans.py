@@ -11,8 +11,8 @@ from carrel.functions.dates import days_before, is_idle, started_in_year, year_a
 from carrel.operators.ordering import top_per_group
 from carrel.reports.catalog import with_titles
 from carrel.reports.monthly import MONTH, most_borrowed_first
+from carrel.sources.library import Library
 from carrel.sources.parquet import read_table, stream_table
-from carrel.sources.totals import loan_totals
 from carrel.storage.folders import Folder, output_folder
 from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
 from carrel.streaming.sinks import KeyedTable, SummaryTable, no_rows
@@ -117,7 +117,8 @@ def stream_inactive_members(
     Inactivity is judged when the table is read, so the stored rows hold for any ``today``.
     """
     members = read_table(spark, source, "members").select("member_id")
-    totals = loan_totals(stream_table(spark, source, "loans", batch_bytes)).by_member
+    arriving = Library.from_frames(loans=stream_table(spark, source, "loans", batch_bytes))
+    totals = arriving.totals.by_member
     folder = output_folder(spark, output)
     table = _member_loans_table(folder)
     table.start_from(no_rows(spark, totals.schema))
