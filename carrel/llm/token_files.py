@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from carrel.llm.batches import runs
 from carrel.llm.corpus import or_empty
 from carrel.llm.piece_encoder import PieceEncoder
-from carrel.llm.seekable import TokenFile, TokenFileWriter
+from carrel.llm.seekable import DamagedTokenFile, TokenFile, TokenFileWriter
 from carrel.operators.joins import lookup
 from carrel.session import shuffle_partitions
 from carrel.storage.folders import Folder
@@ -47,6 +47,7 @@ _FILES = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
     }
 )
+_FAULTS = pa.schema({"doc_id": pa.int64(), "file": pa.string(), "fault": pa.string()})
 
 
 class _Output(NamedTuple):
@@ -109,7 +110,7 @@ def read_token_files(
     ``start`` counts the ids of all documents before it. ``ids`` is an array or, if ``packed``,
     little-endian unsigned 32-bit integers. Given ``only``, a table with a column ``doc_id``, just
     those documents are fetched and decompressed; null and unknown ids find nothing. A damaged file
-    fails the job.
+    fails the job; :func:`find_damage` tells which documents are lost.
     """
     files = list_token_files(spark, path)
     if only is None:
@@ -128,6 +129,19 @@ def read_token_files(
     return spread.mapInArrow(read, from_arrow_schema(schema))
 
 
+def find_damage(spark: SparkSession, path: str) -> DataFrame:
+    """``(doc_id, file, fault)`` for each stored document that can't be read back as written.
+
+    Every frame is decompressed and held to its checksum. Frames are independent, so a damaged one
+    costs only its own document. All documents of a file are named if it is missing, if its tables
+    are damaged, or if its ids or length differ from the index. Null and repeated ids are named once
+    for each lost frame. A sound or empty corpus gives no rows.
+    """
+    files = list_token_files(spark, path).repartition(shuffle_partitions(spark), "file")
+    inspect = partial(_inspect_files, Folder(spark, str(path)).uri)
+    return files.mapInArrow(inspect, from_arrow_schema(_FAULTS))
+
+
 def _write_range(
     encoder: Broadcast, output: _Output, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -179,6 +193,35 @@ def _read_files(
                 yield pa.record_batch(columns, schema)
 
 
+def _inspect_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = _locate(uri)
+    # A file's ids take megabytes as Python objects, so only one file's are made at a time.
+    for entry in (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch))):
+        name, doc_ids = entry["file"], entry["doc_ids"]
+        try:
+            with system.open_input_file(f"{folder}/{name}") as stream:
+                faults = list(_frame_faults(TokenFile(stream), doc_ids, entry["n_tokens"]))
+        except FileNotFoundError:
+            faults = [(doc_id, "The file is missing") for doc_id in doc_ids]
+        except DamagedTokenFile as error:
+            faults = [(doc_id, str(error)) for doc_id in doc_ids]
+        if faults:
+            lost, reasons = map(list, zip(*faults))
+            yield pa.record_batch([lost, [name] * len(lost), reasons], _FAULTS)
+
+
+def _frame_faults(
+    file: TokenFile, doc_ids: list[int | None], n_tokens: int
+) -> Iterator[tuple[int | None, str]]:
+    if file.doc_ids != doc_ids or file.lengths.sum() != n_tokens:
+        raise DamagedTokenFile("The file differs from what the index lists")
+    for place, doc_id in enumerate(doc_ids):
+        try:
+            file[place]
+        except DamagedTokenFile as error:
+            yield doc_id, str(error)
+
+
 def _ids_column(documents: Iterable[np.ndarray], kind: pa.DataType) -> pa.Array:
     wide = [ids.astype("<i4") for ids in documents]
     return pa.array([ids.tobytes() for ids in wide] if kind == pa.binary() else wide, kind)

@@ -1,5 +1,6 @@
 import io
 import os
+import shutil
 import struct
 import zlib
 from itertools import accumulate
@@ -18,7 +19,7 @@ from carrel.llm import piece_encoder
 from carrel.llm.piece_encoder import PieceEncoder
 from carrel.llm.queries import TOKENIZER_FILE, token_file_round_trip
 from carrel.llm.seekable import DamagedTokenFile, TokenFile, TokenFileWriter
-from carrel.llm.token_files import read_token_files, write_token_files
+from carrel.llm.token_files import find_damage, read_token_files, write_token_files
 from tests.llm.support import ODD_DOCUMENTS, documents_of, odd_documents, prose, sample_column
 from tests.support import assert_same_rows, frame, stopping_at_commit
 
@@ -151,6 +152,35 @@ def test_only_requested_documents_are_read(spark, as_if_large, encoder, ids_of,
         read_token_files(spark, output).collect()
 
 
+def test_damage_is_traced_to_just_the_documents_that_it_costs(spark, encoder, output):
+    documents = documents_of(spark, [prose(n, 30) for n in range(200)])
+    flipped, cut, replaced, sound, *_ = write_token_files(documents, encoder, output).collect()
+    assert find_damage(spark, output).count() == 0
+    # Three files are damaged on purpose.
+    content = bytearray((output / flipped.file).read_bytes())
+    content[20] ^= 1
+    (output / flipped.file).write_bytes(content)
+    (output / cut.file).write_bytes((output / cut.file).read_bytes()[:-1])
+    (output / replaced.file).write_bytes((output / sound.file).read_bytes())
+
+    lost = [(flipped.doc_ids[0], flipped.file)]
+    lost += [(doc_id, row.file) for row in (cut, replaced) for doc_id in row.doc_ids]
+    damage = find_damage(spark, output)
+    assert_same_rows(damage.drop("fault"), lost)
+    rest = documents.join(damage, "doc_id", "left_anti")
+    assert read_token_files(spark, output, only=rest).count() == 200 - len(lost)
+
+
+def test_a_copy_without_its_files_has_lost_every_odd_row(spark, encoder, tmp_path, output):
+    write_token_files(odd_documents(spark), encoder, output)
+    assert find_damage(spark, output).count() == 0
+    shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("*.zst"))
+    assert_same_rows(
+        find_damage(spark, tmp_path / "copy").drop("file"),
+        [(doc_id, "The file is missing") for doc_id, *_ in ODD_DOCUMENTS],
+    )
+
+
 def test_a_stopped_or_repeated_write_never_doubles_documents(spark, encoder, output):
     write_token_files(documents_of(spark, ["old", "older"]), encoder, output)
     with stopping_at_commit(1):
@@ -169,3 +199,4 @@ def test_copies_of_one_row_are_shared_among_tasks(spark, encoder, output):
 def test_empty_table(spark, encoder, output):
     assert write_token_files(odd_documents(spark, []), encoder, output).count() == 0
     assert read_token_files(spark, output).count() == 0
+    assert find_damage(spark, output).count() == 0
