@@ -94,14 +94,23 @@ def build_manifest(
 
 
 def verify_documents(
-    documents: DataFrame, manifest: DataFrame, *, fields: Sequence[Column | str] = FIELDS
+    documents: DataFrame,
+    manifest: DataFrame,
+    *,
+    fields: Sequence[Column | str] = FIELDS,
+    trusted_root: str | None = None,
 ) -> DataFrame:
     """Each row of a manifest, with the ``folded_root`` of its document now, and ``verified``.
 
     The document is a row that is unchanged, if there is one. Else it is the changed row with that
     ``doc_id``, of several that with the lowest leaf. If it is gone, or was changed and has a null
-    id, ``folded_root`` is null and ``verified`` false. Rows that the manifest lacks are ignored.
+    id, ``folded_root`` is null and ``verified`` false. Rows that the manifest lacks are ignored;
+    :func:`compare_manifests` finds those.
+
+    Whoever can alter the documents may rebuild their manifest too. Given a ``trusted_root`` that
+    was kept elsewhere, proofs must lead to it and not to the root that the manifest claims.
     """
+    root = F.col("root") if trusted_root is None else F.lit(trusted_root)
     manifest = manifest.select("doc_id", "leaf", "subroot", "root", "proof")
     listed = manifest.select("doc_id", "leaf", F.lit(True).alias("listed"))
     found = documents.select("doc_id", leaf_hash(fields), F.lit(False))
@@ -119,7 +128,37 @@ def verify_documents(
     return (
         lookup(manifest, changes, "leaf", skewed_like=both)
         .select(*manifest.columns, fold_proof(leaf_now).alias("folded_root"))
-        .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+        .withColumn("verified", F.col("folded_root").eqNullSafe(root))
+    )
+
+
+def compare_manifests(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(doc_id, change, removed, added)`` for each id whose rows differ between two manifests.
+
+    ``change`` is ``added``, ``removed`` or ``changed``, and the other two count the id's leaves
+    that went and came. No text is read, and the leaves under a subroot that both have are never
+    grouped. All null ids count as one id, and each repeat of a row counts. Equal or empty manifests
+    give no rows.
+    """
+    old, new = (
+        manifest.select("subroot", "doc_id", "leaf", F.lit(sign).alias("gain"))
+        for manifest, sign in ((before, -1), (after, 1))
+    )
+    leaves, gain = materialize(old.union(new)), F.col("gain")
+
+    def unbalanced(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(gain).alias("gain")).where(gain != 0)
+
+    subroots = materialize(unbalanced(leaves, "subroot").select("subroot"))
+    change = F.when(F.col("removed") == 0, "added").when(F.col("added") == 0, "removed")
+    return (
+        unbalanced(lookup(leaves, subroots, "subroot", "left_semi"), "doc_id", "leaf")
+        .groupBy("doc_id")
+        .agg(
+            F.sum(F.greatest(-gain, F.lit(0))).alias("removed"),
+            F.sum(F.greatest(gain, F.lit(0))).alias("added"),
+        )
+        .select("doc_id", change.otherwise("changed").alias("change"), "removed", "added")
     )
 
 

@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carrel.llm.manifest import build_manifest, fold_proof, proof_hash, verify_documents
+from carrel.llm.manifest import (
+    build_manifest,
+    compare_manifests,
+    fold_proof,
+    proof_hash,
+    verify_documents,
+)
 from tests.llm.plain import manifest_of, sha256
 from tests.llm.support import ODD_DOCUMENTS, runs_python, with_clashes
 from tests.support import assert_same_rows, frame
@@ -64,6 +70,37 @@ def test_verifying_a_stored_manifest_finds_changed_and_lost_rows(spark, as_if_la
     )
 
 
+def test_a_rebuilt_manifest_fails_against_the_trusted_root(spark):
+    rows = [(n, "web", "en", 4, "text") for n in range(3)]
+    forged = [*rows[:2], (2, "web", "en", 4, "else")]
+    documents = table(spark, forged)
+    manifest = build_manifest(documents)
+    for published, expected in ((rows, False), (forged, True)):
+        (root,) = {row[3] for row in manifest_of(published, 2)}
+        verdicts = verify_documents(documents, manifest, trusted_root=root)
+        assert_same_rows(verdicts.select("verified"), [(expected,)] * 3)
+
+
+def test_comparing_manifests_names_added_removed_and_changed_rows(spark, as_if_large):
+    def manifest(*rows):
+        untouched = [(n, "fr", "texte") for n in range(100, 140)]
+        full = [(n, "web", lang, 4, text) for n, lang, text in [*rows, *untouched]]
+        return build_manifest(table(spark, full))
+
+    same, repeated = (1, "en", "same"), (5, None, None)
+    before = manifest(same, (2, "en", "old"), (3, "en", ""), (4, "en", "moved"), *[repeated] * 3)
+    after = manifest(same, (2, "en", "new"), (None, "en", ""), (4, "de", "moved"), repeated)
+
+    assert_same_rows(
+        compare_manifests(before, after),
+        [(2, "changed", 1, 1), (3, "removed", 1, 0), (4, "changed", 1, 1)]
+        + [(5, "removed", 2, 0), (None, "added", 0, 1)],
+    )
+    assert compare_manifests(after, after).count() == 0
+
+
 def test_empty_table(spark):
     nothing = table(spark, [])
-    assert verify_documents(nothing, build_manifest(nothing)).count() == 0
+    manifest = build_manifest(nothing)
+    assert verify_documents(nothing, manifest).count() == 0
+    assert compare_manifests(manifest, manifest).count() == 0
