@@ -59,9 +59,7 @@ def loan_details(spark: SparkSession, source: Source, *, output: str | None = No
     """
     library = open_library(spark, source).checked()
     books = materialize(lookup(library.books.drop("available"), author_names(library), "author_id"))
-    sample = library.loan_sample
-    named = lookup(library.loans, member_names(library), "member_id", skewed_like=sample)
-    details = lookup(named, books, "book_id", skewed_like=sample).select(
+    details = library.loans_with(member_id=member_names(library), book_id=books).select(
         *LOAN_COLUMNS, "member", "title", "author_id", "author", loan_days().alias("days")
     )
     return StoredTable(output_folder(spark, output) / "loan_details").replace(details)

@@ -42,7 +42,7 @@ def duplicate_member_merge(
         merges = lookup(linked.withColumnRenamed("node", "member_id"), groups, "component")
         merges = materialize(merges.drop("component"))
         members = library.members.join(merges, "member_id", "left").withColumn("kept_id", kept_id)
-        moved = lookup(library.loans, merges, "member_id", skewed_like=library.loan_sample)
+        moved = library.loans_with(member_id=merges)
         tables = {
             "member_id_mapping": members.drop("name").fillna(1, ["group_size"]),
             "merged_members": members.where("member_id = kept_id").select("member_id", "name"),

@@ -112,17 +112,8 @@ def book_profiles(
 ) -> DataFrame:
     """One profile per book, to decide what to keep: is it active, idle or never borrowed?"""
     library = open_library(spark, source)
-    readers = library.loans.groupBy("book_id").agg(F.count_distinct("member_id").alias("readers"))
-    history = (
-        library.loans.groupBy("book_id", month_start())
-        .agg(F.count("*").alias("loans"), F.max("start_date").alias("last_loan"))
-        .groupBy("book_id")
-        .agg(
-            F.sum("loans").alias("loans"),
-            F.count("month_start").alias("active_months"),
-            F.max("last_loan").alias("last_loan"),
-        )
-    )
+    readers = library.loans_per("book_id", F.count_distinct("member_id").alias("readers"))
+    history = library.for_each("book_id", _lending_history)
     status = (
         F.when(F.col("loans") == 0, "never")
         .when(is_idle("last_loan", today, idle_days), "idle")
@@ -144,15 +135,19 @@ def book_peak_demand(spark: SparkSession, source: Source, *, year: int = REPORT_
     """
     library = open_library(spark, source)
     out = F.sum("change").over(Window.partitionBy("book_id").orderBy("day"))
-    evenings = (
-        comings_and_goings(library.loans, year, keep=["book_id"])
-        .groupBy("book_id", "day")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("peak_loans", out)
-        .where(F.col("peak_loans") > 0)
-    )
+
+    def peaks(loans: DataFrame) -> DataFrame:
+        evenings = (
+            comings_and_goings(loans, year, keep=["book_id"])
+            .groupBy("book_id", "day")
+            .agg(F.sum("change").alias("change"))
+            .withColumn("peak_loans", out)
+            .where(F.col("peak_loans") > 0)
+        )
+        return top_per_group(evenings, ["book_id"], [F.desc("peak_loans"), "day"], 1)
+
     return (
-        top_per_group(evenings, ["book_id"], [F.desc("peak_loans"), "day"], 1)
+        library.for_each("book_id", peaks)
         .join(library.books, "book_id")
         .select("book_id", "title", "peak_loans", F.col("day").alias("peak_day"))
     )
@@ -179,3 +174,16 @@ def demand_concentration(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("running_pct", percent("running_loans", "all_loans"))
         .select("book_id", "loans", "rank", "running_loans", "running_pct")
     )
+
+
+def _lending_history(loans: DataFrame) -> DataFrame:
+    return (
+        loans.groupBy("book_id", month_start())
+        .agg(F.count("*").alias("loans"), F.max("start_date").alias("last_loan"))
+        .groupBy("book_id")
+        .agg(
+            F.sum("loans").alias("loans"),
+            F.count("month_start").alias("active_months"),
+            F.max("last_loan").alias("last_loan"),
+        )
+    )

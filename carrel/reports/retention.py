@@ -1,7 +1,8 @@
 """Whether members keep coming back.
 
 Each report first reduces loans to one row per member and day or month. The calendar then bounds
-every member's window, however many loans a shared account has.
+every member's window, however many loans a shared account has. Over the member index, cohorts and
+spells are found within the buckets.
 """
 
 from datetime import date, timedelta
@@ -14,7 +15,7 @@ from carrel.functions.arithmetic import percent
 from carrel.functions.columns import all_present
 from carrel.functions.dates import month_label, month_number, month_start
 from carrel.operators.calendars import sum_per_day, year_to_date
-from carrel.sources.library import Library, Source, open_library
+from carrel.sources.library import Source, open_library
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -22,11 +23,14 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     cohort = F.min("month_start").over(Window.partitionBy("member_id"))
     # Everyone is active in the cohort's own month, so that is the largest count.
     cohort_size = F.max("active_members").over(Window.partitionBy("cohort"))
+
+    def active_months(loans: DataFrame) -> DataFrame:
+        months = _dated_loans(loans).select("member_id", month_start()).distinct()
+        return months.withColumn("cohort", cohort)
+
     return (
-        _dated_loans(open_library(spark, source))
-        .select("member_id", month_start())
-        .distinct()
-        .withColumn("cohort", cohort)
+        open_library(spark, source)
+        .for_each("member_id", active_months)
         .groupBy("cohort", "month_start")
         .agg(F.count("*").alias("active_members"))
         .withColumn("cohort_size", cohort_size)
@@ -49,21 +53,25 @@ def member_activity_spells(
     """
     history = Window.partitionBy("member_id").orderBy("start_date")
     gap = F.datediff("start_date", F.lag("start_date").over(history))
-    return (
-        _dated_loans(open_library(spark, source))
-        .groupBy("member_id", "start_date")
-        .count()
-        .withColumn("gap", gap)
-        .withColumn("lapse", F.when(F.col("gap") > idle_days, F.col("gap")))
-        .withColumn("spell", (F.count("lapse").over(history) + 1).cast("int"))
-        .groupBy("member_id", "spell")
-        .agg(
-            F.min("start_date").alias("first_loan"),
-            F.max("start_date").alias("last_loan"),
-            F.sum("count").alias("loans"),
-            F.max("lapse").alias("idle_days_before"),
+
+    def spells(loans: DataFrame) -> DataFrame:
+        return (
+            _dated_loans(loans)
+            .groupBy("member_id", "start_date")
+            .count()
+            .withColumn("gap", gap)
+            .withColumn("lapse", F.when(F.col("gap") > idle_days, F.col("gap")))
+            .withColumn("spell", (F.count("lapse").over(history) + 1).cast("int"))
+            .groupBy("member_id", "spell")
+            .agg(
+                F.min("start_date").alias("first_loan"),
+                F.max("start_date").alias("last_loan"),
+                F.sum("count").alias("loans"),
+                F.max("lapse").alias("idle_days_before"),
+            )
         )
-    )
+
+    return open_library(spark, source).for_each("member_id", spells)
 
 
 def rolling_active_members(
@@ -80,7 +88,7 @@ def rolling_active_members(
     in_reach = F.col("start_date").between(earliest, date(year, 12, 31))
     next_visit = F.lead("start_date").over(Window.partitionBy("member_id").orderBy("start_date"))
     events = (
-        _dated_loans(library)
+        _dated_loans(library.loans)
         .where(in_reach)
         .distinct()
         .withColumn("until", F.least(next_visit, F.date_add("start_date", idle_days + 1)))
@@ -97,7 +105,7 @@ def rolling_active_members(
     )
 
 
-def _dated_loans(library: Library) -> DataFrame:
+def _dated_loans(loans: DataFrame) -> DataFrame:
     """The member and start date of the loans that have both."""
     visit = ("member_id", "start_date")
-    return library.loans.where(all_present(*visit)).select(*visit)
+    return loans.where(all_present(*visit)).select(*visit)

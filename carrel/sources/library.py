@@ -1,24 +1,24 @@
 """A lending library's tables, wherever they are kept."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import KeySample
+from carrel.operators.joins import KeySample, lookup
 from carrel.session import run_concurrently
 from carrel.sources.jdbc import read_in_key_ranges
 from carrel.sources.naming import DECLARED_NAMES, Naming, names_of
 from carrel.sources.parquet import read_table
 from carrel.sources.schemas import SCHEMAS, SchemaError, conform
 from carrel.sources.totals import LoanTotals, loan_totals
-from carrel.storage.indexes import DateIndex, LoanIndex
+from carrel.storage.indexes import Arrangement, DateIndex, LoanIndex
 from carrel.storage.reading import open_stored
 from carrel.storage.scratch import materialize
 
 # By the keys that they are arranged on: copies of all loans, each in parts that share no key.
-Arranged = Mapping[tuple[str, ...], Sequence[DataFrame]]
+Arranged = Mapping[tuple[str, ...], Arrangement]
 
 
 class Library:
@@ -130,8 +130,27 @@ class Library:
 
     def loans_per(self, key: str, *measures: Column) -> DataFrame:
         """The loans grouped by one column; without a shuffle, if they have an index on it."""
-        parts = self._arranged.get((key,)) or [self.loans]
-        return reduce(DataFrame.union, (part.groupBy(key).agg(*measures) for part in parts))
+        return self.for_each(key, lambda loans: loans.groupBy(key).agg(*measures))
+
+    def for_each(self, key: str, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of a step on the loans that treats every value of ``key`` on its own.
+
+        With an index on that column, the step's groupings and windows shuffle only heavy keys.
+        """
+        indexed = self._arranged.get((key,))
+        return indexed.each(step) if indexed else step(self.loans)
+
+    def loans_with(self, how: str = "left", **dimensions: DataFrame) -> DataFrame:
+        """The loans joined to tables with at most one row per key, such as ``book_id=books``.
+
+        The first key with an index is joined in place. The others follow, with hot keys salted.
+        """
+        loans = self.loans
+        if first := next((key for key in dimensions if (key,) in self._arranged), None):
+            loans = self._arranged[(first,)].joined(dimensions.pop(first), how)
+        for key, dimension in dimensions.items():
+            loans = lookup(loans, dimension, key, how, skewed_like=self.loan_sample)
+        return loans
 
     def checked(self) -> "Library":
         """Check the four main tables now, so that a job fails before it writes anything."""
@@ -156,8 +175,8 @@ class Library:
 
     def with_loan_indexes(self, *indexes: LoanIndex) -> "Library":
         """The same library with the loans that some indexes hold now, which must be the same."""
-        arranged = {index.keys: index.parts() for index in indexes}
-        loans = reduce(DataFrame.union, arranged[indexes[0].keys])
+        arranged = {index.keys: index.arrangement() for index in indexes}
+        loans = reduce(DataFrame.union, arranged[indexes[0].keys].parts)
         return Library(self.with_tables(loans=loans)._open_table, arranged)
 
     def narrowed_to(self, years: Iterable[int]) -> "Library":
@@ -168,7 +187,7 @@ class Library:
         """
         if DateIndex.keys not in self._arranged:
             return self
-        (dated,) = self._arranged[DateIndex.keys]
+        (dated,) = self._arranged[DateIndex.keys].parts
         return self.with_tables(loans=dated.where(F.col("year").isin(list(years))))
 
     def with_stored_totals(self) -> "Library":

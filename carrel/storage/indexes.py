@@ -7,8 +7,10 @@ Amendments of like size are merged, and all is rewritten only once they reach a
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,34 @@ _SIGN = "_sign"
 _FOLDER_KEY = "heavy_key"
 
 
+class Arrangement(NamedTuple):
+    """The loans of an index at one moment: those of ordinary keys, then any parts of heavy ones."""
+
+    keys: tuple[str, ...]
+    parts: list[DataFrame]
+    is_heavy: Column
+
+    def each(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of a step that treats every key on its own, taken part by part.
+
+        Spark forgets the buckets in a union, so the step must come before it.
+        """
+        return reduce(DataFrame.union, map(step, self.parts))
+
+    def joined(self, dimension: DataFrame, how: str = "left") -> DataFrame:
+        """The loans joined to a ``dimension`` with at most one row per key.
+
+        Over a :class:`KeyIndex` no loan is shuffled: the dimension is dealt to the buckets. Only
+        its rows for the heavy keys are broadcast, and those are fewer than two for each bucket.
+        """
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"A {how} join would return rows of the dimension once for each part")
+        (ordinary, *heavy), keys = self.parts, list(self.keys)
+        partners = F.broadcast(dimension.where(self.is_heavy))
+        matched = (part.join(partners, keys, how) for part in heavy)
+        return reduce(DataFrame.union, matched, ordinary.join(dimension, keys, how))
+
+
 class LoanIndex(StoredTable, ABC):
     """Every loan once, arranged by ``keys``."""
 
@@ -66,10 +96,14 @@ class LoanIndex(StoredTable, ABC):
     def parts(self, as_of: int | None = None) -> list[DataFrame]:
         """The loans in parts that share no key, so that each can be grouped on its own."""
 
+    def arrangement(self) -> Arrangement:
+        """The current loans, for steps and joins by key. Later versions don't show in it."""
+        version = self.latest()
+        return Arrangement(self.keys, self.parts(version.number), self._is_heavy(version.note))
+
     def per_key(self, *measures: Column) -> DataFrame:
         """The loans grouped by the keys."""
-        grouped = (part.groupBy(*self.keys).agg(*measures) for part in self.parts())
-        return reduce(DataFrame.union, grouped)
+        return self.arrangement().each(lambda loans: loans.groupBy(*self.keys).agg(*measures))
 
     def with_ids(self, ids: DataFrame) -> DataFrame:
         """The current loans with some ``loan_id`` values. The others are scanned, not shuffled."""
@@ -97,6 +131,9 @@ class LoanIndex(StoredTable, ABC):
     def _folders(self, version: Version) -> list[Folder]:
         return [version.folder]
 
+    def _is_heavy(self, note: dict) -> Column:
+        return F.lit(False)
+
     def _is_thrown_off(self, tiers: list[Version], change: DataFrame) -> bool:
         """Whether the arrangement would no longer suit the loans after a change."""
         return False
@@ -114,8 +151,8 @@ class LoanIndex(StoredTable, ABC):
 class KeyIndex(LoanIndex):
     """The loans by member or by book.
 
-    Ordinary keys lie in buckets that Spark's planner knows, so grouping by the key shuffles
-    nothing, and a filter on it opens one bucket. But one task reads a whole bucket. A key that
+    Ordinary keys lie in buckets that Spark's planner knows, so grouping or joining by the key moves
+    no loan, and a filter on it opens one bucket. But one task reads a whole bucket. A key that
     would fill more than half of one is therefore heavy, and gets a folder that many tasks share.
     """
 
