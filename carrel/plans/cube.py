@@ -1,18 +1,23 @@
 """Lending by period, weekday and author with all subtotals, for dashboards.
 
 Distinct counts can't be added up, and grouping sets would shuffle each loan 36 times to get them.
-Instead each member and book first gathers the calendar cells in which it occurs, at most 84 a year.
-It is then counted once in every coarser cell that these fall in.
+Instead the loans are dealt by author into slices of bounded size, and a task counts all levels of a
+slice at once. Those rows, nearly all of the cube, are final. The loans of a large author, and those
+of all authors together, are sliced by member and by book, so that the slices' counts add up.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.functions.arithmetic import ratio
+from carrel.functions.columns import stacked
 from carrel.functions.dates import loan_days
 from carrel.operators.joins import lookup
+from carrel.session import tasks_for
 from carrel.sources.library import Library, Source, open_library
 from carrel.storage.folders import output_folder
 from carrel.storage.scratch import Scratch, materialize
@@ -29,6 +34,7 @@ _FIELDS = {"level": (0, 3), "weekday": (3, 3), "month": (6, 4), "year": (10, 24)
 # Added to a year, this makes that of any date positive.
 _YEAR_ZERO = 2**23
 _MEASURES = ("loans", "members", "books", "finished", "days")
+_SLICES_PER_TASK = 4
 
 
 def lending_cube(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
@@ -39,12 +45,7 @@ def lending_cube(spark: SparkSession, source: Source, *, output: str | None = No
     null stands for undated loans and those whose author can't be told.
     """
     with Scratch():
-        parts = _parts(open_library(spark, source))
-        sums = (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-            .groupBy("cell", "by_author", "author_id")
-            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES))
-        )
+        sums = _sums(open_library(spark, source))
         calendar = F.get(F.lit(["+".join(level) for level in _CALENDAR_LEVELS]), _field("level"))
         author = F.when(F.col("by_author"), "author_id")
         level = F.concat_ws("+", F.nullif(calendar, F.lit("")), author)
@@ -62,55 +63,93 @@ def lending_cube(spark: SparkSession, source: Source, *, output: str | None = No
         return table.replace(cube, partition_by=["level"])
 
 
-def _parts(library: Library) -> list[DataFrame]:
-    """Rows with some of the measures each, which add up to the cube."""
+def _sums(library: Library) -> DataFrame:
+    """The measures of each ``cell``, overall and ``by_author``."""
     authorship = library.books.select("book_id", "author_id")
     loans = library.loans.withColumns({"cell": _cell("start_date"), "days": loan_days()})
-    per_book = materialize(
-        loans.groupBy("book_id", "cell")
-        .agg(
-            F.count("*").alias("loans"),
-            F.count("days").alias("finished"),
-            F.sum("days").alias("days"),
-        )
-        .groupBy("book_id")
-        .agg(F.collect_list(F.struct("cell", "loans", "finished", "days")).alias("sums"))
-        .join(authorship, "book_id", "left")
-    )
-    sums = per_book.select("author_id", F.inline("sums")).withColumn("cells", F.array("cell"))
-    books = per_book.where(F.col("book_id").isNotNull()).select(
-        "author_id", F.col("sums.cell").alias("cells"), F.lit(1).alias("books")
+    loans = lookup(loans, authorship, "book_id", skewed_like=library.loan_sample)
+    loans = materialize(loans.select("author_id", "cell", "member_id", "book_id", "days"))
+    tasks = tasks_for(loans.sparkSession, size := loans.count())
+    slices, author = tasks * _SLICES_PER_TASK, F.xxhash64("author_id")
+    # A large author would fill a slice alone, so there are fewer of them than slices.
+    large = loans.groupBy(author).count().where(F.col("count") > size / slices).collect()
+    is_large = author.isin([hashed for hashed, _ in large])
+
+    def sliced(rows: DataFrame, *keys: str) -> GroupedData:
+        rows = rows.withColumn("slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+        return rows.repartition(tasks, "slice").groupBy("slice")
+
+    ordinary = sliced(loans.where(~is_large), "author_id")
+    books = loans.where(is_large).groupBy("author_id", "cell", "book_id")
+    books = books.agg(
+        F.count("*").alias("loans"), F.count("days").alias("finished"), F.sum("days").alias("days")
     )
-    borrowings = loans.where(F.col("member_id").isNotNull()).select(
-        "loan_id", "member_id", "book_id", "cell"
-    )
-    with_authors = lookup(borrowings, authorship, "book_id", skewed_like=library.loan_sample)
-    presence = F.collect_set("cell").alias("cells"), F.lit(1).alias("members")
-    members = borrowings.groupBy("member_id").agg(*presence, F.lit(None).alias("author_id"))
-    readers = with_authors.groupBy("member_id", "author_id").agg(*presence)
-    return [
-        _rolled_up(sums, by_author=[False, True]),
-        _rolled_up(books, by_author=[False, True]),
-        _rolled_up(members, by_author=[False]),
-        _rolled_up(readers, by_author=[True]),
+    readers = loans.where(is_large).select("author_id", "cell", "member_id").distinct()
+    # Read from the source, where the loans of a visit tend to lie together and so combine early.
+    members = library.loans.select(_cell("start_date").alias("cell"), "member_id").distinct()
+    parts = [
+        _counted(ordinary, by_author=[False], distinct=["book"]),
+        _counted(sliced(books, "book_id"), by_author=[False, True], distinct=["book"]),
+        _counted(sliced(readers, "author_id", "member_id"), by_author=[True], distinct=["member"]),
+        _counted(sliced(members, "member_id"), by_author=[False], distinct=["member"]),
         loans.sparkSession.sql("SELECT 0L AS cell, false AS by_author"),  # The total always exists.
     ]
+    return (
+        stacked(parts)
+        .groupBy("cell", "by_author", "author_id")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _MEASURES))
+        .unionByName(_counted(ordinary, by_author=[True], distinct=["member", "book"]))
+    )
 
 
-def _rolled_up(rows: DataFrame, by_author: list[bool]) -> DataFrame:
-    """Each row once for every cell of any level that one of its ``cells`` falls in."""
-
-    def at_each_level(cell: Column) -> Column:
-        masks = (sum(map(_mask, level)) for level in _CALENDAR_LEVELS)
-        return F.array(*(cell.bitwiseAND(mask) + number for number, mask in enumerate(masks)))
+def _counted(slices: GroupedData, by_author: list[bool], distinct: list[str]) -> DataFrame:
+    """Each slice's measures at every level: its ``distinct`` ids, and its loans if it has ``days``.
 
-    cells = F.array_distinct(F.flatten(F.transform("cells", at_each_level)))
-    return (
-        rows.withColumn("cell", F.explode(cells))
-        .drop("cells")
-        .withColumn("by_author", F.explode(F.lit(by_author)))
-        .withColumn("author_id", F.when(F.col("by_author"), F.col("author_id")))
-    )
+    A row stands for one loan, unless it has ``loans`` and ``finished`` itself.
+    """
+    masks = [sum(map(_mask, level)) for level in _CALENDAR_LEVELS]
+
+    # Defined here so that they travel with the task and executors need not install the package.
+    def numbered(column: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+        encoded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+        return encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+
+    def amounts(rows: pa.Table) -> dict[str, np.ndarray]:
+        if "days" not in rows.column_names:
+            return {}
+        days = {"days": rows["days"].fill_null(0).to_numpy()}
+        if "loans" in rows.column_names:
+            return days | {name: rows[name].to_numpy() for name in ("loans", "finished")}
+        return days | {"loans": np.ones(len(rows)), "finished": rows["days"].is_valid().to_numpy()}
+
+    def levels(rows: pa.Table, per_author: bool) -> Iterator[pa.Table]:
+        authors, author = numbered(rows["author_id"]) if per_author else (pa.nulls(1, "int64"), 0)
+        cells, cell = numbered(rows["cell"])
+        finest, place = np.unique(author << 32 | cell, return_inverse=True)
+        sums = {name: np.bincount(place, values) for name, values in amounts(rows).items()}
+        ids = {}
+        for kind in distinct:
+            present = rows[f"{kind}_id"].is_valid().to_numpy()
+            ids[f"{kind}s"] = place[present], numbered(rows[f"{kind}_id"])[1][present]
+        author, cell = np.divmod(finest, 2**32)
+        for number, mask in enumerate(masks):
+            coarse, within = np.unique((cells.to_numpy() & mask) + number, return_inverse=True)
+            groups, group = np.unique(author << 32 | within[cell], return_inverse=True)
+            found = dict.fromkeys(_MEASURES, np.zeros(len(groups), np.int64))
+            found |= {name: np.bincount(group, sums[name]).astype(np.int64) for name in sums}
+            for name, (places, codes) in ids.items():
+                pairs = np.sort(group[places] << 32 | codes)
+                firsts = pairs[np.diff(pairs, prepend=-1) != 0]
+                found[name] = np.bincount(firsts >> 32, minlength=len(groups))
+            keys = {"cell": coarse[groups % 2**32], "by_author": np.full(len(groups), per_author)}
+            yield pa.table(keys | {"author_id": authors.take(groups >> 32)} | found)
+
+    def count(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables(level for each in by_author for level in levels(rows, each))
+
+    measures = ", ".join(f"{name} bigint" for name in _MEASURES)
+    schema = f"cell bigint, by_author boolean, author_id bigint, {measures}"
+    return slices.applyInArrow(count, schema)
 
 
 def _cell(day: str) -> Column:
