@@ -2,20 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carrel.defaults import IDLE_DAYS, REPORT_DATE, REPORT_YEAR
 from carrel.functions.arithmetic import ratio
-from carrel.functions.dates import days_before, is_idle, started_in_year, year_and_month
+from carrel.functions.dates import days_before, is_idle, started_in_year
 from carrel.operators.ordering import top_per_group
+from carrel.operators.presence import PRESENCE_KEY, monthly_counts, months_present
 from carrel.reports.catalog import with_titles
 from carrel.reports.monthly import MONTH, most_borrowed_first
 from carrel.sources.library import Library
 from carrel.sources.parquet import read_table, stream_table
 from carrel.storage.folders import Folder, output_folder
-from carrel.streaming.runner import BATCH_BYTES, count_arrivals, for_each_update, run_stream
-from carrel.streaming.sinks import KeyedTable, SummaryTable, no_rows
+from carrel.storage.scratch import Scratch, materialize
+from carrel.streaming.runner import BATCH_BYTES, for_each_update, run_stream
+from carrel.streaming.sinks import KeyedTable, RangedTable, SummaryTable, no_rows
 
 
 def stream_monthly_stats(
@@ -28,8 +30,8 @@ def stream_monthly_stats(
 ) -> DataFrame:
     """Keep each month's loans, active members and distinct books in ``live_monthly_stats``.
 
-    The state has one key per month and member and per month and book, never a set per month. A
-    batch adds the keys that it sees for the first time to the stored counts.
+    ``counted_months`` records in which months each member and book has been counted, at a bit per
+    month. A batch adds its loans, and the months that are new to an id, to the stored counts.
     """
     folder = output_folder(spark, output)
     table = SummaryTable(
@@ -37,26 +39,25 @@ def stream_monthly_stats(
         "year int, month int, loans bigint, active_members bigint, books_borrowed bigint, "
         "loans_per_member double",
     )
-    loans = stream_table(spark, source, "loans", batch_bytes).where(F.col("start_date").isNotNull())
-    sightings = (
-        loans.select(*year_and_month(), "member_id", "book_id", F.lit(0).alias("any_loan"))
-        .unpivot(MONTH, ["member_id", "book_id", "any_loan"], "kind", "id")
-        .where(F.col("id").isNotNull())
-    )
-
-    def newly_seen(kind: str) -> Column:
-        return F.count_if(F.col("is_new") & (F.col("kind") == kind))
-
-    def store(keys: DataFrame, batch_id: int) -> None:
-        news = keys.groupBy(*MONTH).agg(
-            F.max(F.when(F.col("kind") == "any_loan", F.col("arrivals"))).alias("loans"),
-            newly_seen("member_id").alias("active_members"),
-            newly_seen("book_id").alias("books_borrowed"),
-        )
-        table.merge(news, batch_id, _add_up_months)
-
-    keys = count_arrivals(sightings, [*MONTH, "kind", "id"])
-    run_stream(for_each_update(keys, store), folder, "monthly_stats", interval)
+    loans = stream_table(spark, source, "loans", batch_bytes)
+    counted = RangedTable(folder / "counted_months", "id")
+    counted.start_from(no_rows(spark, months_present(loans).drop("loans").schema))
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            arrived = materialize(months_present(batch))
+            earlier = counted.near_keys(arrived, batch_id).join(arrived, PRESENCE_KEY, "left_semi")
+            known = earlier.groupBy(*PRESENCE_KEY).agg(F.bit_or("months").alias("known"))
+            news = materialize(
+                arrived.join(known, PRESENCE_KEY, "left")
+                .withColumn("months", F.expr("months & ~coalesce(known, 0L)"))
+                .where(F.col("months") != 0)
+                .drop("known")
+            )
+            table.merge(monthly_counts(news), batch_id, _add_up_months)
+            counted.add(news.where(F.col("loans") == 0).drop("loans"), batch_id)
+
+    run_stream(loans.writeStream.foreachBatch(store), folder, "monthly_stats", interval)
     return table.read()
 
 
@@ -142,11 +143,11 @@ def _member_loans_table(output: Folder) -> KeyedTable:
 
 
 def _add_up_months(parts: DataFrame) -> DataFrame:
-    """``loans`` is a running total already; members and books come as newly seen ones."""
+    """Members and books come as newly seen ones, so they add up as loans do."""
     return (
         parts.groupBy(*MONTH)
         .agg(
-            F.max("loans").alias("loans"),
+            F.sum("loans").alias("loans"),
             F.sum("active_members").alias("active_members"),
             F.sum("books_borrowed").alias("books_borrowed"),
         )
