@@ -6,13 +6,35 @@ any positive base will do, as long as the scores are scaled to 1 at the end.
 
 Each node keeps a ``residual``: what its score still lacks for the equation to hold. In a step, a
 node with a large residual takes it into its score and passes it on along its links (Andersen,
-Chung and Lang, 2006). Settled nodes send nothing, so later steps shuffle ever fewer rows.
+Chung and Lang, 2006). Settled nodes send nothing, so later steps shuffle ever less.
+
+Links stay in the block of their source, and what they pass on travels in parcels. The links of a
+busy source are spread over all blocks instead, each of which follows that node's state.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carrel.operators.joins import SpreadRows, lookup
+from carrel.operators.parcels import (
+    PARCELS,
+    block_count,
+    busy_ids,
+    dealt,
+    in_parcels,
+    kept_in_place,
+    link_blocks,
+    looked_up,
+    opened,
+    packed,
+    per_block,
+    summed,
+    to_holders,
+    xxhash64,
+)
 from carrel.storage.scratch import Scratch, materialize
 
 _STEPS_PER_CHECKPOINT = 7
@@ -21,58 +43,103 @@ _STEPS_PER_CHECKPOINT = 7
 def page_rank(
     nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """``(node, score)`` for each of the distinct ``nodes``.
+    """``(node, score)`` for each of the distinct ``nodes``, which are whole numbers.
 
     ``links`` has one row ``(source, target, weight)`` per link, and no link of a node to itself.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and tolerance positive")
-    nodes, links, states = materialize(nodes), materialize(links), Scratch(keep=1)
+    nodes = materialize(nodes.select(F.col("node").cast("bigint")))
+    ends = (F.col(end).cast("bigint") for end in ("source", "target"))
+    links = materialize(links.select(*ends, F.col("weight").cast("double")))
+    blocks = block_count(links.sparkSession, links.count() + nodes.count())
+    (busy,), states = busy_ids(links, "source"), Scratch(keep=1)
     # Residuals within e * base leave each score within the factor e; scaling to 1 doubles that.
     precision = tolerance / (2 + tolerance)
 
-    with SpreadRows(_moves(nodes, links), ["source"], skewed_like=links).cached() as moves:
-        state = nodes.withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)})
-        state = _step(moves, state, damping, settled_below=0)
+    def in_blocks(state: DataFrame) -> DataFrame:
+        return in_parcels(state, lambda *columns: to_holders(busy, blocks, *columns))
+
+    with kept_in_place(_moves(links, busy, blocks), blocks) as moves:
+        step = partial(_step, moves, busy, blocks, damping)
+        parcels = in_blocks(nodes.withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)}))
+        parcels = step(parcels, settled_below=0, shift=0)
         base, shift = 1.0, damping
         while True:
             # A residual that all nodes have in common fades slowest. Take it out of the base.
-            state, base = state.withColumn("residual", F.col("residual") - shift), base - shift
+            base -= shift
             settled_below = precision * base
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                state = _step(moves, state, damping, settled_below)
-            state = states.store(state)
+            for number in range(_STEPS_PER_CHECKPOINT):
+                parcels = step(parcels, settled_below, 0 if number else shift)
+            state = states.store(_state(parcels, blocks))
             summary = state.agg(F.sum("score"), F.avg("residual"), F.max(F.abs("residual")))
             total, mean, largest = summary.fillna(0).first()
             if largest <= settled_below:
                 return state.select("node", (F.col("score") / total).alias("score"))
-            shift = mean if abs(mean) > settled_below else 0.0
+            parcels, shift = in_blocks(state), mean if abs(mean) > settled_below else 0.0
 
 
-def _moves(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each link with its share of its source's weight, and a move of each node to itself.
+def _moves(links: DataFrame, busy: np.ndarray, blocks: int) -> DataFrame:
+    """Each block's sources with their totals, its targets, and each link's target and weight."""
+    of_busy = links.where(F.col("source").isin(busy.tolist())).groupBy("source").sum("weight")
+    busy_weights = np.array([weight for _, weight in sorted(of_busy.collect())], float)
 
-    The move to itself carries a node's state to the next step, which saves a second join.
-    """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    return (
-        lookup(links, outgoing, "source", "inner")
-        .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-        .union(nodes.select("node", "node", F.lit(0.0)))
-    )
-
-
-def _step(moves: SpreadRows, state: DataFrame, damping: float, settled_below: float) -> DataFrame:
-    residual, stays = F.col("residual"), F.col("source") == F.col("target")
-    sends = F.abs(residual) > settled_below
-    sent = F.when(sends, residual).otherwise(0.0)
-    arrives = F.when(stays, residual - sent).otherwise(sent * F.col("share") * damping)
-    return (
-        moves.join(state.withColumnRenamed("node", "source"))
-        .where(stays | sends)
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            F.sum(F.when(stays, F.col("score") + sent)).alias("score"),
-            F.sum(arrives).alias("residual"),
-        )
-    )
+    def deal(source, target, weight) -> pa.Table:
+        return dealt(link_blocks(source, target, busy, blocks), source, target, weight)
+
+    def arrange(parcels: pa.Table) -> pa.Table:
+        columns = opened(parcels)
+        order = np.argsort(columns[0])
+        source, target, weight = (column[order] for column in columns)
+        sources, starts, counts = np.unique(source, return_index=True, return_counts=True)
+        outgoing = np.add.reduceat(weight.view(float), starts)
+        is_busy = np.isin(sources, busy)
+        outgoing[is_busy] = busy_weights[np.searchsorted(busy, sources[is_busy])]
+        contents = [sources, counts, outgoing, *np.unique(target, return_inverse=True), weight]
+        return packed([(parcels["block"][0].as_py(), contents)])
+
+    by_block = in_parcels(links, deal).repartition(blocks, "block").groupBy("block")
+    return by_block.applyInArrow(arrange, PARCELS)
+
+
+def _step(
+    moves: DataFrame,
+    busy: np.ndarray,
+    blocks: int,
+    damping: float,
+    state: DataFrame,
+    settled_below: float,
+    shift: float,
+) -> DataFrame:
+    """The state after a step. A state is parcels of ``(node, score, residual)`` to be added up."""
+
+    def push(links: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not len(parcels):
+            return packed([])
+        block, (nodes, score, residual) = parcels["block"][0].as_py(), summed(parcels)
+        residual -= shift
+        sent = np.where(np.abs(residual) > settled_below, residual, 0.0)
+        # This comes first in every block, so that all add up a busy node in the same order.
+        kept = packed([(block, [nodes, score + sent, residual - sent])], sender=-1)
+        if not len(links):
+            return kept
+        sources, counts, outgoing, targets, places, weights = opened(links)
+        rates = looked_up(sources, nodes, sent) * damping / outgoing.view(float)
+        arrives = np.bincount(places, np.repeat(rates, counts) * weights.view(float))
+        targets, arrives = targets[arrives != 0], arrives[arrives != 0]
+        passed = to_holders(busy, blocks, targets, np.zeros(len(targets)), arrives, sender=block)
+        return pa.concat_tables([kept, passed])
+
+    return per_block(moves, state, blocks, push, PARCELS)
+
+
+def _state(parcels: DataFrame, blocks: int) -> DataFrame:
+    """A state as one row for each node."""
+
+    def add_up(received: pa.Table) -> pa.Table:
+        state = summed(received)
+        is_own = xxhash64(state[0]) % blocks == received["block"][0].as_py()
+        return pa.table(state, ["node", "score", "residual"]).filter(is_own)
+
+    by_block = parcels.repartition(blocks, "block").groupBy("block")
+    return by_block.applyInArrow(add_up, "node bigint, score double, residual double")
