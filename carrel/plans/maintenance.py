@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carrel.functions.dates import started_in_months, year_and_month
 from carrel.operators.changes import apply_changes, is_cancellation, latest_changes
+from carrel.operators.presence import monthly_counts, months_present
 from carrel.reports.monthly import MONTH
 from carrel.sources.library import Source, open_library
 from carrel.storage.folders import output_folder
@@ -74,15 +75,7 @@ def _months_due(loans: DataFrame, latest: DataFrame, stored: DataFrame) -> DataF
 
 
 def _count_months(loans: DataFrame) -> DataFrame:
-    return (
-        loans.where(F.col("start_date").isNotNull())
-        .groupBy(*year_and_month())
-        .agg(
-            F.count("*").alias("loans"),
-            F.count_distinct("member_id").alias("active_members"),
-            F.count_distinct("book_id").alias("books_borrowed"),
-        )
-    )
+    return monthly_counts(months_present(loans))
 
 
 def _store(table: StoredTable, stats: DataFrame) -> None:
