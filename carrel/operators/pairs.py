@@ -10,7 +10,7 @@ filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006), and each of
 narrows it further: one by splitting baskets, the other by comparing bit masks. There may be any
 number of bulk owners, and no count is capped or estimated.
 
-For loans, an owner is a member, an item a book, and a basket what a member took on one day.
+For loans, an owner is a member, an item a book id, and a basket what a member took on one day.
 """
 
 import math
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import both_ways
+from carrel.operators.baskets import promising_pairs
 from carrel.operators.bitsets import best_overlaps, common_bits
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import join_spans, number_lists, top_per_group
@@ -55,6 +56,8 @@ class _Held(NamedTuple):
     # The items that occur often enough to be in a pair. Each of an item's bulk owners is either a
     # bit of its ``mask`` or in its span of the rows of ``bulk``.
     items: DataFrame
+    # At least as many as the ordinary owners' entries and pairs together.
+    ordinary_rows: int
     mask_words: int = 0
 
 
@@ -65,7 +68,7 @@ def pairs_in_baskets(
 
     Takes non-null ``(owner, basket, item)`` rows, repeats allowed, and returns
     ``(item_a, item_b, owners)`` with the lower item first. A basket may be of any size, but an
-    owner's baskets must be bounded in number, as days are.
+    owner's baskets must be bounded in number, as days are. Items are whole numbers.
     """
     held = _part(entries, min_owners, bulk_basket)
     return _count_pairs(held, _refined_lots(held.bulk, min_owners), min_owners, tile)
@@ -135,7 +138,12 @@ def _partners_by_masks(
 def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
     entries = materialize(entries.select("owner", "basket", "item").dropna().distinct())
     sizes = entries.groupBy("owner", "basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > bulk_basket))
+    is_large = F.col("size") > bulk_basket
+    named = (F.when(is_large, F.col(name)).alias(name) for name in ("owner", "basket"))
+    # A row for each large basket, and for each size of the others.
+    sizes = materialize(sizes.groupBy(*named, "size").count())
+    large = sizes.where(is_large).drop("count")
+    (rows,) = sizes.where(~is_large).agg(F.expr("sum(count * size * (size + 1) div 2)")).first()
     weights = large.groupBy("owner").agg(F.sum(F.col("size") * F.col("size")).alias("weight"))
     of_bulk_owners = lookup(entries, weights, "owner", "inner")
     holdings = materialize(
@@ -153,7 +161,7 @@ def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
         .withColumn("mask", F.lit(None).cast("array<bigint>"))
     )
     ordinary = lookup(entries, weights, "owner", "left_anti")
-    return _Held(ordinary, materialize(lists.with_places()), materialize(items))
+    return _Held(ordinary, materialize(lists.with_places()), materialize(items), rows or 0)
 
 
 def _with_masks(held: _Held, eligible: DataFrame, mask_bits: int) -> _Held:
@@ -254,13 +262,13 @@ def _split_once(lots: DataFrame, still_needed: int) -> tuple[DataFrame, DataFram
 
 def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int) -> DataFrame:
     """``(item_a, item_b, owners)`` for the listed pairs that turn out to have enough owners."""
-    ordinary = {"key": F.lit(0), "leads": F.lit(True), "ordinary": F.lit(True)}
-    lots = held.ordinary.withColumns(ordinary).unionByName(bulk_lots, allowMissingColumns=True)
-    lots = materialize(lookup(lots, held.items, "item", "inner"))
+    ordinary = lookup(held.ordinary, held.items, "item", "inner")
+    lots = materialize(lookup(bulk_lots, held.items, "item", "inner"))
     candidates = materialize(
-        _listed_pairs(lots, tile, held.mask_words)
-        .groupBy("rarer", "commoner", "before", "length", "in_masks")
-        .agg((F.count_distinct("ordinary_owner") + F.col("in_masks")).alias("owners"))
+        promising_pairs(ordinary, held.ordinary_rows, min_owners, held.mask_words)
+        .unionByName(_listed_pairs(lots, tile, held.mask_words))
+        .groupBy("rarer", "commoner", "before", "length")
+        .agg(F.max("owners").alias("owners"))
         .where(F.col("owners") + F.col("length") >= min_owners)
     )
     # Only the rarer item's baskets travel with a pair; the longer list stays where it is.
@@ -287,8 +295,8 @@ def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int)
 def _listed_pairs(lots: DataFrame, tile: int, mask_words: int) -> DataFrame:
     """The pairs of each lot in which an item ``leads``, once per lot.
 
-    Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, those in
-    both masks, and its ``ordinary_owner``, which is null if a bulk owner listed it.
+    Each has its ``rarer`` and ``commoner`` item, the span of the rarer one's bulk owners, and as
+    its ``owners`` those in both masks.
     """
     a, b = (F.struct(f"{side}.length", f"{side}.frequency", f"{side}.item") for side in "ab")
 
@@ -303,8 +311,7 @@ def _listed_pairs(lots: DataFrame, tile: int, mask_words: int) -> DataFrame:
             F.when(a < b, F.col("b.item")).otherwise(F.col("a.item")).alias("commoner"),
             of_rarer("before").alias("before"),
             of_rarer("length").alias("length"),
-            common_bits(F.col("a.mask"), F.col("b.mask"), mask_words).alias("in_masks"),
-            F.when(F.col("a.ordinary"), F.col("owner")).alias("ordinary_owner"),
+            common_bits(F.col("a.mask"), F.col("b.mask"), mask_words).alias("owners"),
         )
     )
 
