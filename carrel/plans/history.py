@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from carrel.operators.changes import is_cancellation
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import number_lists
+from carrel.operators.sieve import sift
 from carrel.sources.library import Source, open_library
 from carrel.sources.schemas import LOAN_COLUMNS
 from carrel.storage.folders import output_folder
@@ -32,9 +33,14 @@ def loan_version_history(
         changes = library.loan_changes.distinct().join(recorded, "change_id", "left_anti")
         arrived = materialize(_as_versions(changes))
         touched = materialize(arrived.select("loan_id").distinct())
-        earlier = lookup(history, touched, "loan_id", "left_semi").select(*arrived.columns)
-        renumbered = _numbered(materialize(earlier.union(arrived)))
-        untouched = lookup(history, touched, "loan_id", "left_anti")
+        # Most loans have no change, and the sieve lets them go to the new table without a shuffle.
+        sifted = sift(history, touched, "near")
+        near = sifted.where("near").drop("near")
+        near = materialize(lookup(near, touched.withColumn("touched", F.lit(True)), "loan_id"))
+        earlier = near.where("touched").select(*arrived.columns)
+        renumbered = _numbered(earlier.union(arrived))
+        untouched = sifted.where("NOT near").drop("near")
+        untouched = untouched.unionByName(near.where("touched IS NULL").drop("touched"))
         return table.replace(untouched.unionByName(renumbered))
 
 
