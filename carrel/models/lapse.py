@@ -10,6 +10,7 @@ from carrel.defaults import IDLE_DAYS, REPORT_DATE
 from carrel.functions.dates import days_before
 from carrel.models.evaluation import publish, rightly_ordered_pairs
 from carrel.models.linear import fit_logistic
+from carrel.session import tasks_for
 from carrel.sources.library import Library, Source, open_library
 from carrel.storage.scratch import materialize
 
@@ -53,10 +54,13 @@ def _active_members(library: Library, cutoff: date, idle_days: int, periods: int
     """The habits and fate of the members active at the cutoff, and whole periods before it."""
     ago = days_before(cutoff, "start_date") - F.col("periods_back") * (idle_days + 1)
     past = F.col("ago") > 0
+    tasks = tasks_for(library.loans.sparkSession, library.loans.count())
     return (
         library.loans.select("member_id", "start_date")
         .dropna()
         .distinct()
+        # Otherwise every task would hold sums for most members. A member's days are bounded.
+        .repartition(tasks, "member_id")
         .withColumn("periods_back", F.explode(F.lit(list(range(periods + 1)))))
         .withColumn("ago", ago)
         .groupBy("member_id", "periods_back")
