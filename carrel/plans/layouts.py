@@ -62,7 +62,8 @@ def loan_details(spark: SparkSession, source: Source, *, output: str | None = No
     details = library.loans_with(member_id=member_names(library), book_id=books).select(
         *LOAN_COLUMNS, "member", "title", "author_id", "author", loan_days().alias("days")
     )
-    return StoredTable(output_folder(spark, output) / "loan_details").replace(details)
+    table = StoredTable(output_folder(spark, output) / "loan_details", compression="zstd")
+    return table.replace(details)
 
 
 def layout_folder(output: Folder, layout: str) -> Folder:
