@@ -1,69 +1,244 @@
 """Counting the pairs of many small baskets, most of which occur once and are dropped again.
 
-Owners are dealt into as many blocks as their pairs call for. Pairs exist only as arrays and parcels
-until they have been counted, so a task's memory is bounded by the size of a block.
+Entries are shuffled once, into blocks by owner. From then on they and their pairs exist only as
+arrays and parcels, and no entry is joined: a counted pair visits the block of its lower item, and
+that of its higher one only if it can still qualify. A task's memory is bounded by a block's size.
 """
 
+import sys
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
+
+from carrel.operators.joins import lookup
+from carrel.operators.parcels import (
+    BLOCK_ROWS,
+    PARCELS,
+    block_count,
+    busy_ids,
+    each_opened,
+    in_parcels,
+    link_blocks,
+    looked_up,
+    opened,
+    packed,
+    per_block,
+    runs,
+    to_holders,
+    xxhash64,
+)
+from carrel.storage.scratch import materialize
+
+# These helpers travel with the tasks that use them, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ENTRY = ["owner", "basket", "item"]
+_ITEM = ["item", "frequency", "load"]
+_PAIR = ["rarer", "commoner", "before", "length", "owners"]
+# Each block of entries is stored as two parcels, which have these numbers.
+_ORDINARY, _BULK = 0, 1
+
+
+class Baskets(NamedTuple):
+    """The distinct entries, with owners and baskets as whole numbers."""
+
+    # Parcels of sorted (owner, basket, item), each with all entries of its ordinary owners.
+    ordinary: DataFrame
+    # The (owner, basket, item) rows of bulk owners.
+    bulk: DataFrame
+    # Each item with its ``frequency`` among all entries.
+    frequencies: DataFrame
+    # The ordinary owners' entries and pairs together.
+    ordinary_rows: int
+    # The items whose pairs would fill half a block, so about four per block at most.
+    busy_items: np.ndarray
+
+
+def gather_baskets(entries: DataFrame, bulk_basket: int) -> Baskets:
+    """Part non-null ``(owner, basket, item)`` rows, repeats allowed, by kind of owner.
+
+    A bulk owner has a basket of more than ``bulk_basket`` items, or too many rows for one block.
+    """
+    entries = _numbered(_numbered(entries, "owner"), "basket").select(_ENTRY)
+    blocks = block_count(entries.sparkSession, entries.count())
+    (busy,) = busy_ids(entries, "owner")
 
-from carrel.operators.parcels import PARCELS, block_count, dealt, opened, runs, xxhash64
+    def deal(*columns: np.ndarray) -> pa.Table:
+        owner, basket, item = _grouped([own.astype(np.int64, casting="safe") for own in columns])
+        return _dealt_in_order(link_blocks(owner, item, busy, blocks), owner, basket, item)
 
+    def part(parcels: pa.Table) -> pa.Table:
+        owner, basket, item = _grouped(opened(parcels))
+        starts, sizes = _runs_of(owner, basket)
+        is_bulk = np.isin(owner, np.union1d(busy, owner[starts[sizes > bulk_basket]]))
+        return _dealt_in_order(np.where(is_bulk, _BULK, _ORDINARY), owner, basket, item, is_bulk)
 
-def promising_pairs(entries: DataFrame, pairs: int, min_owners: int, mask_words: int) -> DataFrame:
+    def tally(*columns: np.ndarray) -> Iterator[pa.Table]:
+        owner, basket, item, is_bulk = columns
+        _, sizes = _runs_of(owner, basket)
+        # An ordinary entry adds 2 to the load of its item, and each of its pairs 1.
+        load = np.where(is_bulk, 0, np.repeat(sizes + 1, sizes))
+        item, *sums = _grouped([item], np.ones_like(item), load)
+        yield _dealt_in_order(xxhash64(item) % blocks, item, *sums)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        item, *sums = opened(parcels)
+        return pa.table(_grouped([item], *sums), _ITEM)
+
+    def as_rows(*columns: np.ndarray) -> Iterator[pa.Table]:
+        yield pa.table(dict(zip(_ENTRY, columns)))
+
+    stored = materialize(_by_block(in_parcels(entries, deal), blocks, part, PARCELS))
+    tallies = _by_parcel(stored, tally, PARCELS)
+    items = materialize(_by_block(tallies, blocks, add_up, _bigints(_ITEM)))
+    busy_item = F.when(F.col("load") > BLOCK_ROWS / 2, F.col("item"))
+    load, busy_items = items.agg(F.sum("load"), F.collect_list(busy_item)).first()
+    return Baskets(
+        stored.where(F.col("block") == _ORDINARY),
+        _by_parcel(stored.where(F.col("block") == _BULK), as_rows, _bigints(_ENTRY)),
+        items.drop("load"),
+        (load or 0) // 2,
+        np.array(busy_items, np.int64),
+    )
+
+
+def promising_pairs(
+    baskets: Baskets, items: DataFrame, min_owners: int, mask_words: int
+) -> DataFrame:
     """``(rarer, commoner, before, length, owners)`` for the pairs that may reach ``min_owners``.
 
-    Takes distinct ``(owner, basket, item)`` rows that make about that many ``pairs``, each with its
-    item's ``frequency`` and further owners: a ``mask``, and a span ``(before, length)``. ``owners``
+    Pairs are those of the ordinary baskets that lie within the stored table ``items``. It gives
+    each ``frequency`` and further owners: a ``mask``, and a span ``(before, length)``. ``owners``
     counts those of the baskets and those in both masks; the rarer item's span is yet to be checked.
     """
-    blocks = block_count(entries.sparkSession, pairs)
-    names = ["rarer", "commoner", "before", "length", "owners"]
-
-    def changes(column: pa.ChunkedArray) -> np.ndarray:
-        return np.append(True, pc.not_equal(column[1:], column[:-1]).to_numpy())
-
-    def pair_up(rows: pa.Table) -> pa.Table:
-        order = "owner", "basket", "length", "frequency", "item"
-        rows = rows.combine_chunks().sort_by([(name, "ascending") for name in order])
-        new_owner = changes(rows["owner"])
-        starts, sizes = runs(np.cumsum(new_owner | changes(rows["basket"])))
-        later = np.repeat(starts + sizes - 1, sizes) - np.arange(len(rows))
-        a = np.repeat(np.arange(len(rows)), later)
-        b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(later) - later, later)
-
-        item = rows["item"].to_numpy().astype(np.int64, casting="safe")
-        _, code = np.unique(item, return_inverse=True)
-        _, firsts, pair = np.unique(code[a] << 32 | code[b], return_index=True, return_inverse=True)
-        held = np.sort(pair << 32 | np.cumsum(new_owner)[a])
-        owners = np.bincount(held[runs(held)[0]] >> 32)
-        a, b = a[firsts], b[firsts]
-
-        in_masks = np.zeros(len(a), np.int64)
-        for word in range(mask_words):
-            bits = rows[f"word_{word}"].fill_null(0).to_numpy().view(np.uint64)
-            in_masks += np.bitwise_count(bits[a] & bits[b])
-        span = (rows[name].to_numpy()[a] for name in ("before", "length"))
-        to = xxhash64(xxhash64(item)[a] ^ item[b]) % blocks
-        return dealt(to, item[a], item[b], *span, in_masks, owners)
-
-    def count(parcels: pa.Table) -> pa.Table:
-        rarer, commoner, before, length, in_masks, owners = opened(parcels)
-        first, second = (np.unique(item, return_inverse=True)[1] for item in (rarer, commoner))
-        order = np.argsort(pair := first << 32 | second)
-        starts, _ = runs(pair[order])
-        firsts = order[starts]
-        owners = np.add.reduceat(owners[order], starts) + in_masks[firsts]
-        columns = [column[firsts] for column in (rarer, commoner, before, length)]
-        return pa.table([*columns, owners], names).filter(owners + length[firsts] >= min_owners)
+    rows = baskets.ordinary_rows + items.count() * (1 + mask_words)
+    blocks, busy = block_count(items.sparkSession, rows), baskets.busy_items
+
+    def pair_up(*columns: np.ndarray) -> Iterator[pa.Table]:
+        owner, basket, item, _ = columns
+        for a, b, owners in _pairs(owner, basket, item):
+            yield _dealt_in_order(link_blocks(a, b, busy, blocks), a, b, owners)
+
+    def at_lower(known: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not (len(known) and len(parcels)):
+            return packed([])
+        *ends, owners = opened(parcels)
+        a, b, owners = _grouped(ends, owners)
+        item, *facts = opened(known)
+        length, _, _, *mask = facts
+        further, place = length + sum(map(_bits, mask)), _places(a, item)
+        kept = (place >= 0) & (owners + further[place] >= min_owners)
+        a, b, owners, place = (column[kept] for column in (a, b, owners, place))
+        of_a = (fact[place] for fact in facts)
+        return _dealt_in_order(link_blocks(b, a, busy, blocks), a, b, owners, *of_a)
+
+    def at_higher(known: pa.Table, parcels: pa.Table) -> pa.Table:
+        if not (len(known) and len(parcels)):
+            return pa.table(dict.fromkeys(_PAIR, np.empty(0, np.int64)))
+        a, b, owners, length_a, frequency_a, before_a, *mask_a = opened(parcels)
+        item, length, frequency, before, *mask = opened(known)
+        place = _places(b, item)
+        owners = owners + sum(_bits(own & word[place]) for own, word in zip(mask_a, mask))
+        length_b, frequency_b, before_b = length[place], frequency[place], before[place]
+        a_is_rarer = np.where(length_a == length_b, frequency_a <= frequency_b, length_a < length_b)
+        columns = np.where(a_is_rarer, [a, b, before_a, length_a], [b, a, before_b, length_b])
+        kept = (place >= 0) & (owners + np.minimum(length_a, length_b) >= min_owners)
+        return pa.table([*columns, owners], _PAIR).filter(kept)
 
     # Masks go word by word, as Spark takes quadratic time to hand null arrays to Python.
-    words = {f"word_{word}": F.col("mask")[word] for word in range(mask_words)}
-    block = F.pmod(F.xxhash64("owner"), F.lit(blocks))
-    placed = entries.withColumns(words | {"block": block}).drop("mask")
-    listed = placed.repartition(blocks, "block").groupBy("block").applyInArrow(pair_up, PARCELS)
-    schema = ", ".join(f"{name} bigint" for name in names)
-    return listed.repartition(blocks, "block").groupBy("block").applyInArrow(count, schema)
+    words = (F.coalesce(F.col("mask")[n], F.lit(0)).alias(f"word_{n}") for n in range(mask_words))
+    described = items.select("item", "length", "frequency", "before", *words)
+    placed = in_parcels(described, partial(to_holders, busy, blocks)).repartition(blocks, "block")
+    listed = _by_parcel(baskets.ordinary, pair_up, PARCELS)
+    counted = per_block(placed, listed, blocks, at_lower, PARCELS)
+    return per_block(placed, counted, blocks, at_higher, _bigints(_PAIR))
+
+
+def _numbered(entries: DataFrame, name: str) -> DataFrame:
+    """The entries with a whole number for each value of a column."""
+    kind = entries.schema[name].dataType
+    if isinstance(kind, IntegralType):
+        return entries
+    if isinstance(kind, DateType):
+        return entries.withColumn(name, F.unix_date(name))
+    values = entries.select(name).distinct()
+    numbers = materialize(values.withColumn("number", F.monotonically_increasing_id()))
+    return lookup(entries, numbers, name, "inner").drop(name).withColumnRenamed("number", name)
+
+
+def _by_block(
+    parcels: DataFrame, blocks: int, step: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    return parcels.repartition(blocks, "block").groupBy("block").applyInArrow(step, schema)
+
+
+def _by_parcel(
+    parcels: DataFrame, step: Callable[..., Iterator[pa.Table]], schema: str
+) -> DataFrame:
+    """What ``step`` makes of the columns of one parcel at a time, without a shuffle."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in each_opened(batch):
+                for table in step(*columns):
+                    yield from table.to_batches()
+
+    return parcels.mapInArrow(each, schema)
+
+
+def _bigints(names: list[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in names)
+
+
+def _pairs(owner: np.ndarray, basket: np.ndarray, item: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """``(lower, higher, owners)`` of sorted entries, for as many owners at once as fill a block."""
+    starts, sizes = _runs_of(owner, basket)
+    later = np.repeat(starts + sizes - 1, sizes) - np.arange(len(item))
+    so_far = np.cumsum(later) - later
+    first_of_owner = np.repeat(*runs(owner))
+    ids, code = np.unique(item, return_inverse=True)
+    for start, length in zip(*runs(so_far[first_of_owner] // BLOCK_ROWS)):
+        a = np.repeat(np.arange(start, start + length), later[start : start + length])
+        b = a + 1 + np.arange(len(a)) - (so_far[a] - so_far[start])
+        pairs, pair = np.unique(code[a] << 32 | code[b], return_inverse=True)
+        held = np.sort(pair << 32 | first_of_owner[a])
+        owners = np.bincount(held[runs(held)[0]] >> 32)
+        yield [ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], owners]
+
+
+def _grouped(keys: list[np.ndarray], *amounts: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of ``keys`` in order, with their sums of the ``amounts``."""
+    order = np.lexsort(keys[::-1])
+    keys = [key[order] for key in keys]
+    starts, _ = _runs_of(*keys)
+    sums = [np.add.reduceat(amount[order], starts) for amount in amounts]
+    return [key[starts] for key in keys] + sums
+
+
+def _runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of rows that are equal in all columns."""
+    changes = [np.diff(column, prepend=column[:1]) != 0 for column in columns]
+    return runs(np.cumsum(np.any(changes, axis=0)))
+
+
+def _dealt_in_order(blocks: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """Parcels that take sorted rows to their blocks. They shrink most if ties keep their order."""
+    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
+    parts = (order[start : start + length] for start, length in zip(*runs(blocks[order])))
+    return packed((blocks[part[0]], [column[part] for column in columns]) for part in parts)
+
+
+def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each wanted id stands among the ``ids``, or -1."""
+    return looked_up(wanted, ids, np.arange(len(ids)) + 1) - 1
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(words.view(np.uint64)).astype(np.int64)

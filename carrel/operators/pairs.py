@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carrel.functions.columns import both_ways
-from carrel.operators.baskets import promising_pairs
+from carrel.operators.baskets import Baskets, gather_baskets, promising_pairs
 from carrel.operators.bitsets import best_overlaps, common_bits
 from carrel.operators.joins import lookup
 from carrel.operators.ordering import join_spans, number_lists, top_per_group
@@ -49,17 +49,19 @@ _LOT = ["owner", "basket", "key"]
 class _Held(NamedTuple):
     """The entries, parted by kind of owner."""
 
-    # Distinct (owner, basket, item).
-    ordinary: DataFrame
+    baskets: Baskets
     # One row per bulk owner and item, with its baskets, and its place among the item's bulk owners.
     bulk: DataFrame
     # The items that occur often enough to be in a pair. Each of an item's bulk owners is either a
     # bit of its ``mask`` or in its span of the rows of ``bulk``.
     items: DataFrame
-    # At least as many as the ordinary owners' entries and pairs together.
-    ordinary_rows: int
     mask_words: int = 0
 
+    @property
+    def ordinary_rows(self) -> int:
+        """The ordinary owners' entries and pairs together."""
+        return self.baskets.ordinary_rows
+
 
 def pairs_in_baskets(
     entries: DataFrame, min_owners: int, bulk_basket: int = BULK_BASKET, tile: int = TILE_ITEMS
@@ -136,32 +138,25 @@ def _partners_by_masks(
 
 
 def _part(entries: DataFrame, min_owners: int, bulk_basket: int) -> _Held:
-    entries = materialize(entries.select("owner", "basket", "item").dropna().distinct())
-    sizes = entries.groupBy("owner", "basket").agg(F.count("*").alias("size"))
+    baskets = gather_baskets(entries.select("owner", "basket", "item").dropna(), bulk_basket)
+    sizes = materialize(baskets.bulk.groupBy("owner", "basket").agg(F.count("*").alias("size")))
     is_large = F.col("size") > bulk_basket
-    named = (F.when(is_large, F.col(name)).alias(name) for name in ("owner", "basket"))
-    # A row for each large basket, and for each size of the others.
-    sizes = materialize(sizes.groupBy(*named, "size").count())
-    large = sizes.where(is_large).drop("count")
-    (rows,) = sizes.where(~is_large).agg(F.expr("sum(count * size * (size + 1) div 2)")).first()
-    weights = large.groupBy("owner").agg(F.sum(F.col("size") * F.col("size")).alias("weight"))
-    of_bulk_owners = lookup(entries, weights, "owner", "inner")
+    weight = F.sum(F.when(is_large, F.col("size") * F.col("size")).otherwise(0))
+    weights = sizes.groupBy("owner").agg(weight.alias("weight"))
+    weighted = lookup(baskets.bulk, weights, "owner", "inner")
     holdings = materialize(
-        lookup(of_bulk_owners, large, ["owner", "basket"], skewed_like=entries)
+        lookup(weighted, sizes.where(is_large), ["owner", "basket"], skewed_like=baskets.bulk)
         .groupBy("owner", "weight", "item")
         .agg(F.collect_list(F.struct("basket", "size")).alias("baskets"))
     )
     lists = number_lists(holdings, "item", [F.desc("weight"), "owner"])
     items = (
-        entries.groupBy("item")
-        .agg(F.count("*").alias("frequency"))
-        .where(F.col("frequency") >= min_owners)
+        baskets.frequencies.where(F.col("frequency") >= min_owners)
         .join(lists.spans, "item", "left")
         .fillna(0, ["before", "length"])
         .withColumn("mask", F.lit(None).cast("array<bigint>"))
     )
-    ordinary = lookup(entries, weights, "owner", "left_anti")
-    return _Held(ordinary, materialize(lists.with_places()), materialize(items), rows or 0)
+    return _Held(baskets, materialize(lists.with_places()), materialize(items))
 
 
 def _with_masks(held: _Held, eligible: DataFrame, mask_bits: int) -> _Held:
@@ -262,10 +257,9 @@ def _split_once(lots: DataFrame, still_needed: int) -> tuple[DataFrame, DataFram
 
 def _count_pairs(held: _Held, bulk_lots: DataFrame, min_owners: int, tile: int) -> DataFrame:
     """``(item_a, item_b, owners)`` for the listed pairs that turn out to have enough owners."""
-    ordinary = lookup(held.ordinary, held.items, "item", "inner")
     lots = materialize(lookup(bulk_lots, held.items, "item", "inner"))
     candidates = materialize(
-        promising_pairs(ordinary, held.ordinary_rows, min_owners, held.mask_words)
+        promising_pairs(held.baskets, held.items, min_owners, held.mask_words)
         .unionByName(_listed_pairs(lots, tile, held.mask_words))
         .groupBy("rarer", "commoner", "before", "length")
         .agg(F.max("owners").alias("owners"))
