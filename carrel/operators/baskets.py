@@ -26,7 +26,6 @@ from carrel.operators.parcels import (
     each_opened,
     in_parcels,
     link_blocks,
-    looked_up,
     opened,
     packed,
     per_block,
@@ -118,8 +117,8 @@ def promising_pairs(
     each ``frequency`` and further owners: a ``mask``, and a span ``(before, length)``. ``owners``
     counts those of the baskets and those in both masks; the rarer item's span is yet to be checked.
     """
-    rows = baskets.ordinary_rows + items.count() * (1 + mask_words)
-    blocks, busy = block_count(items.sparkSession, rows), baskets.busy_items
+    size = baskets.ordinary_rows + items.count() * (1 + mask_words)
+    blocks, busy = block_count(items.sparkSession, size), baskets.busy_items
 
     def pair_up(*columns: np.ndarray) -> Iterator[pa.Table]:
         owner, basket, item, _ = columns
@@ -131,26 +130,31 @@ def promising_pairs(
             return packed([])
         *ends, owners = opened(parcels)
         a, b, owners = _grouped(ends, owners)
-        item, *facts = opened(known)
+        item, *facts = _by_item(known)
         length, _, _, *mask = facts
-        further, place = length + sum(map(_bits, mask)), _places(a, item)
-        kept = (place >= 0) & (owners + further[place] >= min_owners)
-        a, b, owners, place = (column[kept] for column in (a, b, owners, place))
-        of_a = (fact[place] for fact in facts)
-        return _dealt_in_order(link_blocks(b, a, busy, blocks), a, b, owners, *of_a)
+        further, place = length + sum(map(_bits, mask)), _nearest(a, item)
+        kept = np.flatnonzero((item[place] == a) & (owners + further[place] >= min_owners))
+        # A mask may be far wider than its pair, so pairs have theirs only one parcel at a time.
+        parts = ((to, kept[rows]) for to, rows in _parts(link_blocks(b, a, busy, blocks)[kept]))
+        return packed(
+            (to, [a[rows], b[rows], owners[rows], *(fact[place[rows]] for fact in facts)])
+            for to, rows in parts
+        )
 
     def at_higher(known: pa.Table, parcels: pa.Table) -> pa.Table:
         if not (len(known) and len(parcels)):
             return pa.table(dict.fromkeys(_PAIR, np.empty(0, np.int64)))
-        a, b, owners, length_a, frequency_a, before_a, *mask_a = opened(parcels)
-        item, length, frequency, before, *mask = opened(known)
-        place = _places(b, item)
-        owners = owners + sum(_bits(own & word[place]) for own, word in zip(mask_a, mask))
-        length_b, frequency_b, before_b = length[place], frequency[place], before[place]
-        a_is_rarer = np.where(length_a == length_b, frequency_a <= frequency_b, length_a < length_b)
-        columns = np.where(a_is_rarer, [a, b, before_a, length_a], [b, a, before_b, length_b])
-        kept = (place >= 0) & (owners + np.minimum(length_a, length_b) >= min_owners)
-        return pa.table([*columns, owners], _PAIR).filter(kept)
+        item, length, frequency, before, *mask = _by_item(known)
+        found = []
+        for a, b, owners, length_a, frequency_a, before_a, *mask_a in each_opened(parcels):
+            place = _nearest(b, item)
+            owners = owners + sum(_bits(own & word[place]) for own, word in zip(mask_a, mask))
+            length_b, frequency_b, before_b = length[place], frequency[place], before[place]
+            rarer = np.where(length_a == length_b, frequency_a <= frequency_b, length_a < length_b)
+            columns = np.where(rarer, [a, b, before_a, length_a], [b, a, before_b, length_b])
+            kept = (item[place] == b) & (owners + np.minimum(length_a, length_b) >= min_owners)
+            found.append(pa.table([*columns, owners], _PAIR).filter(kept))
+        return pa.concat_tables(found)
 
     # Masks go word by word, as Spark takes quadratic time to hand null arrays to Python.
     words = (F.coalesce(F.col("mask")[n], F.lit(0)).alias(f"word_{n}") for n in range(mask_words))
@@ -228,16 +232,28 @@ def _runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs(np.cumsum(np.any(changes, axis=0)))
 
 
+def _parts(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each block with the numbers of its rows, in order."""
+    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
+    for start, length in zip(*runs(blocks[order])):
+        yield blocks[order[start]], order[start : start + length]
+
+
 def _dealt_in_order(blocks: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """Parcels that take sorted rows to their blocks. They shrink most if ties keep their order."""
-    order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max(initial=0))), kind="stable")
-    parts = (order[start : start + length] for start, length in zip(*runs(blocks[order])))
-    return packed((blocks[part[0]], [column[part] for column in columns]) for part in parts)
+    return packed((to, [column[rows] for column in columns]) for to, rows in _parts(blocks))
+
+
+def _by_item(parcels: pa.Table) -> list[np.ndarray]:
+    """The columns of the parcels, sorted by the first."""
+    columns = opened(parcels)
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
 
 
-def _places(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Where each wanted id stands among the ``ids``, or -1."""
-    return looked_up(wanted, ids, np.arange(len(ids)) + 1) - 1
+def _nearest(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The place of each wanted id among the sorted ``ids``, or else of one beside it."""
+    return np.minimum(ids.searchsorted(wanted), len(ids) - 1)
 
 
 def _bits(words: np.ndarray) -> np.ndarray:
